@@ -6,6 +6,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Options for every Parquet write. By default Spark shreds a VARIANT into typed columns chosen per file,
+# which would make an integer come back as a decimal wherever its file also has fractions.
+PARQUET_OPTIONS = {"spark.sql.variant.inferShreddingSchema": "false", "partitionOverwriteMode": "static"}
+
 
 class Location:
     """A file or folder addressed by a Hadoop URI. ``location / "name"`` gives an entry inside it."""

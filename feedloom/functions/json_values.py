@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.control import let
 
 _END_MARK = "end of document 5f0c7be1"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Splits JSON text into strings, numbers and whatever lies between them.
 _TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?\d[\d.E-]*+|[^"\d-]++'
@@ -19,20 +20,19 @@ _DOUBLE_ENDING = r"\d(?:\.0|E-?\d+)"
 _PLAIN_DIGITS = "0." + "#" * 340
 
 
-def parse_whole(text: Column) -> Column:
-    """A VARIANT array whose element 0 is the value in ``text``; null unless that is one valid JSON value.
+def parse_value(text: Column) -> Column:
+    """The value in ``text`` as a VARIANT; SQL null unless the text is exactly one valid JSON value.
 
-    Spark's parser stops after the first value and ignores what follows. Parsing the text in front of
-    an end mark makes it read everything.
+    Spark's parsers stop after the first value and ignore what follows. Parsing the text as the first
+    element of an array that has an end mark as its second makes them read everything.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return let(wrapped, lambda array: F.when(F.try_variant_get(array, "$[1]", "string") == _END_MARK, array))
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')), "array<variant>", _STRICT)
+    return let(wrapped, lambda pair: F.when(_read(F.get(pair, 1), "string") == _END_MARK, F.get(pair, 0)))
 
 
 def parse_object(text: Column) -> Column:
     """The JSON object in ``text``, or null if the text holds anything else."""
-    value = F.try_variant_get(parse_whole(text), "$[0]", "variant")
-    return let(value, lambda parsed: F.when(is_object(parsed), parsed))
+    return let(parse_value(text), lambda value: F.when(is_object(value), value))
 
 
 def _read(value: Column, data_type: str) -> Column:

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions import json_values as J
-from feedloom.functions.control import descend
+from feedloom.functions.control import descend, let
 
 _EXPLODED_OBJECT_LEVELS = 2
-_EXPLODED_LEVELS = 4
+_EXPLODED_LEVELS = 5
 _NO_NAMES = "CAST(array() AS array<string>)"
 
 
@@ -44,26 +44,43 @@ def explode_cells(records: DataFrame, *carry: str | Column) -> DataFrame:
     next_level = F.posexplode_outer(J.members(value)).alias("_at", "_name", "_value")
     for _ in range(_EXPLODED_OBJECT_LEVELS):
         rows = step_in(rows.select("*", next_level), "_name", "_value")
-    rows = rows.withColumn("_nested", J.is_object(value))
+    rows = rows.withColumn("rest", F.when(J.is_object(value), value))
+    rows = rows.withColumn("value", F.when(F.isnull("rest"), value))
     rows = step_in(rows.select("*", _deep_cells()), "_cell.key", "_cell.value")
-    return rows.withColumn("_nested", J.is_object(value)).selectExpr(
-        *kept,
-        "if(_nested, NULL, column_name) AS column_name",
-        "if(_nested, NULL, value) AS value",
-        "opens_record",
+    return rows.withColumn("column_name", F.when(F.isnotnull(value), F.col("column_name")))
+
+
+def _members_below(cell: Column) -> Column:
+    return F.transform(
+        F.map_entries(J.members(cell["value"])),
+        lambda inner: inner.withField("key", F.concat_ws(".", cell["key"], inner["key"])),
     )
 
 
+def _cells_below(entries: Column) -> Column:
+    return F.filter(descend(entries, _members_below), lambda cell: ~J.is_object(cell["value"]))
+
+
 @cache
 def _deep_cells() -> Column:
-    def members_below(node: Column) -> Column:
-        return F.transform(
-            F.map_entries(J.members(node["value"])),
-            lambda inner: inner.withField("key", F.concat_ws(".", node["key"], inner["key"])),
-        )
+    cells = _cells_below(F.map_entries(J.members(F.col("rest"))))
+    return F.posexplode_outer(F.when(F.isnotnull("rest"), cells)).alias("_at", "_cell")
+
 
-    nodes = descend(F.map_entries(J.members(F.col("value"))), members_below)
-    return F.posexplode_outer(F.when(F.col("_nested"), nodes)).alias("_at", "_cell")
+@cache
+def cell_array() -> Column:
+    """The cells of ``record`` as one array of ``(key, value)``, for results with a row per record."""
+
+    def has_objects(cells: Column) -> Column:
+        return F.exists(cells, lambda cell: J.is_object(cell["value"]))
+
+    def open_objects(cells: Column) -> Column:
+        return F.flatten(F.transform(cells, lambda cell: F.coalesce(_members_below(cell), F.array(cell))))
+
+    cells = F.map_entries(J.members(F.col("record")))
+    for _ in range(_EXPLODED_OBJECT_LEVELS):
+        cells = open_objects(cells)
+    return let(cells, lambda found: F.when(has_objects(found), _cells_below(found)).otherwise(found))
 
 
 def filled_cells(records: DataFrame, *carry: str | Column) -> DataFrame:
@@ -75,26 +92,26 @@ def explode_values(records: DataFrame, *carry: str) -> DataFrame:
     """One row per value at any depth, objects and arrays included: ``carry``, ``path``, ``json_type``.
 
     A path is the array of member names that lead to the value, with a null for each step into an
-    array. The type is null for JSON null.
+    array; the record itself has the empty path. The type is null for JSON null.
     """
-    unopened = F.col("unopened")
-    rows = records.select(*carry, F.explode(J.members(F.col("record"))))
-    rows = rows.selectExpr(*carry, "array(key) AS path", "value", "value AS unopened")
-
+    rows = records.selectExpr(*carry, f"{_NO_NAMES} AS path", "record AS value", "true AS unopened")
     # A null in front of the children stands for their parent, which thereby keeps a row of its own.
-    next_level = F.explode_outer(F.array_prepend(_children(unopened), F.lit(None))).alias("_child")
+    family = F.array_prepend(_children(F.col("value")), F.lit(None))
+    next_level = F.explode_outer(F.when(F.col("unopened"), family)).alias("_child")
     for _ in range(_EXPLODED_LEVELS):
         rows = rows.select("*", next_level).selectExpr(
             *carry,
             "if(_child IS NULL, path, array_append(path, _child.key)) AS path",
             "coalesce(_child.value, value) AS value",
-            "_child.value AS unopened",
+            "_child IS NOT NULL AS unopened",
         )
-    rows = rows.withColumn("_nested", J.is_object(unopened) | J.is_array(unopened))
-    return rows.select("*", _deep_values()).select(
+    typed = rows.withColumn("json_type", J.json_type(F.col("value"))).selectExpr(
+        *carry, "path", "json_type", "if(unopened AND json_type IN ('object', 'array'), value, NULL) AS rest"
+    )
+    return typed.select("*", _deep_values()).selectExpr(
         *carry,
-        F.expr("coalesce(concat(path, _node.path), path) AS path"),
-        J.json_type(F.expr("coalesce(_node.value, value)")).alias("json_type"),
+        "coalesce(concat(path, _node.path), path) AS path",
+        "if(_node IS NULL, json_type, _node.json_type) AS json_type",
     )
 
 
@@ -117,5 +134,6 @@ def _deep_values() -> Column:
             lambda child: node(F.array_append(parent["path"], child["key"]), child["value"]),
         )
 
-    nodes = descend(F.array(node(F.expr(_NO_NAMES), F.col("unopened"))), below)
-    return F.explode_outer(F.when(F.col("_nested"), nodes)).alias("_node")
+    nodes = descend(F.array(node(F.expr(_NO_NAMES), F.col("rest"))), below)
+    typed = F.transform(nodes, lambda found: found.withField("json_type", J.json_type(found["value"])))
+    return F.explode_outer(F.when(F.isnotnull("rest"), typed)).alias("_node")

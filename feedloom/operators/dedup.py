@@ -1,14 +1,15 @@
 """Keeping one row per key by an explicit order.
 
-These are aggregations, so every task reduces its own rows to one per key before the shuffle. A key
-that holds a third of the table costs no more than any other.
+Every task reduces its own rows to one per key before the shuffle, so a key that holds a third of the
+table costs no more than any other. Spark does that by itself both for an aggregation and for a filter
+on ``row_number() = 1``, which it plans as a partial ``WindowGroupLimit``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.names import column
@@ -22,25 +23,27 @@ def keep_first(
     Rows that tie in ``order`` must be copies of each other. ``totals`` are further aggregates over
     each key's rows, such as ``n_copies=F.count("*")``.
     """
-    return _keep_one(F.min_by, df, keys, order, totals)
+    return _keep_one(df, keys, order, last=False, totals=totals)
 
 
 def keep_last(
     df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",), **totals: Column
 ) -> DataFrame:
     """Like :func:`keep_first`, for the row that comes last."""
-    return _keep_one(F.max_by, df, keys, order, totals)
+    return _keep_one(df, keys, order, last=True, totals=totals)
 
 
 def _keep_one(
-    pick: Callable[[Column, Column], Column],
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    totals: dict[str, Column],
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], last: bool, totals: dict[str, Column]
 ) -> DataFrame:
-    rank = column(order[0]) if len(order) == 1 else F.struct(*map(column, order))
+    groups, ranking = list(map(column, keys)), list(map(column, order))
+    if not totals and not df.isStreaming:
+        # Ranking moves whole rows, which for wide ones is a third faster than picking column by column.
+        rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*(map(F.desc, ranking) if last else ranking)))
+        return df.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+    pick, rank = F.max_by if last else F.min_by, F.struct(*ranking) if len(ranking) > 1 else ranking[0]
     others = [name for name in df.columns if name not in keys]
     # One aggregate per column, rather than one of a struct, lets Catalyst prune the unused ones.
-    picked = df.groupBy(*map(column, keys)).agg(*(pick(column(name), rank) for name in others), *totals.values())
+    picked = df.groupBy(*groups).agg(*(pick(column(name), rank) for name in others), *totals.values())
     return picked.toDF(*keys, *others, *totals).select(*map(column, [*df.columns, *totals]))

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.bounded import lookup_side, small_frame
+from feedloom.bounded import collect_metadata, lookup_side, small_frame
 from feedloom.functions import json_values as J
 from feedloom.functions.control import let, with_costly_column
 from feedloom.functions.names import key_candidates
-from feedloom.operators.cells import explode_cells
+from feedloom.operators.cells import cell_array, explode_cells
 from feedloom.operators.dedup import keep_first, keep_last
 from feedloom.rules import DEFAULT_RULES, Rules
 
+log = logging.getLogger(__name__)
+
 ARRIVAL = ("seq", "position")
 
 
@@ -150,11 +154,6 @@ def entity_total(count: Column) -> Column:
     return F.sum(count).over(Window.partitionBy("entity"))
 
 
-def is_sparse(n_filled: Column, n_rows: Column, rules: Rules = DEFAULT_RULES) -> Column:
-    """Whether a column is empty enough to drop. Counts are compared, so the limit itself is exact."""
-    return (n_rows - n_filled) * 100 >= n_rows * rules.sparse_percent
-
-
 def null_profile(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per entity and column: ``n_records``, ``n_null``, ``null_ratio`` and whether it is ``sparse``."""
     counts = (
@@ -165,35 +164,42 @@ def null_profile(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
             entity_total(F.count_if("opens_record")).alias("n_records"),
         )
     )
-    n_records, n_filled = F.col("n_records"), F.col("n_filled")
+    n_records, n_null = F.col("n_records"), F.expr("n_records - n_filled")
     return counts.where(F.isnotnull("column_name")).select(
         "entity",
         "column_name",
         "n_records",
-        (n_records - n_filled).alias("n_null"),
-        ((n_records - n_filled) / n_records).alias("null_ratio"),
-        is_sparse(n_filled, n_records, rules).alias("sparse"),
+        n_null.alias("n_null"),
+        (n_null / n_records).alias("null_ratio"),
+        rules.is_sparse(n_null, n_records).alias("sparse"),
     )
 
 
-def drop_columns(records: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Flat records without null cells and without the ``(entity, column_name)`` pairs in ``dropped``.
+def drop_columns(records: DataFrame, dropped: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The records as flat objects, without null cells and without the columns listed for their entity.
 
     ``kept_columns`` and ``lost_columns`` name, in sorted order, the values that stayed and went.
     """
-    marks = dropped.select("entity", "column_name", F.lit(True).alias("_dropped"))
-    cells = explode_cells(records, "entity", *ARRIVAL).join(marks, ["entity", "column_name"], "left")
-    filled, name = J.is_filled(F.col("value")), F.col("column_name")
-    stays, goes = filled & F.isnull("_dropped"), filled & F.isnotnull("_dropped")
-    return cells.groupBy("entity", *ARRIVAL).agg(
-        _flat_record(F.collect_list(F.when(stays, F.struct("column_name", "value")))).alias("record"),
-        F.sort_array(F.collect_set(F.when(stays, name))).alias("kept_columns"),
-        F.sort_array(F.collect_set(F.when(goes, name))).alias("lost_columns"),
+    lists = small_frame(records.sparkSession, dropped.items(), "entity string, _dropped array<string>")
+    filled = F.filter(cell_array(), lambda cell: J.is_filled(cell["value"]))
+    rows = with_costly_column(records, "_cells", filled).join(F.broadcast(lists), "entity", "left")
+    names, unwanted = F.col("_cells.key"), F.coalesce("_dropped", F.array())
+    rows = rows.withColumns(
+        {
+            "kept_columns": F.sort_array(F.array_except(names, unwanted)),
+            "lost_columns": F.sort_array(F.array_intersect(names, unwanted)),
+        }
     )
-
-
-def _flat_record(cells: Column) -> Column:
-    # A member with a dot in its name can spell the same path as a nested one, and a map takes a key once.
-    names = cells["column_name"]
-    distinct = F.filter(cells, lambda cell, index: F.array_position(names, cell["column_name"]) == index + 1)
-    return F.to_variant_object(F.map_from_entries(distinct))
+    values = F.transform("kept_columns", lambda name: F.col("_cells")[F.array_position(names, name) - 1]["value"])
+    flat = F.to_variant_object(F.map_from_arrays("kept_columns", values))
+    return rows.withColumn("record", flat).drop("_cells", "_dropped")
+
+
+def drop_sparse_columns(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """:func:`drop_columns` for each entity's almost entirely null columns, which are logged."""
+    sparse = null_profile(records, rules).where("sparse").select("entity", "column_name", "null_ratio")
+    dropped = defaultdict(list)
+    for entity, name, null_ratio in sorted(collect_metadata(sparse, "sparse columns")):
+        log.info("%s: dropped column %r, which is %.1f%% null", entity, name, 100 * null_ratio)
+        dropped[entity].append(name)
+    return drop_columns(records, dropped)

@@ -102,7 +102,7 @@ def count_nulls(df: DataFrame) -> tuple[int, dict[str, int]]:
 def drop_sparse_columns(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Drop, and log, the columns that are almost entirely null. A table without rows keeps them all."""
     n_rows, n_nulls = count_nulls(df)
-    sparse = [name for name, nulls in n_nulls.items() if n_rows and nulls * 100 >= n_rows * rules.sparse_percent]
+    sparse = [name for name, nulls in n_nulls.items() if n_rows and rules.is_sparse(nulls, n_rows)]
     for name in sparse:
         log.info("dropped column %r: %.1f%% null", name, 100 * n_nulls[name] / n_rows)
     return df.drop(*sparse)

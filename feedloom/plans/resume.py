@@ -14,6 +14,7 @@ from feedloom.bounded import collect_metadata
 from feedloom.files import Location
 from feedloom.operators.records import dedup_first
 from feedloom.plans.extract import extract
+from feedloom.sinks.tables import write_table
 from feedloom.sources.registry import Entity, is_one_of
 from feedloom.sources.responses import Landing
 
@@ -90,7 +91,7 @@ class RecordStore:
     def _seal(self) -> None:
         sealed = self._sealed()
         if not (sealed / _COMPLETE).exists():
-            self.records().write.mode("overwrite").parquet(str(sealed))
+            write_table(self.records(), str(sealed))
             (sealed / _COMPLETE).create_text("")
 
     def _sealed(self) -> Location:

@@ -12,37 +12,23 @@ The steps come in a fixed order, because each changes what the next one sees:
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from feedloom.bounded import collect_metadata
-from feedloom.functions import json_values as J
 from feedloom.operators import tables
-from feedloom.operators.cells import explode_cells
 from feedloom.operators.family import Family, of_entities, stage_by_entity
-from feedloom.operators.layout import infer_layouts
+from feedloom.operators.layout import Finding, plan_tables, take_census
 from feedloom.operators.nesting import split_table
-from feedloom.operators.ordinals import order_borders, with_order_range
-from feedloom.operators.records import (
-    as_declared,
-    entity_total,
-    is_active,
-    is_sparse,
-    keep_last_per_key,
-    with_known_key_name,
-)
+from feedloom.operators.ordinals import with_order_range
+from feedloom.operators.records import is_active, keep_last_per_key, with_known_key_name
 from feedloom.rules import DEFAULT_RULES, Rules, detect_key
 from feedloom.workspace import Scratch
 
 log = logging.getLogger(__name__)
 
-# An object keyed by ids gives a sparse column per id. Beyond this many, they are counted but not named.
-MAX_NAMED_DROPS = 1_000
-
 
 @dataclass(frozen=True)
 class Cleaning:
@@ -51,17 +37,15 @@ class Cleaning:
     Attributes:
         n_records: The records that came in.
         n_active: Those that pass the state filter; all of them if none is active.
-        columns: The null cells, among those, of each column that stays.
-        n_dropped: How many columns were too sparse.
-        dropped: Their percentage of nulls, by name.
+        columns: The columns that stay, with their null cells among the rows that pass.
+        dropped: The same for the columns that are too sparse.
         key: The column by which the last row is kept, if any.
     """
 
     n_records: int
     n_active: int
     columns: dict[str, int]
-    n_dropped: int
-    dropped: dict[str, float]
+    dropped: dict[str, int]
     key: str | None
 
 
@@ -82,19 +66,26 @@ class Transformed:
 
 
 def transform_records(
-    records: DataFrame, scratch: Scratch, rules: Rules = DEFAULT_RULES, unique_by: dict[str, str] | None = None
+    records: DataFrame,
+    scratch: Scratch,
+    rules: Rules = DEFAULT_RULES,
+    unique_by: Mapping[str, str | None] | None = None,
 ) -> dict[str, Transformed]:
     """Clean and split the schema-free records of any number of entities.
 
-    All entities share each pass over the data, so the number of jobs doesn't grow with them.
-    ``unique_by`` names, per entity, a key that no two records share; it can spare that entity a shuffle.
+    One census of all entities decides their filters, columns, keys and tables. Only entities that may
+    have duplicates are then shuffled and counted again. ``unique_by`` spares an entity that by naming
+    a key that none of its records share.
     """
-    staged = stage_by_entity(records, scratch)
-    ranged = with_order_range(staged, "seq", order_borders(staged, "seq"))
-    cleanings = plan_cleaning(staged, rules)
+    ranged = with_order_range(stage_by_entity(records, scratch), "seq")
+    active = is_active(rules)
+    census = take_census(ranged, mark=active)
+    cleanings = {entity: plan_cleaning(entity, findings, rules) for entity, findings in census.items()}
+    census = {entity: _active_if_any(findings) for entity, findings in census.items()}
 
     filtered = [entity for entity, cleaning in cleanings.items() if cleaning.n_active < cleaning.n_records]
-    active = ranged.where(~F.col("entity").isin(filtered) | is_active(rules))
+    passing = ranged.where(~ranged.entity.isin(filtered) | active)
+    sources = dict.fromkeys(census, passing)
 
     # Distinct keys can still make equal cells, since every object counts as a null cell.
     keys = {
@@ -102,71 +93,58 @@ def transform_records(
         for entity, cleaning in cleanings.items()
         if cleaning.key and ((unique_by or {}).get(entity) != cleaning.key or cleaning.columns[cleaning.key] > 1)
     }
-    latest = of_entities(active, list(keys))
     if keys:
-        latest = stage_by_entity(keep_last_per_key(with_known_key_name(latest, keys), rules), scratch)
-    kept = of_entities(active, [entity for entity in cleanings if entity not in keys]).unionByName(latest)
+        keyed = with_known_key_name(of_entities(passing, list(keys)), keys)
+        latest = stage_by_entity(keep_last_per_key(keyed, rules), scratch)
+        census |= take_census(latest)
+        sources |= dict.fromkeys(keys, latest)
 
-    layouts = infer_layouts(kept, rules, {entity: cleaning.columns for entity, cleaning in cleanings.items()})
     results = {}
     for entity, cleaning in cleanings.items():
-        family = Family(of_entities(latest if entity in keys else active, [entity]), layouts[entity], rules)
-        results[entity] = Transformed(family, cleaning)
+        layouts = plan_tables(entity, census[entity], rules, cleaning.columns)
+        results[entity] = Transformed(Family(sources[entity], layouts, rules), cleaning)
         _report(entity, results[entity])
     return results
 
 
-def plan_cleaning(records: DataFrame, rules: Rules = DEFAULT_RULES) -> dict[str, Cleaning]:
-    """Decide the state filter, the columns and the key of every entity from one aggregation.
+def _active_if_any(findings: Sequence[Finding]) -> Sequence[Finding]:
+    return [finding for finding in findings if finding.marked] or findings
 
-    Cells are counted over all records and over the active ones at once, since it isn't known in
-    advance which of the two counts will apply.
-    """
-    name, active = F.col("column_name"), F.col("active")
-    filled = J.is_filled(as_declared(F.col("value"), name, rules))
-    cells = explode_cells(records, "entity", is_active(rules).alias("active"))
-    counts = cells.groupBy("entity", "column_name").agg(
-        entity_total(F.count_if("opens_record")).alias("n_records"),
-        entity_total(F.count_if(F.col("opens_record") & active)).alias("n_active"),
-        F.count_if(filled).alias("n_filled"),
-        F.count_if(filled & active).alias("n_filled_active"),
-    )
-    profile = counts.selectExpr(
-        "entity",
-        "column_name",
-        "n_records",
-        "if(n_active > 0, n_active, n_records) AS n_active",
-        "if(n_active > 0, n_filled_active, n_filled) AS n_filled",
-    ).withColumn("sparse", F.isnotnull(name) & is_sparse(F.col("n_filled"), F.col("n_active"), rules))
-    profile = profile.withColumn("n_dropped", entity_total(F.col("sparse").cast("int")))
-
-    is_named = F.isnotnull(name) & (~F.col("sparse") | (F.col("n_dropped") <= MAX_NAMED_DROPS))
-    column = F.when(is_named, F.struct("column_name", "sparse", F.expr("n_active - n_filled AS n_null")))
-    summary = profile.select("entity", "n_records", "n_active", "n_dropped", column.alias("column")).distinct()
-    by_entity = defaultdict(list)
-    for row in collect_metadata(summary, "columns"):
-        by_entity[row.entity].append(row)
-    return {entity: _cleaning(entity, rows, rules) for entity, rows in sorted(by_entity.items())}
-
-
-def _cleaning(entity: str, rows: Sequence[Row], rules: Rules) -> Cleaning:
-    totals, named = rows[0], sorted(row.column for row in rows if row.column)
-    columns = {name: n_null for name, sparse, n_null in named if not sparse}
-    dropped = {name: 100 * n_null / totals.n_active for name, sparse, n_null in named if sparse}
+
+def _count_records(findings: Sequence[Finding]) -> int:
+    return sum(finding.n_values for finding in findings if not finding.path)
+
+
+def _count_filled_cells(findings: Sequence[Finding], rules: Rules) -> Counter:
+    filled = Counter()
+    for finding in findings:
+        if None not in finding.path and finding.json_type != "object":
+            name = ".".join(finding.path)
+            filled[name] += finding.n_values if rules.accepts(name, finding.json_type) else 0
+    return filled
+
+
+def plan_cleaning(entity: str, findings: Sequence[Finding], rules: Rules = DEFAULT_RULES) -> Cleaning:
+    """Decide an entity's state filter, columns and key from a census that marked its active records."""
+    passing = _active_if_any(findings)
+    n_active, filled = _count_records(passing), _count_filled_cells(passing, rules)
+    n_nulls = {name: n_active - filled[name] for name in sorted(_count_filled_cells(findings, rules))}
+    dropped = {name: n_null for name, n_null in n_nulls.items() if rules.is_sparse(n_null, n_active)}
+    columns = {name: n_null for name, n_null in n_nulls.items() if name not in dropped}
     key = detect_key(rules.root_last_keys, entity, columns)
-    return Cleaning(totals.n_records, totals.n_active, columns, totals.n_dropped, dropped, key)
+    return Cleaning(_count_records(findings), n_active, columns, dropped, key)
 
 
 def _report(entity: str, result: Transformed) -> None:
-    for name, percent in result.cleaning.dropped.items():
-        log.info("%s: dropped column %r, which is %.1f%% null", entity, name, percent)
+    cleaning = result.cleaning
+    for name, n_null in cleaning.dropped.items():
+        log.info("%s: dropped column %r, which is %.1f%% null", entity, name, 100 * n_null / cleaning.n_active)
     log.info(
-        "%s: of %d records, removed %d as inactive and %d as duplicates; dropped %d columns",
+        "%s: of %d records, removed %d as inactive and %d as duplicates",
         entity,
-        result.cleaning.n_records,
+        cleaning.n_records,
         result.n_inactive,
         result.n_duplicates,
-        result.cleaning.n_dropped,
     )
 
 

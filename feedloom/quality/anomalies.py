@@ -34,22 +34,21 @@ _MAX_CODE_LENGTH = 40
 
 
 def _form(value: Column, kind: Column, text: Column) -> Column:
-    number = J.at_path(value, (), "double")
-    magnitude = F.format_string(
-        "number around %s1e%d", F.when(number < 0, "-").otherwise(""), F.floor(F.log10(F.abs(number) + 1))
-    )
-    length = F.format_string("array of under %.0f", F.pow(4, F.floor(F.log(4.0, F.size(J.elements(value)))) + 1))
+    number, size = J.at_path(value, (), "double"), F.size(J.at_path(value, (), "array<struct<>>"))
+    sign = F.when(number < 0, "number around -1e").otherwise("number around 1e")
+    magnitude = F.concat(sign, F.floor(F.log10(F.abs(number) + 1)))
+    length = F.concat(F.lit("array of under "), F.pow(4, F.floor(F.log2(size) / 2) + 1).cast("bigint"))
     text_form = (
         F.when(text == "", "empty text")
         .when(F.trim(text) != text, "padded text")
         .when(F.isnotnull(parse_timestamp(text)), "date text")
-        .when(F.isnotnull(text.try_cast("double")), "number as text")
+        .when(text.rlike(r"\A-?\d+(\.\d+)?\z"), "number as text")
         .otherwise("text")
     )
     return (
         F.when(kind == "string", text_form)
         .when(kind == "number", magnitude)
-        .when(kind == "array", F.when(F.size(J.elements(value)) == 0, "empty array").otherwise(length))
+        .when(kind == "array", F.when(size == 0, "empty array").otherwise(length))
         .otherwise(kind)
     )
 

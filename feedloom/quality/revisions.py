@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -45,8 +45,12 @@ def first_deliveries(orders: DataFrame) -> DataFrame:
     return firsts.drop("seq", "version")
 
 
-def revision_risk(orders: DataFrame, train_before: date) -> DataFrame:
-    """Train on the orders first received before a day, and give all others a ``risk`` from 0 to 1."""
+def revision_risk(orders: DataFrame, train_before: date, model_path: str) -> DataFrame:
+    """Train on the orders first received before a day, and give all others a ``risk`` from 0 to 1.
+
+    The model is stored at ``model_path``. Without both kinds of order to learn from there is none, and
+    every order gets the smoothed overall share.
+    """
     firsts = stage(first_deliveries(orders), "first-deliveries")
     scored = firsts.where(~received_before(train_before))
     counts = stage(firsts.where(received_before(train_before)).groupBy(*FEATURES, "revised").count(), "training")
@@ -65,5 +69,8 @@ def revision_risk(orders: DataFrame, train_before: date) -> DataFrame:
     model = LogisticRegression(
         weightCol="count", regParam=_PRIOR_PRECISION / n_orders, standardization=False, maxIter=30, tol=1e-5
     ).fit(encoder.transform(training))
+    # Unlike the fitted model, the stored one holds no training summary, which can't be sent to executors.
+    model.write().overwrite().save(model_path)
+    model = LogisticRegressionModel.load(model_path)
     risk = F.round(vector_to_array(F.col("probability"))[1], 6)
     return model.transform(encoder.transform(scored)).select("order_id", "revised", risk.alias("risk"))

@@ -12,8 +12,8 @@ from feedloom.operators import records
 from feedloom.operators.dedup import keep_first
 from feedloom.operators.nesting import explode_children
 from feedloom.quality import anomalies, deliveries, integrity, profiles, revisions, rule_audits
-from feedloom.queries import HISTORY
-from feedloom.sources.landed import read_records, read_responses, read_table
+from feedloom.queries import HISTORY, output_folder
+from feedloom.sources.landed import read_orders_with, read_records, read_responses, read_table
 from feedloom.sources.responses import scan_responses
 
 
@@ -94,15 +94,16 @@ def approx_response_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders, customers, branches and products that each own about 1% of all order lines or more."""
     parents = ["order_id", "person_id", "filial_id"]
-    lines = explode_children(read_table(spark, data_dir, "order_records"), "products", *parents)
+    lines = explode_children(read_orders_with(spark, data_dir, "product_code"), "products", *parents)
     frequent = integrity.frequent_values(lines, [*parents, "product_code"])
     return frequent.withColumnsRenamed({"approx_rows": "approx_lines", "n_rows": "n_lines"})
 
 
 def reference_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each link between two feeds, how many of its values don't resolve."""
-    orders, returns, payments, visits, products = (
-        read_table(spark, data_dir, f"{feed}_records") for feed in ("order", "return", "cashin", "visit", "product")
+    orders = read_orders_with(spark, data_dir, "product_code")
+    returns, payments, visits, products = (
+        read_table(spark, data_dir, f"{feed}_records") for feed in ("return", "cashin", "visit", "product")
     )
     to_persons = integrity.check_links(
         read_table(spark, data_dir, "person_snapshots").select("person_id"),
@@ -118,6 +119,9 @@ def reference_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_persons.union(to_orders).union(to_products)
 
 
-def order_revision_risk(spark: SparkSession, data_dir: str, train_before: date = date(2025, 7, 1)) -> DataFrame:
-    """For each newer order, the learned chance that it will be revised, next to whether it was."""
-    return revisions.revision_risk(read_table(spark, data_dir, "order_records"), train_before)
+def order_revision_risk(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, train_before: date = date(2025, 7, 1)
+) -> DataFrame:
+    """Train and store a model of revisions; give each newer order's risk, next to whether it was revised."""
+    orders = read_orders_with(spark, data_dir, "line_no")
+    return revisions.revision_risk(orders, train_before, output_folder(spark, output_dir, "revision-model"))

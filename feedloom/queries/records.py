@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.bounded import lookup_side, small_frame
+from feedloom.bounded import small_frame
+from feedloom.errors import NameCollision
 from feedloom.operators import records as R
-from feedloom.operators.family import CELL_SCHEMA, child_links, split_records
+from feedloom.operators.family import CELL_SCHEMA, Family, child_links, split_records
 from feedloom.operators.schema import Member, count_types, describe_schema, infer_schemas, read_typed, validate
-from feedloom.plans.transform import MAX_NAMED_DROPS, transform_records
+from feedloom.plans.transform import transform_records
 from feedloom.quality.profiles import stored_names
 from feedloom.quality.rule_audits import converted_dates
 from feedloom.queries import output_folder
+from feedloom.session import run_side_by_side
 from feedloom.sinks.destination import load_family
 from feedloom.sinks.folder import FolderDestination
 from feedloom.sinks.tables import write_table
@@ -87,11 +90,8 @@ def filter_active(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_sparse_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the records without their entity's near-empty columns; show what each one kept and lost."""
-    records = read_records(spark, data_dir)
-    sparse = lookup_side(R.null_profile(records).where("sparse").select("entity", "column_name", "null_ratio"))
-    for entity, name, ratio in sparse.take(MAX_NAMED_DROPS):
-        log.info("%s: dropped column %r, which is %.1f%% null", entity, name, 100 * ratio)
-    pruned = write_table(R.drop_columns(records, sparse), output_folder(spark, output_dir, "pruned-records"))
+    folder = output_folder(spark, output_dir, "pruned-records")
+    pruned = write_table(R.drop_sparse_columns(read_records(spark, data_dir).drop("payload")), folder)
     return pruned.select("seq", "entity", "kept_columns", "lost_columns")
 
 
@@ -105,22 +105,34 @@ def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_names(read_records(spark, data_dir))
 
 
-def normalize_nested(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split all arrays of all entities into child tables, and list every child row with its link.
+def _deliver(spark: SparkSession, families: Iterable[Family], output_dir: str | None) -> None:
+    """Store families as typed tables. One whose names collide can't be stored, but can still be shown."""
+    destination = FolderDestination(spark, output_folder(spark, output_dir, "families"))
 
-    ``split_records(...)[entity].tables()`` gives the tables themselves.
-    """
-    return child_links(spark, split_records(read_records(spark, data_dir), Scratch(spark)).values())
+    def store(family: Family) -> None:
+        try:
+            load_family(family.tables(), destination)
+        except NameCollision as error:
+            log.error("%s isn't stored: %s", family.root.name, error)
+
+    run_side_by_side(spark, store, families)
+
+
+def normalize_nested(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every entity that has arrays as flat linked tables, and list each child row with its link."""
+    families = split_records(read_records(spark, data_dir), Scratch(spark)).values()
+    nested = [family for family in families if len(family.layouts) > 1]
+    _deliver(spark, nested, output_dir)
+    return child_links(spark, nested)
 
 
 def transform_entity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, entity: str = "order"
 ) -> DataFrame:
-    """One entity's cleaned family of tables, cell by cell. With ``output_dir``, its typed tables are stored."""
+    """Store one entity's cleaned family as typed tables, and show it cell by cell."""
     records = read_records(spark, data_dir).where(F.col("entity") == entity)
     result = transform_records(records, Scratch(spark)).get(entity)
     if result is None:
         return small_frame(spark, [], CELL_SCHEMA)
-    if output_dir:
-        load_family(result.family.tables(), FolderDestination(spark, output_dir))
+    _deliver(spark, [result.family], output_dir)
     return result.family.cells()

@@ -8,7 +8,7 @@ from feedloom.queries import output_folder
 from feedloom.reports import customers, sales, stock
 from feedloom.sinks.tables import write_table
 from feedloom.sources.feeds import of_run
-from feedloom.sources.landed import read_responses, read_table
+from feedloom.sources.landed import read_orders_with, read_responses, read_table
 from feedloom.sources.registry import Entity
 from feedloom.sources.responses import explode_records, scan_responses
 
@@ -25,12 +25,13 @@ def monthly_active_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose total disagrees with their lines."""
-    return sales.total_mismatches(read_table(spark, data_dir, "order_records"))
+    return sales.total_mismatches(read_orders_with(spark, data_dir, "quantity", "price"))
 
 
 def order_line_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every order line with the product group, list price and customer region of its day."""
-    facts = sales.line_facts(*_read(spark, data_dir, "order_records", "product_records", "person_snapshots"))
+    orders = read_orders_with(spark, data_dir, "product_code", "quantity", "price")
+    facts = sales.line_facts(orders, *_read(spark, data_dir, "product_records", "person_snapshots"))
     return write_table(facts, output_folder(spark, output_dir, "order-line-facts"))
 
 

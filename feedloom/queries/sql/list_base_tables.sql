@@ -1,0 +1,4 @@
+SELECT table_schema, table_name
+FROM stored_tables
+WHERE table_type = 'BASE TABLE' AND table_schema NOT IN ('pg_catalog', 'information_schema')
+ORDER BY table_schema, table_name

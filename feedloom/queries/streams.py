@@ -13,7 +13,7 @@ from feedloom.queries import output_folder
 from feedloom.queries.loads import current_orders
 from feedloom.sources.landed import read_log, read_responses, read_table
 from feedloom.sources.responses import Landing
-from feedloom.streaming import jobs
+from feedloom.streaming import jobs, matching
 from feedloom.streaming.run import LARGE_STATE, replay
 
 
@@ -82,5 +82,5 @@ def stream_order_payment_match(spark: SparkSession, data_dir: str, output_dir: s
     shared = ["seq", "received_at", "state", "order_id"]
     orders = read_table(spark, data_dir, "order_records").select(*shared)
     payments = read_table(spark, data_dir, "cashin_records").select(*shared, "cashin_id", "amount")
-    replay([orders, payments], jobs.match_payments, folder, settings=LARGE_STATE)
-    return jobs.stored_table(spark, folder)
+    replay([orders, payments], matching.match_payments, folder)
+    return matching.stored_pairs(spark, folder)

@@ -16,7 +16,7 @@ from feedloom.session import run_side_by_side
 from feedloom.sinks.destination import with_stored_names
 from feedloom.sinks.sheets import SHEET_ROWS
 from feedloom.sinks.tables import write_table
-from feedloom.sources.landed import read_table
+from feedloom.sources.landed import read_orders_with, read_table
 from feedloom.workspace import stage
 
 
@@ -45,8 +45,9 @@ def row_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
 def explode_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all order rows, linked by the order's key."""
     link = F.col("order_id").alias(link_column("order"))
-    lines = nesting.explode_children(read_table(spark, data_dir, "order_records"), "products", "seq", link)
-    return lines.select("seq", "position", "order_row_id", "line_no", "product_code", "quantity", "price", "ship_date")
+    fields = ("line_no", "product_code", "quantity", "price", "ship_date")
+    lines = nesting.explode_children(read_orders_with(spark, data_dir, *fields), "products", "seq", link)
+    return lines.select("seq", "position", "order_row_id", *fields)
 
 
 def link_by_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +91,7 @@ def clean_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cap_rows(spark: SparkSession, data_dir: str, limit: int = SHEET_ROWS) -> DataFrame:
     """As many of the earliest order lines as fit one spreadsheet, saying whether any were cut off."""
-    lines = nesting.explode_children(read_table(spark, data_dir, "order_records"), "products", "seq", "order_id")
+    orders = read_orders_with(spark, data_dir, "product_code", "quantity")
+    lines = nesting.explode_children(orders, "products", "seq", "order_id")
     shown = lines.select("seq", "position", "order_id", "product_code", "quantity")
     return tables.cap_rows(shown, limit, ["seq", "position"])

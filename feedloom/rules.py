@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+
 # Key candidates, best first. "{table}" stands for the name of the entity or table.
 FIRST_KEYS = ("{table}_id", "order_id", "deal_id", "id", "code")
 LAST_KEYS = ("{table}_id", "id")
@@ -54,6 +56,21 @@ class Rules:
             if json_type not in DECLARABLE_TYPES:
                 raise ValueError(f"{path!r} is declared as {json_type!r}; use one of {DECLARABLE_TYPES}")
 
+    @classmethod
+    def from_settings(cls, settings: Mapping[str, object]) -> Rules:
+        """Rules from parsed JSON, where ``declared`` is an object from path to type."""
+
+        def frozen(value: object) -> object:
+            if isinstance(value, dict):
+                return tuple(value.items())
+            return tuple(value) if isinstance(value, list) else value
+
+        return cls(**{name: frozen(value) for name, value in settings.items()})
+
+    def first_key(self, entity: str, first_members: Collection[str]) -> str | None:
+        """The key by which replays are removed, given the members of the entity's first record."""
+        return self.key or detect_key(self.first_keys, entity, first_members)
+
     @property
     def root_last_keys(self) -> tuple[str, ...]:
         return (self.key,) if self.key else self.last_keys
@@ -64,6 +81,15 @@ class Rules:
             return self.child_link_keys
         return (self.key,) if self.key else self.link_keys
 
+    def accepts(self, path: str, json_type: str | None) -> bool:
+        """Whether a value of this type counts as non-null at a path. Integers are numbers too."""
+        declared = dict(self.declared).get(path, json_type)
+        return json_type is not None and (declared == json_type or (declared, json_type) == ("number", "integer"))
+
+    def is_sparse(self, n_null: int | Column, n_rows: int | Column) -> bool | Column:
+        """Whether a column is empty enough to drop. Comparing counts makes the limit itself exact."""
+        return n_null * 100 >= n_rows * self.sparse_percent
+
     def is_date_column(self, name: str) -> bool:
         if self.date_columns is not None:
             return name in self.date_columns

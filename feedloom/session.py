@@ -11,10 +11,12 @@ from functools import cache
 from pathlib import Path
 
 from pyspark import SparkContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CONCURRENT_JOBS = 16
 
+_BYTES_PER_CORE = 8 * 2**20
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -51,6 +53,24 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def input_is_small(*frames: DataFrame) -> bool:
+    """Whether the tables behind these DataFrames have too few bytes to give every core a split."""
+    size = 0
+    for frame in frames:
+        sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+        size += sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    return size < frames[0].sparkSession.sparkContext.defaultParallelism * _BYTES_PER_CORE
+
+
+def spread(scan: DataFrame, *unique_columns: str) -> DataFrame:
+    """Share a small file scan among all cores, because working on JSON costs far more than moving it.
+
+    A scan that is large enough to keep the cores busy is returned as it is, without a shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *unique_columns) if input_is_small(scan) else scan
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make the library importable on executors that don't have it installed."""
     _ship_to(spark.sparkContext)

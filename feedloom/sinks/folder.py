@@ -7,13 +7,15 @@ from collections.abc import Mapping
 from dataclasses import asdict
 
 from py4j.protocol import Py4JError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from feedloom.bounded import small_frame
 from feedloom.errors import Unreachable
-from feedloom.files import Location
+from feedloom.files import PARQUET_OPTIONS, Location
 from feedloom.functions.names import folder_name
-from feedloom.sinks.destination import Destination, Load, counted
+from feedloom.session import run_side_by_side
+from feedloom.sinks.destination import Destination, Load
 from feedloom.sources.catalog import LISTING_SCHEMA, ParquetCatalog
 
 _SIDES = ("blue", "green")
@@ -46,16 +48,20 @@ class FolderDestination(Destination):
         return self._read_note(self._family_folder(root))
 
     def replace(self, tables: Mapping[str, DataFrame], full_history: bool = True) -> dict[str, int]:
-        family = self._family_folder(next(iter(tables)))
+        root, *children = tables
+        family = self._family_folder(root)
         number = self._load_number(family) + 1
-        rows = {}
-        for name, df in tables.items():
-            observed, count = counted(df)
-            observed.write.mode("overwrite").parquet(self._table_path(family, number, name))
-            if n_rows := count.get["n_rows"]:
-                rows[name] = n_rows
-            if not rows:
-                return rows
+
+        def write(name: str) -> int:
+            count = Observation()
+            writer = tables[name].observe(count, F.count("*").alias("n_rows")).write.mode("overwrite")
+            writer.options(**PARQUET_OPTIONS).parquet(self._table_path(family, number, name))
+            return count.get["n_rows"]
+
+        if not (n_roots := write(root)):
+            return {}
+        counts = [n_roots, *run_side_by_side(self.spark, write, children)]
+        rows = {name: n_rows for name, n_rows in zip(tables, counts, strict=True) if n_rows}
         self._note(family, number).create_text(json.dumps(asdict(Load(rows, full_history))))
         return rows
 

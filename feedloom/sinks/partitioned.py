@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedloom.bounded import collect_metadata, empty_frame
-from feedloom.files import Location
+from feedloom.files import PARQUET_OPTIONS, Location
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +62,7 @@ class PartitionedTable:
         merged = _match(stored, keys, "left_anti").unionByName(rows.select(*self.schema.names))
         written = Observation()
         merged = merged.observe(written, F.to_json(F.collect_set(self.partition)).alias("partitions"))
-        merged.write.mode("overwrite").parquet(str(self._journal))
+        merged.write.mode("overwrite").options(**PARQUET_OPTIONS).parquet(str(self._journal))
         emptied = touched - set(json.loads(written.get["partitions"]))
         (self._journal / "_ready").create_text(json.dumps(sorted(emptied)))
         self._finish_swap()
@@ -82,7 +82,7 @@ class PartitionedTable:
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         # Rebalancing gives a small partition one file and splits a hot one over many tasks.
         writer = rows.hint("rebalance", self.partition).write.mode("overwrite").partitionBy(self.partition)
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(str(self.folder))
+        writer.options(**PARQUET_OPTIONS).option("partitionOverwriteMode", overwrite_mode).parquet(str(self.folder))
 
 
 def _match(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from feedloom.sources.http import Service, fetch
 from feedloom.sources.registry import Entity, is_one_of
 from feedloom.sources.windows import Period, plan_requests
 
+log = logging.getLogger(__name__)
+
 FULL, LOOKBACK, RETRY = "full", "lookback", "retry"
 
 
@@ -42,6 +45,7 @@ class LiveFeed:
 
     def responses(self, entities: Sequence[Entity], period: Period, run_mode: str) -> DataFrame:
         path = f"{self.landing_dir}/{period.end}-{run_mode}-{uuid.uuid4().hex}"
+        log.info("landing the responses in %s", path)
         return fetch(plan_requests(self.branches, entities, period), self.service, path, run_mode)
 
 

@@ -2,32 +2,66 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.files import Location
 from feedloom.operators.records import records_of_log
+from feedloom.session import spread
+from feedloom.sources.catalog import LISTING_SCHEMA
 from feedloom.sources.registry import Entity, read_registry
-
-_BYTES_PER_CORE = 16 * 2**20
+from feedloom.sources.responses import RESPONSE_SCHEMA
+
+# What landing adds to a decoded record: its arrival number, its time of receipt and the branch asked.
+_LANDED = "seq bigint, received_at timestamp_ntz, filial_id bigint"
+_ADDRESS = "struct<region: string, city: string>"
+_ORDER_LINE = {
+    "line_no": "int",
+    "product_code": "string",
+    "quantity": "double",
+    "price": "double",
+    "ship_date": "string",
+    "charges": "array<struct<kind: string, rate: double>>",
+}
+
+
+def _order_schema(*line_fields: str) -> str:
+    line = ", ".join(f"{name}: {_ORDER_LINE[name]}" for name in line_fields)
+    return f"""{_LANDED}, order_id bigint, person_id bigint, state string, total_amount double,
+        order_date string, delivery_date string,
+        customer struct<name: string, address: {_ADDRESS}, terms: struct<priority: string, due_days: int>>,
+        updated_by string, note string, tags array<string>, products array<struct<{line}>>"""
+
+
+SCHEMAS = {
+    "feed_entities": "entity string, entity_no int, dated boolean, endpoint string",
+    "feed_responses": RESPONSE_SCHEMA,
+    "feed_records": f"{_LANDED}, entity string, payload string",
+    "order_records": _order_schema(*_ORDER_LINE),
+    "return_records": f"""{_LANDED}, return_id bigint, order_id bigint, state string, return_date string,
+        reason string, products array<struct<product_code: string, quantity: double, price: double>>""",
+    "cashin_records": f"""{_LANDED}, cashin_id bigint, order_id bigint, person_id bigint, state string,
+        cashin_date string, amount double, payment_type string, posted boolean, note string""",
+    "visit_records": f"""{_LANDED}, person_id bigint, visit_date string, agent_code string,
+        steps array<struct<kind: string, duration: int, answers: array<struct<question: string, reply: string>>>>""",
+    "stock_balance_records": f"""{_LANDED}, warehouse_code string, product_code string, balance_date string,
+        batch_no string, quantity double, input_price double""",
+    "person_snapshots": f"""seq bigint, snapshot_date date, person_id bigint, parent_person_id bigint, code string,
+        tax_no string, person_name string, state string, address {_ADDRESS}, phones array<string>""",
+    "product_records": """seq bigint, code string, product_name string, state string, group_name string,
+        prices array<struct<begin_date: string, price: double>>""",
+    "stored_tables": LISTING_SCHEMA,
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread(scan: DataFrame, unique_column: str) -> DataFrame:
-    """Share a small file scan among all cores, because parsing its JSON costs far more than moving it.
+def read_orders_with(spark: SparkSession, data_dir: str, *line_fields: str) -> DataFrame:
+    """The decoded orders with only these fields in their lines.
 
-    A scan that is large enough to have a split for every core is returned as it is.
+    Spark prunes nested fields by itself, but not once a query asks whether an element is null.
     """
-    spark = scan.sparkSession
-    cores, files = spark.sparkContext.defaultParallelism, scan.inputFiles()
-    sizes = (Location(spark, unquote(file)).size() for file in files)
-    if len(files) >= cores or sum(sizes) >= cores * _BYTES_PER_CORE:
-        return scan
-    return scan.repartition(cores, unique_column)
+    return spark.read.schema(_order_schema(*line_fields)).parquet(f"{data_dir}/order_records.parquet")
 
 
 def read_entities(spark: SparkSession, data_dir: str) -> list[Entity]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedloom.bounded import empty_frame
+from feedloom.files import PARQUET_OPTIONS
 from feedloom.functions import json_values as J
 from feedloom.functions.control import first_where, with_costly_column
 
@@ -24,7 +25,7 @@ _REQUEST_COLUMNS = ("response_id", "entity", "filial_id", "date_begin", "date_en
 _LANDING_SCHEMA = (
     "response_id bigint, entity string, filial_id bigint, date_begin date, date_end date, "
     "fetched_at timestamp_ntz, outcome string, reason string, n_records bigint, body string, "
-    "position int, record variant, part string"
+    "first_members array<string>, position int, record variant, part string"
 )
 
 
@@ -42,13 +43,13 @@ def scan_responses(responses: DataFrame) -> DataFrame:
     undelivered = F.isnotnull(error) | F.isnull(status)
     refused = status >= 400
     document = F.col("_document")
-    parsed = with_costly_column(responses, "_document", F.when(~(undelivered | refused), J.parse_whole(body)))
+    parsed = with_costly_column(responses, "_document", F.when(~(undelivered | refused), J.parse_value(body)))
 
     def arrays_by_member(element_type: str) -> Column:
-        return F.try_variant_get(document, "$[0]", f"map<string, array<{element_type}>>")
+        return F.try_variant_get(document, "$", f"map<string, array<{element_type}>>")
 
     def record_array(by_member: Column, element_type: str) -> Column:
-        bare = F.try_variant_get(document, "$[0]", f"array<{element_type}>")
+        bare = F.try_variant_get(document, "$", f"array<{element_type}>")
         return F.coalesce(bare, F.try_element_at(by_member, F.col("found_under")))
 
     def first_array_member(names: Column) -> Column:
@@ -92,19 +93,27 @@ def explode_records(scanned: DataFrame) -> DataFrame:
 
 def unpack(responses: DataFrame) -> DataFrame:
     """The rows of a :class:`Landing`: a receipt for each response and a row for each of its records."""
-    record = F.col("record")
-    receipt_first = F.array_prepend(F.col("elements"), F.lit(None))
-    rows = scan_responses(responses).select(
+    record, elements = F.col("record"), F.col("elements")
+    # What is selected beside a generator is computed for every generated row, so this comes first.
+    receipts = scan_responses(responses).select(
         *_REQUEST_COLUMNS,
         "outcome",
         "reason",
         "n_records",
         F.when(has_failed(), F.col("body")).alias("body"),
-        F.posexplode_outer(receipt_first).alias("position", "record"),
+        J.member_names(first_where(elements, J.is_object)).alias("first_members"),
+        elements,
     )
+    receipt_first = F.posexplode_outer(F.array_prepend(elements, F.lit(None))).alias("position", "record")
+    rows = receipts.select("*", receipt_first).drop("elements")
     part = F.when(F.isnotnull(record), "records").when(has_failed(), "rejected").otherwise("accepted")
-    position = F.when(F.isnotnull(record), F.col("position") - 1)
-    return rows.where(F.isnull(record) | J.is_object(record)).withColumns({"position": position, "part": part})
+    return rows.where(F.isnull(record) | J.is_object(record)).withColumns(
+        {
+            "first_members": F.when(F.isnull(record), F.col("first_members")),
+            "position": F.when(F.isnotnull(record), F.col("position") - 1),
+            "part": part,
+        }
+    )
 
 
 @dataclass(frozen=True)
@@ -120,9 +129,7 @@ class Landing:
     @classmethod
     def write(cls, responses: DataFrame, path: str) -> Landing:
         """Unpack responses into ``path``, replacing what it held."""
-        unpack(responses).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-            path, partitionBy="part"
-        )
+        unpack(responses).write.mode("overwrite").options(**PARQUET_OPTIONS).partitionBy("part").parquet(path)
         return cls.read(responses.sparkSession, path)
 
     @classmethod
@@ -138,8 +145,9 @@ class Landing:
         return rows.select(*_REQUEST_COLUMNS, F.col("response_id").alias("seq"), "position", "record")
 
     def receipts(self) -> DataFrame:
-        """One row per response, good or failed."""
-        return self.rows.where("part != 'records'").select(*_REQUEST_COLUMNS, "outcome", "reason", "n_records")
+        """One row per response, good or failed. ``first_members`` names those of its first record."""
+        rows = self.rows.where("part != 'records'")
+        return rows.select(*_REQUEST_COLUMNS, "outcome", "reason", "n_records", "first_members")
 
     def rejected(self) -> DataFrame:
         return self.rows.where("part = 'rejected'").select(*_REQUEST_COLUMNS, "outcome", "reason", "body")

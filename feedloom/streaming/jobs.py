@@ -4,26 +4,22 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from feedloom.files import Location
+from feedloom.files import PARQUET_OPTIONS, Location
 from feedloom.functions.dates import hour_start, month_number
 from feedloom.operators.dedup import keep_first
 from feedloom.operators.records import records_of_log
-from feedloom.operators.tables import is_active
 from feedloom.plans.merge import CurrentFamily, latest_rows
 from feedloom.quality.profiles import column_registry
 from feedloom.sinks.partitioned import PartitionedTable
 from feedloom.sources.responses import has_failed, scan_responses, unpack
 from feedloom.workspace import Scratch
 
-PAYMENT_TERM = timedelta(days=30)
-
 _PARTITION = "part"
 
 
@@ -34,7 +30,7 @@ def _checkpointed(stream: DataFrame, path: str) -> DataStreamWriter:
 def _append_to_table(stream: DataFrame, path: str) -> DataStreamWriter:
     """Spark's file sink logs the files of each finished batch, and readers see only those."""
     _note_schema(stream, path)
-    return _checkpointed(stream, path).format("parquet").option("path", f"{path}/table")
+    return _checkpointed(stream, path).format("parquet").options(**PARQUET_OPTIONS, path=f"{path}/table")
 
 
 def _upsert_into_table(totals: DataFrame, keys: Sequence[str], partition: Column, path: str) -> DataStreamWriter:
@@ -119,41 +115,3 @@ def current_family(
             changes.select(key, "seq").write.mode("append").parquet(str(versions))
 
     return _checkpointed(deliveries, path).foreachBatch(merge)
-
-
-def match_payments(
-    orders: DataFrame, payments: DataFrame, path: str, term: timedelta = PAYMENT_TERM, n_salts: int = 8
-) -> DataStreamWriter:
-    """Append each pair of an active order row and an active payment for it received within ``term``.
-
-    The streams are joined on the order, a time slot as long as the term, and a salt. An order that is
-    sent over and over is thereby spread across tasks, and a payment meets only the rows of two slots.
-    """
-    term_micros = term // timedelta(microseconds=1)
-    micros = F.expr("bigint(CAST(received_at - TIMESTAMP_NTZ '1970-01-01' AS decimal(20, 6)) * 1000000)")
-    slot = F.floor(micros.cast("decimal(20, 0)") / term_micros).cast("bigint")
-
-    placed = orders.where(is_active()).select(
-        "order_id",
-        F.col("seq").alias("order_seq"),
-        micros.alias("order_micros"),
-        slot.alias("slot"),
-        F.pmod(F.hash("seq"), F.lit(n_salts)).alias("salt"),
-    )
-    paid = (
-        payments.where(is_active() & F.isnotnull("order_id"))
-        .dropDuplicates(["seq"])
-        .select(
-            "order_id",
-            F.col("seq").alias("cashin_seq"),
-            "cashin_id",
-            "amount",
-            micros.alias("cashin_micros"),
-            F.explode(F.array(slot, slot - 1)).alias("slot"),
-        )
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
-    )
-    wait = F.col("cashin_micros") - F.col("order_micros")
-    pairs = placed.join(paid, ["order_id", "slot", "salt"]).where(wait.between(0, term_micros))
-    seconds = F.expr("(cashin_micros - order_micros) DIV 1000000 AS wait_seconds")
-    return _append_to_table(pairs.select("order_seq", "cashin_seq", "order_id", "cashin_id", "amount", seconds), path)

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
-from urllib.parse import unquote
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from feedloom.files import Location
-from feedloom.operators.ordinals import RANGE, order_borders, with_order_range
-from feedloom.session import session_settings
+from feedloom.functions.names import quoted
+from feedloom.operators.ordinals import order_borders
+from feedloom.session import input_is_small, session_settings
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,8 +24,6 @@ LARGE_STATE = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
-_BYTES_PER_STATE_PARTITION = 32 * 2**20
-
 
 def watch_folder(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
@@ -61,21 +58,22 @@ def replay(
     if (Location(spark, path) / "inbox").exists():
         raise FileExistsError(f"{path} holds an earlier replay, whose rows would be delivered twice")
     inboxes = [f"{path}/inbox/{number}" for number in range(len(tables))]
-    ranged = [with_order_range(table, order, order_borders(table, order, n_deliveries)) for table in tables]
-    settings = {"spark.sql.shuffle.partitions": str(_state_partitions(tables)), **(settings or {})}
-    for delivery in range(n_deliveries):
-        for table, inbox in zip(ranged, inboxes, strict=True):
-            table.where(F.col(RANGE) == delivery).drop(RANGE).write.mode("append").parquet(inbox)
+    portions = [_split_in_order(table, order, n_deliveries) for table in tables]
+    if input_is_small(*tables):
+        # Adaptive execution can't merge the partitions of a stateful stream, and each has its own store.
+        settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism), **(settings or {})}
+    for delivery in zip_longest(*portions):
+        for portion, inbox in zip(delivery, inboxes, strict=True):
+            if portion is not None:
+                portion.write.mode("append").parquet(inbox)
         streams = [watch_folder(spark, inbox, table.schema) for table, inbox in zip(tables, inboxes, strict=True)]
         catch_up(spark, job(*streams, path), settings)
 
 
-def _state_partitions(tables: Sequence[DataFrame]) -> int:
-    """Adaptive execution can't merge the partitions of a stateful stream, so size them by its input."""
-    spark = tables[0].sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    files = [file for table in tables for file in table.inputFiles()]
-    if len(files) >= configured:
-        return configured
-    needed = math.ceil(sum(Location(spark, unquote(file)).size() for file in files) / _BYTES_PER_STATE_PARTITION)
-    return min(configured, max(needed, spark.sparkContext.defaultParallelism))
+def _split_in_order(table: DataFrame, order: str, n_portions: int) -> list[DataFrame]:
+    """Ranges of a non-null integer column, as plain filters that let the scan skip the other rows."""
+    portions, rest = [], table
+    for border in map(int, order_borders(table, order, n_portions)):
+        portions.append(rest.where(f"{quoted(order)} < {border}"))
+        rest = table.where(f"{quoted(order)} >= {border}")
+    return [*portions, rest]

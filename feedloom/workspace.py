@@ -14,7 +14,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.errors import Unreachable
-from feedloom.files import Location
+from feedloom.files import PARQUET_OPTIONS, Location
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -68,7 +68,7 @@ class Scratch:
     def stage(self, df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute ``df`` now and return a scan of the stored result."""
         path = self.path(label)
-        df.write.partitionBy(*partition_by).parquet(path)
+        df.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(path)
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
