@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.bounded import small_frame
 from feedloom.errors import FeedloomError, describe
-from feedloom.plans.backfill import backfill
+from feedloom.plans.backfill import backfill, open_requests
 from feedloom.plans.export import DEFAULT_SCHEMA, count_rows, export_catalog
 from feedloom.plans.resume import RecordStore
 from feedloom.plans.sync import RETRY_DELAY_SECONDS, Sync
@@ -32,7 +32,7 @@ from feedloom.sinks.sheets import DATA_ROWS_PER_SHEET
 from feedloom.sinks.tables import write_table
 from feedloom.sources.catalog import Catalog, SparkCatalog
 from feedloom.sources.database import URL_VARIABLE, Database
-from feedloom.sources.feeds import FULL, LOOKBACK, Feed, LandedFeed, LiveFeed, of_run
+from feedloom.sources.feeds import FULL, LOOKBACK, LandedFeed, LiveFeed, of_run
 from feedloom.sources.http import Service
 from feedloom.sources.landed import read_entities, read_responses
 from feedloom.sources.registry import Entity, dated
@@ -71,9 +71,7 @@ def _responses(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return read_responses(spark, arguments.data)
 
 
-def _feed(spark: SparkSession, arguments: argparse.Namespace) -> Feed:
-    if not arguments.service:
-        return LandedFeed(_responses(spark, arguments))
+def _live_feed(spark: SparkSession, arguments: argparse.Namespace) -> LiveFeed:
     if not arguments.branch:
         raise FeedloomError("--service needs at least one --branch")
     service = Service(arguments.service, arguments.project_code, arguments.connections, tries=arguments.tries)
@@ -110,14 +108,15 @@ def _fetch(spark: SparkSession, arguments: argparse.Namespace) -> int:
     period, run_mode = _history(arguments), FULL
     if arguments.days is not None:
         period, run_mode = Period.lookback(arguments.as_of, arguments.days, arguments.window_days), LOOKBACK
-    responses = _feed(spark, arguments).responses(_entities(spark, arguments), period, run_mode)
+    responses = _live_feed(spark, arguments).responses(_entities(spark, arguments), period, run_mode)
     return _show(responses.groupBy("status", "error").count())
 
 
 def _sync(spark: SparkSession, arguments: argparse.Namespace) -> int:
     sync = Sync(_destination(spark, arguments), not arguments.no_gaps, arguments.quarantine)
     sync.destination.check()
-    feed, entities = _feed(spark, arguments), _entities(spark, arguments)
+    feed = _live_feed(spark, arguments) if arguments.service else LandedFeed(_responses(spark, arguments))
+    entities = _entities(spark, arguments)
     if arguments.name == "lookback":
         span = arguments.as_of, arguments.days, arguments.window_days
         report = sync.lookback(feed, entities, *span, replace_history=arguments.replace_history)
@@ -136,7 +135,11 @@ def _extract(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    gaps = backfill(_responses(spark, arguments), dated(_entities(spark, arguments)), arguments.output)
+    responses, entities = _responses(spark, arguments), dated(_entities(spark, arguments))
+    gaps = backfill(responses, entities, arguments.output)
+    if arguments.service:
+        retries = _live_feed(spark, arguments).retries(open_requests(gaps), entities)
+        gaps = backfill(responses.unionByName(retries), entities, arguments.output)
     return _show(gaps.groupBy("status").count())
 
 
@@ -156,7 +159,7 @@ def _export(spark: SparkSession, arguments: argparse.Namespace) -> int:
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     job, output = jobs_by_name()[arguments.job], arguments.output
     stores_tables = output and "output_dir" in inspect.signature(job).parameters
-    result = job(spark, arguments.data, **({"output_dir": f"{output}/stored"} if stores_tables else {}))
+    result = job(spark, arguments.data, **({"output_dir": output} if stores_tables else {}))
     return _show(write_table(result, f"{output}/result") if output else result)
 
 
@@ -173,13 +176,18 @@ def _landing_options() -> argparse.ArgumentParser:
     return options
 
 
-def _feed_options(live_only: bool = False) -> argparse.ArgumentParser:
+def _service_options(required: bool = False) -> argparse.ArgumentParser:
     options = _options(_landing_options())
-    options.add_argument("--service", required=live_only, metavar="URL", help="fetch from the live service")
+    options.add_argument("--service", required=required, metavar="URL", help="fetch from the live service")
     options.add_argument("--branch", action="append", type=int, help="a branch to ask for; may be repeated")
     options.add_argument("--project-code", help="sent to the service as a header")
     options.add_argument("--connections", type=int, default=Service.connections, help="requests at one time")
     options.add_argument("--tries", type=int, default=Service.tries, help="tries per request")
+    return options
+
+
+def _feed_options(live_only: bool = False) -> argparse.ArgumentParser:
+    options = _options(_service_options(required=live_only))
     options.add_argument("--since", type=date.fromisoformat, default=HISTORY_START, help="when history begins")
     options.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the last day; today")
     options.add_argument("--window-days", type=int, default=WINDOW_DAYS, help="days per request")
@@ -234,7 +242,7 @@ def _parser() -> argparse.ArgumentParser:
     extract = add("extract", _extract, "extract dated entities, resuming a stopped run", _landing_options(), output)
     extract.add_argument("--stop-at", type=date.fromisoformat, help="leave the windows from this day on for later")
 
-    add("backfill", _backfill, "recover failed windows from their retries", _landing_options(), output)
+    add("backfill", _backfill, "recover failed windows from their retries", _service_options(), output)
     add("tables", _tables, "list base tables with their row counts", _catalog_options())
 
     export = add("export", _export, "export base tables as sheet-sized CSV files", _catalog_options(), output)

@@ -40,16 +40,14 @@ def order_borders(df: DataFrame, name: str, n_ranges: int | None = None) -> list
     fractions = F.expr(f"array({', '.join(f'{step / wanted}D' for step in range(wanted))})")
     quantiles = F.percentile_approx(column(name).cast("double"), fractions, max(100, 4 * wanted))
     n_rows, starts = df.agg(F.count("*"), quantiles).first()
-    stride = 1 if n_ranges else math.ceil(wanted / max(1, n_rows // _MIN_ROWS_PER_RANGE))
+    stride = 1 if n_ranges else math.ceil(wanted / max(_RANGES_PER_TASK, n_rows // _MIN_ROWS_PER_RANGE))
     return sorted({start for start in (starts or [])[stride::stride] if math.isfinite(start)})
 
 
 def with_order_range(df: DataFrame, name: str, borders: Sequence[float] | None = None) -> DataFrame:
     """Add the column :data:`RANGE`, which counts from 0 and never decreases as ``name`` grows."""
     borders = order_borders(df, name) if borders is None else borders
-    if not borders:
-        return df.withColumn(RANGE, F.lit(0))
-    cut = Bucketizer(splits=[-math.inf, *borders, math.inf], inputCol="_order_value", outputCol="_bucket")
+    cut = Bucketizer(splits=[-math.inf, *(borders or [0]), math.inf], inputCol="_order_value", outputCol="_bucket")
     ranged = cut.transform(df.withColumn("_order_value", column(name)))
     return ranged.withColumn(RANGE, F.expr("coalesce(int(_bucket), 0)")).drop("_order_value", "_bucket")
 

@@ -44,13 +44,18 @@ def find_gaps(responses: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     )
 
 
+def open_requests(gaps: DataFrame) -> DataFrame:
+    """The requests that still have to be fetched, with the ``retry_of`` to give their answers."""
+    return gaps.where(F.isnull("repaired_by")).select(*_REQUEST, F.col("response_id").alias("retry_of"))
+
+
 def backfill(responses: DataFrame, entities: Sequence[Entity], path: str) -> DataFrame:
     """Write three tables under ``path``, replacing earlier ones, and return the first.
 
     * ``gaps``: see :func:`find_gaps`.
     * ``recovered``: the records of each repairing retry. Their ``seq`` is that of the failed response,
       so among the run's other records they take its place in arrival order.
-    * ``to_fetch``: the requests that are still open, with the ``retry_of`` to give their answers.
+    * ``to_fetch``: see :func:`open_requests`.
     """
     gaps = write_table(find_gaps(responses, entities), f"{path}/gaps")
 
@@ -59,7 +64,5 @@ def backfill(responses: DataFrame, entities: Sequence[Entity], path: str) -> Dat
     records = explode_records(scan_responses(retries.join(places, "response_id")))
     recovered = records.select(*_REQUEST, "response_id", F.col("gap").alias("seq"), "position", "record")
     write_table(recovered, f"{path}/recovered")
-
-    still_open = gaps.where(F.isnull("repaired_by"))
-    write_table(still_open.select(*_REQUEST, F.col("response_id").alias("retry_of")), f"{path}/to_fetch")
+    write_table(open_requests(gaps), f"{path}/to_fetch")
     return gaps

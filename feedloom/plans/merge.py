@@ -36,9 +36,9 @@ class CurrentFamily:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, entity: str, key: str, array: str) -> None:
         self.key, self.array, self.link = key, array, link_column(entity)
         no_parents, no_children = self._split(empty_frame(spark, schema))
-        parent_path, child_path = f"{path}/{stored_root_name(entity)}", f"{path}/{stored_name(child_table(entity, array))}"
-        self.parents = PartitionedTable(spark, parent_path, no_parents.schema, MONTH)
-        self.children = PartitionedTable(spark, child_path, no_children.schema, MONTH)
+        parent_table, lines_table = stored_root_name(entity), stored_name(child_table(entity, array))
+        self.parents = PartitionedTable(spark, f"{path}/{parent_table}", no_parents.schema, MONTH)
+        self.children = PartitionedTable(spark, f"{path}/{lines_table}", no_children.schema, MONTH)
 
     def create(self, rows: DataFrame) -> None:
         """Start both tables from rows with distinct keys."""

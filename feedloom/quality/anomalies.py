@@ -113,7 +113,8 @@ def anomaly_scores(records: DataFrame) -> DataFrame:
     missing = F.coalesce(F.array_except("expected", "present"), F.array())
     findings = F.sort_array(F.concat("odd", missing), asc=False)
     score = F.round(F.aggregate(findings["bits"], F.lit(0.0), lambda total, bits: total + bits), 3)
-    scored = stage(judged.select("entity", *ARRIVAL, score.alias("score"), findings["reason"].alias("reasons")), "scores")
+    scored = judged.select("entity", *ARRIVAL, score.alias("score"), findings["reason"].alias("reasons"))
+    scored = stage(scored, "scores")
 
     # Most records tie at 0. A repeatable fraction below the scores' precision spreads them over tasks.
     tie_break = F.shiftrightunsigned(F.xxhash64(*ARRIVAL), 44) / 2**31

@@ -41,7 +41,7 @@ def change_log(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     compared = (
         cells.withColumn("value", J.identity(F.col("value")))
         .groupBy("seq", "column_name", "entity", "previous_seq")
-        .agg(F.expr("max(value) FILTER (WHERE is_new = 0) AS old"), F.expr("max(value) FILTER (WHERE is_new = 1) AS new"))
+        .agg(F.expr("max(if(is_new = 0, value, NULL)) AS old"), F.expr("max(if(is_new = 1, value, NULL)) AS new"))
     )
     change = F.when(F.isnull("old"), "set").when(F.isnull("new"), "cleared").otherwise("changed")
     return compared.where("old IS DISTINCT FROM new").withColumn("change_type", change).drop("old", "new")

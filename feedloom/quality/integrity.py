@@ -55,9 +55,9 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     One pass feeds a fixed-size sketch per column, so the distinct values are never shuffled.
     """
     cut = 0.75 * share
-    most, tracked = math.ceil(1 / cut) + 2, max(_TRACKED_VALUES, math.ceil(20 / share))
-    tops = [F.call_function("approx_top_k", F.col(name).cast("string"), F.lit(most), F.lit(tracked)) for name in columns]
-    summary = rows.agg(F.count("*").alias("n_rows"), F.map_from_arrays(F.lit(list(columns)), F.array(*tops)).alias("tops"))
+    sizes = F.lit(math.ceil(1 / cut) + 2), F.lit(max(_TRACKED_VALUES, math.ceil(20 / share)))
+    tops = F.array(*(F.call_function("approx_top_k", F.col(name).cast("string"), *sizes) for name in columns))
+    summary = rows.agg(F.count("*").alias("n_rows"), F.map_from_arrays(F.lit(list(columns)), tops).alias("tops"))
     found = summary.select("n_rows", F.explode("tops").alias("field_name", "top")).select(
         "field_name", F.inline("top").alias("field_value", "approx_rows"), "n_rows"
     )

@@ -21,4 +21,5 @@ RECENT = Period.lookback(AS_OF)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> str:
-    return output_dir or new_folder(spark, label)
+    """A job's own folder inside ``output_dir``, so that replacing its tables touches nothing else there."""
+    return f"{output_dir}/{label}" if output_dir else new_folder(spark, label)

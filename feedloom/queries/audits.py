@@ -82,8 +82,9 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's orders per window against its trend, flagging windows that came back short."""
     orders = read_table(spark, data_dir, "order_records").where(F.isnotnull("order_id"))
-    firsts = keep_first(orders.select("order_id", "seq", "filial_id", parse_day("order_date").alias("day")), ["order_id"])
-    return deliveries.volume_trend(firsts, F.col("day"), "filial_id", HISTORY).withColumnRenamed("n_rows", "n_orders")
+    dated = orders.select("order_id", "seq", "filial_id", parse_day("order_date").alias("day"))
+    trend = deliveries.volume_trend(keep_first(dated, ["order_id"]), F.col("day"), "filial_id", HISTORY)
+    return trend.withColumnRenamed("n_rows", "n_orders")
 
 
 def approx_response_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from feedloom.operators.records import field
 from feedloom.queries import output_folder
 from feedloom.queries.loads import current_orders
 from feedloom.sources.landed import read_log, read_responses, read_table
-from feedloom.sources.responses import Landing
 from feedloom.streaming import jobs, matching
 from feedloom.streaming.run import LARGE_STATE, replay
 
@@ -23,7 +22,7 @@ def stream_response_ingest(spark: SparkSession, data_dir: str, output_dir: str |
     replay([read_responses(spark, data_dir)], jobs.ingest_responses, folder, order="response_id")
     children = F.transform(F.map_values(J.members(F.col("record"))), J.count_objects)
     return (
-        Landing(jobs.stored_table(spark, folder))
+        jobs.stored_landing(spark, folder)
         .records()
         .select(
             "response_id",

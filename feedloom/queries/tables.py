@@ -66,7 +66,8 @@ def scalar_array_children(spark: SparkSession, data_dir: str) -> DataFrame:
     def values(table: str, parent: str, array: str) -> DataFrame:
         link = F.col(f"{parent}_id").alias("parent_row_id")
         rows = nesting.explode_children(read_table(spark, data_dir, table), array, "seq", link)
-        return rows.select(F.lit(child_table(parent, array)).alias("table_name"), "seq", "position", "parent_row_id", "value")
+        table_name = F.lit(child_table(parent, array)).alias("table_name")
+        return rows.select(table_name, "seq", "position", "parent_row_id", "value")
 
     return values("order_records", "order", "tags").union(values("person_snapshots", "person", "phones"))
 

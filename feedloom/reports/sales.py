@@ -93,15 +93,8 @@ def total_mismatches(orders: DataFrame, tolerance: float = TOTAL_TOLERANCE) -> D
 
 def line_facts(orders: DataFrame, products: DataFrame, persons: DataFrame) -> DataFrame:
     """Every booked order line with its product group, and the list price and region of its order's day."""
-    bare_lines = F.transform(
-        "products",
-        lambda line: F.when(
-            F.isnotnull(line),
-            F.struct(line["product_code"].alias("product_code"), (line["quantity"] * line["price"]).alias("amount")),
-        ),
-    )
-    heads = booked(orders, "order_id", "person_id", parse_day("order_date").alias("order_day"), bare_lines.alias("lines"))
-    heads = stage(heads, "booked-orders")
+    order_day = parse_day("order_date").alias("order_day")
+    heads = stage(booked(orders, "order_id", "person_id", order_day, "products"), "booked-orders")
 
     addresses = persons.select("person_id", F.col("snapshot_date").alias("order_day"), "seq", "address.region")
     regions = values_as_of(heads, addresses, "person_id", "order_day", tie_break="seq")
@@ -110,17 +103,16 @@ def line_facts(orders: DataFrame, products: DataFrame, persons: DataFrame) -> Da
     price_list = explode_children(catalog, "prices", "product_code").select(
         "product_code", parse_day("begin_date").alias("order_day"), "position", F.col("price").alias("list_price")
     )
-    sold = explode_children(heads, "lines", "order_day")
+    sold = heads.select("order_day", F.explode("products.product_code").alias("product_code"))
     prices = values_as_of(sold, price_list, "product_code", "order_day", tie_break="position")
 
     located = heads.join(regions, ["person_id", "order_day"], "left")
+    lines = explode_children(located, "products", "order_id", "person_id", "order_day", "region")
+    line = ("order_id", "position", "person_id", "order_day", "product_code", "quantity * price AS amount")
     return (
-        explode_children(located, "lines", "order_id", "person_id", "order_day", "region")
-        .join(lookup_side(catalog.select("product_code", "group_name")), "product_code", "left")
+        lines.join(lookup_side(catalog.select("product_code", "group_name")), "product_code", "left")
         .join(prices, ["product_code", "order_day"], "left")
-        .select(
-            "order_id", "position", "person_id", "order_day", "product_code", "amount", "group_name", "list_price", "region"
-        )
+        .selectExpr(*line, "group_name", "list_price", "region")
     )
 
 

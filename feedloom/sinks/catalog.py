@@ -11,9 +11,11 @@ from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from feedloom.bounded import empty_frame
 from feedloom.errors import Unreachable
 from feedloom.functions.names import quoted
 from feedloom.sinks.destination import Destination, Load
+from feedloom.workspace import Scratch
 
 _LOAD_PROPERTY = "feedloom.load"
 
@@ -31,9 +33,9 @@ def replace_table(df: DataFrame, name: str) -> DataFrame:
 class CatalogDestination(Destination):
     """One database of the Spark catalog, created at ``location`` if it is missing.
 
-    The catalog has no transactions, so the tables of a family are replaced one after another, and a
-    run that stops in between has to be repeated. Retired children are emptied rather than dropped,
-    which keeps the views on them working.
+    All tables of a family are computed in full before the first is replaced. The catalog has no
+    transactions, though, so a run that stops while copying them in has to be repeated. Retired children
+    are emptied rather than dropped, which keeps the views on them working.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -60,17 +62,20 @@ class CatalogDestination(Destination):
 
     def replace(self, tables: Mapping[str, DataFrame], full_history: bool = True) -> dict[str, int]:
         root = next(iter(tables))
-        filled = {name: df for name, df in tables.items() if not df.isEmpty()}
-        if root not in filled:
-            return {}
-        if unusable := [name for name in filled if not re.fullmatch(r"\w+", name, re.ASCII)]:
-            raise ValueError(f"the catalog takes only letters, digits and underscores, not {unusable}")
-
         previous = self.last_load(root)
-        rows = {name: replace_table(df, self.qualified(name)).count() for name, df in filled.items()}
+        with Scratch(self.spark) as scratch:
+            staged = {name: scratch.stage(df, "table") for name, df in tables.items()}
+            rows = {name: n_rows for name, df in staged.items() if (n_rows := df.count())}
+            if root not in rows:
+                return {}
+            if unusable := [name for name in rows if not re.fullmatch(r"\w+", name, re.ASCII)]:
+                raise ValueError(f"the catalog takes only letters, digits and underscores, not {unusable}")
+            for name in rows:
+                replace_table(staged[name], self.qualified(name))
+
         for name in previous.rows.keys() - rows.keys() if previous else ():
             if self.spark.catalog.tableExists(self.qualified(name)):
-                replace_table(self.spark.createDataFrame([], self.table(root, name).schema), self.qualified(name))
+                replace_table(empty_frame(self.spark, self.table(root, name).schema), self.qualified(name))
         note = _literal(json.dumps(asdict(Load(rows, full_history))))
         self.spark.sql(f"ALTER TABLE {self.qualified(root)} SET TBLPROPERTIES ('{_LOAD_PROPERTY}' = {note})")
         return rows

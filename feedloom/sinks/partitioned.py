@@ -33,11 +33,13 @@ class PartitionedTable:
         self._journal = self.folder / "_journal" / "rows"
 
     def read(self) -> DataFrame:
-        """The stored rows; none if nothing was written yet."""
-        self._finish_swap()
+        """The stored rows, taking those of an unfinished swap from the journal."""
         if not self.folder.exists():
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(str(self.folder)).select(*self.schema.names)
+        stored = self._scan(self.folder)
+        if swap := self._unfinished_swap():
+            return stored.where(~F.col(self.partition).isin(swap["touched"])).union(self._scan(self._journal))
+        return stored
 
     def create(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -55,29 +57,42 @@ class PartitionedTable:
         Null matches null. With the keys of ``rows`` among ``keys``, repeating a merge changes nothing.
         Returns the partitions that were rewritten; pass them as ``touched`` if they are already known.
         """
+        self._finish_swap()
         touched = set(self.partitions_touched(rows, keys) if touched is None else touched)
         if not touched:
             return touched
-        stored = self.read().where(F.col(self.partition).isin(touched))
-        merged = _match(stored, keys, "left_anti").unionByName(rows.select(*self.schema.names))
+        merged = _match(self._read_partitions(touched), keys, "left_anti").union(rows.select(*self.schema.names))
         written = Observation()
         merged = merged.observe(written, F.to_json(F.collect_set(self.partition)).alias("partitions"))
         merged.write.mode("overwrite").options(**PARQUET_OPTIONS).parquet(str(self._journal))
         emptied = touched - set(json.loads(written.get["partitions"]))
-        (self._journal / "_ready").create_text(json.dumps(sorted(emptied)))
+        (self._journal / "_ready").create_text(json.dumps({"touched": sorted(touched), "emptied": sorted(emptied)}))
         self._finish_swap()
         log.info("%s: rewrote %d partitions, %d of them now empty", self.folder, len(touched), len(emptied))
         return touched
 
-    def _finish_swap(self) -> None:
+    def _scan(self, base: Location, *folders: str) -> DataFrame:
+        paths = [str(base / name) for name in folders] or [str(base)]
+        reader = self.spark.read.schema(self.schema).option("basePath", str(base))
+        return reader.parquet(*paths).select(*self.schema.names)
+
+    def _read_partitions(self, values: Collection[int]) -> DataFrame:
+        """Naming the folders, rather than filtering, spares listing the files of all the others."""
+        folders = {f"{self.partition}={value}" for value in values}.intersection(self.folder.names())
+        return self._scan(self.folder, *folders) if folders else empty_frame(self.spark, self.schema)
+
+    def _unfinished_swap(self) -> dict[str, list[int]] | None:
         ready, done = self._journal / "_ready", self._journal / "_done"
-        if done.exists() or not ready.exists():
+        return json.loads(ready.read_text()) if ready.exists() and not done.exists() else None
+
+    def _finish_swap(self) -> None:
+        if not (swap := self._unfinished_swap()):
             return
-        self._write(self.spark.read.schema(self.schema).parquet(str(self._journal)), "dynamic")
-        no_rows = empty_frame(self.spark, self.schema).drop(self.partition)
-        for value in json.loads(ready.read_text()):
+        self._write(self._scan(self._journal), "dynamic")
+        for value in swap["emptied"]:
+            no_rows = empty_frame(self.spark, self.schema).drop(self.partition)
             no_rows.write.mode("overwrite").parquet(str(self.folder / f"{self.partition}={value}"))
-        done.create_text("")
+        (self._journal / "_done").create_text("")
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         # Rebalancing gives a small partition one file and splits a hot one over many tasks.

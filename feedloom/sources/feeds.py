@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-import uuid
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -11,6 +11,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.bounded import small_frame
+from feedloom.operators.ordinals import with_ordinal
 from feedloom.sources.http import Service, fetch
 from feedloom.sources.registry import Entity, is_one_of
 from feedloom.sources.windows import Period, plan_requests
@@ -44,9 +46,27 @@ class LiveFeed:
     landing_dir: str
 
     def responses(self, entities: Sequence[Entity], period: Period, run_mode: str) -> DataFrame:
-        path = f"{self.landing_dir}/{period.end}-{run_mode}-{uuid.uuid4().hex}"
+        requests = plan_requests(self.branches, entities, period).withColumn("retry_of", F.lit(None).cast("bigint"))
+        return self._fetch(requests, ["window_no", "entity_no", "filial_id"], run_mode)
+
+    def retries(self, requests: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+        """Ask again for single requests, each given by its entity, branch, dates and ``retry_of``."""
+        paths = [(entity.name, entity.endpoint) for entity in entities]
+        endpoints = small_frame(requests.sparkSession, paths, "entity string, endpoint string")
+        return self._fetch(requests.join(F.broadcast(endpoints), "entity"), ["retry_of"], RETRY)
+
+    def _fetch(self, requests: DataFrame, order: Sequence[str], run_mode: str) -> DataFrame:
+        """Number the responses in plan order, so that arrival doesn't depend on which task is fastest.
+
+        Counting on from the clock's microseconds puts each run after all earlier ones.
+        """
+        first_id = time.time_ns() // 1_000
+        path = f"{self.landing_dir}/{first_id}-{run_mode}"
         log.info("landing the responses in %s", path)
-        return fetch(plan_requests(self.branches, entities, period), self.service, path, run_mode)
+        numbered = with_ordinal(requests, "response_id", order).withColumns(
+            {"response_id": F.col("response_id") + first_id, "run_mode": F.lit(run_mode)}
+        )
+        return fetch(numbered, self.service, path)
 
 
 def of_run(responses: DataFrame, entities: Sequence[Entity], run_mode: str = FULL) -> DataFrame:

@@ -16,9 +16,9 @@ from urllib.parse import urlencode
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedloom.errors import Unreachable, describe
-from feedloom.operators.ordinals import with_ordinal
 from feedloom.session import ship_package
 from feedloom.sources.responses import RESPONSE_SCHEMA
 from feedloom.sources.windows import request_text
@@ -107,23 +107,17 @@ _REQUEST_COLUMNS = ["response_id", "entity", "filial_id", "date_begin", "date_en
 _BODY_CHARACTERS_PER_BATCH = 16 * 2**20
 
 
-def fetch(requests: DataFrame, service: Service, path: str, run_mode: str = "full") -> DataFrame:
-    """Make every planned request, land the responses in the new folder ``path`` and return them.
+def fetch(requests: DataFrame, service: Service, path: str) -> DataFrame:
+    """Make every request, land the responses in the new folder ``path`` and return them.
 
-    Responses are numbered in plan order (window, entity, branch), so arrival order doesn't depend on
-    which task finishes first. Only the landed table is handed on: no later job calls the service again.
+    A request has an ``endpoint`` and all columns of its response but the answer. Only the landed table
+    is handed on, so no later job calls the service again.
     """
     spark = requests.sparkSession
     ship_package(spark)
-    window = F.struct(*(request_text(name).alias(name) for name in ("date_begin", "date_end")))
-    plan = with_ordinal(requests, "response_id", ["window_no", "entity_no", "filial_id"]).withColumns(
-        {
-            "run_mode": F.lit(run_mode),
-            "retry_of": F.col("retry_of") if "retry_of" in requests.columns else F.lit(None).cast("bigint"),
-            "window": F.when(F.isnotnull("date_begin"), window),
-        }
-    )
-    order = [definition.split()[0] for definition in RESPONSE_SCHEMA.split(", ")]
+    dates = F.struct(*(request_text(name).alias(name) for name in ("date_begin", "date_end")))
+    plan = requests.withColumn("window", F.when(F.isnotnull("date_begin"), dates))
+    order = StructType.fromDDL(RESPONSE_SCHEMA).names
 
     def call_service(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

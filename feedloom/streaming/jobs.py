@@ -17,28 +17,26 @@ from feedloom.operators.records import records_of_log
 from feedloom.plans.merge import CurrentFamily, latest_rows
 from feedloom.quality.profiles import column_registry
 from feedloom.sinks.partitioned import PartitionedTable
-from feedloom.sources.responses import has_failed, scan_responses, unpack
+from feedloom.sources.responses import Landing, has_failed, scan_responses, unpack
 from feedloom.workspace import Scratch
 
-_PARTITION = "part"
+_PARTITION = "period"
+_SCHEMA_NOTE = "schema.json"
 
 
 def _checkpointed(stream: DataFrame, path: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", f"{path}/checkpoint")
 
 
-def _append_to_table(stream: DataFrame, path: str) -> DataStreamWriter:
-    """Spark's file sink logs the files of each finished batch, and readers see only those."""
-    _note_schema(stream, path)
-    return _checkpointed(stream, path).format("parquet").options(**PARQUET_OPTIONS, path=f"{path}/table")
-
-
 def _upsert_into_table(totals: DataFrame, keys: Sequence[str], partition: Column, path: str) -> DataStreamWriter:
     """Store the groups of a running aggregation that changed in each batch.
 
     A batch that is repeated after a stop gives the same totals, so storing them twice does no harm.
     """
-    _note_schema(totals, path)
+    totals = totals.withColumn(_PARTITION, partition)
+    note = Location(totals.sparkSession, path) / _SCHEMA_NOTE
+    if not note.exists():
+        note.create_text(totals.schema.json())
 
     def merge(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
@@ -46,25 +44,27 @@ def _upsert_into_table(totals: DataFrame, keys: Sequence[str], partition: Column
             changed = scratch.stage(changed, "batch")
             PartitionedTable(spark, f"{path}/table", changed.schema, _PARTITION).merge(changed, changed.select(*keys))
 
-    return _checkpointed(totals.withColumn(_PARTITION, partition), path).outputMode("update").foreachBatch(merge)
-
-
-def _note_schema(stream: DataFrame, path: str) -> None:
-    note = Location(stream.sparkSession, path) / "schema.json"
-    if not note.exists():
-        note.create_text(stream.schema.json())
+    return _checkpointed(totals, path).outputMode("update").foreachBatch(merge)
 
 
 def stored_table(spark: SparkSession, path: str) -> DataFrame:
-    """What the job with this folder has stored so far."""
-    folder = Location(spark, path)
-    schema = StructType.fromJson(json.loads((folder / "schema.json").read_text()))
-    return PartitionedTable(spark, f"{path}/table", schema, _PARTITION).read()
+    """The totals that the aggregating job with this folder has stored so far."""
+    schema = StructType.fromJson(json.loads((Location(spark, path) / _SCHEMA_NOTE).read_text()))
+    return PartitionedTable(spark, f"{path}/table", schema, _PARTITION).read().drop(_PARTITION)
 
 
 def ingest_responses(responses: DataFrame, path: str) -> DataStreamWriter:
-    """Append records, receipts and quarantined responses to one landing, all in the same commit."""
-    return _append_to_table(unpack(responses), path).partitionBy(_PARTITION)
+    """Append records, receipts and quarantined responses to one landing, all in the same commit.
+
+    Spark's file sink logs the files of each finished batch, and readers see only those.
+    """
+    sink = _checkpointed(unpack(responses), path).format("parquet").partitionBy("part")
+    return sink.options(**PARQUET_OPTIONS, path=f"{path}/table")
+
+
+def stored_landing(spark: SparkSession, path: str) -> Landing:
+    """What :func:`ingest_responses` has stored in this folder so far."""
+    return Landing.read(spark, f"{path}/table")
 
 
 def feed_health(responses: DataFrame, path: str) -> DataStreamWriter:

@@ -20,7 +20,9 @@ from feedloom.sinks.tables import write_table
 
 PAYMENT_TERM = timedelta(days=30)
 
-_PAIR_SCHEMA = "order_seq bigint, cashin_seq bigint, order_id bigint, cashin_id bigint, amount double, wait_seconds bigint"
+_PAIR_SCHEMA = (
+    "order_seq bigint, cashin_seq bigint, order_id bigint, cashin_id bigint, amount double, wait_seconds bigint"
+)
 _MICROSECONDS = "bigint(CAST(received_at - TIMESTAMP_NTZ '1970-01-01' AS decimal(20, 6)) * 1000000)"
 
 
@@ -45,14 +47,17 @@ def match_payments(
 
     def match_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = write_table(batch, f"{path}/seen/batch={batch_id}")
-        slots = collect_metadata(arrived.select("slot").distinct(), "time slots")
-        nearby = F.col("slot").isin({slot + step for (slot,) in slots for step in (-1, 0, 1)})
-        seen = batch.sparkSession.read.schema(batch.schema).parquet(f"{path}/seen").where(nearby)
+        near = arrived.selectExpr("order_id", "explode(sequence(slot - 1, slot + 1)) AS slot").distinct()
+        slots = [slot for (slot,) in collect_metadata(near.select("slot").distinct(), "time slots")]
+        seen = batch.sparkSession.read.schema(batch.schema).parquet(f"{path}/seen")
+        related = seen.where(F.col("slot").isin(slots)).join(near, ["order_id", "slot"], "left_semi")
 
         # A payment that landed twice counts in the first batch that brought it.
-        first_landings = seen.where("is_payment").groupBy(*batch.columns).agg(F.min("batch").alias("batch"))
-        pairs = _pairs(seen.where("NOT is_payment"), first_landings, term_micros)
-        write_table(pairs.where(F.col("batch") == batch_id).drop("batch"), f"{path}/pairs/batch={batch_id}")
+        first_landings = related.where("is_payment").groupBy(*batch.columns).agg(F.min("batch").alias("batch"))
+        is_new, is_order = F.col("batch") == batch_id, ~F.col("is_payment")
+        for_new_orders = _pairs(arrived.where(is_order), first_landings, term_micros)
+        for_old_orders = _pairs(related.where(is_order & ~is_new), first_landings.where(is_new), term_micros)
+        write_table(for_new_orders.union(for_old_orders), f"{path}/pairs/batch={batch_id}")
 
     return events.writeStream.option("checkpointLocation", f"{path}/checkpoint").foreachBatch(match_batch)
 
@@ -71,7 +76,6 @@ def _pairs(orders: DataFrame, payments: DataFrame, term_micros: int) -> DataFram
             "paid.cashin_id",
             "paid.amount",
             "(paid.micros - placed.micros) DIV 1000000 AS wait_seconds",
-            "greatest(placed.batch, paid.batch) AS batch",
         )
     )
 

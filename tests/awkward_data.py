@@ -181,7 +181,8 @@ class Maker:
     def feed_record(self):
         entity = self.pick(*["order"] * 6, "visit", "visit", "cashin", "legal_person", *DATED[3:7], "hollow")
         text = self.dump(self.record(entity))
-        return {"entity": entity, "payload": self.pick(*[text] * 30, None, "", "17", f"[{text}]", text[:-1], text + "}")}
+        payload = self.pick(*[text] * 30, None, "", "17", f"[{text}]", text[:-1], text + "}")
+        return {"entity": entity, "payload": payload}
 
     def goods(self):
         return {"product_code": self.pick(*CODES), "quantity": self.pick(*AMOUNTS), "price": self.pick(*AMOUNTS[:8])}
