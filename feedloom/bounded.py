@@ -18,14 +18,9 @@ BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 32 * 2**20
 
 
-def _at_most(df: DataFrame, rows: int) -> DataFrame:
-    # A limit that isn't the last operator runs as one job, instead of probing the partitions in turns.
-    return df.limit(rows).coalesce(1)
-
-
 def collect_metadata(df: DataFrame, what: str, limit: int = METADATA_ROWS) -> list[Row]:
     """The rows of a registry, schema or listing. Refuses, rather than truncates, a longer one."""
-    rows = _at_most(df, limit + 1).collect()
+    rows = df.take(limit + 1)
     if len(rows) > limit:
         raise TooLarge(f"more than {limit:,} {what}")
     return rows
@@ -37,7 +32,7 @@ def lookup_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     A summary that proves small is broadcast, so the large side isn't shuffled on a key as coarse as
     the entity. A larger one is stored, which leaves a shuffle join that Spark splits where it is skewed.
     """
-    head = _at_most(df, limit + 1).toArrow()
+    head = df.limit(limit + 1).toArrow()
     if head.num_rows > limit or head.nbytes > BROADCAST_BYTES:
         return stage(df, "lookup")
     return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))

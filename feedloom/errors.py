@@ -22,7 +22,7 @@ class HistoryProtected(FeedloomError):
 
 
 class SyncFailed(FeedloomError):
-    """At least one entity wasn't stored."""
+    """An entity that was synced on its own wasn't stored."""
 
 
 def describe(error: BaseException) -> str:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from feedloom.bounded import BROADCAST_ROWS, collect_metadata, small_frame
-from feedloom.functions.names import column
+from feedloom.functions.names import column, quoted
 
 RANGE = "_order_range"
 
@@ -35,7 +35,8 @@ def order_borders(df: DataFrame, name: str, n_ranges: int | None = None) -> list
     """
     if not isinstance(df.schema[name].dataType, NumericType):
         raise TypeError(f"the order must start with a numeric column, which {name!r} isn't")
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    partitions = max(int(df.sparkSession.conf.get(setting) or 1) for setting in settings)
     wanted = n_ranges or min(partitions * _RANGES_PER_TASK, _MAX_RANGES)
     fractions = F.expr(f"array({', '.join(f'{step / wanted}D' for step in range(wanted))})")
     quantiles = F.percentile_approx(column(name).cast("double"), fractions, max(100, 4 * wanted))
@@ -52,15 +53,16 @@ def with_order_range(df: DataFrame, name: str, borders: Sequence[float] | None =
     return ranged.withColumn(RANGE, F.expr("coalesce(int(_bucket), 0)")).drop("_order_value", "_bucket")
 
 
-def _rank_in_range(order: Sequence[str], within: Sequence[str] = ()) -> Column:
-    return F.row_number().over(Window.partitionBy(*within, RANGE).orderBy(*map(column, order)))
+def _rank_in_range(order: Sequence[str], within: Sequence[str] = ()) -> str:
+    groups, ranking = (", ".join(map(quoted, names)) for names in ([*within, RANGE], order))
+    return f"row_number() OVER (PARTITION BY {groups} ORDER BY {ranking})"
 
 
 def ordinal(order: Sequence[str], range_sizes: Mapping[int, int]) -> Column:
     """The row number from 0, for rows that have :data:`RANGE` and whose count per range is known."""
     sizes = (range_sizes.get(index, 0) for index in range(max(range_sizes, default=0)))
-    before = ", ".join(f"{total}L" for total in accumulate(sizes, initial=-1))
-    return F.expr(f"array({before})[{RANGE}]") + _rank_in_range(order)
+    starts = ", ".join(f"{total}L" for total in accumulate(sizes, initial=0))
+    return F.expr(f"array({starts})[{RANGE}] + {_rank_in_range(order)} - 1")
 
 
 def range_sizes(ranged: DataFrame) -> dict[int, int]:
@@ -86,7 +88,7 @@ def with_ordinal_per_entity(df: DataFrame, name: str, order: Sequence[str] = ("s
         starts.append((entity, index, rows_so_far[entity]))
         rows_so_far[entity] += size
     offsets = small_frame(df.sparkSession, starts, f"entity string, {RANGE} int, _start bigint")
-    number = F.col("_start") + _rank_in_range(order, ["entity"]) - 1
+    number = F.expr(f"_start + {_rank_in_range(order, ['entity'])} - 1")
     return ranged.join(F.broadcast(offsets), ["entity", RANGE]).withColumn(name, number).drop(RANGE, "_start")
 
 
@@ -99,7 +101,7 @@ def first_rows(df: DataFrame, limit: int, order: Sequence[str] = ("seq",)) -> Da
     room = limit
     for index, size in sorted(range_sizes(ranged).items()):
         if size > room:
-            cut = ranged.where(F.col(RANGE) == index).withColumn("_rank", _rank_in_range(order))
+            cut = ranged.where(F.col(RANGE) == index).withColumn("_rank", F.expr(_rank_in_range(order)))
             head = cut.where(F.col("_rank") <= room).drop("_rank")
             return ranged.where(F.col(RANGE) < index).union(head).drop(RANGE)
         room -= size

@@ -20,7 +20,7 @@ from feedloom.sinks import catalog, destination
 from feedloom.sinks.folder import FolderDestination
 from feedloom.sinks.partitioned import PartitionedTable
 from feedloom.sinks.sheets import DATA_ROWS_PER_SHEET, read_sheets, write_sheets
-from feedloom.sources.catalog import ParquetCatalog, base_tables
+from feedloom.sources.catalog import ParquetCatalog
 from feedloom.sources.landed import read_table
 from feedloom.workspace import stage
 
@@ -34,11 +34,6 @@ def dumped_database(spark: SparkSession, data_dir: str) -> ParquetCatalog:
     return ParquetCatalog(read_table(spark, data_dir, "stored_tables"), paths)
 
 
-def list_base_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The database's base tables outside its system schemas, by schema and then name."""
-    return small_frame(spark, base_tables(dumped_database(spark, data_dir)), "table_schema string, table_name string")
-
-
 def table_scan(
     spark: SparkSession, data_dir: str, schema: str = "public", name: str = "stock_balance_records"
 ) -> DataFrame:

@@ -7,12 +7,15 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedloom.bounded import small_frame
 from feedloom.errors import NameCollision
 from feedloom.operators import records as R
-from feedloom.operators.family import CELL_SCHEMA, Family, child_links, split_records
+from feedloom.operators.family import Family, split_records
+from feedloom.operators.long_forms import child_links, family_cells
 from feedloom.operators.schema import Member, count_types, describe_schema, infer_schemas, read_typed, validate
+from feedloom.operators.tables import flatten_structs, objects_to_json
 from feedloom.plans.transform import transform_records
 from feedloom.quality.profiles import stored_names
 from feedloom.quality.rule_audits import converted_dates
@@ -39,16 +42,16 @@ def infer_record_schema(spark: SparkSession, data_dir: str, output_dir: str | No
     """Every path of every entity with its type. Each entity's Spark schema is stored as JSON as well."""
     counts = stage(count_types(read_records(spark, data_dir)), "type-counts")
     schemas = [(entity, schema.json()) for entity, schema in infer_schemas(counts).items()]
-    stored = small_frame(spark, schemas, "entity string, schema_json string").coalesce(1)
+    stored = small_frame(spark, schemas, "entity string, schema_json string")
     write_table(stored, output_folder(spark, output_dir, "schemas"))
     return describe_schema(counts)
 
 
-def infer_records(spark: SparkSession, data_dir: str, entity: str = "stock_balance") -> DataFrame:
-    """One entity's records as a typed table over the union of their fields, with no declared schema."""
+def infer_records(spark: SparkSession, data_dir: str, entity: str = "order") -> DataFrame:
+    """One entity's records as a typed table over the union of their fields; arrays show as JSON text."""
     records = read_records(spark, data_dir).where(F.col("entity") == entity)
-    schema = infer_schemas(count_types(records)).get(entity)
-    return read_typed(records, schema, "seq") if schema else records.select("seq")
+    schema = infer_schemas(count_types(records)).get(entity, StructType())
+    return objects_to_json(flatten_structs(read_typed(records, schema, "seq"), "_"), arrays_too=True)
 
 
 def read_declared_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -121,7 +124,7 @@ def _deliver(spark: SparkSession, families: Iterable[Family], output_dir: str |
 def normalize_nested(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every entity that has arrays as flat linked tables, and list each child row with its link."""
     families = split_records(read_records(spark, data_dir), Scratch(spark)).values()
-    nested = [family for family in families if len(family.layouts) > 1]
+    nested = [family for family in families if family.children]
     _deliver(spark, nested, output_dir)
     return child_links(spark, nested)
 
@@ -131,8 +134,6 @@ def transform_entity(
 ) -> DataFrame:
     """Store one entity's cleaned family as typed tables, and show it cell by cell."""
     records = read_records(spark, data_dir).where(F.col("entity") == entity)
-    result = transform_records(records, Scratch(spark)).get(entity)
-    if result is None:
-        return small_frame(spark, [], CELL_SCHEMA)
-    _deliver(spark, [result.family], output_dir)
-    return result.family.cells()
+    families = [result.family for result in transform_records(records, Scratch(spark)).values()]
+    _deliver(spark, families, output_dir)
+    return family_cells(spark, families)

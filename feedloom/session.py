@@ -24,6 +24,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Splits a skewed join even where an aggregation follows it on the same key.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A response body can have megabytes, and the default batch holds 4,096 of them.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # A sync compiles a few classes per table, far more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes building a plan ten times slower.

@@ -134,5 +134,5 @@ def fetch(requests: DataFrame, service: Service, path: str) -> DataFrame:
                     answers, characters = [], 0
 
     calls = plan.select(*_REQUEST_COLUMNS, "endpoint", "window").repartition(service.connections, "response_id")
-    calls.mapInArrow(call_service, RESPONSE_SCHEMA).write.parquet(path)
+    calls.sortWithinPartitions("response_id").mapInArrow(call_service, RESPONSE_SCHEMA).write.parquet(path)
     return spark.read.schema(RESPONSE_SCHEMA).parquet(path)

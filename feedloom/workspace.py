@@ -17,8 +17,8 @@ from feedloom.errors import Unreachable
 from feedloom.files import PARQUET_OPTIONS, Location
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+def runs_in_one_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @cache
@@ -31,7 +31,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not runs_on_one_machine(spark):
+    if not runs_in_one_process(spark):
         raise Unreachable("set spark.checkpoint.dir to a folder that all executors share")
     return _local_root()
 

@@ -412,7 +412,7 @@ class Expected:
         return self.sync_all("lookback")
 
     def sync_entity(self):
-        return (row for row in self.sync_all() if row[0] == "return")
+        return (row for row in self.sync_all() if row[0] == "order")
 
     def sync_daily_with_retry(self):
         for entity, dated in self.entities.items():

@@ -13,9 +13,11 @@ from feedloom.operators.family import split_records
 from feedloom.operators.records import dedup_first, drop_sparse_columns
 from feedloom.operators.schema import count_types, infer_schemas, read_typed
 from feedloom.plans.transform import transform_records
+from feedloom.queries.records import infer_records
 from feedloom.rules import Rules
 from feedloom.sources.landed import read_records
 from feedloom.workspace import Scratch
+from tests.brute_force import Expected, columns_of
 from tests.support import assert_same_rows, records, rows_of
 
 
@@ -66,6 +68,14 @@ def test_reading_with_the_inferred_schema_loses_no_value(spark, small_dir):
     assert_same_rows(values_per_path(again), rows_of(values_per_path(orders)))
 
 
+def test_an_entity_reads_as_a_table_of_all_its_fields(spark, small_dir):
+    orders = Expected(small_dir).logged["order"]
+    table = infer_records(spark, small_dir)
+    assert set(table.columns) == {"seq", *(name.replace(".", "_") for name in columns_of(orders))}
+    expected = [(r.seq, r.cells.get("order_id"), r.cells.get("customer.terms.priority")) for r in orders]
+    assert_same_rows(table.select("seq", "order_id", "customer_terms_priority"), expected)
+
+
 def test_columns_are_typed_from_all_their_cells(spark):
     root = transformed(
         spark,
