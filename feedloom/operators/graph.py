@@ -26,15 +26,15 @@ def find_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     start = links.selectExpr(
         "node", "nvl(parent, node) AS root", "bigint(parent IS NOT NULL) AS depth", "parent IS NULL AS ended"
     )
-    walks, n_open = _stage_walks(start, scratch)
-    while n_open:
+    latest, n_open = _stage_walks(start, scratch)
+    walks, n_open_before = latest, None
+    while n_open and n_open != n_open_before:
         onward = walks.toDF("root", "next_root", "next_depth", "next_ended")
-        longer = walks.where("NOT ended").join(onward, "root")
-        longer = longer.selectExpr("node", "next_root", "depth + next_depth", "next_ended")
+        longer = latest.where("NOT ended").join(onward, "root")
+        longer = longer.selectExpr("node", "next_root AS root", "depth + next_depth AS depth", "next_ended AS ended")
         n_open_before = n_open
-        walks, n_open = _stage_walks(walks.where("ended").union(longer), scratch)
-        if n_open == n_open_before:
-            break
+        latest, n_open = _stage_walks(longer, scratch)
+        walks = walks.where("ended").union(latest)
     return walks.selectExpr("node", "if(ended, root, NULL) AS root", "int(if(ended, depth, NULL)) AS depth")
 
 
@@ -52,8 +52,9 @@ def edges_by_shared_value(members: DataFrame) -> DataFrame:
     """
     salted = members.select("value", "node").distinct().withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(_SALTS)))
     grouped = salted.withColumn("head", F.min("node").over(Window.partitionBy("value", "salt")))
-    heads = grouped.where("node = head").withColumn("head", F.min("node").over(Window.partitionBy("value")))
-    return grouped.union(heads).where("node != head").selectExpr("node AS a", "head AS b")
+    # The heads of a value meet without their salt; everyone else stays in their group and keeps their head.
+    meeting = Window.partitionBy("value", F.expr("if(node = head, NULL, salt)"))
+    return grouped.select(F.col("node").alias("a"), F.min("head").over(meeting).alias("b")).where("a != b")
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:

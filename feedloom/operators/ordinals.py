@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -24,6 +24,7 @@ RANGE = "_order_range"
 
 _MAX_RANGES = 16_384
 _MIN_ROWS_PER_RANGE = 1_000
+_SAMPLE_PER_RANGE = 200
 # Ranges are hashed to tasks; several per task even out the collisions.
 _RANGES_PER_TASK = 4
 
@@ -31,18 +32,24 @@ _RANGES_PER_TASK = 4
 def order_borders(df: DataFrame, name: str, n_ranges: int | None = None) -> list[float]:
     """Ascending values that cut a numeric column into ranges of about equally many rows.
 
-    Only that column is read. By default there are a few ranges per shuffle partition.
+    Only that column is read. The borders are quantiles of a sample whose size depends on the number of
+    ranges alone; they affect how even the tasks are, never a result.
     """
     if not isinstance(df.schema[name].dataType, NumericType):
         raise TypeError(f"the order must start with a numeric column, which {name!r} isn't")
+    n_rows = df.count()
+    n_ranges = n_ranges or _ranges_for(df.sparkSession, n_rows)
+    share = min(1.0, n_ranges * _SAMPLE_PER_RANGE / max(n_rows, 1))
+    sample = df.select(column(name).cast("double").alias("value")).sample(share, seed=0)
+    fractions = ", ".join(f"{step / n_ranges}D" for step in range(n_ranges))
+    [starts] = sample.selectExpr(f"percentile_approx(value, array({fractions}), {10 * n_ranges})").first()
+    return sorted({start for start in (starts or [])[1:] if math.isfinite(start)})
+
+
+def _ranges_for(spark: SparkSession, n_rows: int) -> int:
     settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
-    partitions = max(int(df.sparkSession.conf.get(setting) or 1) for setting in settings)
-    wanted = n_ranges or min(partitions * _RANGES_PER_TASK, _MAX_RANGES)
-    fractions = F.expr(f"array({', '.join(f'{step / wanted}D' for step in range(wanted))})")
-    quantiles = F.percentile_approx(column(name).cast("double"), fractions, max(100, 4 * wanted))
-    n_rows, starts = df.agg(F.count("*"), quantiles).first()
-    stride = 1 if n_ranges else math.ceil(wanted / max(_RANGES_PER_TASK, n_rows // _MIN_ROWS_PER_RANGE))
-    return sorted({start for start in (starts or [])[stride::stride] if math.isfinite(start)})
+    n_tasks = max(int(spark.conf.get(setting) or 1) for setting in settings)
+    return max(_RANGES_PER_TASK, min(n_tasks * _RANGES_PER_TASK, n_rows // _MIN_ROWS_PER_RANGE, _MAX_RANGES))
 
 
 def with_order_range(df: DataFrame, name: str, borders: Sequence[float] | None = None) -> DataFrame:
@@ -73,7 +80,7 @@ def range_sizes(ranged: DataFrame) -> dict[int, int]:
 def with_ordinal(df: DataFrame, name: str, order: Sequence[str] = ("seq",)) -> DataFrame:
     """Add a row number that runs from 0 without gaps in ``order``.
 
-    ``df`` is read three times, but the first two times only for its leading order column.
+    ``df`` is shuffled once. Before that, its leading order column is scanned to find and size the ranges.
     """
     ranged = with_order_range(df, order[0])
     return ranged.withColumn(name, ordinal(order, range_sizes(ranged))).drop(RANGE)

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.bounded import collect_metadata
+from feedloom.bounded import collect_metadata, lookup_side
 from feedloom.files import Location
 from feedloom.operators.records import dedup_first
 from feedloom.plans.extract import extract
@@ -49,7 +49,7 @@ class RecordStore:
         once the windows that begin before that day are done.
         """
         responses = responses.where(is_one_of(entities))
-        finished = self.landing().receipts().select("response_id")
+        finished = self.landing().receipts()
         pending = responses.join(finished, "response_id", "left_anti")
         sizes = dict(collect_metadata(pending.groupBy("date_begin").count(), "windows"))
         due = sorted(sizes, key=lambda begin: begin or date.max)
@@ -58,8 +58,10 @@ class RecordStore:
 
         per_step = max(1, -(-len(due) // n_steps))
         for start in range(0, len(due), per_step):
-            folder = self._step(self._n_steps() + 1)
-            extract(pending.where(_begins_on(due[start : start + per_step])), entities, str(folder))
+            in_step, folder = _begins_on(due[start : start + per_step]), self._step(self._n_steps() + 1)
+            # Windows are finished whole, so this is empty unless more responses have landed in one since.
+            done = lookup_side(finished.where(in_step).select("response_id"))
+            extract(responses.where(in_step).join(done, "response_id", "left_anti"), entities, str(folder))
             (folder / _COMPLETE).create_text("")
         if len(due) == len(sizes):
             self._seal()

@@ -18,7 +18,7 @@ from feedloom.sources.windows import LOOKBACK_DAYS, Period
 from feedloom.workspace import stage
 
 # The quantile sketch is off by at most one part in this many of the ranks.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 1_000
 
 
 def change_log(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.bounded import small_frame
+from feedloom.functions.names import quoted
 
-# A frequent-items sketch miscounts by at most 3.5 rows in this many.
-_TRACKED_VALUES = 10_000
+_MERGE_LANES = 512
 
 
 def check_links(target: DataFrame, links: Mapping[str, DataFrame]) -> DataFrame:
@@ -55,10 +55,20 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     One pass feeds a fixed-size sketch per column, so the distinct values are never shuffled.
     """
     cut = 0.75 * share
-    sizes = F.lit(math.ceil(1 / cut) + 2), F.lit(max(_TRACKED_VALUES, math.ceil(20 / share)))
-    tops = F.array(*(F.call_function("approx_top_k", F.col(name).cast("string"), *sizes) for name in columns))
-    summary = rows.agg(F.count("*").alias("n_rows"), F.map_from_arrays(F.lit(list(columns)), tops).alias("tops"))
-    found = summary.select("n_rows", F.explode("tops").alias("field_name", "top")).select(
-        "field_name", F.inline("top").alias("field_value", "approx_rows"), "n_rows"
+    # The sketch miscounts by at most 3.5 rows in as many as it tracks, and null takes one place in the top.
+    tracked, most = math.ceil(20 / share), math.ceil(1 / cut) + 1
+    sketches = (F.expr(f"approx_top_k_accumulate(string({quoted(name)}), {tracked})") for name in columns)
+    # Merging in two steps keeps a single task from receiving the sketches of all the others.
+    partial = (
+        rows.withColumn("_lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("_lane")
+        .agg(F.count("*").alias("n_rows"), F.map_from_arrays(F.lit(list(columns)), F.array(*sketches)).alias("by_name"))
     )
+    merged = (
+        partial.select("n_rows", F.explode("by_name").alias("field_name", "sketch"))
+        .groupBy("field_name")
+        .agg(F.sum("n_rows").alias("n_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+    )
+    top = f"inline(approx_top_k_estimate(sketch, {most})) AS (field_value, approx_rows)"
+    found = merged.selectExpr("field_name", top, "n_rows")
     return found.where(F.isnotnull("field_value") & (F.col("approx_rows") >= F.col("n_rows") * cut))

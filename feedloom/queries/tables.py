@@ -50,10 +50,11 @@ def explode_children(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("seq", "position", "order_row_id", *fields)
 
 
-def link_by_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The steps of all visits. Visits have no key, so each step links to its visit's row number."""
+def link_by_ordinal(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the visits, which have no key, with a row number; return their steps linked by that number."""
     visit_uid = ordinal_column("visit")
-    visits = stage(with_ordinal(read_table(spark, data_dir, "visit_records"), visit_uid), "visits")
+    numbered = with_ordinal(read_table(spark, data_dir, "visit_records"), visit_uid)
+    visits = write_table(numbered, output_folder(spark, output_dir, "visits"))
     steps = nesting.explode_children(visits, "steps", F.col(visit_uid).alias("visit_row_id"))
     return with_ordinal(steps, "step_uid", ["visit_row_id", "position"]).select(
         "step_uid", "visit_row_id", "kind", "duration", nesting.count_elements("answers").alias("n_answers")

@@ -52,15 +52,15 @@ class Period:
     def n_complete_windows(self) -> int:
         return self.n_days // self.window_days
 
-    def windows(self) -> Column:
-        """An array of ``(window_no, date_begin, date_end)``; empty if the period begins after its end."""
-
-        def window(_: Column, number: Column) -> Column:
-            first = F.date_add(F.lit(self.begin), number * self.window_days)
-            last = F.least(F.date_add(first, self.window_days - 1), F.lit(self.end))
-            return F.struct(number.alias("window_no"), first.alias("date_begin"), last.alias("date_end"))
+    def window(self, number: Column) -> Column:
+        """The window with this number, as ``(window_no, date_begin, date_end)``."""
+        first = F.date_add(F.lit(self.begin), number * self.window_days)
+        last = F.least(F.date_add(first, self.window_days - 1), F.lit(self.end))
+        return F.struct(number.alias("window_no"), first.alias("date_begin"), last.alias("date_end"))
 
-        return F.transform(F.array_repeat(F.lit(0), self.n_windows), window)
+    def windows(self) -> Column:
+        """The array of all windows; empty if the period begins after its end."""
+        return F.transform(F.array_repeat(F.lit(0), self.n_windows), lambda _, number: self.window(number))
 
     def contains(self, day: Column) -> Column:
         return day.between(self.begin, self.end)
@@ -85,6 +85,8 @@ def plan_requests(branches: DataFrame, entities: Sequence[Entity], period: Perio
     )
     whole = F.expr("array(struct(0 AS window_no, date(NULL) AS date_begin, date(NULL) AS date_end))")
     windows = F.when(F.col("dated"), period.windows()).otherwise(whole)
+    # A few branches become many requests, so they are shared out first.
+    branches = branches.repartition(branches.sparkSession.sparkContext.defaultParallelism, "filial_id")
     return branches.select("*", F.inline(registry)).select("*", F.inline(windows)).drop("dated")
 
 

@@ -54,10 +54,8 @@ def match_payments(
 
         # A payment that landed twice counts in the first batch that brought it.
         first_landings = related.where("is_payment").groupBy(*batch.columns).agg(F.min("batch").alias("batch"))
-        is_new, is_order = F.col("batch") == batch_id, ~F.col("is_payment")
-        for_new_orders = _pairs(arrived.where(is_order), first_landings, term_micros)
-        for_old_orders = _pairs(related.where(is_order & ~is_new), first_landings.where(is_new), term_micros)
-        write_table(for_new_orders.union(for_old_orders), f"{path}/pairs/batch={batch_id}")
+        pairs = _pairs(related.where("NOT is_payment"), first_landings, term_micros)
+        write_table(pairs.where(F.col("batch") == batch_id).drop("batch"), f"{path}/pairs/batch={batch_id}")
 
     return events.writeStream.option("checkpointLocation", f"{path}/checkpoint").foreachBatch(match_batch)
 
@@ -76,6 +74,7 @@ def _pairs(orders: DataFrame, payments: DataFrame, term_micros: int) -> DataFram
             "paid.cashin_id",
             "paid.amount",
             "(paid.micros - placed.micros) DIV 1000000 AS wait_seconds",
+            "greatest(placed.batch, paid.batch) AS batch",
         )
     )
 

@@ -79,6 +79,24 @@ def test_database_tables_read_back_exactly_and_in_parallel(spark):
     assert_same_rows(counts, [("feedloom_loads", 1, False), ("group", len(rows), True)])
 
 
+def test_rows_that_a_repeated_task_inserted_twice_are_not_published(spark, monkeypatch):
+    database, count = db.Database.in_process(spark), db.Database.count
+
+    def double_the_rows_once(self, schema, name):
+        monkeypatch.undo()
+        self.execute([f"INSERT INTO {self.quote(name)} SELECT * FROM {self.quote(name)}"])
+        return count(self, schema, name)
+
+    monkeypatch.setattr(db.Database, "count", double_the_rows_once)
+    assert DatabaseDestination(database).replace({"deal": spark.range(3)}) == {"deal": 3}
+    assert database.count(None, "deal") == 3
+
+
+def test_a_table_name_that_the_database_would_cut_is_refused(spark):
+    with pytest.raises(ValueError, match="128 bytes"):
+        DatabaseDestination(db.Database.in_process(spark)).replace({"x" * 129: spark.range(1)})
+
+
 def test_database_secrets_are_never_shown(spark):
     # Made-up credentials.
     environment = {
