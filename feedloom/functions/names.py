@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
@@ -18,6 +19,7 @@ RESERVED_ROOTS = ("order", "group", "user")
 SEPARATORS = " -."
 
 _UNDERSCORES = "_" * len(SEPARATORS)
+_LONGEST_FOLDER_NAME = 255
 
 
 def stored_name(name: str) -> str:
@@ -77,5 +79,11 @@ def column(name: str) -> Column:
 
 
 def folder_name(name: str) -> str:
-    """One path segment for a name that comes from data: it can't climb, nest or act as a pattern."""
-    return re.sub(r"[^\w -]", lambda match: quote(match[0], safe="").replace(".", "%2E"), name) or "%00"
+    """One path segment for a name that comes from data: it can't climb, nest or act as a pattern.
+
+    A name that is empty, or too long for a file system, is told apart by its hash.
+    """
+    safe = re.sub(r"[^\w -]", lambda match: quote(match[0], safe="").replace(".", "%2E"), name)
+    if 0 < len(safe.encode()) <= _LONGEST_FOLDER_NAME:
+        return safe
+    return f"{safe[:32]}%-{hashlib.sha256(name.encode()).hexdigest()}"

@@ -141,7 +141,7 @@ def sales_and_returns(orders: DataFrame, returns: DataFrame) -> DataFrame:
 
 
 def _cents(money: str) -> Column:
-    return F.round(F.col(money) * 100).cast("bigint")
+    return F.round(F.col(money) * 100).try_cast("bigint")
 
 
 def payment_status(orders: DataFrame, payments: DataFrame) -> DataFrame:

@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-import shutil
-import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cache
-from pathlib import Path
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 CONCURRENT_JOBS = 16
@@ -73,19 +68,6 @@ def spread(scan: DataFrame, *unique_columns: str) -> DataFrame:
     return scan.repartition(cores, *unique_columns) if input_is_small(scan) else scan
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on executors that don't have it installed."""
-    _ship_to(spark.sparkContext)
-
-
-@cache
-def _ship_to(context: SparkContext) -> None:
-    # Spark's own file server hands the archive to executors, so it needn't lie in a shared folder.
-    package = Path(__file__).parent
-    archive = Path(tempfile.mkdtemp(prefix="feedloom-code-")) / package.name
-    context.addPyFile(shutil.make_archive(str(archive), "zip", package.parent, package.name))
-
-
 def run_side_by_side[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

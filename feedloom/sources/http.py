@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import sys
 import time
 import urllib.error
 import urllib.request
@@ -14,12 +15,12 @@ from http.client import HTTPException
 from urllib.parse import urlencode
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedloom.errors import Unreachable, describe
-from feedloom.session import ship_package
 from feedloom.sources.responses import RESPONSE_SCHEMA
 from feedloom.sources.windows import request_text
 
@@ -114,7 +115,9 @@ def fetch(requests: DataFrame, service: Service, path: str) -> DataFrame:
     is handed on, so no later job calls the service again.
     """
     spark = requests.sparkSession
-    ship_package(spark)
+    # Sending this code along with the tasks spares installing the library on the executors.
+    for module in (__name__, describe.__module__):
+        cloudpickle.register_pickle_by_value(sys.modules[module])
     dates = F.struct(*(request_text(name).alias(name) for name in ("date_begin", "date_end")))
     plan = requests.withColumn("window", F.when(F.isnotnull("date_begin"), dates))
     order = StructType.fromDDL(RESPONSE_SCHEMA).names

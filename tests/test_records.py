@@ -58,6 +58,11 @@ def test_the_inferred_schema_keeps_big_integers_and_mixed_shapes(spark):
     assert_same_rows(typed, [(2**53 + 1, 1.0, "1", "[1]", [1]), (None, 1.5, "true", '"x"', [None, None])])
 
 
+def test_fields_that_differ_only_in_case_are_read_apart(spark):
+    given = records(spark, {"Van": 1, "van": "x"})
+    assert rows_of(read_typed(given, infer_schemas(count_types(given))["thing"])) == [(1, "x")]
+
+
 def test_reading_with_the_inferred_schema_loses_no_value(spark, small_dir):
     def values_per_path(found):
         return count_types(found).where("json_type IS NOT NULL").groupBy("path").sum("n_values")

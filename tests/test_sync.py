@@ -68,6 +68,35 @@ def test_failed_and_empty_entities_keep_their_tables_and_stop_no_other(spark, st
     assert Location(spark, shared_root(spark)).names() == scratch_before
 
 
+def test_any_member_name_can_be_stored(spark, store, tmp_path):
+    names = ["", " x", "\tx", "x\n", "a]b[0", "a\\", "'", '"', "`", "$", "${env:HOME}", "*", "a,b;(c)=", "record", "_0"]
+    record = {name: number for number, name in enumerate(sorted(names))}
+    given = feed(spark, response("order", [{"id": 1, "../../up": [record]}]))
+    Sync(store).one(given, ORDER, PERIOD)
+    assert rows_of(store.table("orders", "order___/__/up")) == [(*range(len(names)), 1, 0)]
+    assert [path.name for path in tmp_path.glob("*/*")] == ["orders"]
+
+
+def test_a_wide_entity_keeps_all_its_columns(spark, store):
+    record = {f"c{number:04}": number for number in range(600)}
+    Sync(store).one(feed(spark, response("order", [record])), ORDER, PERIOD)
+    assert rows_of(store.table("orders", "orders")) == [tuple(range(600))]
+
+
+def test_arrays_split_to_any_depth(spark, store):
+    record = {"level": 15}
+    for level in reversed(range(15)):
+        record = {"level": level, "in": [record]}
+    report = Sync(store).one(feed(spark, response("order", [record])), ORDER, PERIOD)
+    assert list(report.results["order"].rows.values()) == [1] * 16
+
+
+def test_a_table_name_may_be_longer_than_a_file_name(spark, store):
+    name = "я" * 300
+    Sync(store).one(feed(spark, response("order", [{name: [{"n": 7}], f"{name}2": [{"n": 8}]}])), ORDER, PERIOD)
+    assert rows_of(store.table("orders", f"order_{name}")) == [(7, 0, 0)]
+
+
 def test_one_entity_fails_visibly_when_gaps_are_not_allowed(spark, store):
     given = feed(spark, response("order", [{"id": 1}]), response("order", "", status=500))
     with pytest.raises(SyncFailed, match="1 of 2 responses failed"):
