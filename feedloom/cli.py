@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
-import json
 import logging
 import sys
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -16,13 +14,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.bounded import small_frame
-from feedloom.errors import FeedloomError, describe
+from feedloom.errors import BadSettings, FeedloomError, describe
 from feedloom.plans.backfill import backfill, open_requests
 from feedloom.plans.export import DEFAULT_SCHEMA, count_rows, export_catalog
 from feedloom.plans.resume import RecordStore
 from feedloom.plans.sync import RETRY_DELAY_SECONDS, Sync
 from feedloom.queries.index import jobs_by_name
-from feedloom.rules import Rules
 from feedloom.session import build_session
 from feedloom.sinks.catalog import CatalogDestination
 from feedloom.sinks.database import DatabaseDestination
@@ -35,7 +32,7 @@ from feedloom.sources.database import URL_VARIABLE, Database
 from feedloom.sources.feeds import FULL, LOOKBACK, LandedFeed, LiveFeed, of_run
 from feedloom.sources.http import Service
 from feedloom.sources.landed import read_entities, read_responses
-from feedloom.sources.registry import Entity, dated
+from feedloom.sources.registry import Entity, dated, parse_registry
 from feedloom.sources.responses import RESPONSE_SCHEMA
 from feedloom.sources.windows import HISTORY_START, LOOKBACK_DAYS, WINDOW_DAYS, Period
 
@@ -56,12 +53,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _entities(spark: SparkSession, arguments: argparse.Namespace) -> list[Entity]:
     if arguments.registry:
-        listed = json.loads(Path(arguments.registry).read_text(encoding="utf-8"))
-        entities = [replace(Entity(**entry), rules=Rules.from_settings(entry.get("rules", {}))) for entry in listed]
+        entities = parse_registry(Path(arguments.registry).read_text(encoding="utf-8"))
     else:
         entities = read_entities(spark, arguments.data)
     if unknown := set(arguments.entity) - {entity.name for entity in entities}:
-        raise FeedloomError(f"not in the registry: {', '.join(sorted(unknown))}")
+        raise BadSettings(f"not in the registry: {', '.join(sorted(unknown))}")
     return [entity for entity in entities if not arguments.entity or entity.name in arguments.entity]
 
 
@@ -72,8 +68,8 @@ def _responses(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _live_feed(spark: SparkSession, arguments: argparse.Namespace) -> LiveFeed:
-    if not arguments.branch:
-        raise FeedloomError("--service needs at least one --branch")
+    if not arguments.branch and arguments.name != "backfill":
+        raise BadSettings("--service needs at least one --branch")
     service = Service(arguments.service, arguments.project_code, arguments.connections, tries=arguments.tries)
     branches = small_frame(spark, zip(sorted(set(arguments.branch))), "filial_id bigint")
     return LiveFeed(service, branches, f"{arguments.data}/fetched")
@@ -179,7 +175,7 @@ def _landing_options() -> argparse.ArgumentParser:
 def _service_options(required: bool = False) -> argparse.ArgumentParser:
     options = _options(_landing_options())
     options.add_argument("--service", required=required, metavar="URL", help="fetch from the live service")
-    options.add_argument("--branch", action="append", type=int, help="a branch to ask for; may be repeated")
+    options.add_argument("--branch", action="append", default=[], type=int, help="a branch; may be repeated")
     options.add_argument("--project-code", help="sent to the service as a header")
     options.add_argument("--connections", type=int, default=Service.connections, help="requests at one time")
     options.add_argument("--tries", type=int, default=Service.tries, help="tries per request")

@@ -5,6 +5,10 @@ class FeedloomError(Exception):
     """Base class of every error raised by the library."""
 
 
+class BadSettings(FeedloomError):
+    """A registry or an option makes no sense."""
+
+
 class NameCollision(FeedloomError):
     """Two columns or two tables would be stored under one name."""
 

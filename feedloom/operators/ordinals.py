@@ -25,6 +25,7 @@ RANGE = "_order_range"
 _MAX_RANGES = 16_384
 _MIN_ROWS_PER_RANGE = 1_000
 _SAMPLE_PER_RANGE = 200
+_ROWS_PER_SORT = 500_000
 # Ranges are hashed to tasks; several per task even out the collisions.
 _RANGES_PER_TASK = 4
 
@@ -102,17 +103,24 @@ def with_ordinal_per_entity(df: DataFrame, name: str, order: Sequence[str] = ("s
 def first_rows(df: DataFrame, limit: int, order: Sequence[str] = ("seq",)) -> DataFrame:
     """The first ``limit`` rows in ``order``, left spread over the cluster.
 
-    Ranges before the cut pass as they are and later ones are skipped, so only one range is sorted.
+    Ranges before the cut pass as they are and later ones are skipped. The range that holds the cut is
+    divided again until it is small enough to sort.
     """
     ranged = with_order_range(df, order[0])
-    room = limit
-    for index, size in sorted(range_sizes(ranged).items()):
+    sizes, room = range_sizes(ranged), limit
+    for index, size in sorted(sizes.items()):
         if size > room:
-            cut = ranged.where(F.col(RANGE) == index).withColumn("_rank", F.expr(_rank_in_range(order)))
-            head = cut.where(F.col("_rank") <= room).drop("_rank")
-            return ranged.where(F.col(RANGE) < index).union(head).drop(RANGE)
+            break
         room -= size
-    return df
+    else:
+        return df
+
+    cut = ranged.where(F.col(RANGE) == index)
+    if size > _ROWS_PER_SORT and len(sizes) > 1:
+        head = first_rows(cut.drop(RANGE), room, order)
+    else:
+        head = cut.withColumn("_rank", F.expr(_rank_in_range(order))).where(F.col("_rank") <= room)
+    return ranged.where(F.col(RANGE) < index).drop(RANGE).union(head.drop(RANGE, "_rank"))
 
 
 def with_predecessor(

@@ -1,6 +1,7 @@
 """What the ready-made jobs return, stated in DuckDB SQL over views named after the landed tables.
 
-The statements are written for clarity, with no regard for scale. The tests hold each job to its own.
+The statements are written for clarity, with no regard for scale. They may call the shorthands below and
+read the views in ``views/``; :func:`statement` spells both out. The tests hold each job to its statement.
 """
 
 from __future__ import annotations
@@ -8,15 +9,36 @@ from __future__ import annotations
 import re
 from importlib.resources import files
 
-# What the statements abbreviate as date_text(column): day-first or ISO text as a timestamp, else null.
-DATE_TEXT = r"""CASE
-    WHEN regexp_full_match(COLUMN, '\d{1,2}\.\d{1,2}\.\d{4}( \d{1,2}:\d{2}(:\d{2})?)?')
-        AND NOT contains(COLUMN, '.0000')
-    THEN try_strptime(COLUMN, ['%d.%m.%Y', '%d.%m.%Y %H:%M', '%d.%m.%Y %H:%M:%S'])
-    WHEN regexp_full_match(COLUMN, '\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2})?')
-        AND NOT starts_with(COLUMN, '0000')
-    THEN try_strptime(COLUMN, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S'])
-END"""
+SHORTHANDS = {
+    # Day-first or ISO text as a timestamp, else null.
+    "date_text": r"""CASE
+        WHEN regexp_full_match(ARGUMENT, '\d{1,2}\.\d{1,2}\.\d{4}( \d{1,2}:\d{2}(:\d{2})?)?')
+            AND NOT contains(ARGUMENT, '.0000')
+        THEN try_strptime(ARGUMENT, ['%d.%m.%Y', '%d.%m.%Y %H:%M', '%d.%m.%Y %H:%M:%S'])
+        WHEN regexp_full_match(ARGUMENT, '\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2})?')
+            AND NOT starts_with(ARGUMENT, '0000')
+        THEN try_strptime(ARGUMENT, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S'])
+    END""",
+    # The kind of a JSON value; null for null.
+    "kind_of": """CASE json_type(ARGUMENT)
+        WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+        WHEN 'BOOLEAN' THEN 'boolean' WHEN 'BIGINT' THEN 'number' WHEN 'UBIGINT' THEN 'number'
+        WHEN 'DOUBLE' THEN 'number'
+    END""",
+    # A JSON value if it is of the named type, else null.
+    "as_string": "CASE WHEN json_type(ARGUMENT) = 'VARCHAR' THEN (ARGUMENT) ->> '$' END",
+    "as_integer": "CASE WHEN json_type(ARGUMENT) LIKE '%BIGINT' THEN try_cast((ARGUMENT) ->> '$' AS BIGINT) END",
+    "as_number": "CASE WHEN json_type(ARGUMENT) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (ARGUMENT)::DOUBLE END",
+    # The list of a JSON array's object elements; empty for any other value.
+    "objects_in": "[e FOR e IN coalesce(json_extract(ARGUMENT, '$[*]'), []) IF json_type(e) = 'OBJECT']",
+}
+
+# Each view may read those before it.
+VIEWS = ("scanned_responses", "response_records", "logged_records", "logged_cells")
+
+
+def _read(*path: str) -> str:
+    return files().joinpath(*path).read_text(encoding="utf-8")
 
 
 def names() -> list[str]:
@@ -25,10 +47,14 @@ def names() -> list[str]:
 
 
 def spell_out(sql: str) -> str:
-    """SQL with each ``date_text(column)`` written out, so that it runs as one statement."""
-    return re.sub(r"\bdate_text\(([\w.]+)\)", lambda call: DATE_TEXT.replace("COLUMN", call[1]), sql)
+    """SQL with its views and shorthands written out, so that it runs as one statement."""
+    for view in reversed(VIEWS):
+        if view in sql:
+            sql = f"WITH {view} AS MATERIALIZED (\n{_read('views', f'{view}.sql')})\nSELECT * FROM (\n{sql})\n"
+    call = rf"\b({'|'.join(SHORTHANDS)})\(([^()]+)\)"
+    return re.sub(call, lambda found: SHORTHANDS[found[1]].replace("ARGUMENT", found[2]), sql)
 
 
 def statement(name: str) -> str:
     """The statement for the job of this name."""
-    return spell_out(files().joinpath(f"{name}.sql").read_text(encoding="utf-8"))
+    return spell_out(_read(f"{name}.sql"))

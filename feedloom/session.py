@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 CONCURRENT_JOBS = 16
 
 _BYTES_PER_CORE = 8 * 2**20
+_CHANGING_SETTINGS = threading.RLock()
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -36,18 +38,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change runtime settings for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+    """Change runtime settings for the length of a ``with`` block. Threads take turns at that."""
+    with _CHANGING_SETTINGS:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
                 spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def input_is_small(*frames: DataFrame) -> bool:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.bounded import collect_metadata
+from feedloom.errors import BadSettings
 from feedloom.rules import DEFAULT_RULES, Rules
 
 MAX_ENTITIES = 10_000
@@ -31,6 +33,19 @@ def read_registry(registry: DataFrame) -> list[Entity]:
     return [Entity(row.entity, row.dated, row.endpoint) for row in rows]
 
 
+def parse_registry(text: str) -> list[Entity]:
+    """The entities of a JSON list of objects, each with the fields of :class:`Entity`."""
+    try:
+        entities = [
+            Entity(**{**entry, "rules": Rules.from_settings(entry.get("rules", {}))}) for entry in json.loads(text)
+        ]
+    except (AttributeError, TypeError, ValueError) as error:
+        raise BadSettings(f"can't read the registry: {error}") from error
+    if len({entity.name for entity in entities}) < len(entities):
+        raise BadSettings("the registry lists an entity twice")
+    return entities
+
+
 def is_one_of(entities: Iterable[Entity]) -> Column:
     """Whether a row's ``entity`` is among these. As a plain filter it reaches the scan."""
     return F.col("entity").isin([entity.name for entity in entities])

@@ -3,5 +3,5 @@
 Each job takes streaming DataFrames and a folder, and returns a ``DataStreamWriter`` that is ready to be
 given a trigger and started. The folder holds both its tables and its checkpoint, so starting a job again
 on the same folder continues it without losing or doubling a row. Feeds deliver replays and stragglers
-months late, so no job drops rows by a watermark unless asked to.
+months late, so no job drops rows by a watermark.
 """

@@ -46,8 +46,10 @@ def test_commands_on_the_landing_zone_store_their_output(spark, landing, tmp_pat
 def test_mistakes_end_with_a_message_and_status_1(spark, landing, tmp_path, capsys):
     assert main(["sync", *landing, "--entity", "nothing", "--to-folder", str(tmp_path)], spark) == 1
     assert main(["export", "--from-folder", f"{tmp_path}/missing", "--output", str(tmp_path)], spark) == 1
+    (tmp_path / "registry.json").write_text('[{"name": "order", "dated": true, "rules": {"kee": "id"}}]')
+    assert main(["sync", *landing, "--to-folder", str(tmp_path)], spark) == 1
     errors = capsys.readouterr().err
-    assert "not in the registry: nothing" in errors and "there is no folder" in errors
+    assert all(text in errors for text in ("not in the registry: nothing", "there is no folder", "'kee'"))
 
 
 def test_a_sync_needs_a_destination(spark, landing):

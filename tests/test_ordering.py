@@ -63,6 +63,11 @@ def test_capping_keeps_the_earliest_rows_and_warns(table, limit, caplog):
     assert ("cut off" in caplog.text) == is_cut
 
 
+def test_a_large_range_at_the_cut_is_divided_again(table, monkeypatch):
+    monkeypatch.setattr(ordinals, "_ROWS_PER_SORT", 100)
+    assert_same_rows(ordinals.first_rows(table, 4_321), ROWS[:4_321])
+
+
 def test_one_row_per_key_is_picked_before_the_shuffle(table):
     first, last = keep_first(table, ["entity"]), keep_last(table, ["entity"])
     assert_same_rows(first, [rows[0] for rows in BY_KEY.values()])

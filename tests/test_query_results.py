@@ -1,7 +1,9 @@
-"""Every ready-made job with an exact result, against its SQL statement or the brute-force model."""
+"""Every ready-made job with an exact result, against its SQL statement and the brute-force model."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from feedloom.queries import sql
@@ -12,23 +14,35 @@ from tests.support import assert_same_rows, rows_of, run_sql
 JOBS = jobs_by_name()
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The columns and rows of each selected job. Small jobs mostly wait, so several run at once."""
+
+    def run(name):
+        result = JOBS[name](spark, data_dir)
+        return result.columns, rows_of(result)
+
+    names = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in sorted(names, reverse=True)}
+
+
+@pytest.fixture(scope="module")
 def expected(data_dir):
     return Expected(data_dir)
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_job_matches_its_sql(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
-    columns, rows = run_sql(sql.statement(name), data_dir)
-    assert result.columns == columns
-    assert_same_rows(result, rows)
+def test_job_matches_its_sql(results, data_dir, name):
+    columns, rows = results[name].result()
+    expected_columns, expected_rows = run_sql(sql.statement(name), data_dir)
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if hasattr(Expected, name)])
-def test_job_matches_brute_force(spark, data_dir, expected, name):
-    result = JOBS[name](spark, data_dir)
-    rows = rows_of(result)
-    if result.columns[-1] == "record_json":
+def test_job_matches_brute_force(results, expected, name):
+    columns, rows = results[name].result()
+    if columns[-1] == "record_json":
         rows = [(*row[:-1], frozen(parse(row[-1]))) for row in rows]
     assert_same_rows(rows, getattr(expected, name)())

@@ -76,7 +76,10 @@ def test_reading_with_the_inferred_schema_loses_no_value(spark, small_dir):
 def test_an_entity_reads_as_a_table_of_all_its_fields(spark, small_dir):
     orders = Expected(small_dir).logged["order"]
     table = infer_records(spark, small_dir)
-    assert set(table.columns) == {"seq", *(name.replace(".", "_") for name in columns_of(orders))}
+    # An object that is sometimes null is still a struct, so only its leaves are columns.
+    names = set(columns_of(orders))
+    leaves = names - {name.rpartition(".")[0] for name in names}
+    assert set(table.columns) == {"seq", *(name.replace(".", "_") for name in leaves)}
     expected = [(r.seq, r.cells.get("order_id"), r.cells.get("customer.terms.priority")) for r in orders]
     assert_same_rows(table.select("seq", "order_id", "customer_terms_priority"), expected)
 
