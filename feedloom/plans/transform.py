@@ -25,7 +25,7 @@ from feedloom.operators.nesting import split_table
 from feedloom.operators.ordinals import with_order_range
 from feedloom.operators.records import is_active, keep_last_per_key, with_known_key_name
 from feedloom.rules import DEFAULT_RULES, Rules, detect_key
-from feedloom.workspace import Scratch
+from feedloom.workspace import Scratch, stage
 
 log = logging.getLogger(__name__)
 
@@ -159,4 +159,6 @@ def transform_table(
         .transform(tables.dedup_last, name, order, rules)
         .transform(tables.coerce_dates, rules)
     )
-    return {table: tables.objects_to_json(rows) for table, rows in split_table(cleaned, name, order, rules).items()}
+    # Every table reads the cleaned root, which would otherwise be deduplicated again for each.
+    family = split_table(stage(cleaned, "cleaned"), name, order, rules)
+    return {table: tables.objects_to_json(rows) for table, rows in family.items()}

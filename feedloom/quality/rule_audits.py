@@ -47,7 +47,7 @@ def _named_like_a_date(rules: Rules) -> Column:
     name = F.col("column_name")
     if rules.date_columns is not None:
         return name.isin(*rules.date_columns)
-    return F.lower(name).contains(rules.date_marker.lower())
+    return name.rlike(rf"(?iu)\Q{rules.date_marker}\E")
 
 
 def date_parse_audit(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

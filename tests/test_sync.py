@@ -57,8 +57,10 @@ def test_failed_and_empty_entities_keep_their_tables_and_stop_no_other(spark, st
         response("order", [{"id": 1, "Line Items": [{"n": 1}, {"n": 2}]}]),
     )
     scratch_before = Location(spark, shared_root(spark)).names()
-    report = Sync(store, quarantine=f"{tmp_path}/quarantine").all(given, entities, PERIOD)
+    sync = Sync(store, quarantine=f"{tmp_path}/quarantine")
+    report, rerun = sync.all(given, entities, PERIOD), sync.all(given, entities, PERIOD)
 
+    assert rerun.attempts == report.attempts
     assert [attempt.status for attempt in report.attempts] == ["failed", "empty", "failed", "ok"]
     assert report.totals.startswith("2 ok, 2 failed")
     assert "HTTP status 503" in report.results["person"].error and "'a b'" in report.results["clash"].error
