@@ -25,7 +25,7 @@ RANGE = "_order_range"
 _MAX_RANGES = 16_384
 _MIN_ROWS_PER_RANGE = 1_000
 _SAMPLE_PER_RANGE = 200
-_ROWS_PER_SORT = 500_000
+_ROWS_PER_SORT = 50_000
 # Ranges are hashed to tasks; several per task even out the collisions.
 _RANGES_PER_TASK = 4
 

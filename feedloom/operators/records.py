@@ -190,11 +190,18 @@ def drop_columns(records: DataFrame, dropped: Mapping[str, Sequence[str]]) -> Da
             "lost_columns": F.sort_array(F.array_intersect(names, unwanted)),
         }
     )
-    values = F.transform("kept_columns", lambda name: F.col("_cells")[F.array_position(names, name) - 1]["value"])
-    flat = F.to_variant_object(F.map_from_arrays("kept_columns", values))
+    kept = F.filter("_cells", lambda cell: ~F.array_contains("lost_columns", cell["key"]))
+    flat = F.to_variant_object(F.map_from_entries(let(kept, _each_name_once)))
     return rows.withColumn("record", flat).drop("_cells", "_dropped")
 
 
+def _each_name_once(cells: Column) -> Column:
+    """A member with a dot in its name can spell the same path as a nested one, which a map won't take."""
+    names = cells["key"]
+    firsts = F.filter(cells, lambda cell, index: F.array_position(names, cell["key"]) == index + 1)
+    return F.when(F.size(F.array_distinct(names)) < F.size(cells), firsts).otherwise(cells)
+
+
 def drop_sparse_columns(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """:func:`drop_columns` for each entity's almost entirely null columns, which are logged."""
     sparse = null_profile(records, rules).where("sparse").select("entity", "column_name", "null_ratio")

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CONCURRENT_JOBS = 16
 
-_BYTES_PER_CORE = 8 * 2**20
+_BYTES_PER_SPLIT = 8 * 2**20
+_LEAST_BYTES_PER_TASK = 64 * 2**10
 _CHANGING_SETTINGS = threading.RLock()
 
 _SETTINGS = {
@@ -53,22 +54,24 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.set(name, value)
 
 
-def input_is_small(*frames: DataFrame) -> bool:
-    """Whether the tables behind these DataFrames have too few bytes to give every core a split."""
-    size = 0
-    for frame in frames:
-        sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-        size += sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-    return size < frames[0].sparkSession.sparkContext.defaultParallelism * _BYTES_PER_CORE
+def _input_bytes(df: DataFrame) -> int:
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+
+
+def tasks_for_small_input(*frames: DataFrame) -> int | None:
+    """How many tasks suit the tables behind these DataFrames; None if they have a split for every core."""
+    size, cores = sum(map(_input_bytes, frames)), frames[0].sparkSession.sparkContext.defaultParallelism
+    return min(cores, max(2, size // _LEAST_BYTES_PER_TASK)) if size < cores * _BYTES_PER_SPLIT else None
 
 
 def spread(scan: DataFrame, *unique_columns: str) -> DataFrame:
-    """Share a small file scan among all cores, because working on JSON costs far more than moving it.
+    """Share a small file scan among the cores, because working on JSON costs far more than moving it.
 
     A scan that is large enough to keep the cores busy is returned as it is, without a shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *unique_columns) if input_is_small(scan) else scan
+    n_tasks = tasks_for_small_input(scan)
+    return scan.repartition(n_tasks, *unique_columns) if n_tasks else scan
 
 
 def run_side_by_side[Item, Result](

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from feedloom.files import Location
 from feedloom.functions.names import quoted
 from feedloom.operators.ordinals import order_borders
-from feedloom.session import input_is_small, session_settings
+from feedloom.session import session_settings, tasks_for_small_input
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -58,9 +58,9 @@ def replay(
         raise FileExistsError(f"{path} holds an earlier replay, whose rows would be delivered twice")
     inboxes = [f"{path}/inbox/{number}" for number in range(len(tables))]
     portions = [_split_in_order(table, order, n_deliveries) for table in tables]
-    if input_is_small(*tables):
+    if n_tasks := tasks_for_small_input(*tables):
         # Adaptive execution can't merge the partitions of a stateful stream, and each has its own store.
-        settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism), **(settings or {})}
+        settings = {"spark.sql.shuffle.partitions": str(n_tasks), **(settings or {})}
     for delivery in zip_longest(*portions):
         for portion, inbox in zip(delivery, inboxes, strict=True):
             if portion is not None:

@@ -44,6 +44,11 @@ def test_sparse_columns_leave_the_records_and_are_reported(spark, caplog):
     assert "'a.rare', which is 99.0% null" in caplog.text
 
 
+def test_a_path_that_one_record_spells_twice_stops_nothing(spark):
+    pruned = drop_sparse_columns(records(spark, {"a": {"b": 1}, "a.b": 1}))
+    assert rows_of(pruned.select(F.to_json("record"), "kept_columns")) == [('{"a.b":1}', ["a.b"])]
+
+
 def test_the_inferred_schema_keeps_big_integers_and_mixed_shapes(spark):
     given = records(
         spark,
