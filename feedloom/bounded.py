@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, NumericType, StructType
 
 from feedloom.errors import TooLarge
-from feedloom.workspace import stage
+from feedloom.functions.names import column
+from feedloom.workspace import Scratch, stage
 
 METADATA_ROWS = 100_000
 BROADCAST_ROWS = 500_000
@@ -38,6 +39,22 @@ def lookup_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
 
 
+def stored_lookup(df: DataFrame, scratch: Scratch, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Store one side of a join, measuring it on the way, and broadcast it only if it proves small."""
+    size = Observation()
+    measured = df.observe(size, F.count("*").alias("rows"), F.sum(_row_bytes(df)).alias("bytes"))
+    stored = scratch.stage(measured, "lookup")
+    is_small = size.get["rows"] <= limit and (size.get["bytes"] or 0) <= BROADCAST_BYTES
+    return F.broadcast(stored) if is_small else stored
+
+
+def _row_bytes(df: DataFrame) -> Column:
+    """A word for each cell, plus the length of every text or nested value."""
+    varying = (field.name for field in df.schema if not isinstance(field.dataType, NumericType | BooleanType))
+    lengths = (F.coalesce(F.octet_length(column(name).cast("string")), F.lit(0)) for name in varying)
+    return sum(lengths, F.lit(8 * len(df.columns)).cast("bigint"))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Settings or report lines as a DataFrame. Going through Arrow spares starting Python workers."""
     struct = StructType.fromDDL(schema)

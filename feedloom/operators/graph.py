@@ -62,14 +62,15 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges into
     the neighbour, or itself, that comes first in a fresh pseudo-random order, which shrinks any graph,
-    long chains too, by a constant factor. The merges are then replayed from the last to the first.
+    long chains too, by a constant factor. The merges are then replayed from the last to the first. The first
+    pass takes the nodes' own order, which collapses a star around its smallest node at once.
     """
     edges, n_edges = _stage_edges(edges, scratch)
     merges = []
     while n_edges:
         ends = edges.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
         options = ends.select("node", F.explode(F.array("node", "other")).alias("option"))
-        best = F.min_by("option", F.xxhash64(F.lit(len(merges)), "option"))
+        best = F.min_by("option", F.xxhash64(F.lit(len(merges)), "option")) if merges else F.min("option")
         merge = scratch.stage(options.groupBy("node").agg(best.alias("component")), "merges")
         merges.append(merge)
         renamed = edges.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
