@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import codecs
 import re
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -89,11 +90,15 @@ class PieceModel:
         ids = np.where((ids >= 0) & (ids < n_ids), ids, self._unknown_id)
         offsets = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
 
-        visible = np.append(np.flatnonzero(self._is_visible[ids]), len(ids))
+        is_visible = self._is_visible[ids]
+        visible = np.append(np.flatnonzero(is_visible), len(ids))
         firsts = visible[np.searchsorted(visible, offsets[:-1])]
         ids[firsts[firsts < offsets[1:]]] += n_ids
         data, borders = raw_bytes(self._surfaces.take(ids))
-        return pa.array(map(_lenient_text, np.split(data, borders[offsets[1:-1]])), pa.string())
+        # Bytes on either side of a control id never form one character.
+        cuts = np.union1d(offsets, np.flatnonzero(~is_visible))
+        parts = list(map(_lenient_text, np.split(data, borders[cuts[1:]])))
+        return pa.array(("".join(parts[a:b]) for a, b in pairwise(np.searchsorted(cuts, offsets))), pa.string())
 
     def round_trip(self, texts: pa.Array) -> pa.StructArray:
         packed = self.pack(texts)
