@@ -19,13 +19,14 @@ from feedloom.llm.words import Words, scramble
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # A word has two rows of its own, so that one collision can't impersonate it, and one for each of these beginnings.
-_STEM_BYTES = (5, 7)
+_STEM_BYTES = (4, 5, 7)
 _ROWS_PER_WORD = 2 + len(_STEM_BYTES)
 _PADDING = 0
 _WINDOWS_AT_ONCE = 8_192
+_FAMILIAR_TEXTS = 5
 _EMBEDDING_RATE, _DENSE_RATE = 1.5, 0.01
-# The square root of a count varies by about a half, so this is two and a half standard deviations.
-_ROOT_MARGIN = 1.25
+# The square root of a count varies by about a half, so this is two standard deviations.
+_ROOT_MARGIN = 1.0
 
 
 class TextCnn:
@@ -111,16 +112,21 @@ class TextCnn:
 
         Max pooling passes gradients to a few words per text, so from a random start a rare word is hardly ever
         noticed. The value is a lower confidence bound of the log ratio of rates, which leaves chance at zero.
+        The other dimensions start at random only for familiar rows, so an unknown word stays silent.
         """
         seen = np.zeros((2, len(self.embeddings)), np.float32)
         for text, label in zip(tokens, labels, strict=True):
             seen[int(label), text] += 1
         exposure = np.maximum(seen.sum(axis=1, keepdims=True), 1)
         lowest_positive = np.maximum(np.sqrt(seen[1]) - _ROOT_MARGIN, 0) ** 2 / exposure[1]
-        highest_negative = (np.sqrt(seen[0]) + 1) ** 2 / exposure[0]
+        highest_negative = (np.sqrt(seen[0]) + _ROOT_MARGIN) ** 2 / exposure[0]
+        familiar = np.flatnonzero(seen.sum(axis=0) >= _FAMILIAR_TEXTS)
+        self.embeddings[familiar] = self._random.normal(0, 0.02, (len(familiar), self.embeddings.shape[1]))
         self.embeddings[:, 0] = np.log(np.maximum(lowest_positive / highest_negative, 1)) / _ROWS_PER_WORD
         self.filters[:, 0] = np.abs(self.filters[:, 0]) + 0.5
         self.weights[:] = np.abs(self.weights)
+        # Where no single word tells the classes apart, a filter without any response would get no gradient.
+        self.filter_biases[:] = 0.1
 
     def _batches(self, labels: np.ndarray, n_steps: int, batch_size: int) -> Iterator[np.ndarray]:
         """Random examples, half of them from each class."""
