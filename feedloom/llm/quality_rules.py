@@ -18,6 +18,11 @@ from feedloom.llm.text_statistics import MEASURES, with_statistics
 
 Examples = dict[str, np.ndarray]
 
+# An example is near a threshold within this many standard deviations of the good examples.
+_MARGIN_DEVIATIONS = 2
+# When pruning, losing a good document is this many times worse than keeping a bad one.
+_COST_OF_LOSS = 4
+
 
 @dataclass(frozen=True)
 class Condition:
@@ -139,19 +144,29 @@ def _grow(examples: Examples, bad: np.ndarray, covered: np.ndarray) -> list[Cond
 
 
 def _best_cuts(measure: str, values: np.ndarray, bad: np.ndarray) -> list[tuple[float, float, Condition]]:
-    """The best condition in each direction with its FOIL gain and, to settle ties, the width of its margin."""
+    """The condition with the highest FOIL gain in each direction, after its sure gain and that gain.
+
+    The sure gain counts every example near the threshold as a mistake. Ranking by it prefers a measure that parts
+    the classes widely to one whose threshold lies in the tail of the good documents.
+    """
     levels, level_of = np.unique(values, return_inverse=True)
     if len(levels) < 2:
         return []
-    all_below, bad_below = (np.cumsum(np.bincount(level_of, weights))[:-1] for weights in (None, bad))
-    cuts = []
-    for above, n_all, n_bad in ((True, len(bad) - all_below, bad.sum() - bad_below), (False, all_below, bad_below)):
-        gains = n_bad * np.log2(np.maximum(n_bad, 1) / n_all / bad.mean())
+
+    def gain(n_bad: np.ndarray, n_good: np.ndarray) -> np.ndarray:
+        return n_bad * np.log2(np.maximum(n_bad, 1) / np.maximum(n_bad + n_good, 1) / bad.mean())
+
+    below = [np.cumsum(np.bincount(level_of, side))[:-1] for side in (bad, ~bad)]
+    beyond = [side.sum() - n_below for side, n_below in zip((bad, ~bad), below, strict=True)]
+    margin, cuts = _MARGIN_DEVIATIONS * values[~bad].std(), []
+    for above, gains in ((True, gain(*beyond)), (False, gain(*below))):
         best = int(gains.argmax())
         if gains[best] > 1e-9:
             low, high = levels[best : best + 2]
-            threshold = min((low + high) / 2, np.nextafter(high, low))
-            cuts.append((gains[best], (high - low) / np.ptp(levels), Condition(measure, above, float(threshold))))
+            threshold = float(min((low + high) / 2, np.nextafter(high, low)))
+            depth = (values - threshold) * (1 if above else -1)
+            sure_gain = max(gain((depth[bad] >= margin).sum(), (depth[~bad] > -margin).sum()), 0)
+            cuts.append((sure_gain, gains[best], Condition(measure, above, threshold)))
     return cuts
 
 
@@ -160,7 +175,7 @@ def _prune(conditions: list[Condition], examples: Examples, bad: np.ndarray, cov
     worth = []
     for condition in conditions:
         covered = covered & condition.holds(examples)
-        worth.append(int((covered & bad).sum()) - int((covered & ~bad).sum()))
+        worth.append(int((covered & bad).sum()) - _COST_OF_LOSS * int((covered & ~bad).sum()))
     return conditions[: worth.index(max(worth)) + 1] if worth else []
 
 

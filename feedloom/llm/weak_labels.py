@@ -53,12 +53,11 @@ class Labeller:
 
 
 LABELLERS = (
-    Labeller("fragment", "n_words < 10"),
     Labeller("symbols", "symbols_per_word > 0.1", "symbols_per_word < 0.02"),
     Labeller("letters", "letter_share < 0.75", "letter_share > 0.9"),
     Labeller("shouting", "capital_share > 0.4 OR exclamations_per_word > 0.3"),
-    Labeller("function_words", "stop_word_share < 0.03", "stop_word_share BETWEEN 0.08 AND 0.6"),
-    Labeller("word_length", "mean_word_length NOT BETWEEN 3 AND 10"),
+    Labeller("function_words", "stop_word_share < 0.03 AND n_words >= 30", "stop_word_share BETWEEN 0.08 AND 0.6"),
+    Labeller("word_length", "mean_word_length NOT BETWEEN 3 AND 10 AND n_words >= 30"),
     Labeller("sentences", "closed_line_share < 0.3", "closed_line_share > 0.6"),
     Labeller("repeated_phrases", "repeat_word_share > 0.5", "repeat_word_share < 0.2"),
     Labeller("stutter", "doubled_word_share > 0.2"),
