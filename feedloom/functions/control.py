@@ -25,7 +25,8 @@ def descend(roots: Column, children: Callable[[Column], Column]) -> Column:
     """Every node of a JSON tree, level by level, given the array of roots and each node's children.
 
     The depth is that of the row at hand, so no pass over the data has to measure it first and the
-    expression also works on streams. ``children`` may give null for a leaf.
+    expression also works on streams. ``children`` may give null for a leaf. A tree that is deeper than
+    any JSON value Spark can hold is an error.
     """
 
     def next_level(state: Column) -> Column:
@@ -41,7 +42,9 @@ def descend(roots: Column, children: Callable[[Column], Column]) -> Column:
         )
 
     start = let(roots, lambda level: F.struct(F.slice(level, 1, 0).alias("seen"), level.alias("level")))
-    return repeated(repeated(next_level))(start)["seen"]
+    too_deep = F.raise_error(F.lit(f"a value is nested more than {_LOOP_LENGTH**2:,} levels deep"))
+    walk = repeated(repeated(next_level))(start)
+    return let(walk, lambda end: F.when(F.size(end["level"]) > 0, too_deep).otherwise(end["seen"]))
 
 
 def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.control import let
 
-_END_MARK = "end of document 5f0c7be1"
+# No document can know this mark, and so none can fake its own end.
+_END_MARK = f"end_{uuid.uuid4().hex}"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ANY_SIZE = {**_STRICT, "maxNestingDepth": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
 
 # Splits JSON text into strings, numbers and whatever lies between them.
 _TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?\d[\d.E-]*+|[^"\d-]++'
@@ -30,6 +33,42 @@ def parse_value(text: Column) -> Column:
     return let(wrapped, lambda pair: F.when(_read(F.get(pair, 1), "string") == _END_MARK, F.get(pair, 0)))
 
 
+def is_valid(text: Column) -> Column:
+    """Whether ``text`` is exactly one valid JSON value. Nothing is built, so it may have any size and depth."""
+    wrapped = F.concat(F.lit('{"skipped":'), text, F.lit(f',"{_END_MARK}":true}}'))
+    in_object = F.from_json(wrapped, f"{_END_MARK} boolean", _ANY_SIZE)[_END_MARK]
+    # Text such as ``1, "more": 2`` would pass as members of an object, but not as elements of an array too.
+    wrapped = F.concat(F.lit('{"skipped":['), text, F.lit(f'],"{_END_MARK}":true}}'))
+    in_array = F.from_json(wrapped, f"{_END_MARK} boolean", _ANY_SIZE)[_END_MARK]
+    return F.isnotnull(F.when(in_object, in_array))
+
+
+def opens_with(text: Column, bracket: str) -> Column:
+    """Whether valid JSON text is an array (``[``) or an object (``{``)."""
+    return text.rlike(rf"\A\s*+\{bracket}")
+
+
+def array_member_texts(text: Column) -> Column:
+    """The members of a valid JSON object that hold arrays, in document order, each with its array as JSON text."""
+
+    def member_texts(source: Column) -> Column:
+        return F.from_json(source, "map<string, string>", _ANY_SIZE)
+
+    # A string member comes back without its quotes. With a space in front, it can't pass for an array.
+    spaced = F.regexp_replace(text, r'"(?=\[|\\u005[Bb])', '" ')
+    entries = F.zip_with(
+        F.map_entries(member_texts(text)),
+        F.map_values(member_texts(spaced)),
+        lambda entry, twin: F.when(twin.startswith("["), entry),
+    )
+    return F.array_compact(entries)
+
+
+def parse_elements(array_text: Column) -> Column:
+    """The elements of a valid JSON array as one VARIANT each; null if any is more than a VARIANT can hold."""
+    return F.from_json(array_text, "array<variant>", _STRICT)
+
+
 def parse_object(text: Column) -> Column:
     """The JSON object in ``text``, or null if the text holds anything else."""
     return let(parse_value(text), lambda value: F.when(is_object(value), value))

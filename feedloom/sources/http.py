@@ -9,7 +9,7 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from http.client import HTTPException
 from urllib.parse import urlencode
@@ -27,6 +27,8 @@ from feedloom.sources.windows import request_text
 USER_VARIABLE = "FEEDLOOM_API_USER"
 PASSWORD_VARIABLE = "FEEDLOOM_API_PASSWORD"
 
+_JSON = "application/json"
+
 Transport = Callable[[str, Mapping[str, str], float], tuple[int, str]]
 
 
@@ -65,6 +67,7 @@ class Service:
         retry_pause: Seconds before the second try; each further pause is twice as long.
         login: Gives the authentication headers; called on the executors.
         transport: Makes one GET.
+        headers: Further headers, which also replace the usual ones. Secrets belong in ``login``.
     """
 
     base_url: str
@@ -76,13 +79,15 @@ class Service:
     retry_pause: float = 1
     login: Callable[[], Mapping[str, str]] = basic_login
     transport: Transport = urllib_transport
+    headers: Mapping[str, str] = field(default_factory=dict)
 
     def get(self, endpoint: str, branch: int, window: Mapping[str, str] | None) -> dict:
         """``status``, ``error`` and ``body`` of one request. A failure is a result, not an exception."""
         url = self.base_url.rstrip("/") + endpoint + (f"?{urlencode(window)}" if window else "")
-        headers = {**self.login(), "Accept": "application/json", "filial_id": str(branch)}
+        headers = {**self.login(), "Accept": _JSON, "Content-Type": _JSON, "filial_id": str(branch)}
         if self.project_code:
             headers["project_code"] = self.project_code
+        headers |= self.headers
         timeout = self.window_timeout if window else self.snapshot_timeout
 
         answer = self._ask(url, headers, timeout)
@@ -96,7 +101,7 @@ class Service:
     def _ask(self, url: str, headers: Mapping[str, str], timeout: float) -> dict:
         try:
             status, body = self.transport(url, headers, timeout)
-        except (OSError, HTTPException, UnicodeError) as error:
+        except (OSError, HTTPException, UnicodeError, LookupError) as error:
             return {"status": None, "error": describe(error), "body": None}
         return {"status": status, "error": None, "body": body}
 

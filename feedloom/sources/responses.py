@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 from feedloom.bounded import empty_frame
 from feedloom.files import PARQUET_OPTIONS
 from feedloom.functions import json_values as J
-from feedloom.functions.control import first_where, with_costly_column
+from feedloom.functions.control import first_where, let, with_costly_column
 
 RESPONSE_SCHEMA = (
     "response_id bigint, entity string, filial_id bigint, date_begin date, date_end date, "
@@ -21,6 +22,9 @@ RESPONSE_SCHEMA = (
 # The members that may hold a response's records, best first. The entity's own name outranks them.
 ENVELOPE_MEMBERS = ("data", "rows", "result", "items", "list")
 
+# The outcome of a valid body with a record that Spark can't hold. Skipping it would lose data, so it fails its entity.
+UNREADABLE = "unreadable"
+
 _REQUEST_COLUMNS = ("response_id", "entity", "filial_id", "date_begin", "date_end", "fetched_at")
 _LANDING_SCHEMA = (
     "response_id bigint, entity string, filial_id bigint, date_begin date, date_end date, "
@@ -32,52 +36,84 @@ _LANDING_SCHEMA = (
 def scan_responses(responses: DataFrame) -> DataFrame:
     """Parse each response once and say what it holds. A bad response is a row, never an exception.
 
+    A valid body that is too large for one VARIANT is cut into its records first, so only a single record has a
+    limit: 128 MiB and 1,000 levels.
+
     Adds:
-        outcome: ``transport_error``, ``http_error``, ``bad_json``, ``empty`` or ``ok``.
+        outcome: ``transport_error``, ``http_error``, ``bad_json``, :data:`UNREADABLE`, ``empty`` or ``ok``.
         reason: What went wrong; null exactly for a good response.
         found_under: The member that holds the record array; null for a bare array.
         elements: That array. Its object elements are the records.
         n_records: How many records there are.
     """
-    body, status, error = F.col("body"), F.col("status"), F.col("error")
+    status, error, content = F.col("status"), F.col("error"), F.col("_content")
     undelivered = F.isnotnull(error) | F.isnull(status)
     refused = status >= 400
-    document = F.col("_document")
-    parsed = with_costly_column(responses, "_document", F.when(~(undelivered | refused), J.parse_value(body)))
-
-    def arrays_by_member(element_type: str) -> Column:
-        return F.try_variant_get(document, "$", f"map<string, array<{element_type}>>")
+    opened = with_costly_column(responses, "_content", F.when(~(undelivered | refused), _open_body()))
 
-    def record_array(by_member: Column, element_type: str) -> Column:
-        bare = F.try_variant_get(document, "$", f"array<{element_type}>")
-        return F.coalesce(bare, F.try_element_at(by_member, F.col("found_under")))
-
-    def first_array_member(names: Column) -> Column:
-        return first_where(names, lambda name: F.isnotnull(F.try_element_at("_outline", name)))
-
-    # Casting elements to an empty struct shows which are objects without copying any. A VARIANT sorts
-    # its members, so their order in the document has to come from the text.
-    known_members = F.array(F.col("entity"), *map(F.lit, ENVELOPE_MEMBERS))
-    located = parsed.withColumn("_outline", arrays_by_member("struct<>")).withColumn(
-        "found_under", F.coalesce(first_array_member(known_members), first_array_member(F.json_object_keys(body)))
-    )
-    n_records = F.coalesce(F.array_size(F.array_compact(record_array(F.col("_outline"), "struct<>"))), F.lit(0))
+    n_records = F.coalesce(F.array_size(F.filter(content["elements"], J.is_object)), F.lit(0))
     outcome = (
         F.when(undelivered, "transport_error")
         .when(refused, "http_error")
-        .when(F.isnull(document), "bad_json")
+        .when(F.isnull(content), "bad_json")
+        .when(content["is_lost"], UNREADABLE)
         .when(F.col("n_records") == 0, "empty")
         .otherwise("ok")
     )
     reason = (
         F.when(undelivered, F.coalesce(error, F.lit("no HTTP status")))
         .when(refused, F.format_string("HTTP status %d", status))
-        .when(F.isnull(document), "the body isn't one valid JSON value")
+        .when(F.isnull(content), "the body isn't one valid JSON value")
+        .when(content["is_lost"], "a record has over 128 MiB, over 1,000 levels or one member name twice")
     )
-    elements = record_array(arrays_by_member("variant"), "variant")
-    counted = located.withColumn("n_records", n_records.cast("bigint"))
-    scanned = counted.withColumns({"outcome": outcome, "reason": reason, "elements": elements})
-    return scanned.drop("_document", "_outline")
+    counted = opened.withColumns({"found_under": content["found_under"], "n_records": n_records.cast("bigint")})
+    return counted.withColumns({"outcome": outcome, "reason": reason, "elements": content["elements"]}).drop("_content")
+
+
+@cache
+def _open_body() -> Column:
+    """``(found_under, elements, is_lost)`` of the column ``body``, or null unless it is one valid JSON value."""
+    body = F.col("body")
+
+    def either_way(document: Column) -> Column:
+        return F.when(F.isnotnull(document), _open_document(document, body)).when(J.is_valid(body), _open_text(body))
+
+    return let(J.parse_value(body), either_way)
+
+
+def _content(found_under: Column, elements: Column, is_lost: Column) -> Column:
+    return F.struct(found_under.alias("found_under"), elements.alias("elements"), is_lost.alias("is_lost"))
+
+
+def _best_member(array_names: Column, in_document_order: Column) -> Column:
+    def first_array(names: Column) -> Column:
+        return first_where(names, lambda name: F.array_contains(array_names, name))
+
+    known_members = F.array(F.col("entity"), *map(F.lit, ENVELOPE_MEMBERS))
+    return F.when(F.size(array_names) > 0, F.coalesce(first_array(known_members), first_array(in_document_order)))
+
+
+def _open_document(document: Column, body: Column) -> Column:
+    def pick(arrays: Column) -> Column:
+        def content(name: Column) -> Column:
+            return _content(name, F.coalesce(J.elements(document), F.try_element_at(arrays, name)), F.lit(False))
+
+        # A VARIANT sorts its members, so their order in the document has to come from the text.
+        return let(_best_member(F.map_keys(arrays), F.json_object_keys(body)), content)
+
+    members = F.try_variant_get(document, "$", "map<string, array<variant>>")
+    return let(F.map_filter(members, lambda _, array: F.isnotnull(array)), pick)
+
+
+def _open_text(body: Column) -> Column:
+    def pick(arrays: Column) -> Column:
+        name = _best_member(arrays["key"], arrays["key"])
+        member = first_where(arrays, lambda entry: entry["key"] == name)["value"]
+        array_text = F.when(J.opens_with(body, "["), body).otherwise(member)
+        is_expected = F.isnotnull(array_text) | (J.opens_with(body, "{") & F.isnull(arrays))
+        return let(J.parse_elements(array_text), lambda found: _content(name, found, is_expected & F.isnull(found)))
+
+    return let(F.when(J.opens_with(body, "{"), J.array_member_texts(body)), pick)
 
 
 def has_failed() -> Column:

@@ -19,6 +19,7 @@ from feedloom.sources.feeds import LiveFeed
 from feedloom.sources.registry import Entity
 from feedloom.sources.responses import Landing, explode_records, scan_responses
 from feedloom.sources.windows import Period
+from feedloom.workspace import stage
 from tests.support import assert_same_rows, response, responses, rows_of
 
 
@@ -79,6 +80,46 @@ def test_a_response_of_many_megabytes_lands_whole(spark, tmp_path):
     assert Landing.write(responses(spark, response("order", body)), str(tmp_path)).records().count() == 150_000
 
 
+def test_a_body_that_is_too_large_for_one_variant_gives_every_record(spark):
+    record = "concat('{\"id\":', n, ',\"text\":\"', repeat('x', 1048576), '\"}')"
+    array = f"concat('[7,', array_join(transform(sequence(1, 135 + int(response_id)), n -> {record}), ','), ']')"
+    body = F.concat(F.lit('{"data": "[{}]", "n": 1, "rows": '), F.expr(array), F.lit("}"))
+    given = stage(responses(spark, response("order", "")), "response").withColumn("body", body)
+    found = explode_records(scan_responses(given))
+    summary = found.select("outcome", "found_under", "n_records", "position", F.variant_get("record", "$.id", "int"))
+    assert_same_rows(summary, [("ok", "rows", 135, n, n) for n in range(1, 136)])
+
+
+def test_validity_is_told_apart_from_size_and_cannot_be_forged(spark):
+    # These bodies are made up to be malformed, or deeper than any parser's default.
+    deep = "[" * 5_000 + "]" * 5_000
+    outcomes = {
+        '[{"id":1}],"end of document 5f0c7be1"] junk': "bad_json",
+        '[{"id":1}], "more": 2': "bad_json",
+        '[{"id":1}], 2': "bad_json",
+        deep[:-1]: "bad_json",
+        f'[{{"a": {deep}}}]': "unreadable",
+        f'{{"data": [{{"a": {deep}}}]}}': "unreadable",
+        '[{"a": ' + "[" * 998 + "]" * 998 + "}]": "ok",
+        '{"n": 1, "n": 2, "z": [{}], "a": []}': "ok",
+        '{"n": 1, "n": 2}': "empty",
+    }
+    scanned = scan_responses(responses(spark, *(response("order", body) for body in outcomes)))
+    assert_same_rows(scanned.select("response_id", "outcome"), enumerate(outcomes.values()))
+
+
+def test_requests_carry_a_content_type_and_any_further_headers():
+    further = {"Accept": "*/*", "X-Zone": "7"}
+    service = http.Service("", login=dict, headers=further, transport=lambda *sent: (200, sent))
+    _, headers, _ = service.get("/order", 3, None)["body"]
+    assert headers == {"Accept": "*/*", "Content-Type": "application/json", "filial_id": "3", "X-Zone": "7"}
+
+
+def test_an_unknown_character_set_fails_only_its_own_request():
+    service = http.Service("", login=dict, transport=lambda *_: (200, b"[]".decode("made-up-charset")))
+    assert service.get("/order", 1, None)["error"].startswith("LookupError")
+
+
 def test_every_branch_entity_and_window_is_fetched_and_gaps_are_fetched_again(spark, tmp_path):
     def echo(url, headers, timeout):
         if "31.01.2023&" in url and headers["filial_id"] == "2":
