@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql.types import BooleanType, NumericType, StructType
 
 from feedloom.errors import TooLarge
 from feedloom.functions.names import column
-from feedloom.workspace import Scratch, stage
+from feedloom.workspace import Scratch
 
 METADATA_ROWS = 100_000
 BROADCAST_ROWS = 500_000
@@ -27,16 +28,26 @@ def collect_metadata(df: DataFrame, what: str, limit: int = METADATA_ROWS) -> li
     return rows
 
 
+def collect_per_entity(df: DataFrame, what: str, limit: int = METADATA_ROWS) -> dict[str, list[Row] | TooLarge]:
+    """Metadata rows by their ``entity``. The limit holds for each, and one that is over it gets the error instead."""
+    rows, too_large = df.take(limit + 1), []
+    if len(rows) > limit:
+        counts = collect_metadata(df.groupBy("entity").count(), "entities")
+        too_large = [entity for entity, n_rows in counts if n_rows > limit]
+        rows = collect_metadata(df.where(~F.col("entity").isin(too_large)), what, limit * len(counts))
+    found = defaultdict(list, {entity: TooLarge(f"more than {limit:,} {what}") for entity in too_large})
+    for row in rows:
+        found[row.entity].append(row)
+    return dict(sorted(found.items()))
+
+
 def lookup_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Compute a summary that is about to be joined back to the table it was made from.
 
     A summary that proves small is broadcast, so the large side isn't shuffled on a key as coarse as
-    the entity. A larger one is stored, which leaves a shuffle join that Spark splits where it is skewed.
+    the entity. A larger one is left to a shuffle join, which Spark splits where it is skewed.
     """
-    head = df.limit(limit + 1).toArrow()
-    if head.num_rows > limit or head.nbytes > BROADCAST_BYTES:
-        return stage(df, "lookup")
-    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+    return stored_lookup(df, Scratch(df.sparkSession), limit)
 
 
 def stored_lookup(df: DataFrame, scratch: Scratch, limit: int = BROADCAST_ROWS) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from itertools import count
 from urllib.parse import quote
 
 from pyspark.sql import Column
@@ -48,6 +49,19 @@ def require_distinct(names: Sequence[str], stored: Sequence[str], what: str) ->
         raise NameCollision(f"{what} would be stored under one name: {'; '.join(clashes)}")
 
 
+def numbered_apart(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """The names, with ``_2``, ``_3`` and so on after each one that is, ignoring case, taken or an earlier one."""
+    names = list(names)
+    used, spoken_for, result = {name.lower() for name in taken}, {name.lower() for name in names}, []
+    for name in names:
+        if name.lower() in used:
+            options = (f"{name}_{number}" for number in count(2))
+            name = next(option for option in options if option.lower() not in used | spoken_for)
+        used.add(name.lower())
+        result.append(name)
+    return result
+
+
 def child_table(parent: str, column: str) -> str:
     return f"{parent}_{column}"
 
@@ -62,6 +76,14 @@ def ordinal_column(table: str) -> str:
     return f"__{table}_row_uid__"
 
 
+def source_columns(names: Sequence[str], is_child: bool) -> list[str]:
+    """A synced table's columns without those added at its end: a child's link, and any row numbers."""
+    own = list(names)
+    while own and re.fullmatch(ordinal_column(".*"), own[-1], re.DOTALL):
+        own.pop()
+    return own[:-1] if is_child else own
+
+
 def key_candidates(candidates: Iterable[str], table: Column) -> Column:
     """An array of the candidate key names, with ``{table}`` filled in."""
     names = [F.replace(F.lit(c), F.lit("{table}"), table) if "{table}" in c else F.lit(c) for c in candidates]

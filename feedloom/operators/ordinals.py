@@ -30,15 +30,15 @@ _ROWS_PER_SORT = 50_000
 _RANGES_PER_TASK = 4
 
 
-def order_borders(df: DataFrame, name: str, n_ranges: int | None = None) -> list[float]:
+def order_borders(df: DataFrame, name: str, n_ranges: int | None = None, n_rows: int | None = None) -> list[float]:
     """Ascending values that cut a numeric column into ranges of about equally many rows.
 
     Only that column is read. The borders are quantiles of a sample whose size depends on the number of
-    ranges alone; they affect how even the tasks are, never a result.
+    ranges alone; they affect how even the tasks are, never a result. Pass ``n_rows`` if it is known.
     """
     if not isinstance(df.schema[name].dataType, NumericType):
         raise TypeError(f"the order must start with a numeric column, which {name!r} isn't")
-    n_rows = df.count()
+    n_rows = df.count() if n_rows is None else n_rows
     n_ranges = n_ranges or _ranges_for(df.sparkSession, n_rows)
     share = min(1.0, n_ranges * _SAMPLE_PER_RANGE / max(n_rows, 1))
     sample = df.select(column(name).cast("double").alias("value")).sample(share, seed=0)

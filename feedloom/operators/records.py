@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.bounded import collect_metadata, lookup_side, small_frame
+from feedloom.bounded import lookup_side, small_frame
 from feedloom.functions import json_values as J
 from feedloom.functions.control import let, with_costly_column
 from feedloom.functions.names import key_candidates
 from feedloom.operators.cells import cell_array, explode_cells
 from feedloom.operators.dedup import keep_first, keep_last
 from feedloom.rules import DEFAULT_RULES, Rules
+from feedloom.workspace import stage
 
 log = logging.getLogger(__name__)
 
 ARRIVAL = ("seq", "position")
 
+_LOGGED_COLUMNS = 1_000
+
 
 def parse_payloads(log: DataFrame) -> DataFrame:
     """Add ``record`` to a log of single JSON texts in ``payload``; it is null unless that is an object."""
@@ -175,24 +177,24 @@ def null_profile(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def drop_columns(records: DataFrame, dropped: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The records as flat objects, without null cells and without the columns listed for their entity.
+def keep_columns(records: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The records as flat objects, with only the non-null cells of the ``(entity, column_name)`` in ``wanted``.
 
     ``kept_columns`` and ``lost_columns`` name, in sorted order, the values that stayed and went.
     """
-    lists = small_frame(records.sparkSession, dropped.items(), "entity string, _dropped array<string>")
+    lists = wanted.groupBy("entity").agg(F.collect_list("column_name").alias("_wanted"))
     filled = F.filter(cell_array(), lambda cell: J.is_filled(cell["value"]))
-    rows = with_costly_column(records, "_cells", filled).join(F.broadcast(lists), "entity", "left")
-    names, unwanted = F.col("_cells.key"), F.coalesce("_dropped", F.array())
+    rows = with_costly_column(records, "_cells", filled).join(lookup_side(lists), "entity", "left")
+    names, wanted_names = F.col("_cells.key"), F.coalesce("_wanted", F.array())
     rows = rows.withColumns(
         {
-            "kept_columns": F.sort_array(F.array_except(names, unwanted)),
-            "lost_columns": F.sort_array(F.array_intersect(names, unwanted)),
+            "kept_columns": F.sort_array(F.array_intersect(names, wanted_names)),
+            "lost_columns": F.sort_array(F.array_except(names, wanted_names)),
         }
     )
-    kept = F.filter("_cells", lambda cell: ~F.array_contains("lost_columns", cell["key"]))
+    kept = F.filter("_cells", lambda cell: F.array_contains("kept_columns", cell["key"]))
     flat = F.to_variant_object(F.map_from_entries(let(kept, _each_name_once)))
-    return rows.withColumn("record", flat).drop("_cells", "_dropped")
+    return rows.withColumn("record", flat).drop("_cells", "_wanted")
 
 
 def _each_name_once(cells: Column) -> Column:
@@ -202,11 +204,15 @@ def _each_name_once(cells: Column) -> Column:
     return F.when(F.size(F.array_distinct(names)) < F.size(cells), firsts).otherwise(cells)
 
 
-def drop_sparse_columns(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """:func:`drop_columns` for each entity's almost entirely null columns, which are logged."""
-    sparse = null_profile(records, rules).where("sparse").select("entity", "column_name", "null_ratio")
-    dropped = defaultdict(list)
-    for entity, name, null_ratio in sorted(collect_metadata(sparse, "sparse columns")):
+def drop_sparse_columns(
+    records: DataFrame, rules: Rules = DEFAULT_RULES, profile: DataFrame | None = None
+) -> DataFrame:
+    """:func:`keep_columns` without each entity's almost entirely null columns, of which there may be any number.
+
+    The first thousand of those are logged. To keep a report of all, store the :func:`null_profile` and pass it.
+    """
+    profile = profile or stage(null_profile(records, rules), "null-profile")
+    sparse = profile.where("sparse").select("entity", "column_name", "null_ratio")
+    for entity, name, null_ratio in sparse.orderBy("entity", "column_name").take(_LOGGED_COLUMNS):
         log.info("%s: dropped column %r, which is %.1f%% null", entity, name, 100 * null_ratio)
-        dropped[entity].append(name)
-    return drop_columns(records, dropped)
+    return keep_columns(records, profile.where("NOT sparse"))

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from feedloom.functions import json_values as J
 from feedloom.functions.dates import parse_timestamp
-from feedloom.functions.names import column, require_distinct, stored_name
+from feedloom.functions.names import column, numbered_apart, require_distinct, stored_name
 from feedloom.operators.dedup import keep_last
 from feedloom.operators.ordinals import first_rows
 from feedloom.rules import DEFAULT_RULES, Rules, detect_key
@@ -25,6 +25,29 @@ def _select(df: DataFrame, columns: Sequence[tuple[str, Column]]) -> DataFrame:
     return df.select(*(value for _, value in columns)).toDF(*(name for name, _ in columns))
 
 
+def _by_position(df: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The table under names that can't be ambiguous, as ``Van`` beside ``van`` would be, and its columns."""
+    slots = [f"_{index}" for index in range(len(df.columns))]
+    return df.toDF(*slots), list(map(F.col, slots))
+
+
+def _with_distinct_fields(data_type: T.DataType) -> T.DataType:
+    """The type with the fields of each struct numbered apart wherever Spark would take two names for one."""
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_with_distinct_fields(data_type.elementType), data_type.containsNull)
+    if not isinstance(data_type, T.StructType):
+        return data_type
+    fields = zip(numbered_apart(data_type.names), data_type, strict=True)
+    return T.StructType([T.StructField(name, _with_distinct_fields(f.dataType), f.nullable) for name, f in fields])
+
+
+def with_storable_names(df: DataFrame) -> DataFrame:
+    """The table with its columns and nested fields numbered apart where they are equal but for case."""
+    rows, values = _by_position(df)
+    fields = zip(values, _with_distinct_fields(df.schema), strict=True)
+    return _select(rows, [(field.name, value.cast(field.dataType)) for value, field in fields])
+
+
 def flatten_structs(df: DataFrame, separator: str = ".") -> DataFrame:
     """Replace every struct by its leaves at any depth, named by their paths. Arrays are left alone."""
 
@@ -32,10 +55,16 @@ def flatten_structs(df: DataFrame, separator: str = ".") -> DataFrame:
         if not isinstance(data_type, T.StructType):
             yield name, value
             return
-        for inner in data_type:
-            yield from leaves(f"{name}{separator}{inner.name}", value.getField(inner.name), inner.dataType)
+        for inner, known_as in zip(data_type, numbered_apart(data_type.names), strict=True):
+            yield from leaves(f"{name}{separator}{inner.name}", value.getField(known_as), inner.dataType)
 
-    return _select(df, [leaf for top in df.schema for leaf in leaves(top.name, column(top.name), top.dataType)])
+    rows, values = _by_position(df)
+    flat = []
+    for top, value in zip(df.schema, values, strict=True):
+        distinct = _with_distinct_fields(top.dataType)
+        is_ambiguous = isinstance(distinct, T.StructType) and distinct.simpleString() != top.dataType.simpleString()
+        flat += leaves(top.name, value.cast(distinct) if is_ambiguous else value, top.dataType)
+    return _select(rows, flat)
 
 
 def array_columns(df: DataFrame) -> list[T.StructField]:
@@ -55,13 +84,13 @@ def objects_to_json(df: DataFrame, arrays_too: bool = False) -> DataFrame:
     """
     nested = (T.StructType, T.MapType, T.ArrayType) if arrays_too else (T.StructType, T.MapType)
 
-    def as_cell(field: T.StructField) -> Column:
-        value = column(field.name)
+    def as_cell(field: T.StructField, value: Column) -> Column:
         if isinstance(field.dataType, T.VariantType):
             return J.at_path(value, (), "string")
         return F.to_json(value, _KEEP_NULL_FIELDS) if isinstance(field.dataType, nested) else value
 
-    return _select(df, [(field.name, as_cell(field)) for field in df.schema])
+    rows, values = _by_position(df)
+    return rows.select(*map(as_cell, df.schema, values)).toDF(*df.columns)
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:
@@ -99,6 +128,14 @@ def count_nulls(df: DataFrame) -> tuple[int, dict[str, int]]:
     return n_rows, dict(zip(df.columns, n_nulls, strict=True))
 
 
+def filled_counts(df: DataFrame) -> DataFrame:
+    """One row per column: its ``column_name``, the table's ``n_rows`` and how many are ``n_filled`` in it."""
+    rows, values = _by_position(df)
+    counts = [F.struct(F.lit(name), F.count("*"), F.count(value)) for name, value in zip(df.columns, values)]
+    listed = F.array(*counts).cast("array<struct<column_name: string, n_rows: bigint, n_filled: bigint>>")
+    return rows.agg(listed.alias("counts"), F.count("*")).select(F.inline("counts"))
+
+
 def drop_sparse_columns(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Drop, and log, the columns that are almost entirely null. A table without rows keeps them all."""
     n_rows, n_nulls = count_nulls(df)

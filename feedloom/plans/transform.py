@@ -1,18 +1,12 @@
 """Turning an entity's raw records into a cleaned family of tables.
 
-The steps come in a fixed order, because each changes what the next one sees:
-
-1. keep only active rows, if any row is active;
-2. drop the columns that are almost entirely null;
-3. keep the last row per key, if a key column is left;
-4. parse the date columns;
-5. split arrays into child tables, which aren't cleaned.
+After the steps of :mod:`feedloom.plans.cleaning`, date columns are parsed and arrays are split into child
+tables, which aren't cleaned.
 """
 
 from __future__ import annotations
 
 import logging
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -20,35 +14,17 @@ from pyspark.sql import DataFrame
 
 from feedloom.operators import tables
 from feedloom.operators.family import Family, of_entities, stage_by_entity
-from feedloom.operators.layout import Finding, plan_tables, take_census
+from feedloom.operators.layout import plan_tables, take_census
 from feedloom.operators.nesting import split_table
-from feedloom.operators.ordinals import with_order_range
-from feedloom.operators.records import is_active, keep_last_per_key, with_known_key_name
-from feedloom.rules import DEFAULT_RULES, Rules, detect_key
+from feedloom.operators.ordinals import order_borders, with_order_range
+from feedloom.operators.records import keep_last_per_key, with_known_key_name
+from feedloom.plans.cleaning import Cleaning, passing_records, plan_cleanings
+from feedloom.rules import DEFAULT_RULES, Rules
 from feedloom.workspace import Scratch, stage
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Cleaning:
-    """What the rules decided for one entity.
-
-    Attributes:
-        n_records: The records that came in.
-        n_active: Those that pass the state filter; all of them if none is active.
-        columns: The columns that stay, with their null cells among the rows that pass.
-        dropped: The same for the columns that are too sparse.
-        key: The column by which the last row is kept, if any.
-    """
-
-    n_records: int
-    n_active: int
-    columns: dict[str, int]
-    dropped: dict[str, int]
-    key: str | None
-
-
 @dataclass(frozen=True)
 class Transformed:
     """One entity's tables, and an account of what was removed on the way."""
@@ -73,81 +49,35 @@ def transform_records(
 ) -> dict[str, Transformed]:
     """Clean and split the schema-free records of any number of entities.
 
-    One census of all entities decides their filters, columns, keys and tables. Only entities that may
-    have duplicates are then shuffled and counted again. ``unique_by`` spares an entity that by naming
-    a key that none of its records share.
+    Counts of the root columns decide the filters, columns and keys. Only entities that may have duplicates
+    are then shuffled; ``unique_by`` spares an entity that by naming a key that none of its records share.
+    What is left is taken apart to its full depth once, to find its tables and types.
     """
-    ranged = with_order_range(stage_by_entity(records, scratch), "seq")
-    active = is_active(rules)
-    census = take_census(ranged, mark=active)
-    cleanings = {entity: plan_cleaning(entity, findings, rules) for entity, findings in census.items()}
-    census = {entity: _active_if_any(findings) for entity, findings in census.items()}
-
-    filtered = [entity for entity, cleaning in cleanings.items() if cleaning.n_active < cleaning.n_records]
-    passing = ranged.where(~ranged.entity.isin(filtered) | active)
-    sources = dict.fromkeys(census, passing)
-
-    # Distinct keys can still make equal cells, since every object counts as a null cell.
-    keys = {
-        entity: cleaning.key
-        for entity, cleaning in cleanings.items()
-        if cleaning.key and ((unique_by or {}).get(entity) != cleaning.key or cleaning.columns[cleaning.key] > 1)
-    }
+    staged = stage_by_entity(records, scratch)
+    cleanings = plan_cleanings(staged, rules)
+    n_records = sum(cleaning.n_records for cleaning in cleanings.values())
+    ranged = with_order_range(staged, "seq", order_borders(staged, "seq", n_rows=n_records))
+    kept = passing = passing_records(ranged, cleanings, rules)
+    sources = dict.fromkeys(cleanings, passing)
+
+    unique_by = unique_by or {}
+    keys = {name: plan.key for name, plan in cleanings.items() if plan.may_have_duplicates(unique_by.get(name))}
     if keys:
         keyed = with_known_key_name(of_entities(passing, list(keys)), keys)
         latest = stage_by_entity(keep_last_per_key(keyed, rules), scratch)
-        census |= take_census(latest)
+        kept = of_entities(passing, [name for name in cleanings if name not in keys]).unionByName(latest)
         sources |= dict.fromkeys(keys, latest)
 
     results = {}
+    census = take_census(kept, {entity: cleaning.columns for entity, cleaning in cleanings.items()})
     for entity, cleaning in cleanings.items():
-        layouts = plan_tables(entity, census[entity], rules, cleaning.columns)
-        results[entity] = Transformed(Family(sources[entity], layouts, rules), cleaning)
-        _report(entity, results[entity])
+        layouts = plan_tables(entity, census[entity], rules, cleaning.columns, unique_by=cleaning.key)
+        result = results[entity] = Transformed(Family(sources[entity], layouts, rules), cleaning)
+        removed = cleaning.n_records, result.n_inactive, result.n_duplicates
+        log.info("%s: of %d records, removed %d as inactive and %d as duplicates", entity, *removed)
     return results
 
 
-def _active_if_any(findings: Sequence[Finding]) -> Sequence[Finding]:
-    return [finding for finding in findings if finding.marked] or findings
-
-
-def _count_records(findings: Sequence[Finding]) -> int:
-    return sum(finding.n_values for finding in findings if not finding.path)
-
-
-def _count_filled_cells(findings: Sequence[Finding], rules: Rules) -> Counter:
-    filled = Counter()
-    for finding in findings:
-        if None not in finding.path and finding.json_type != "object":
-            name = ".".join(finding.path)
-            filled[name] += finding.n_values if rules.accepts(name, finding.json_type) else 0
-    return filled
-
-
-def plan_cleaning(entity: str, findings: Sequence[Finding], rules: Rules = DEFAULT_RULES) -> Cleaning:
-    """Decide an entity's state filter, columns and key from a census that marked its active records."""
-    passing = _active_if_any(findings)
-    n_active, filled = _count_records(passing), _count_filled_cells(passing, rules)
-    n_nulls = {name: n_active - filled[name] for name in sorted(_count_filled_cells(findings, rules))}
-    dropped = {name: n_null for name, n_null in n_nulls.items() if rules.is_sparse(n_null, n_active)}
-    columns = {name: n_null for name, n_null in n_nulls.items() if name not in dropped}
-    key = detect_key(rules.root_last_keys, entity, columns)
-    return Cleaning(_count_records(findings), n_active, columns, dropped, key)
-
-
-def _report(entity: str, result: Transformed) -> None:
-    cleaning = result.cleaning
-    for name, n_null in cleaning.dropped.items():
-        log.info("%s: dropped column %r, which is %.1f%% null", entity, name, 100 * n_null / cleaning.n_active)
-    log.info(
-        "%s: of %d records, removed %d as inactive and %d as duplicates",
-        entity,
-        cleaning.n_records,
-        result.n_inactive,
-        result.n_duplicates,
-    )
-
-
 def transform_table(
     df: DataFrame, name: str, order: Sequence[str] = ("seq",), rules: Rules = DEFAULT_RULES
 ) -> dict[str, DataFrame]:

@@ -23,14 +23,14 @@ from feedloom.operators.ordinals import with_ordinal_per_entity
 from feedloom.operators.records import ARRIVAL, entity_total
 from feedloom.workspace import stage
 
-# A text column is a set of codes if it has at most this many values, each used this often on average.
+# A text column is a set of codes if it has by default at most this many values, each used this often on average.
 MAX_CODES = 16
 MIN_USES_PER_CODE = 10
 # A form is held against a record if the usual one is at least 2 ** this many times as common.
 MIN_BITS = 3.0
 
 _COLUMN = ["entity", "column_name"]
-_MAX_CODE_LENGTH = 40
+_SHOWN_CHARACTERS = 40
 
 
 def _form(value: Column, kind: Column, text: Column) -> Column:
@@ -53,17 +53,22 @@ def _form(value: Column, kind: Column, text: Column) -> Column:
     )
 
 
-def _cell_forms(records: DataFrame) -> DataFrame:
+def _code(text: Column) -> Column:
+    """A text in quotes. A long one is shown by its beginning and told apart by a hash of all of it."""
+    shortened = F.format_string("%s... %x", F.left(text, F.lit(_SHOWN_CHARACTERS)), F.xxhash64(text))
+    return F.concat(F.lit('"'), F.when(F.length(text) > _SHOWN_CHARACTERS, shortened).otherwise(text), F.lit('"'))
+
+
+def _cell_forms(records: DataFrame, max_codes: int) -> DataFrame:
     """One row per cell with its ``form``, which is null for a null cell."""
     value, kind, text = F.col("value"), F.col("kind"), F.col("text")
     cells = explode_cells(records, "entity", *ARRIVAL).withColumn("kind", J.json_kind(value))
     cells = cells.withColumn("text", F.when(kind == "string", J.at_path(value, (), "string")))
-    code = F.when(F.length(text) <= _MAX_CODE_LENGTH, F.concat(F.lit('"'), text, F.lit('"')))
-    cells = cells.select(*_COLUMN, *ARRIVAL, "opens_record", _form(value, kind, text).alias("form"), code.alias("code"))
-    cells = stage(cells, "cell-forms")
+    forms = _form(value, kind, text).alias("form"), _code(text).alias("code")
+    cells = stage(cells.select(*_COLUMN, *ARRIVAL, "opens_record", *forms), "cell-forms")
 
     n_codes = F.hll_sketch_estimate(F.hll_sketch_agg("code", 8))
-    is_coded = (n_codes <= MAX_CODES) & (F.count("*") >= n_codes * MIN_USES_PER_CODE)
+    is_coded = (n_codes <= max_codes) & (F.count("*") >= n_codes * MIN_USES_PER_CODE)
     coded = cells.where(F.isnotnull("code")).groupBy(*_COLUMN).agg(is_coded.alias("is_coded")).where("is_coded")
     form = F.coalesce(F.when(F.col("is_coded"), F.col("code")), F.col("form"))
     return cells.join(lookup_side(coded), _COLUMN, "left").withColumn("form", form).drop("code", "is_coded")
@@ -87,12 +92,13 @@ def _learn(cells: DataFrame) -> DataFrame:
     )
 
 
-def anomaly_scores(records: DataFrame) -> DataFrame:
+def anomaly_scores(records: DataFrame, max_codes: int = MAX_CODES) -> DataFrame:
     """Every record with its ``score``, the ``reasons`` for it and its ``review_rank`` within the entity.
 
-    Rank 1 is the most unusual record, and the strongest reason comes first.
+    Rank 1 is the most unusual record, and the strongest reason comes first. In a text column with at most
+    ``max_codes`` distinct values, of any length, a rare value is unusual; in any other only a rare form is.
     """
-    cells = _cell_forms(records)
+    cells = _cell_forms(records, max_codes)
     model = stage(_learn(cells), "form-costs")
 
     def finding(bits: str, form: Column) -> Column:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedloom.bounded import small_frame
-from feedloom.errors import NameCollision
 from feedloom.operators import records as R
 from feedloom.operators.family import Family, split_records
 from feedloom.operators.long_forms import child_links, family_cells
@@ -21,14 +19,12 @@ from feedloom.quality.profiles import stored_names
 from feedloom.quality.rule_audits import converted_dates
 from feedloom.queries import output_folder
 from feedloom.session import run_side_by_side
-from feedloom.sinks.destination import load_family
+from feedloom.sinks.destination import with_distinct_names
 from feedloom.sinks.folder import FolderDestination
 from feedloom.sinks.tables import write_table
 from feedloom.sources.landed import read_log, read_records
 from feedloom.workspace import Scratch, stage
 
-log = logging.getLogger(__name__)
-
 PAYMENT_MEMBERS = (
     Member("cashin_id", "integer", required=True),
     Member("person_id", "integer"),
@@ -48,10 +44,10 @@ def infer_record_schema(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def infer_records(spark: SparkSession, data_dir: str, entity: str = "order") -> DataFrame:
-    """One entity's records as a typed table over the union of their fields; arrays show as JSON text."""
+    """One entity's records as a typed table with a dotted column for each field; arrays show as JSON text."""
     records = read_records(spark, data_dir).where(F.col("entity") == entity)
-    schema = infer_schemas(count_types(records)).get(entity, StructType())
-    return objects_to_json(flatten_structs(read_typed(records, schema, "seq"), "_"), arrays_too=True)
+    schema = infer_schemas(stage(count_types(records), "type-counts")).get(entity, StructType())
+    return objects_to_json(flatten_structs(read_typed(records, schema, "seq")), arrays_too=True)
 
 
 def read_declared_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -92,9 +88,13 @@ def filter_active(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_sparse_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the records without their entity's near-empty columns; show what each one kept and lost."""
-    folder = output_folder(spark, output_dir, "pruned-records")
-    pruned = write_table(R.drop_sparse_columns(read_records(spark, data_dir).drop("payload")), folder)
+    """Store the records without their entity's near-empty columns; show what each one kept and lost.
+
+    The table ``columns`` beside them reports every column's share of nulls and whether it was dropped.
+    """
+    records, folder = read_records(spark, data_dir).drop("payload"), output_folder(spark, output_dir, "pruned")
+    profile = write_table(R.null_profile(records), f"{folder}/columns")
+    pruned = write_table(R.drop_sparse_columns(records, profile=profile), f"{folder}/records")
     return pruned.select("seq", "entity", "kept_columns", "lost_columns")
 
 
@@ -109,16 +109,9 @@ def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _deliver(spark: SparkSession, families: Iterable[Family], output_dir: str | None) -> None:
-    """Store families as typed tables. One whose names collide can't be stored, but can still be shown."""
+    """Store every family as typed tables. Names that would become one are numbered apart."""
     destination = FolderDestination(spark, output_folder(spark, output_dir, "families"))
-
-    def store(family: Family) -> None:
-        try:
-            load_family(family.tables(), destination)
-        except NameCollision as error:
-            log.error("%s isn't stored: %s", family.root.name, error)
-
-    run_side_by_side(spark, store, families)
+    run_side_by_side(spark, lambda family: destination.replace(with_distinct_names(family.tables())), families)
 
 
 def normalize_nested(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

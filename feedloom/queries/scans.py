@@ -6,11 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedloom.functions import json_values as J
 from feedloom.functions.dates import parse_timestamp
 from feedloom.operators.ordinals import with_ordinal, with_ordinal_per_entity
 from feedloom.operators.records import ARRIVAL, field
+from feedloom.operators.schema import count_types, infer_schemas, read_typed
+from feedloom.operators.tables import with_storable_names
 from feedloom.plans.backfill import backfill
 from feedloom.plans.extract import extract, in_windows, window_coverage
 from feedloom.plans.resume import RecordStore
@@ -21,6 +24,7 @@ from feedloom.sources.landed import read_entities, read_responses, read_table
 from feedloom.sources.registry import Entity, dated, snapshots
 from feedloom.sources.responses import Landing, explode_records, scan_responses
 from feedloom.sources.windows import Period, plan_requests, request_text
+from feedloom.workspace import stage
 
 
 def date_windows(spark: SparkSession, data_dir: str, full: Period = HISTORY, recent: Period = RECENT) -> DataFrame:
@@ -91,11 +95,14 @@ def unwrap_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All windows of the order feed as one numbered table, showing fields that came and went.
 
-    The stored table keeps each record whole, as a VARIANT, so it has every field of every window.
+    The stored table has a typed column for every field that any window has.
     """
     orders, folder = [Entity("order", dated=True)], output_folder(spark, output_dir, "orders")
     records = extract(of_run(read_responses(spark, data_dir), orders), orders, f"{folder}/landing").records(orders)
-    combined = write_table(with_ordinal(records, "row_no", ARRIVAL), f"{folder}/combined")
+    combined = with_ordinal(records, "row_no", ARRIVAL)
+    schema = infer_schemas(stage(count_types(records), "type-counts")).get("order", StructType())
+    typed = read_typed(combined, schema, "row_no", "response_id", "date_begin")
+    write_table(with_storable_names(typed), f"{folder}/combined")
     return combined.select(
         "row_no",
         "response_id",

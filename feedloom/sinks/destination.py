@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from feedloom.functions.names import require_distinct, stored_name, stored_root_name
+from feedloom.functions.names import numbered_apart, require_distinct, stored_name, stored_root_name
 from feedloom.operators.tables import normalize_columns
 
 log = logging.getLogger(__name__)
@@ -60,6 +60,22 @@ def with_stored_names(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return dict(zip(names, map(normalize_columns, tables.values()), strict=True))
 
 
+def with_distinct_names(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Like :func:`with_stored_names`, but of names that would become one the later ones are numbered and logged."""
+
+    def apart(received: Sequence[str], wanted: Sequence[str]) -> list[str]:
+        given = numbered_apart(wanted)
+        for name, first_choice, stored in zip(received, wanted, given, strict=True):
+            if stored != first_choice:
+                log.warning("%r is stored as %r, because %r is taken", name, stored, first_choice)
+        return given
+
+    root, *children = tables
+    names = apart(list(tables), [stored_root_name(root), *map(stored_name, children)])
+    renamed = (df.toDF(*apart(df.columns, list(map(stored_name, df.columns)))) for df in tables.values())
+    return dict(zip(names, renamed, strict=True))
+
+
 def load_family(tables: Mapping[str, DataFrame], destination: Destination) -> dict[str, int]:
     """Store a root and its children under safe names and return the rows written per table."""
     rows = destination.replace(with_stored_names(tables))

@@ -11,6 +11,7 @@ import duckdb
 
 from feedloom.bounded import small_frame
 from feedloom.operators.records import records_of_log
+from feedloom.sources.landed import SCHEMAS
 from feedloom.sources.responses import RESPONSE_SCHEMA
 
 
@@ -63,6 +64,17 @@ def records(spark, *payloads, entity="thing"):
     return records_of_log(small_frame(spark, rows, "seq bigint, entity string, payload string"))
 
 
+def write_log(spark, folder, *payloads, entity="thing"):
+    """Append records to the log of a landing zone."""
+    rows = [(seq, datetime(2026, 6, 1), 1, entity, _text(payload)) for seq, payload in enumerate(payloads)]
+    small_frame(spark, rows, SCHEMAS["feed_records"]).write.mode("append").parquet(f"{folder}/feed_records.parquet")
+
+
+def records_keyed_by_data():
+    """A thousand records with 200,000 member names that each occur once."""
+    return [{"id": n, "attrs": {f"a{n}_{index}": 1 for index in range(200)}} for n in range(1_000)]
+
+
 def response(entity, body, status=200, error=None, run_mode="full", begin=date(2023, 1, 1), retry_of=None):
     return entity, 1, begin, begin, datetime(2026, 6, 1), run_mode, retry_of, status, error, _text(body)
 

@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedloom.errors import NameCollision
 from feedloom.operators.family import split_records
 from feedloom.operators.records import dedup_first, drop_sparse_columns
 from feedloom.operators.schema import count_types, infer_schemas, read_typed
 from feedloom.plans.transform import transform_records
-from feedloom.queries.records import infer_records
+from feedloom.quality.anomalies import anomaly_scores
+from feedloom.queries import records as queries
+from feedloom.queries.records import infer_records, normalize_nested, transform_entity
 from feedloom.rules import Rules
+from feedloom.session import run_side_by_side
+from feedloom.sinks.folder import FolderDestination
 from feedloom.sources.landed import read_records
 from feedloom.workspace import Scratch
 from tests.brute_force import Expected, columns_of
-from tests.support import assert_same_rows, records, rows_of
+from tests.support import assert_same_rows, records, records_keyed_by_data, rows_of, write_log
 
 
 def transformed(spark, *payloads, **rules):
@@ -84,9 +90,48 @@ def test_an_entity_reads_as_a_table_of_all_its_fields(spark, small_dir):
     # An object that is sometimes null is still a struct, so only its leaves are columns.
     names = set(columns_of(orders))
     leaves = names - {name.rpartition(".")[0] for name in names}
-    assert set(table.columns) == {"seq", *(name.replace(".", "_") for name in leaves)}
+    assert set(table.columns) == {"seq", *leaves}
     expected = [(r.seq, r.cells.get("order_id"), r.cells.get("customer.terms.priority")) for r in orders]
-    assert_same_rows(table.select("seq", "order_id", "customer_terms_priority"), expected)
+    assert_same_rows(table.select("seq", "order_id", "`customer.terms.priority`"), expected)
+
+
+def test_every_entity_reads_as_a_table_even_with_names_that_differ_only_in_case(spark, small_dir):
+    logged = Expected(small_dir).logged
+    tables = run_side_by_side(spark, lambda entity: infer_records(spark, small_dir, entity).toArrow(), logged)
+    assert [table.num_rows for table in tables] == list(map(len, logged.values()))
+
+
+def test_names_that_would_collide_are_read_and_stored_apart(spark, tmp_path):
+    record = {"driver": {"name": "a", "Name": "b"}, "driver_name": "c", "seq": 9, "Stops": [{"n": 1}], "stops": [{}]}
+    write_log(spark, tmp_path, record, entity="order")
+    assert rows_of(infer_records(spark, str(tmp_path))) == [(0, '[{"n":1}]', "b", "a", "c", 9, "[{}]")]
+    for job in (transform_entity, normalize_nested):
+        job(spark, str(tmp_path), f"{tmp_path}/{job.__name__}")
+        family = FolderDestination(spark, f"{tmp_path}/{job.__name__}/families").family("orders")
+        assert family["orders"].columns[:3] == ["driver_name", "driver_name_2", "driver_name_3"]
+        stored = {name: rows_of(table) for name, table in family.items()}
+        assert stored == {"orders": [("b", "a", "c", 9, 0)], "order_stops": [(1, 0, 0)], "order_stops_2": [(0, 0)]}
+
+
+def test_two_hundred_thousand_one_off_paths_fail_no_job_and_no_other_entity(spark, tmp_path, caplog):
+    write_log(spark, tmp_path, *records_keyed_by_data(), entity="order")
+    write_log(spark, tmp_path, {"lines": [{"n": 1}]}, entity="other")
+    folder = str(tmp_path)
+    pruned = queries.drop_sparse_columns(spark, folder, folder).where("entity = 'order'")
+    assert rows_of(pruned.groupBy("kept_columns", F.size("lost_columns")).count()) == [(["id"], 200, 1_000)]
+    assert spark.read.parquet(f"{folder}/pruned/columns").where("sparse").count() == 200_000
+
+    assert queries.infer_record_schema(spark, folder, folder).count() == 200_002 + 3
+    schema = StructType.fromJson(json.loads(dict(rows_of(spark.read.parquet(f"{folder}/schemas")))["order"]))
+    assert schema.simpleString() == "struct<attrs:map<string,variant>,id:bigint>"
+
+    assert rows_of(normalize_nested(spark, folder).select("table_name")) == [("other_lines",)]
+    assert "order can't be split into tables" in caplog.text
+
+
+def test_a_rare_code_is_unusual_however_long_it_is(spark):
+    scores = anomaly_scores(records(spark, {"code": "x" * 40 + "b"}, *[{"code": "x" * 40 + "a"}] * 40))
+    assert rows_of(scores.where("score > 0").select("seq")) == [(0,)]
 
 
 def test_columns_are_typed_from_all_their_cells(spark):
@@ -109,11 +154,11 @@ def test_only_object_elements_become_children(spark):
     items = [[{"x": 1, "thing_row_id": "overwritten"}, 2, None, {}, [{"y": 1}]], [], None, "n/a"]
     tables = transformed(spark, *({"code": f"C{n}", "items": cell} for n, cell in enumerate(items))).family.tables()
     assert {name: table.columns for name, table in tables.items()} == {
-        "thing": ["code"],
-        "thing_items": ["thing_row_id", "x", "__thing_items_row_uid__"],
+        "thing": ["code", "__thing_row_uid__"],
+        "thing_items": ["x", "thing_row_id", "__thing_row_uid__", "__thing_items_row_uid__"],
     }
     assert tables["thing"].count() == 4
-    assert_same_rows(tables["thing_items"], [("C0", 1, 0), ("C0", None, 1)])
+    assert_same_rows(tables["thing_items"], [(1, "C0", 0, 0), (None, "C0", 0, 1)])
 
 
 def test_a_keyless_root_keeps_the_number_that_its_children_link_to(spark):

@@ -8,8 +8,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from feedloom.bounded import collect_metadata, lookup_side
+from feedloom.bounded import collect_metadata, collect_per_entity, lookup_side
 from feedloom.errors import TooLarge, Unreachable
+from feedloom.operators.records import records_of_log
+from feedloom.plans.transform import transform_records
 from feedloom.queries.index import jobs_by_name
 from feedloom.session import session_settings, spread
 from feedloom.workspace import Scratch, shared_root
@@ -46,7 +48,8 @@ def test_plans_stay_in_the_jvm_and_shuffle_no_more_than_needed(spark, small_dir,
         plan = plan_of(JOBS[name](spark, small_dir))
     assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoop|SinglePartition", plan)
     assert plan.count("ENSURE_REQUIREMENTS") <= SHUFFLES[name]
-    assert plan.count("from_json(") <= 1, "each document is to be parsed once"
+    assert plan.count("concat([, ") <= 1, "each document is to be parsed once"
+    assert plan.count('concat({"skipped":, ') <= 1, "and one that fails is to be examined once"
 
 
 def test_scans_read_only_what_is_needed(spark, small_dir):
@@ -63,6 +66,27 @@ def test_a_lookup_is_broadcast_only_within_its_limit_and_stays_whole_beyond_it(s
             assert ("BroadcastHashJoin" in plan_of(joined), joined.count()) == (is_broadcast, 100)
 
 
+def test_a_lookup_of_few_but_huge_rows_is_computed_once_and_not_broadcast(spark):
+    wide = spark.range(40).selectExpr("id", "array(repeat('x', 1000000)) AS texts", "uuid() AS computation")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        side = lookup_side(wide)
+        assert "Broadcast" not in plan_of(spark.range(99).join(side, "id")) and "uuid" not in plan_of(side)
+
+
+def test_one_entity_over_the_metadata_limit_costs_no_other_its_rows(spark):
+    rows = spark.range(31).selectExpr("if(id < 11, 'wide', if(id < 21, 'a', 'b')) AS entity")
+    found = collect_per_entity(rows, "paths", limit=10)
+    assert (len(found["a"]), len(found["b"]), type(found["wide"])) == (10, 10, TooLarge)
+
+
+def test_a_feed_with_few_active_rows_is_still_scanned_by_many_tasks(spark):
+    payload = "to_json(struct(if(id % 200 = 0, 'A', 'P') AS state, array(struct(id AS n)) AS lines)) AS payload"
+    log = spark.range(0, 20_000, 1, 8).selectExpr("id AS seq", "'thing' AS entity", payload)
+    family = transform_records(records_of_log(log), Scratch(spark))["thing"].family
+    assert family.root.n_rows == 100 and family.records.rdd.getNumPartitions() > 1
+    assert not any("Coalesce" in plan_of(table) for table in family.tables().values())
+
+
 def test_metadata_over_its_limit_is_refused_rather_than_cut(spark):
     assert len(collect_metadata(spark.range(10), "numbers", limit=10)) == 10
     with pytest.raises(TooLarge, match="more than 10 numbers"):

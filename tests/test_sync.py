@@ -7,19 +7,24 @@ from pyspark.sql import functions as F
 
 from feedloom.errors import HistoryProtected, SyncFailed, TooLarge, Unreachable
 from feedloom.files import Location
+from feedloom.functions.names import link_column, ordinal_column
 from feedloom.plans import sync as sync_module
 from feedloom.plans.backfill import backfill
 from feedloom.plans.resume import RecordStore
-from feedloom.plans.sync import Sync
+from feedloom.plans.sync import Sync, dry_run
+from feedloom.queries.scans import union_windows
+from feedloom.rules import LINK_KEYS, detect_key
+from feedloom.session import run_side_by_side
 from feedloom.sinks.database import DatabaseDestination
 from feedloom.sinks.folder import FolderDestination
 from feedloom.sources.database import Database
 from feedloom.sources.feeds import LandedFeed
+from feedloom.sources.landed import read_entities, read_responses
 from feedloom.sources.registry import Entity
 from feedloom.sources.responses import Landing
 from feedloom.sources.windows import Period
 from feedloom.workspace import shared_root
-from tests.support import assert_same_rows, response, responses, rows_of
+from tests.support import assert_same_rows, records_keyed_by_data, response, responses, rows_of
 
 AS_OF = date(2023, 1, 31)
 PERIOD = Period.history(AS_OF)
@@ -70,6 +75,62 @@ def test_failed_and_empty_entities_keep_their_tables_and_stop_no_other(spark, st
     assert Location(spark, shared_root(spark)).names() == scratch_before
 
 
+def test_sparse_columns_are_dropped_however_many_there_are(spark, store):
+    all_sparse = [{f"only_{n}": n} for n in range(100)]
+    given = responses(spark, response("order", records_keyed_by_data()), response("person", all_sparse))
+    report = Sync(store).all(LandedFeed(given), [ORDER, PERSON], PERIOD)
+    assert [(attempt.status, attempt.rows) for attempt in report.attempts] == [("ok", {"orders": 1_000}), ("empty", {})]
+    assert store.table("orders", "orders").columns == ["id"]
+    assert rows_of(dry_run(given, [ORDER])) == [("order", 1_000, 0, 0, 200_000, 0, 1_000, 0)]
+
+
+def test_a_record_that_cannot_be_held_fails_its_entity_rather_than_leaving_a_gap(spark, store):
+    too_deep = '[{"id": 2, "a": ' + "[" * 1_500 + "]" * 1_500 + "}]"
+    given = feed(spark, response("order", [{"id": 1}]), response("order", too_deep), response("person", [{"id": 1}]))
+    report = Sync(store).all(given, [ORDER, PERSON], PERIOD)
+    assert report.results["order"].error.startswith("response 1: a record has over 128 MiB, over 1,000 levels")
+    assert store.last_load("orders") is None and report.results["person"].status == "ok"
+
+
+def joined_to_parent(child, parent, parent_name):
+    """A stored child joined to its parent by row number if it has that, and else by its link."""
+    link, number = link_column(parent_name), ordinal_column(parent_name)
+    if number in child.columns:
+        return child.join(parent, number)
+    return child.join(parent, child[link] == parent[detect_key(LINK_KEYS, parent_name, parent.columns) or number])
+
+
+@pytest.mark.parametrize("ids", [(2**53, 2**53 + 1, 7.0), (7, "7"), (1, []), (1, None), (1, 2)], ids=str)
+def test_every_child_joins_exactly_its_own_parent_whatever_the_keys_are(spark, store, ids):
+    lines = [{"id": 0, "owner": n // 2, "mark": n, "fees": [{"line": n}]} for n in range(6)]
+    orders = [{"id": key, "no": n, "lines": lines[2 * n : 2 * n + 2]} for n, key in enumerate(ids)]
+    Sync(store).one(feed(spark, response("order", orders)), ORDER, PERIOD)
+    root, lines, fees = store.family("orders").values()
+    assert rows_of(joined_to_parent(lines, root, "order").selectExpr("owner = no")) == [(True,)] * 2 * len(ids)
+    assert rows_of(joined_to_parent(fees, lines, "order_lines").selectExpr("line = mark")) == [(True,)] * 2 * len(ids)
+
+
+def test_after_a_sync_of_all_entities_every_stored_child_has_one_parent(spark, small_dir, store):
+    report = Sync(store).all(LandedFeed(read_responses(spark, small_dir)), read_entities(spark, small_dir), PERIOD)
+
+    def count_joined(attempt):
+        _, *children = attempt.rows
+        tables = dict(zip([attempt.entity, *children], store.family(next(iter(attempt.rows))).values(), strict=True))
+        parents = [max((name for name in tables if child.startswith(f"{name}_")), key=len) for child in children]
+        return [joined_to_parent(tables[c], tables[p], p).count() for c, p in zip(children, parents, strict=True)]
+
+    nested = [attempt for attempt in report.attempts if len(attempt.rows) > 1]
+    assert nested and run_side_by_side(spark, count_joined, nested) == [list(a.rows.values())[1:] for a in nested]
+
+
+def test_the_union_of_windows_is_stored_with_a_typed_column_for_every_field(spark, tmp_path):
+    windows = response("order", [{"old": 1, "Van": "a"}]), response("order", [{"new": {"x": 0.5, "X": 1}, "van": True}])
+    responses(spark, *windows).write.parquet(f"{tmp_path}/feed_responses.parquet")
+    union_windows(spark, str(tmp_path), str(tmp_path))
+    combined = spark.read.parquet(f"{tmp_path}/orders/combined").select("row_no", "old", "new.*", "Van", "van_2")
+    assert_same_rows(combined, [(0, 1, None, None, "a", None), (1, None, 1, 0.5, None, True)])
+
+
 def test_any_member_name_can_be_stored(spark, store, tmp_path):
     names = ["", " x", "\tx", "x\n", "a]b[0", "a\\", "'", '"', "`", "$", "${env:HOME}", "*", "a,b;(c)=", "record", "_0"]
     record = {name: number for number, name in enumerate(sorted(names))}

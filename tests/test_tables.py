@@ -11,8 +11,10 @@ from feedloom.errors import NameCollision
 from feedloom.operators import tables
 from feedloom.operators.nesting import nest_children, split_table
 from feedloom.plans.transform import transform_table
+from feedloom.queries.sql import spell_out
+from feedloom.queries.tables import clean_typed_table
 from feedloom.rules import Rules
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 def test_flattening_takes_odd_names_literally(spark):
@@ -107,3 +109,15 @@ def test_the_root_is_cleaned_in_order_and_children_are_not(spark):
     family = transform_table(small_frame(spark, rows, schema), "deal")
     assert rows_of(family["deal"]) == [(2, 7, "A", datetime(2024, 3, 5))]
     assert_same_rows(family["deal_lines"], [(7, "P", "06.03.2024", 0), (7, "P", "06.03.2024", 1)])
+
+
+def test_the_cleaned_orders_are_the_last_active_ones_with_their_dates_parsed(spark, small_dir):
+    last_active = """
+        SELECT seq, order_id, date_text(o.order_date) AS order_date, date_text(o.delivery_date) AS delivery_date,
+            updated_by, customer.address.city AS customer_address_city
+        FROM order_records o WHERE state IN ('A', 'a')
+        QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY seq DESC) = 1"""
+    columns, rows = run_sql(spell_out(last_active), small_dir)
+    cleaned = clean_typed_table(spark, small_dir)
+    assert_same_rows(cleaned.select(*columns), rows)
+    assert not {"note", "tags", "products"} & set(cleaned.columns)
