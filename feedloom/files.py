@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
@@ -69,3 +71,27 @@ class Location:
             stream.close()
         if file_system.exists(path) or not file_system.rename(draft, path):
             raise FileExistsError(self.uri)
+
+
+class Notes:
+    """A folder of numbered JSON notes, of which the last counts. Adding one is how a change is committed."""
+
+    def __init__(self, folder: Location) -> None:
+        self._folder = folder
+
+    def count(self) -> int:
+        """Notes are numbered without gaps, so the last is found by bisection, however long the history."""
+        beyond = 1
+        while self._note(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._note(n).exists()) - 1
+
+    def latest(self) -> dict | None:
+        number = self.count()
+        return json.loads(self._note(number).read_text()) if number else None
+
+    def add(self, content: dict) -> None:
+        self._note(self.count() + 1).create_text(json.dumps(content))
+
+    def _note(self, number: int) -> Location:
+        return self._folder / f"{number:08d}.json"

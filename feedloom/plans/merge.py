@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedloom.bounded import collect_metadata, empty_frame
-from feedloom.functions.dates import month_number, parse_day
+from feedloom.functions.dates import parse_day
 from feedloom.functions.names import child_table, link_column, stored_name, stored_root_name
 from feedloom.operators.dedup import keep_last
 from feedloom.operators.nesting import explode_children
 from feedloom.operators.tables import flatten_structs, is_active, normalize_columns
+from feedloom.sinks.bucketed import BucketedTable, run_of
 from feedloom.sinks.partitioned import PartitionedTable
 from feedloom.sources.windows import Period
-from feedloom.workspace import stage
+from feedloom.workspace import Scratch, stage
 
-MONTH = "received_month"
 WINDOW = "window_no"
 UNDATED_WINDOW = -1
 
@@ -29,16 +31,29 @@ def latest_rows(deliveries: DataFrame, key: str) -> DataFrame:
 class CurrentFamily:
     """The active rows of a typed entity and the elements of one of its lists, kept current by merges.
 
-    Both tables are partitioned by the month in which the parent was received. A merge looks up the
-    months that hold its keys in the parent table alone, and rewrites just those months of both.
+    All tables are bucketed alike by the parent's key, so a merge reads and rewrites only its keys' buckets.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, entity: str, key: str, array: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        entity: str,
+        key: str,
+        array: str,
+        n_buckets: int | None = None,
+    ) -> None:
         self.key, self.array, self.link = key, array, link_column(entity)
-        no_parents, no_children = self._split(empty_frame(spark, schema))
-        parent_table, lines_table = stored_root_name(entity), stored_name(child_table(entity, array))
-        self.parents = PartitionedTable(spark, f"{path}/{parent_table}", no_parents.schema, MONTH)
-        self.children = PartitionedTable(spark, f"{path}/{lines_table}", no_children.schema, MONTH)
+        nothing = empty_frame(spark, schema)
+        no_parents, no_children = self._split(nothing)
+
+        def table(name: str, rows: DataFrame, placed_by: str, size: int | None) -> BucketedTable:
+            return BucketedTable(spark, f"{path}/{name}", rows.schema, run_of(F.col(placed_by)), size)
+
+        self.parents = table(stored_root_name(entity), no_parents, key, n_buckets)
+        self.children = table(stored_name(child_table(entity, array)), no_children, self.link, self.parents.n_buckets)
+        self.versions = table("versions", nothing.select(key, "seq"), key, self.parents.n_buckets)
 
     def create(self, rows: DataFrame) -> None:
         """Start both tables from rows with distinct keys."""
@@ -46,20 +61,32 @@ class CurrentFamily:
         self.parents.create(parents)
         self.children.create(children)
 
-    def merge(self, batch: DataFrame) -> None:
-        """Apply rows with distinct keys: an active one replaces or adds a family, any other deletes it.
-
-        Children go first. Until the parents follow, they still tell a repeated merge where to look.
-        """
+    def merge(self, batch: DataFrame, buckets: Collection[int] | None = None) -> None:
+        """Apply rows with distinct keys: an active one replaces or adds a family, any other deletes it."""
         parents, children = self._split(batch)
         keys = batch.select(self.key)
-        months = self.parents.partitions_touched(parents, keys)
-        self.children.merge(children, keys.toDF(self.link), months)
-        self.parents.merge(parents, keys, months)
+        buckets = self.parents.buckets_of(keys) if buckets is None else buckets
+        self.parents.merge(parents, keys, buckets)
+        self.children.merge(children, keys.toDF(self.link), buckets)
+
+    def merge_newer(self, deliveries: DataFrame) -> None:
+        """Apply each key's last delivery, unless this method has applied a later one before.
+
+        ``versions`` keeps the one ``seq`` applied for each key, retired ones too, so that an older row can neither
+        replace nor revive anything. It is written last, so a merge that stopped midway is done again in full.
+        """
+        with Scratch(deliveries.sparkSession) as scratch:
+            newest = scratch.stage(latest_rows(deliveries, self.key), "batch")
+            buckets = self.parents.buckets_of(newest)
+            applied = self.versions.read(buckets).toDF(self.key, "_applied")
+            changes = newest.join(applied, self.key, "left").where("seq > _applied OR _applied IS NULL")
+            changes = changes.select(*deliveries.columns)
+            self.merge(changes, buckets)
+            self.versions.merge(changes.select(self.key, "seq"), changes.select(self.key), buckets)
 
     def _split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        active = rows.where(is_active()).withColumn(MONTH, month_number("received_at"))
-        children = explode_children(active, self.array, MONTH, F.col(self.key).alias(self.link))
+        active = rows.where(is_active())
+        children = explode_children(active, self.array, F.col(self.key).alias(self.link))
         parents, children = (normalize_columns(flatten_structs(df)) for df in (active.drop(self.array), children))
         return parents, children
 

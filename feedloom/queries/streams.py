@@ -2,24 +2,65 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from feedloom.functions import json_values as J
 from feedloom.operators.records import field
 from feedloom.queries import output_folder
 from feedloom.queries.loads import current_orders
-from feedloom.sources.landed import read_log, read_responses, read_table
+from feedloom.session import spread
+from feedloom.sources.landed import read_table
 from feedloom.streaming import jobs, matching
 from feedloom.streaming.run import LARGE_STATE, replay
 
 
+@dataclass(frozen=True)
+class Stream:
+    """A streaming job, the landed tables whose rows it takes with the columns that it needs, and its settings."""
+
+    job: Callable[..., DataStreamWriter]
+    inputs: Mapping[str, tuple[str, ...]]
+    order: str = "seq"
+    settings: dict[str, str] | None = None
+
+
+def _keep_orders_current(orders: DataFrame, path: str) -> DataStreamWriter:
+    return jobs.current_family(orders, path, partial(current_orders, path=path, orders=orders))
+
+
+_PAYMENT = ("seq", "cashin_id", "order_id", "state", "amount", "received_at")
+_ORDER = ("seq", "received_at", "state", "order_id")
+STREAMS = {
+    "ingest": Stream(jobs.ingest_responses, {"feed_responses": ("*",)}, "response_id"),
+    "feed-health": Stream(jobs.feed_health, {"feed_responses": ("*",)}, "response_id"),
+    "schema-watch": Stream(jobs.schema_watch, {"feed_records": ("*",)}),
+    "first-payments": Stream(
+        partial(jobs.first_deliveries, key="cashin_id"), {"cashin_records": _PAYMENT}, settings=LARGE_STATE
+    ),
+    "current-orders": Stream(_keep_orders_current, {"order_records": ("*",)}),
+    "payment-match": Stream(matching.match_payments, {"order_records": _ORDER, "cashin_records": _PAYMENT}),
+}
+
+
+def _replayed(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> str:
+    """Put the landed rows that one of the :data:`STREAMS` hasn't had yet through it, and return its folder."""
+    stream, folder = STREAMS[name], output_folder(spark, output_dir, name)
+    tables = [read_table(spark, data_dir, table).select(*columns) for table, columns in stream.inputs.items()]
+    if stream.inputs.keys() & {"feed_responses", "feed_records"}:
+        tables = [spread(table, stream.order) for table in tables]
+    replay(tables, stream.job, folder, stream.order, settings=stream.settings)
+    return folder
+
+
 def stream_response_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn a stream of responses into a record table and a quarantine; return the records."""
-    folder = output_folder(spark, output_dir, "ingest")
-    replay([read_responses(spark, data_dir)], jobs.ingest_responses, folder, order="response_id")
+    folder = _replayed(spark, data_dir, output_dir, "ingest")
     children = F.transform(F.map_values(J.members(F.col("record"))), J.count_objects)
     return (
         jobs.stored_landing(spark, folder)
@@ -38,34 +79,23 @@ def stream_response_ingest(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_feed_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep responses, failures and records per entity and hour from a stream of responses."""
-    folder = output_folder(spark, output_dir, "feed-health")
-    replay([read_responses(spark, data_dir)], jobs.feed_health, folder, order="response_id")
-    return jobs.stored_table(spark, folder)
+    return jobs.stored_table(spark, _replayed(spark, data_dir, output_dir, "feed-health"))
 
 
 def stream_schema_watch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a registry of the columns and types in a stream of schema-free records."""
-    folder = output_folder(spark, output_dir, "schema-watch")
-    replay([read_log(spark, data_dir)], jobs.schema_watch, folder)
-    return jobs.stored_table(spark, folder)
+    return jobs.stored_table(spark, _replayed(spark, data_dir, output_dir, "schema-watch"))
 
 
 def stream_dedup_first(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the first delivery of each payment from a stream with replays."""
-    folder = output_folder(spark, output_dir, "first-payments")
-    payments = read_table(spark, data_dir, "cashin_records")
-    payments = payments.select("seq", "cashin_id", "order_id", "state", "amount", "received_at")
-    replay([payments], partial(jobs.first_deliveries, key="cashin_id"), folder, settings=LARGE_STATE)
-    return jobs.stored_table(spark, folder)
+    return jobs.stored_table(spark, _replayed(spark, data_dir, output_dir, "first-payments"))
 
 
 def stream_upsert_family(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep orders and their lines current from a stream; return the lines, or position -1 for none."""
-    folder = output_folder(spark, output_dir, "current-orders")
-    orders = read_table(spark, data_dir, "order_records")
-    open_store = partial(current_orders, path=folder, orders=orders)
-    replay([orders], partial(jobs.current_family, open_family=open_store), folder)
-    store = open_store(spark)
+    folder = _replayed(spark, data_dir, output_dir, "current-orders")
+    store = current_orders(spark, folder, read_table(spark, data_dir, "order_records"))
     lines = store.children.read().selectExpr("order_row_id AS order_id", "position", "product_code", "quantity")
     return (
         store.parents.read()
@@ -77,9 +107,4 @@ def stream_upsert_family(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def stream_order_payment_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match a stream of payments to a stream of the orders received up to 30 days before them."""
-    folder = output_folder(spark, output_dir, "payment-match")
-    shared = ["seq", "received_at", "state", "order_id"]
-    orders = read_table(spark, data_dir, "order_records").select(*shared)
-    payments = read_table(spark, data_dir, "cashin_records").select(*shared, "cashin_id", "amount")
-    replay([orders, payments], matching.match_payments, folder)
-    return matching.stored_pairs(spark, folder)
+    return matching.stored_pairs(spark, _replayed(spark, data_dir, output_dir, "payment-match"))

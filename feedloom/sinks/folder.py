@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 from dataclasses import asdict
 
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedloom.bounded import small_frame
 from feedloom.errors import Unreachable
-from feedloom.files import PARQUET_OPTIONS, Location
+from feedloom.files import PARQUET_OPTIONS, Location, Notes
 from feedloom.functions.names import folder_name
 from feedloom.session import run_side_by_side
 from feedloom.sinks.destination import Destination, Load
@@ -62,7 +61,7 @@ class FolderDestination(Destination):
             return {}
         counts = [n_roots, *run_side_by_side(self.spark, write, children)]
         rows = {name: n_rows for name, n_rows in zip(tables, counts, strict=True) if n_rows}
-        self._note(family, number).create_text(json.dumps(asdict(Load(rows, full_history))))
+        Notes(family / "loads").add(asdict(Load(rows, full_history)))
         return rows
 
     def path(self, root: str, name: str) -> str:
@@ -87,18 +86,14 @@ class FolderDestination(Destination):
     def _family_folder(self, root: str) -> Location:
         return self.folder / folder_name(root)
 
-    def _read_note(self, family: Location) -> Load | None:
-        number = self._load_number(family)
-        return Load(**json.loads(self._note(family, number).read_text())) if number else None
-
     @staticmethod
-    def _note(family: Location, number: int) -> Location:
-        return family / "loads" / f"{number:08d}.json"
+    def _read_note(family: Location) -> Load | None:
+        note = Notes(family / "loads").latest()
+        return Load(**note) if note else None
 
     @staticmethod
     def _load_number(family: Location) -> int:
-        notes = (name for name in (family / "loads").names() if name.endswith(".json"))
-        return max((int(name.removesuffix(".json")) for name in notes), default=0)
+        return Notes(family / "loads").count()
 
     @staticmethod
     def _table_path(family: Location, number: int, name: str) -> str:

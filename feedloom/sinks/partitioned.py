@@ -47,7 +47,7 @@ class PartitionedTable:
 
     def partitions_touched(self, rows: DataFrame, keys: DataFrame) -> set[int]:
         """The partitions that get one of ``rows`` or hold one of ``keys``. Only key columns are scanned."""
-        holding = _match(self.read(), keys, "left_semi").select(self.partition)
+        holding = match_keys(self.read(), keys, "left_semi").select(self.partition)
         touched = holding.union(rows.select(self.partition)).distinct()
         return {value for (value,) in collect_metadata(touched, "partitions")}
 
@@ -61,7 +61,7 @@ class PartitionedTable:
         touched = set(self.partitions_touched(rows, keys) if touched is None else touched)
         if not touched:
             return touched
-        merged = _match(self._read_partitions(touched), keys, "left_anti").union(rows.select(*self.schema.names))
+        merged = match_keys(self._read_partitions(touched), keys, "left_anti").union(rows.select(*self.schema.names))
         written = Observation()
         merged = merged.observe(written, F.to_json(F.collect_set(self.partition)).alias("partitions"))
         merged.write.mode("overwrite").options(**PARQUET_OPTIONS).parquet(str(self._journal))
@@ -100,7 +100,8 @@ class PartitionedTable:
         writer.options(**PARQUET_OPTIONS).option("partitionOverwriteMode", overwrite_mode).parquet(str(self.folder))
 
 
-def _match(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+def match_keys(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all columns of ``keys``, in which null matches null."""
     names = keys.columns
     same = (F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in names)
     return stored.join(keys.toDF(*(f"_wanted_{name}" for name in names)), reduce(operator.and_, same), how)

@@ -14,13 +14,12 @@ from feedloom.files import PARQUET_OPTIONS, Location
 from feedloom.functions.dates import hour_start, month_number
 from feedloom.operators.dedup import keep_first
 from feedloom.operators.records import records_of_log
-from feedloom.plans.merge import CurrentFamily, latest_rows
+from feedloom.plans.merge import CurrentFamily
 from feedloom.quality.profiles import column_registry
-from feedloom.sinks.partitioned import PartitionedTable
+from feedloom.sinks.bucketed import BucketedTable, run_of
 from feedloom.sources.responses import Landing, has_failed, scan_responses, unpack
 from feedloom.workspace import Scratch
 
-_PARTITION = "period"
 _SCHEMA_NOTE = "schema.json"
 
 
@@ -28,12 +27,11 @@ def _checkpointed(stream: DataFrame, path: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", f"{path}/checkpoint")
 
 
-def _upsert_into_table(totals: DataFrame, keys: Sequence[str], partition: Column, path: str) -> DataStreamWriter:
+def _upsert_into_table(totals: DataFrame, keys: Sequence[str], placed_by: Column, path: str) -> DataStreamWriter:
     """Store the groups of a running aggregation that changed in each batch.
 
     A batch that is repeated after a stop gives the same totals, so storing them twice does no harm.
     """
-    totals = totals.withColumn(_PARTITION, partition)
     note = Location(totals.sparkSession, path) / _SCHEMA_NOTE
     if not note.exists():
         note.create_text(totals.schema.json())
@@ -42,7 +40,7 @@ def _upsert_into_table(totals: DataFrame, keys: Sequence[str], partition: Column
         spark = changed.sparkSession
         with Scratch(spark) as scratch:
             changed = scratch.stage(changed, "batch")
-            PartitionedTable(spark, f"{path}/table", changed.schema, _PARTITION).merge(changed, changed.select(*keys))
+            BucketedTable(spark, f"{path}/table", changed.schema, placed_by).merge(changed, changed.select(*keys))
 
     return _checkpointed(totals, path).outputMode("update").foreachBatch(merge)
 
@@ -50,7 +48,7 @@ def _upsert_into_table(totals: DataFrame, keys: Sequence[str], partition: Column
 def stored_table(spark: SparkSession, path: str) -> DataFrame:
     """The totals that the aggregating job with this folder has stored so far."""
     schema = StructType.fromJson(json.loads((Location(spark, path) / _SCHEMA_NOTE).read_text()))
-    return PartitionedTable(spark, f"{path}/table", schema, _PARTITION).read().drop(_PARTITION)
+    return BucketedTable(spark, f"{path}/table", schema, placed_by=F.lit(None)).read()
 
 
 def ingest_responses(responses: DataFrame, path: str) -> DataStreamWriter:
@@ -83,13 +81,13 @@ def feed_health(responses: DataFrame, path: str) -> DataStreamWriter:
 def schema_watch(log: DataFrame, path: str) -> DataStreamWriter:
     """Keep a registry of every column and JSON kind in a log. New ones are rows, so they need no restart."""
     registry = column_registry(records_of_log(log))
-    return _upsert_into_table(registry, ["entity", "column_name", "json_kind"], F.year("first_seen"), path)
+    return _upsert_into_table(registry, ["entity", "column_name", "json_kind"], F.col("entity"), path)
 
 
 def first_deliveries(deliveries: DataFrame, path: str, key: str) -> DataStreamWriter:
     """Keep the row with the lowest ``seq`` of each key, whichever batch brings it, and ``n_deliveries``."""
     firsts = keep_first(deliveries, [key], n_deliveries=F.count("*"))
-    return _upsert_into_table(firsts, [key], month_number("received_at"), path)
+    return _upsert_into_table(firsts, [key], run_of(F.col(key)), path)
 
 
 def current_family(
@@ -97,21 +95,10 @@ def current_family(
 ) -> DataStreamWriter:
     """Keep a family current: each key's row with the highest ``seq`` counts, whichever batch brings it.
 
-    The table ``versions`` lists the key and ``seq`` of every row applied, retirements too, so that an older
-    row can neither replace nor revive anything. Nothing is kept in Spark's state store.
+    Nothing is kept in Spark's state store; see :meth:`CurrentFamily.merge_newer`.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        family, versions = open_family(spark), Location(spark, path) / "versions"
-        key, newest = family.key, latest_rows(batch, family.key)
-        if versions.exists():
-            applied = spark.read.schema(newest.select(key, "seq").schema).parquet(str(versions))
-            applied = applied.groupBy(key).agg(F.max("seq").alias("applied_seq"))
-            newest = newest.join(applied, key, "left").where("seq > applied_seq OR applied_seq IS NULL")
-        with Scratch(spark) as scratch:
-            changes = scratch.stage(newest.select(*batch.columns), "batch")
-            family.merge(changes)
-            changes.select(key, "seq").write.mode("append").parquet(str(versions))
+        open_family(batch.sparkSession).merge_newer(batch)
 
     return _checkpointed(deliveries, path).foreachBatch(merge)

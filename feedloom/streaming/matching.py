@@ -1,8 +1,8 @@
 """Matching a stream of payments to a stream of orders, however late either side comes.
 
 A stream-to-stream join without a watermark would hold both feeds in the state store for ever, with all
-rows of a hot order in one task. This job keeps what it has seen as Parquet instead. Each batch reads
-only the time slots next to its own rows, and its joins are ordinary ones that Spark splits when skewed.
+rows of a hot order in one task. This job keeps what it has seen as Parquet instead, in a folder per time
+slot. Each batch lists and reads only the slots next to its own rows, and a hot order's pairs are made by many tasks.
 """
 
 from __future__ import annotations
@@ -13,13 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedloom.bounded import collect_metadata, small_frame
+from feedloom.bounded import collect_metadata, small_frame, stored_lookup
 from feedloom.files import Location
 from feedloom.operators.tables import is_active
 from feedloom.sinks.tables import write_table
+from feedloom.workspace import Scratch
 
 PAYMENT_TERM = timedelta(days=30)
 
+# One task pairs about this many rows of an order with this many of its payments.
+_ROWS_PER_SALT = 512
+_MEETING = ["order_id", "slot"]
 _PAIR_SCHEMA = (
     "order_seq bigint, cashin_seq bigint, order_id bigint, cashin_id bigint, amount double, wait_seconds bigint"
 )
@@ -27,7 +31,11 @@ _MICROSECONDS = "bigint(CAST(received_at - TIMESTAMP_NTZ '1970-01-01' AS decimal
 
 
 def match_payments(
-    orders: DataFrame, payments: DataFrame, path: str, term: timedelta = PAYMENT_TERM
+    orders: DataFrame,
+    payments: DataFrame,
+    path: str,
+    term: timedelta = PAYMENT_TERM,
+    rows_per_salt: int = _ROWS_PER_SALT,
 ) -> DataStreamWriter:
     """Append each pair of an active order row and an active payment for it received within ``term``.
 
@@ -46,26 +54,61 @@ def match_payments(
     )
 
     def match_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = write_table(batch, f"{path}/seen/batch={batch_id}")
-        near = arrived.selectExpr("order_id", "explode(sequence(slot - 1, slot + 1)) AS slot").distinct()
-        slots = [slot for (slot,) in collect_metadata(near.select("slot").distinct(), "time slots")]
-        seen = batch.sparkSession.read.schema(batch.schema).parquet(f"{path}/seen")
-        related = seen.where(F.col("slot").isin(slots)).join(near, ["order_id", "slot"], "left_semi")
-
-        # A payment that landed twice counts in the first batch that brought it.
-        first_landings = related.where("is_payment").groupBy(*batch.columns).agg(F.min("batch").alias("batch"))
-        pairs = _pairs(related.where("NOT is_payment"), first_landings, term_micros)
-        write_table(pairs.where(F.col("batch") == batch_id).drop("batch"), f"{path}/pairs/batch={batch_id}")
+        with Scratch(batch.sparkSession) as scratch:
+            arrived = scratch.stage(batch.withColumn("batch", F.lit(batch_id).cast("bigint")), "arrived")
+            writer = arrived.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("slot", "batch").parquet(f"{path}/seen")
+            related = scratch.stage(_related(arrived, Location(batch.sparkSession, path) / "seen"), "related")
+            pairs = _new_pairs(_salted(related, rows_per_salt, scratch), batch_id, term_micros)
+            write_table(pairs, f"{path}/pairs/batch={batch_id}")
 
     return events.writeStream.option("checkpointLocation", f"{path}/checkpoint").foreachBatch(match_batch)
 
 
-def _pairs(orders: DataFrame, payments: DataFrame, term_micros: int) -> DataFrame:
-    """A slot is at least as long as the term, so a payment's orders lie in its own or in the one before."""
+def _related(arrived: DataFrame, seen: Location) -> DataFrame:
+    """All rows seen so far that might pair with those that arrived, each in the slots where it looks for partners.
+
+    A slot is at least as long as the term, so a payment's orders lie in its own or in the one before.
+    """
+    near = arrived.selectExpr("order_id", "explode(sequence(slot - 1, slot + 1)) AS slot").distinct()
+    slots = collect_metadata(near.select("slot").distinct(), "time slots")
+    folders = [str(folder) for (slot,) in slots if (folder := seen / f"slot={slot}").exists()]
+    if not folders:
+        return arrived
+    rows = arrived.sparkSession.read.schema(arrived.schema).option("basePath", str(seen)).parquet(*folders)
+    rows = rows.join(near, _MEETING, "left_semi")
+    # A payment that landed twice counts in the first batch that brought it.
+    payments = rows.where("is_payment").groupBy(*rows.drop("batch").columns).agg(F.min("batch").alias("batch"))
     reaching_back = payments.withColumn("slot", F.expr("explode(array(slot, slot - 1))"))
+    return rows.where("NOT is_payment").unionByName(reaching_back)
+
+
+def _salted(rows: DataFrame, rows_per_salt: int, scratch: Scratch) -> DataFrame:
+    """Add the ``cell`` of a grid in which rows meet: an order row fills one line of it, and a payment one column.
+
+    Only an order with many rows in a slot has more than one cell, so no other row is copied.
+    """
+    n_lines, n_columns = (f"count_if({side}) DIV {rows_per_salt} + 1" for side in ("NOT is_payment", "is_payment"))
+    grids = rows.groupBy(*_MEETING).agg(F.expr(f"{n_lines} AS n_lines"), F.expr(f"{n_columns} AS n_columns"))
+    sized = rows.join(stored_lookup(grids.where("n_lines * n_columns > 1"), scratch), _MEETING, "left")
+    own_column = "sequence(pmod(xxhash64(seq), n_columns), n_lines * n_columns - 1, n_columns)"
+    own_line = "transform(sequence(0, n_columns - 1), n -> n + pmod(xxhash64(seq), n_lines) * n_columns)"
+    cells = F.expr(f"explode(if(is_payment, {own_column}, {own_line}))")
+    return sized.fillna(1, ["n_lines", "n_columns"]).withColumn("cell", cells)
+
+
+def _new_pairs(rows: DataFrame, batch_id: int, term_micros: int) -> DataFrame:
+    """New order rows meet all payments, and earlier ones only new payments, so no earlier pair is made again."""
+    is_new, meeting = f"batch = {batch_id}", [*_MEETING, "cell", "order_is_new"]
+    orders = rows.where("NOT is_payment").withColumn("order_is_new", F.expr(is_new))
+    partners = F.expr(f"explode(if({is_new}, array(true, false), array(true)))")
+    payments = rows.where("is_payment").withColumn("order_is_new", partners)
+    # Adaptive execution would merge these partitions by their input, blind to the pairs that it turns into.
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        orders.alias("placed")
-        .join(reaching_back.alias("paid"), ["order_id", "slot"])
+        orders.repartition(n_tasks, *meeting)
+        .alias("placed")
+        .join(payments.repartition(n_tasks, *meeting).alias("paid"), meeting)
         .where(f"paid.micros - placed.micros BETWEEN 0 AND {term_micros}")
         .selectExpr(
             "placed.seq AS order_seq",
@@ -74,7 +117,6 @@ def _pairs(orders: DataFrame, payments: DataFrame, term_micros: int) -> DataFram
             "paid.cashin_id",
             "paid.amount",
             "(paid.micros - placed.micros) DIV 1000000 AS wait_seconds",
-            "greatest(placed.batch, paid.batch) AS batch",
         )
     )
 

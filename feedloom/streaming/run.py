@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from feedloom.files import Location
-from feedloom.functions.names import quoted
+from feedloom.files import Location, Notes
+from feedloom.functions.names import column
 from feedloom.operators.ordinals import order_borders
-from feedloom.session import session_settings, tasks_for_small_input
+from feedloom.session import session_settings
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,9 +27,9 @@ LARGE_STATE = {
 def watch_folder(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with a declared schema."""
+    """The Parquet files that land in a folder or below it, as a stream with a declared schema."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(path)
+    return spark.readStream.schema(schema).options(**limit, recursiveFileLookup=True).parquet(path)
 
 
 def catch_up(spark: SparkSession, job: DataStreamWriter, settings: dict[str, str] | None = None) -> None:
@@ -39,6 +39,13 @@ def catch_up(spark: SparkSession, job: DataStreamWriter, settings: dict[str, str
     query.awaitTermination()
 
 
+def follow(spark: SparkSession, job: DataStreamWriter, seconds: float, settings: dict[str, str] | None = None) -> None:
+    """Run a job until it is stopped, looking for new files every so many seconds."""
+    with session_settings(spark, settings or {}):
+        query = job.trigger(processingTime=f"{round(1_000 * seconds)} milliseconds").start()
+    query.awaitTermination()
+
+
 def replay(
     tables: Sequence[DataFrame],
     job: Callable[..., DataStreamWriter],
@@ -49,30 +56,46 @@ def replay(
 ) -> None:
     """Put stored tables through a streaming job, for instance to build its tables from history.
 
-    The rows land, unchanged and in ``order``, in inboxes under the new folder ``path``. After each
-    delivery ``job(*streams, path)`` is started from its checkpoint, catches up and stops, as it would
-    on a schedule.
+    The rows land, unchanged and in the order of a non-null integer column, in inboxes under ``path``. After
+    each delivery ``job(*streams, path)`` is started from its checkpoint, catches up and stops, as it would on a
+    schedule. A replay into the same folder continues there, and delivers only the rows that come later.
+
+    A job's state is split into ``spark.sql.shuffle.partitions`` for good when it first starts. Set that for the
+    size that the state will reach, in the session or in ``settings``.
     """
     spark = tables[0].sparkSession
-    if (Location(spark, path) / "inbox").exists():
-        raise FileExistsError(f"{path} holds an earlier replay, whose rows would be delivered twice")
-    inboxes = [f"{path}/inbox/{number}" for number in range(len(tables))]
-    portions = [_split_in_order(table, order, n_deliveries) for table in tables]
-    if n_tasks := tasks_for_small_input(*tables):
-        # Adaptive execution can't merge the partitions of a stateful stream, and each has its own store.
-        settings = {"spark.sql.shuffle.partitions": str(n_tasks), **(settings or {})}
-    for delivery in zip_longest(*portions):
-        for portion, inbox in zip(delivery, inboxes, strict=True):
-            if portion is not None:
-                portion.write.mode("append").parquet(inbox)
-        streams = [watch_folder(spark, inbox, table.schema) for table, inbox in zip(tables, inboxes, strict=True)]
+    inboxes = [Location(spark, f"{path}/inbox/{number}") for number in range(len(tables))]
+    deliveries = Notes(Location(spark, path) / "deliveries")
+
+    def deliver(number: int, after: list[int | None], up_to: list[int | None]) -> None:
+        for table, inbox, low, high in zip(tables, inboxes, after, up_to, strict=True):
+            if not (inbox / str(number) / "_complete").exists():
+                portion = _later_than(table, order, low).where(column(order) <= high)
+                portion.write.mode("overwrite").parquet(f"{inbox}/{number}")
+                (inbox / str(number) / "_complete").create_text("")
+        streams = [watch_folder(spark, str(inbox), table.schema) for table, inbox in zip(tables, inboxes, strict=True)]
         catch_up(spark, job(*streams, path), settings)
 
+    # A delivery is noted before it is made, so the last one may still have to be finished.
+    if last := deliveries.latest():
+        deliver(deliveries.count(), **last)
+    reached = last["up_to"] if last else [None] * len(tables)
+    plans = [_cuts(table, order, done, n_deliveries) for table, done in zip(tables, reached, strict=True)]
+    for up_to in map(list, zip(*plans, strict=True)):
+        if up_to != reached or not deliveries.count():
+            deliveries.add({"after": reached, "up_to": up_to})
+            deliver(deliveries.count(), reached, up_to)
+            reached = up_to
+
+
+def _later_than(table: DataFrame, order: str, value: int | None) -> DataFrame:
+    return table if value is None else table.where(column(order) > value)
+
 
-def _split_in_order(table: DataFrame, order: str, n_portions: int) -> list[DataFrame]:
-    """Ranges of a non-null integer column, as plain filters that let the scan skip the other rows."""
-    portions, rest = [], table
-    for border in map(int, order_borders(table, order, n_portions)):
-        portions.append(rest.where(f"{quoted(order)} < {border}"))
-        rest = table.where(f"{quoted(order)} >= {border}")
-    return [*portions, rest]
+def _cuts(table: DataFrame, order: str, reached: int | None, n_portions: int) -> list[int | None]:
+    """The last ``order`` value of each of so many portions of the rows after ``reached``. Some may be empty."""
+    rest = _later_than(table, order, reached)
+    n_rows, last = rest.agg(F.count("*"), F.max(column(order))).first()
+    borders = [min(int(border), last) for border in order_borders(rest, order, n_portions, n_rows)]
+    borders = [border for border in borders if reached is None or border > reached]
+    return borders + [last if n_rows else reached] * (n_portions - len(borders))

@@ -7,10 +7,11 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from feedloom.bounded import small_frame
 from feedloom.plans.merge import CurrentFamily
-from feedloom.sinks.partitioned import PartitionedTable
+from feedloom.sinks.bucketed import BucketedTable
 from feedloom.streaming import jobs, matching
 from feedloom.streaming.run import LARGE_STATE, catch_up, replay, watch_folder
 from tests.support import assert_same_rows, response, responses, rows_of
@@ -35,14 +36,12 @@ def deliver(spark, tmp_path):
 def deliver_with_stop(deliver, monkeypatch):
     """Like ``deliver``, but the job dies right after its first call of a function, and is started again."""
 
-    def run(owner, name, job, *tables, calls=1):
-        function, made = getattr(owner, name), []
+    def run(owner, name, job, *tables):
+        function = getattr(owner, name)
 
         def then_stop(*arguments):
-            made.append(function(*arguments))
-            if len(made) == calls:
-                raise RuntimeError("stopped")
-            return made[-1]
+            function(*arguments)
+            raise RuntimeError("stopped")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
             patch.setattr(owner, name, then_stop)
@@ -58,7 +57,7 @@ def test_an_earlier_delivery_in_a_later_batch_wins_and_is_counted_once(spark, tm
 
     job = partial(jobs.first_deliveries, key="id")
     deliver(job, payments((5, 1, JUNE), (6, None, JUNE)))
-    deliver_with_stop(PartitionedTable, "merge", job, payments((2, 1, JANUARY), (2, 1, JANUARY), (7, None, JUNE)))
+    deliver_with_stop(BucketedTable, "merge", job, payments((2, 1, JANUARY), (2, 1, JANUARY), (7, None, JUNE)))
     assert_same_rows(jobs.stored_table(spark, str(tmp_path)), [(2, 1, JANUARY, 3), (6, None, JUNE, 2)])
 
 
@@ -70,11 +69,12 @@ def test_a_family_survives_a_stop_between_its_two_tables(spark, tmp_path, delive
     family = partial(CurrentFamily, path=str(tmp_path), schema=deals().schema, entity="deal", key="id", array="lines")
     job = partial(jobs.current_family, open_family=family)
     deliver(job, deals((10, 1, "A", JANUARY, [1, 2]), (11, 2, "A", JANUARY, [3]), (12, 3, "A", JANUARY, [4])))
-    deliver_with_stop(PartitionedTable, "merge", job, deals((20, 1, "A", JUNE, [5]), (21, 2, "P", JUNE, [6])))
+    deliver_with_stop(BucketedTable, "merge", job, deals((20, 1, "A", JUNE, [5]), (21, 2, "P", JUNE, [6])))
     deliver(job, deals((15, 1, "A", JUNE, [7]), (16, 2, "A", JUNE, [8])))
 
     assert_same_rows(family(spark).parents.read().select("id", "seq"), [(1, 20), (3, 12)])
     assert_same_rows(family(spark).children.read().select("deal_row_id", "n"), [(1, 5), (3, 4)])
+    assert_same_rows(family(spark).versions.read(), [(1, 20), (2, 21), (3, 12)])
 
 
 def test_pairs_are_found_once_whichever_side_comes_first(spark, tmp_path, deliver, deliver_with_stop):
@@ -85,12 +85,23 @@ def test_pairs_are_found_once_whichever_side_comes_first(spark, tmp_path, delive
     due = JANUARY + timedelta(30)
     job, too_late = matching.match_payments, due + timedelta(microseconds=1)
     deliver(job, rows(), rows((1, due), (2, too_late)))
-    deliver_with_stop(matching, "write_table", job, rows((10, JANUARY)), rows((1, due)), calls=2)
+    deliver_with_stop(matching, "write_table", job, rows((10, JANUARY)), rows((1, due)))
     deliver(job, rows(), rows((1, due), (3, JANUARY), (3, JANUARY)))
     pairs = matching.stored_pairs(spark, str(tmp_path)).select("order_seq", "cashin_seq", "wait_seconds")
     assert_same_rows(pairs, [(10, 1, 30 * 86_400), (10, 3, 0)])
 
 
+def test_the_pairs_of_one_hot_order_come_from_several_tasks(spark, tmp_path):
+    moment = "TIMESTAMP_NTZ '2024-01-15' + make_dt_interval(0, 4 * int(id)) AS received_at"
+    rows = spark.range(300).selectExpr("id AS seq", moment, "1L AS order_id", "'A' AS state")
+    payments = rows.selectExpr("*", "seq AS cashin_id", "1D AS amount")
+    replay([rows, payments], partial(matching.match_payments, rows_per_salt=20), str(tmp_path), n_deliveries=2)
+    pairs = matching.stored_pairs(spark, str(tmp_path))
+    expected = [(order, payment) for order in range(300) for payment in range(order, min(order + 181, 300))]
+    assert sorted(rows_of(pairs.select("order_seq", "cashin_seq"))) == expected
+    assert max(n_pairs for _, n_pairs in rows_of(pairs.groupBy(F.input_file_name()).count())) < len(expected) / 6
+
+
 def test_ingest_quarantines_failures_and_hides_files_of_unfinished_batches(spark, tmp_path, deliver):
     given = responses(spark, response("order", [{"id": 1}]), response("order", "", status=500))
     deliver(jobs.ingest_responses, given.where("response_id = 0"))
@@ -103,7 +114,17 @@ def test_ingest_quarantines_failures_and_hides_files_of_unfinished_batches(spark
     assert rows_of(landing.rejected().select("reason")) == [("HTTP status 500",)]
 
 
-def test_a_replay_refuses_to_deliver_its_rows_twice(spark, tmp_path):
-    (tmp_path / "inbox").mkdir()
-    with pytest.raises(FileExistsError):
-        replay([responses(spark)], jobs.ingest_responses, str(tmp_path), order="response_id")
+def test_a_replay_continues_after_a_stop_and_delivers_no_row_twice(spark, tmp_path):
+    given = responses(spark, *(response("order", [{"id": number}]) for number in range(6)))
+    run = partial(replay, path=str(tmp_path), order="response_id", n_deliveries=2)
+    with pytest.raises(ZeroDivisionError):
+        run([given.where("response_id < 4")], lambda *_: 1 / 0)
+    for n_responses in (4, 4, 6):
+        run([given.where(f"response_id < {n_responses}")], jobs.ingest_responses)
+        assert_same_rows(jobs.stored_landing(spark, str(tmp_path)).records().select("seq"), zip(range(n_responses)))
+
+
+def test_state_is_split_as_set_however_little_comes_first(spark, tmp_path):
+    replay([responses(spark, response("order", []))], jobs.feed_health, str(tmp_path), order="response_id")
+    n_stores = len(list(tmp_path.glob("checkpoint/state/0/[0-9]*")))
+    assert n_stores == int(spark.conf.get("spark.sql.shuffle.partitions"))
