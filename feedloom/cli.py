@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from feedloom.bounded import small_frame
 from feedloom.errors import BadSettings, FeedloomError, describe
 from feedloom.plans.backfill import backfill, open_requests
-from feedloom.plans.export import DEFAULT_SCHEMA, count_rows, export_catalog
+from feedloom.plans.export import count_rows, export_catalog
 from feedloom.plans.resume import RecordStore
 from feedloom.plans.sync import RETRY_DELAY_SECONDS, Sync
 from feedloom.queries.index import jobs_by_name
+from feedloom.queries.streams import STREAMS
 from feedloom.session import build_session
 from feedloom.sinks.catalog import CatalogDestination
 from feedloom.sinks.database import DatabaseDestination
@@ -31,10 +32,11 @@ from feedloom.sources.catalog import Catalog, SparkCatalog
 from feedloom.sources.database import URL_VARIABLE, Database
 from feedloom.sources.feeds import FULL, LOOKBACK, LandedFeed, LiveFeed, of_run
 from feedloom.sources.http import Service
-from feedloom.sources.landed import read_entities, read_responses
+from feedloom.sources.landed import SCHEMAS, read_entities, read_responses
 from feedloom.sources.registry import Entity, dated, parse_registry
 from feedloom.sources.responses import RESPONSE_SCHEMA
 from feedloom.sources.windows import HISTORY_START, LOOKBACK_DAYS, WINDOW_DAYS, Period
+from feedloom.streaming.run import catch_up, follow, watch_folder
 
 _ROWS_SHOWN = 50
 
@@ -70,7 +72,8 @@ def _responses(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def _live_feed(spark: SparkSession, arguments: argparse.Namespace) -> LiveFeed:
     if not arguments.branch and arguments.name != "backfill":
         raise BadSettings("--service needs at least one --branch")
-    service = Service(arguments.service, arguments.project_code, arguments.connections, tries=arguments.tries)
+    settings = {"tries": arguments.tries, "headers": dict(arguments.header)}
+    service = Service(arguments.service, arguments.project_code, arguments.connections, **settings)
     branches = small_frame(spark, zip(sorted(set(arguments.branch))), "filial_id bigint")
     return LiveFeed(service, branches, f"{arguments.data}/fetched")
 
@@ -152,6 +155,22 @@ def _export(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 1 if manifest.failed else 0
 
 
+def _stream(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    stream = STREAMS[arguments.job]
+    if len(arguments.inbox) != len(stream.inputs):
+        raise BadSettings(f"{arguments.job} needs one --inbox for each of: {', '.join(stream.inputs)}")
+    inboxes = zip(arguments.inbox, stream.inputs.items(), strict=True)
+    limit, settings = arguments.files_per_batch, dict(stream.settings or {})
+    rows = [watch_folder(spark, inbox, SCHEMAS[table], limit).select(*columns) for inbox, (table, columns) in inboxes]
+    if arguments.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(arguments.state_partitions)
+    if arguments.follow:
+        follow(spark, stream.job(*rows, arguments.output), arguments.follow, settings)
+    else:
+        catch_up(spark, stream.job(*rows, arguments.output), settings)
+    return 0
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     job, output = jobs_by_name()[arguments.job], arguments.output
     stores_tables = output and "output_dir" in inspect.signature(job).parameters
@@ -159,6 +178,11 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return _show(write_table(result, f"{output}/result") if output else result)
 
 
+def _header(text: str) -> tuple[str, str]:
+    name, value = text.split(":", 1)
+    return name.strip(), value.strip()
+
+
 def _options(*parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
     return argparse.ArgumentParser(add_help=False, parents=parents)
 
@@ -177,6 +201,7 @@ def _service_options(required: bool = False) -> argparse.ArgumentParser:
     options.add_argument("--service", required=required, metavar="URL", help="fetch from the live service")
     options.add_argument("--branch", action="append", default=[], type=int, help="a branch; may be repeated")
     options.add_argument("--project-code", help="sent to the service as a header")
+    options.add_argument("--header", action="append", default=[], type=_header, help="NAME:VALUE; may be repeated")
     options.add_argument("--connections", type=int, default=Service.connections, help="requests at one time")
     options.add_argument("--tries", type=int, default=Service.tries, help="tries per request")
     return options
@@ -243,7 +268,14 @@ def _parser() -> argparse.ArgumentParser:
 
     export = add("export", _export, "export base tables as sheet-sized CSV files", _catalog_options(), output)
     export.add_argument("--rows-per-file", type=int, default=DATA_ROWS_PER_SHEET)
-    export.add_argument("--default-schema", default=DEFAULT_SCHEMA, help="the schema left out of folder names")
+    export.add_argument("--default-schema", help="the schema left out of folder names; the database's own")
+
+    stream = add("stream", _stream, "process the files that land in folders, resuming a stopped run", output)
+    stream.add_argument("job", choices=STREAMS, metavar="JOB", help="one of: %(choices)s")
+    stream.add_argument("--inbox", action="append", required=True, metavar="FOLDER", help="one for each input")
+    stream.add_argument("--follow", type=float, metavar="SECONDS", help="keep watching, instead of catching up once")
+    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--state-partitions", type=int, help="parts of the state and tables; fixed by the first run")
 
     run = add("run", _run, "run a ready-made audit, report or other job")
     run.add_argument("job", choices=sorted(jobs_by_name()), metavar="JOB", help="one of: %(choices)s")

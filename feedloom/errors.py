@@ -25,6 +25,10 @@ class HistoryProtected(FeedloomError):
     """A partial load would replace tables that hold the full history."""
 
 
+class ViewsInTheWay(FeedloomError):
+    """A load would change the columns of a table on which someone has built views."""
+
+
 class SyncFailed(FeedloomError):
     """An entity that was synced on its own wasn't stored."""
 

@@ -2,31 +2,47 @@
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 from datetime import date
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.bounded import small_frame
+from feedloom.bounded import collect_metadata, small_frame
 from feedloom.functions.dates import parse_timestamp, received_before
+from feedloom.functions.names import column
 from feedloom.operators.dedup import keep_last
 from feedloom.operators.nesting import split_table
+from feedloom.operators.records import records_of_log
+from feedloom.operators.tables import filled_counts
+from feedloom.plans.evolve import EvolvingStore, StoredEntity
 from feedloom.plans.export import count_rows, export_catalog
 from feedloom.plans.merge import WINDOW, CurrentFamily, latest_rows, refresh_windows, with_window
 from feedloom.queries import HISTORY, RECENT, output_folder
+from feedloom.session import run_side_by_side
 from feedloom.sinks import catalog, destination
+from feedloom.sinks.database import DatabaseDestination
 from feedloom.sinks.folder import FolderDestination
 from feedloom.sinks.partitioned import PartitionedTable
 from feedloom.sinks.sheets import DATA_ROWS_PER_SHEET, read_sheets, write_sheets
-from feedloom.sources.catalog import ParquetCatalog
-from feedloom.sources.landed import read_table
+from feedloom.sources.catalog import ParquetCatalog, read_base_table
+from feedloom.sources.database import Database
+from feedloom.sources.landed import read_log, read_table
 from feedloom.workspace import stage
 
 # The tables of the listing in stored_tables whose rows are in the landing zone.
 DUMPED_TABLES = ("cashin_records", "stock_balance_records", "return_records", "feed_entities")
 
+# What a user of the stored returns builds on them.
+RETURNED_GOODS = (
+    'CREATE INDEX "return_by_id" ON "return" ("return_id")',
+    """CREATE VIEW "returned_goods" AS
+       SELECT r."return_id", r."seq", r."order_id", r."reason", p."product_code", p."quantity", p."price"
+       FROM "return_products" p JOIN "return" r ON r."return_id" = p."return_row_id" """,
+)
+
 
 def dumped_database(spark: SparkSession, data_dir: str) -> ParquetCatalog:
     """The database that ``stored_tables`` lists."""
@@ -37,8 +53,8 @@ def dumped_database(spark: SparkSession, data_dir: str) -> ParquetCatalog:
 def table_scan(
     spark: SparkSession, data_dir: str, schema: str = "public", name: str = "stock_balance_records"
 ) -> DataFrame:
-    """One whole table of the database."""
-    return dumped_database(spark, data_dir).read(schema, name)
+    """One whole base table of the database, found through its listing. Any other name is refused."""
+    return read_base_table(dumped_database(spark, data_dir), schema, name)
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,15 +81,15 @@ def replace_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_load_on: date = date(2025, 1, 1)
 ) -> DataFrame:
     """Load a catalog table with the early payments, then replace it by the latest row of each payment."""
-    database = catalog.CatalogDestination(
-        spark, f"feedloom_{uuid.uuid4().hex}", output_folder(spark, output_dir, "catalog")
-    )
+    location = output_folder(spark, output_dir, "catalog")
+    name = f"feedloom_{hashlib.sha256(location.encode()).hexdigest()[:32]}"
+    database = catalog.CatalogDestination(spark, name, location)
     database.check()
-    payments, name = read_table(spark, data_dir, "cashin_records"), database.qualified("cashin")
+    payments = read_table(spark, data_dir, "cashin_records")
     early = payments.where(received_before(first_load_on)).select("seq", "cashin_id", "amount", "payment_type")
-    catalog.replace_table(early, name)
+    database.replace_table(early, "cashin")
     latest = keep_last(payments.select("seq", "cashin_id", "order_id", "amount", "posted", "note"), ["cashin_id"])
-    return catalog.replace_table(latest, name)
+    return database.replace_table(latest, "cashin")
 
 
 def load_family(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -113,6 +129,51 @@ def load_returns(returns: DataFrame, store: destination.Destination) -> DataFram
     )
 
 
+def reload_under_views(spark: SparkSession, data_dir: str, first_load_on: date = RECENT.begin) -> DataFrame:
+    """Load the earlier returns into a SQL database, build a view on them, load all returns, and read that view.
+
+    The database is the one that the environment names, or else one inside this process.
+    """
+    database, returns = Database.configured_or_in_process(spark), read_table(spark, data_dir, "return_records")
+    store = DatabaseDestination(database, keep_empty=True)
+    store.check()
+
+    def load(rows: DataFrame) -> None:
+        destination.load_family(split_table(stage(keep_last(rows, ["return_id"]), "returns"), "return"), store)
+
+    load(returns.where(received_before(first_load_on)))
+    if "returned_goods" not in database.views_on("return"):
+        database.execute(RETURNED_GOODS)
+    load(returns)
+    return database.read(None, "returned_goods")
+
+
+def evolve_stored_families(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the log of records into stored tables year by year, and describe every column that results.
+
+    ``since_year`` is the first year with a value in the column. The counts are those of the final tables.
+    """
+    store, log = EvolvingStore(spark, output_folder(spark, output_dir, "evolving")), read_log(spark, data_dir)
+    years = read_table(spark, data_dir, "feed_records").select(F.year("received_at")).distinct()
+    for (year,) in sorted(collect_metadata(years, "years")):
+        begin, end = (F.make_timestamp_ntz(*map(F.lit, (first, 1, 1, 0, 0, 0))) for first in (year, year + 1))
+        store.merge(records_of_log(log.where((F.col("received_at") >= begin) & (F.col("received_at") < end))), year)
+
+    def describe(entity: StoredEntity, name: str) -> list[tuple]:
+        columns = entity.tables[name]
+        stored = store.table(entity, name).read().select(*(column(found.stored_name) for found in columns.values()))
+        counts = collect_metadata(filled_counts(stored.toDF(*columns)), "columns")
+        return [(entity.name, name, own, columns[own].since_batch, columns[own].stored_type, *n) for own, *n in counts]
+
+    tables = [(entity, name) for entity in store.entities() for name in entity.tables]
+    lines = chain.from_iterable(run_side_by_side(spark, lambda table: describe(*table), tables))
+    schema = (
+        "entity string, table_name string, column_name string, since_year int, stored_type string, "
+        "n_rows bigint, n_filled bigint"
+    )
+    return small_frame(spark, lines, schema)
+
+
 def current_orders(spark: SparkSession, path: str, orders: DataFrame) -> CurrentFamily:
     """The tables ``orders`` and ``order_products`` under ``path``, for rows shaped like ``orders``."""
     return CurrentFamily(spark, path, orders.schema, entity="order", key="order_id", array="products")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.bounded import empty_frame
 from feedloom.errors import Unreachable
-from feedloom.functions.names import quoted
+from feedloom.functions.names import folder_name, quoted
 from feedloom.sinks.destination import Destination, Load
 from feedloom.workspace import Scratch
 
@@ -24,9 +24,12 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def replace_table(df: DataFrame, name: str) -> DataFrame:
-    """Replace a catalog table's columns and rows, creating it if need be, and return the stored table."""
-    df.write.format("parquet").mode("overwrite").saveAsTable(name)
+def replace_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Replace a catalog table's columns and rows, creating it if need be, and return the stored table.
+
+    With a ``path``, files that an earlier session left there are replaced too, even if the catalog forgot them.
+    """
+    df.write.format("parquet").mode("overwrite").options(**({"path": path} if path else {})).saveAsTable(name)
     return df.sparkSession.table(name)
 
 
@@ -46,6 +49,10 @@ class CatalogDestination(Destination):
     def qualified(self, name: str) -> str:
         return f"{quoted(self.database)}.{quoted(name)}"
 
+    def replace_table(self, df: DataFrame, name: str) -> DataFrame:
+        """Replace one table of this database and return it as stored."""
+        return replace_table(df, self.qualified(name), self.location and f"{self.location}/{folder_name(name)}")
+
     def check(self) -> None:
         place = f" LOCATION {_literal(self.location)}" if self.location else ""
         try:
@@ -71,11 +78,11 @@ class CatalogDestination(Destination):
             if unusable := [name for name in rows if not re.fullmatch(r"\w+", name, re.ASCII)]:
                 raise ValueError(f"the catalog takes only letters, digits and underscores, not {unusable}")
             for name in rows:
-                replace_table(staged[name], self.qualified(name))
+                self.replace_table(staged[name], name)
 
         for name in previous.rows.keys() - rows.keys() if previous else ():
             if self.spark.catalog.tableExists(self.qualified(name)):
-                replace_table(empty_frame(self.spark, self.table(root, name).schema), self.qualified(name))
+                self.replace_table(empty_frame(self.spark, self.table(root, name).schema), name)
         note = _literal(json.dumps(asdict(Load(rows, full_history))))
         self.spark.sql(f"ALTER TABLE {self.qualified(root)} SET TBLPROPERTIES ('{_LOAD_PROPERTY}' = {note})")
         return rows

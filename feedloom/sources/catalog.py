@@ -30,6 +30,10 @@ class Catalog(Protocol):
         """A table's exact row count."""
         return self.read(schema, name).count()
 
+    def default_schema(self) -> str:
+        """The schema whose tables go by their names alone."""
+        return "public"
+
 
 def base_tables(catalog: Catalog) -> list[tuple[str, str]]:
     """``(schema, name)`` of the tables that hold user data: no views, no system schemas. Sorted."""
@@ -39,6 +43,15 @@ def base_tables(catalog: Catalog) -> list[tuple[str, str]]:
     return sorted(map(tuple, collect_metadata(entries.select("table_schema", "table_name"), "base tables")))
 
 
+def read_base_table(catalog: Catalog, schema: str, name: str) -> DataFrame:
+    """A whole table, found through the listing. Views, system tables and unlisted names are refused."""
+    if (schema, name) not in (tables := base_tables(catalog)):
+        elsewhere = [f"{other}.{name}" for other, listed in tables if listed == name]
+        hint = f"; there is {' and '.join(elsewhere)}" if elsewhere else ""
+        raise Unreachable(f"{schema}.{name} isn't a base table of the database{hint}")
+    return catalog.read(schema, name)
+
+
 @dataclass(frozen=True)
 class ParquetCatalog(Catalog):
     """A database that was dumped to files: its listing, and the Parquet path for each table name."""

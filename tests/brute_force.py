@@ -221,24 +221,37 @@ def n_failed(responses):
     return sum(bool(response.failure) for response in responses)
 
 
-def synced(entity, dated, responses):
-    """The rows per stored table, or the reason why the entity fails."""
+def synced_tables(entity, dated, responses):
+    """The tables by their stored names, or the reason why the entity fails."""
     if not dated and n_failed(responses):
         return "responses"
     records = records_in(responses)
     records = [copies[0] for copies in replays(entity, records)[1]] if dated else records
-    if not records:
-        return {}
     _, columns, rows = clean(entity, records)
-    counts = {}
-    for table in Table(entity, rows, columns).family():
+    tables = {}
+    for table in Table(entity, rows, columns).family() if columns else ():
         names = (table.columns - table.arrays) | ({f"{table.parent.name}_row_id"} if table.parent else set())
         name = stored(table.name)
         name += "s" if not table.parent and name in ("order", "group", "user") else ""
-        if name in counts or len(set(map(stored, names))) < len(names):
+        if name in tables or len(set(map(stored, names))) < len(names):
             return "names"
-        counts[name] = len(table.rows)
-    return counts
+        tables[name] = table
+    return tables
+
+
+def synced(entity, dated, responses):
+    """The rows per stored table, or the reason why the entity fails."""
+    tables = synced_tables(entity, dated, responses)
+    return tables if isinstance(tables, str) else {name: len(table.rows) for name, table in tables.items()}
+
+
+def plain_cells(entity, records):
+    """Per table of uncleaned records: its number of rows, and each column's strings, numbers and booleans."""
+    found = defaultdict(lambda: (0, {}))
+    for table in Table(entity, records, set(columns_of(records))).family():
+        plain = {name: [v for v in values if kind(v) != "array"] for name, values in columns_of(table.rows).items()}
+        found[table.name] = len(table.rows), {name: values for name, values in plain.items() if values}
+    return found
 
 
 class Expected:
@@ -408,6 +421,28 @@ class Expected:
             else:
                 yield from ((entity, table, "ok", n_rows) for table, n_rows in result.items())
 
+    def sync_to_database(self):
+        for entity, dated in self.entities.items():
+            tables = synced_tables(entity, dated, self.run(entity))
+            for name, table in () if isinstance(tables, str) else tables.items():
+                dates, cells = () if table.parent else date_columns(table.rows), columns_of(table.rows)
+                for column in table.columns - table.arrays:
+                    filled = [value for value in cells[column] if column not in dates or timestamp(value)]
+                    yield name, stored(column), len(table.rows), len(filled)
+
+    def evolve_stored_families(self):
+        for entity, records in self.logged.items():
+            batches = dict(sorted(grouped(records, lambda r: r.source["received_at"].year).items()))
+            key = key_among(LAST_KEYS, entity, columns_of(batches[min(batches)]))
+            final = plain_cells(entity, [copies[-1] for copies in by_cell(records, key).values()] if key else records)
+            yearly = {year: plain_cells(entity, batch) for year, batch in batches.items()}
+            for table, (_, columns) in plain_cells(entity, records).items():
+                n_rows, kept = final[table]
+                for name, values in columns.items():
+                    since = min(year for year, tables in yearly.items() if name in tables[table][1])
+                    types = (t for t in ("integer", "number", "boolean") if all(only(t, v) is not None for v in values))
+                    yield entity, table, name, since, next(types, "text"), n_rows, len(kept.get(name, ()))
+
     def sync_lookback(self):
         return self.sync_all("lookback")
 

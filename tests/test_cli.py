@@ -5,6 +5,9 @@ import json
 import pytest
 
 from feedloom.cli import main
+from feedloom.sinks.sheets import read_sheets
+from feedloom.sources.database import URL_VARIABLE, Database
+from feedloom.streaming.jobs import stored_table
 from tests.support import response, responses
 
 
@@ -32,6 +35,23 @@ def test_sync_then_list_and_export(spark, landing, tmp_path, capsys):
     assert "2 tables with 3 rows, 0 failed" in capsys.readouterr().out
 
 
+def test_sync_into_a_database_then_export_it_without_the_bookkeeping(spark, landing, tmp_path, monkeypatch):
+    monkeypatch.setenv(URL_VARIABLE, Database.in_process(spark).url)
+    for _ in range(2):
+        assert main(["sync", *landing, "--entity", "order", "--to-database"], spark) == 0
+    assert main(["export", "--from-database", "--output", f"{tmp_path}/sheets"], spark) == 0
+    exported = {folder.name: read_sheets(spark, str(folder)).count() for folder in (tmp_path / "sheets").iterdir()}
+    assert exported == {"orders": 2, "order_lines": 1}
+
+
+def test_a_stream_resumes_from_its_folder(spark, tmp_path):
+    command = ["stream", "feed-health", "--inbox", f"{tmp_path}/inbox", "--output", f"{tmp_path}/health"]
+    for n_responses in (1, 2):
+        responses(spark, response("order", [{}])).write.mode("append").parquet(f"{tmp_path}/inbox")
+        assert main([*command, "--state-partitions", "2"], spark) == 0
+        assert stored_table(spark, f"{tmp_path}/health").first().n_responses == n_responses
+
+
 def test_one_entity_syncs_into_the_spark_catalog(spark, landing):
     assert main(["daily", *landing, "--entity", "order", "--to-catalog", "from_command_line"], spark) == 0
     assert spark.table("from_command_line.orders").count() == 2

@@ -7,10 +7,14 @@ from datetime import datetime
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from feedloom.bounded import small_frame
-from feedloom.errors import NameCollision, Unreachable
+from feedloom.errors import NameCollision, Unreachable, ViewsInTheWay
+from feedloom.files import Notes
 from feedloom.plans.export import count_rows, export_catalog
+from feedloom.queries.loads import load_returns, replace_table, table_scan
+from feedloom.sinks.bucketed import KEYS_PER_RUN, BucketedTable, run_of
 from feedloom.sinks.catalog import CatalogDestination
 from feedloom.sinks.database import DatabaseDestination
 from feedloom.sinks.destination import Load, load_family
@@ -19,8 +23,9 @@ from feedloom.sinks.partitioned import PartitionedTable
 from feedloom.sinks.sheets import read_sheets, write_sheets
 from feedloom.sources import database as db
 from feedloom.sources.catalog import ParquetCatalog, SparkCatalog, base_tables
+from feedloom.sources.landed import read_table
 from tests.awkward_data import TEXTS
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 @pytest.fixture(params=["folder", "catalog", "database"])
@@ -76,7 +81,61 @@ def test_database_tables_read_back_exactly_and_in_parallel(spark):
     assert stored.rdd.getNumPartitions() == database.connections
     assert_same_rows(stored, rows)
     counts = count_rows(spark, database, limit=1).select("table_name", "n_rows", "over_limit")
-    assert_same_rows(counts, [("feedloom_loads", 1, False), ("group", len(rows), True)])
+    assert_same_rows(counts, [("group", len(rows), True)])
+
+
+@pytest.mark.parametrize(
+    "values", ["if(id = 0, 9e18, id)::bigint", "date_add(DATE '2024-01-01', int(id))", "string(id)", "id / 7"]
+)
+def test_reads_are_split_evenly_by_whatever_column_tells_rows_apart(spark, values):
+    database = db.Database.in_process(spark)
+    table = spark.range(800).selectExpr("1 AS constant", f"if(id = 5, NULL, {values}) AS value")
+    DatabaseDestination(database).replace({"t": table})
+    stored = database.read(None, "t")
+    assert_same_rows(stored, rows_of(table))
+    assert max(n_rows for _, n_rows in rows_of(stored.groupBy(F.spark_partition_id()).count())) <= 102
+
+
+def test_a_view_survives_reloads_and_is_named_when_it_is_in_the_way(spark):
+    database = db.Database.in_process(spark)
+    store = DatabaseDestination(database)
+    store.replace({"deal": spark.range(2), "deal_lines": spark.range(1)})
+    view = 'CREATE VIEW "both" AS SELECT * FROM "deal" UNION ALL SELECT * FROM "deal_lines"'
+    database.execute([view, 'ALTER TABLE "deal_lines" ADD CHECK ("id" < 50)'])
+
+    store.replace({"deal": spark.range(3), "deal_lines": spark.range(4)})
+    with pytest.raises(Unreachable, match="check constraint"):
+        store.replace({"deal": spark.range(9), "deal_lines": spark.range(99)})
+    with pytest.raises(ViewsInTheWay, match="'deal_lines' change, but these views depend on it: both"):
+        store.replace({"deal": spark.range(9), "deal_lines": spark.range(1).toDF("renamed")})
+    assert database.count(None, "both") == 7
+
+    store.replace({"deal": spark.range(5)})
+    assert database.count(None, "both") == 5
+
+
+def test_returns_are_loaded_into_any_destination(spark, small_dir, destination):
+    latest = """
+        SELECT return_id, state, coalesce(list_count(products), 0) FROM return_records
+        QUALIFY row_number() OVER (PARTITION BY return_id ORDER BY seq DESC) = 1"""
+    stored = load_returns(read_table(spark, small_dir, "return_records"), destination)
+    assert_same_rows(stored.select("return_id", "state", "n_products"), run_sql(latest, small_dir)[1])
+
+
+def test_a_table_is_replaced_again_in_one_folder_even_if_the_catalog_forgot_it(spark, small_dir, tmp_path):
+    first = rows_of(replace_table(spark, small_dir, str(tmp_path)))
+    assert_same_rows(replace_table(spark, small_dir, str(tmp_path)), first)
+    other_session = CatalogDestination(spark, "forgetful", f"{tmp_path}/catalog")
+    other_session.check()
+    assert rows_of(other_session.replace_table(spark.range(1), "cashin")) == [(0,)]
+
+
+def test_a_table_is_scanned_only_if_the_listing_has_it_as_a_base_table(spark, small_dir):
+    with pytest.raises(Unreachable, match="there is .*public.stock_balance_records"):
+        table_scan(spark, small_dir, schema="no_such_schema")
+    for schema, name, _ in read_table(spark, small_dir, "stored_tables").where("table_type = 'VIEW'").collect():
+        with pytest.raises(Unreachable, match="isn't a base table"):
+            table_scan(spark, small_dir, schema, name)
 
 
 def test_rows_that_a_repeated_task_inserted_twice_are_not_published(spark, monkeypatch):
@@ -132,9 +191,11 @@ def test_sheets_are_small_have_headers_and_lose_nothing(spark, tmp_path):
 
 
 def test_null_rows_of_a_single_column_are_exported(spark, tmp_path):
-    table = small_frame(spark, [("a",), (None,), ("b",)], "only string")
+    rows = [("a",), (None,), ("",)]
+    table = small_frame(spark, rows, "only string")
     write_sheets(table, str(tmp_path))
-    assert read_sheets(spark, str(tmp_path)).count() == 3
+    for schema in (None, table.schema):
+        assert_same_rows(read_sheets(spark, str(tmp_path), schema), rows)
 
 
 def test_an_export_isolates_failures_and_never_shares_a_folder(spark, tmp_path):
@@ -195,3 +256,21 @@ def test_a_merge_stopped_while_swapping_folders_is_finished_from_its_journal(spa
         partitioned.merge(batch, batch.select("id"))
     partitioned.merge(batch, batch.select("id"))
     assert_same_rows(partitioned.read(), MERGED)
+
+
+def test_a_bucketed_merge_touches_only_its_keys_buckets_and_counts_only_once_noted(spark, tmp_path, monkeypatch):
+    history = spark.range(0, 40 * KEYS_PER_RUN, KEYS_PER_RUN // 4).selectExpr("id", "1 AS value")
+    BucketedTable(spark, str(tmp_path), history.schema, run_of(F.col("id")), n_buckets=5).create(history)
+    batch = spark.range(2).selectExpr("id", "0.5D AS value", "'new' AS note")
+    table = BucketedTable(spark, str(tmp_path), batch.schema, run_of(F.col("id")))
+    files_before = set(table.read().inputFiles())
+
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Notes, "add", None)
+        table.merge(batch, batch.select("id"))
+    assert rows_of(table.read().groupBy("value", "note").count()) == [(1.0, None, 160)]
+
+    for _ in range(3):
+        table.merge(batch, batch.select("id"))
+    assert_same_rows(table.read().groupBy("value", "note").count(), [(1.0, None, 159), (0.5, "new", 2)])
+    assert (len(files_before), len(files_before - set(table.read().inputFiles()))) == (5, 1)
