@@ -1,5 +1,6 @@
 """Feedloom turns nested JSON feeds from business systems into clean relational tables with Spark."""
 
+from feedloom.plans.evolve import EvolvingStore
 from feedloom.plans.export import export_catalog
 from feedloom.plans.sync import Sync
 from feedloom.plans.transform import transform_records, transform_table
@@ -22,6 +23,7 @@ __all__ = [
     "Database",
     "DatabaseDestination",
     "Entity",
+    "EvolvingStore",
     "FolderDestination",
     "LandedFeed",
     "LiveFeed",

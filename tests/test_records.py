@@ -102,13 +102,13 @@ def test_every_entity_reads_as_a_table_even_with_names_that_differ_only_in_case(
 
 
 def test_names_that_would_collide_are_read_and_stored_apart(spark, tmp_path):
-    record = {"driver": {"name": "a", "Name": "b"}, "driver_name": "c", "seq": 9, "Stops": [{"n": 1}], "stops": [{}]}
+    record = {"courier": {"name": "a", "Name": "b"}, "courier_name": "c", "seq": 9, "Stops": [{"n": 1}], "stops": [{}]}
     write_log(spark, tmp_path, record, entity="order")
     assert rows_of(infer_records(spark, str(tmp_path))) == [(0, '[{"n":1}]', "b", "a", "c", 9, "[{}]")]
     for job in (transform_entity, normalize_nested):
         job(spark, str(tmp_path), f"{tmp_path}/{job.__name__}")
         family = FolderDestination(spark, f"{tmp_path}/{job.__name__}/families").family("orders")
-        assert family["orders"].columns[:3] == ["driver_name", "driver_name_2", "driver_name_3"]
+        assert family["orders"].columns[:3] == ["courier_name", "courier_name_2", "courier_name_3"]
         stored = {name: rows_of(table) for name, table in family.items()}
         assert stored == {"orders": [("b", "a", "c", 9, 0)], "order_stops": [(1, 0, 0)], "order_stops_2": [(0, 0)]}
 
