@@ -7,20 +7,21 @@
 3. A circle is cut into blocks of bounded size. Each block, with the pivot, is verified on the full shingle sets
    in one task, which emits a spanning forest and never pairs. That settles every circle of one block, and links
    a huge group of near copies in linear time.
-4. Where a circle of several blocks still has several components, its members that share enough shingles with
-   other components are verified block against block. No candidate pair is skipped unless it provably can't link
-   or is already connected.
+4. In a circle of several blocks, members that didn't join the pivot's component may still link across blocks. A
+   count of their shingles rules out most. The rest are verified against the circle, block by block. So no candidate
+   pair is skipped unless it provably can't link or is already connected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.bounded import stored_lookup
@@ -57,29 +58,27 @@ def duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()
 
     ``component_id`` is the smallest ``doc_id`` that a chain of links reaches, and that document is the one kept.
     A text with fewer words than a shingle is one shingle. A null text or one without words has none and is linked
-    with nothing. A row without ``doc_id`` is linked with nothing, has no component and is kept. Rows that repeat a
-    ``doc_id`` are one document: each gets a result row, with the same component. Other columns are ignored.
+    with nothing. A row without ``doc_id`` is linked with nothing, has no component and is kept. A repeated row is
+    one document, and gets the same result row each time. Other columns are ignored.
     """
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
     with Scratch(documents.sparkSession) as scratch:
-        signed = scratch.stage(_signatures(texts, similarity), "signatures")
-        linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        copy_links, originals = _collapse_copies(linkable, scratch)
-        members = _in_blocks(_circles(originals, scratch), similarity, scratch)
-        wanted = stored_lookup(members.select("doc_id").distinct(), scratch)
-        member_texts = scratch.stage(texts.join(wanted, "doc_id", "left_semi"), "texts")
-
-        links = _verified_links(_blocks_with_pivot(members), member_texts, similarity).union(copy_links)
-        components = _components(links, scratch)
-        divided = members.where("n_blocks > 1")
+        signed = _with_first_copy(scratch.stage(_signatures(texts, similarity), "signatures"), scratch)
+        circles = _circles(signed.where("n_shingles > 0 AND node = doc_id"), scratch)
+        blocks = scratch.stage(texts.join(_blocks(circles, similarity, scratch), "doc_id"), "blocks")
+        merges = [_merges(blocks.withColumn("node", F.col("doc_id")), similarity, scratch)]
+
+        divided = _renamed(blocks.where("is_divided").withColumn("node", F.col("doc_id")).drop("tile"), merges)
         if not divided.isEmpty():
-            unsettled = _unsettled(divided, components, member_texts, similarity, scratch)
-            if not unsettled.isEmpty():
-                tiles = _block_pairs(_in_blocks(unsettled, similarity, scratch))
-                components = _components(_verified_links(tiles, member_texts, similarity).union(components), scratch)
+            tiles = _block_pairs(_unsettled(divided, similarity, scratch), similarity, scratch)
+            if not tiles.isEmpty():
+                merges.append(_merges(divided.join(tiles, ["pivot", "doc_id"]), similarity, scratch))
 
-        labelled = _with_component(signed.select("doc_id", "n_shingles"), components)
-        return stage(labelled.withColumn("kept", F.expr("doc_id <=> component_id")), "groups")
+        grouped = _renamed(signed.select("doc_id", "n_shingles", "node"), merges)
+        firsts = grouped.groupBy("node").agg(F.min("doc_id").alias("first")).where("first != node")
+        named = grouped.join(stored_lookup(firsts, scratch), "node", "left")
+        named = named.selectExpr("doc_id", "n_shingles", "coalesce(first, node) AS component_id")
+        return stage(named.withColumn("kept", F.expr("doc_id <=> component_id")), "groups")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -104,12 +103,12 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.select("doc_id", signature.alias("signature")).select("doc_id", "signature.*")
 
 
-def _collapse_copies(signed: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """A link from each document to the first with the same set, and the signatures of those first ones."""
-    sets = signed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    marked = signed.join(stored_lookup(sets.where("n > 1").drop("n"), scratch), "digest", "left")
-    is_copy = "coalesce(doc_id != first, false)"
-    return marked.where(is_copy).selectExpr("doc_id AS a", "first AS b"), marked.where(f"NOT {is_copy}")
+def _with_first_copy(signed: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add ``node``, the smallest ``doc_id`` with the same shingles, which stands for all of them from here on."""
+    linkable = signed.withColumn("digest", F.expr("if(n_shingles > 0 AND doc_id IS NOT NULL, digest, NULL)"))
+    sets = linkable.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    marked = linkable.join(stored_lookup(sets.where("n > 1").drop("n"), scratch), "digest", "left")
+    return marked.withColumn("node", F.coalesce("first", "doc_id"))
 
 
 def _circles(originals: DataFrame, scratch: Scratch) -> DataFrame:
@@ -123,39 +122,84 @@ def _circles(originals: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.stage(circles.distinct(), "circles")
 
 
-def _in_blocks(members: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Add the ``n_blocks`` of each member's circle and the ``block`` that it falls into."""
-    load = F.sum(1 + F.col("n_shingles") / 2_048)
-    sizes = members.groupBy("pivot").agg(F.ceil(load / similarity.block_size).alias("n_blocks"))
-    sized = members.join(stored_lookup(sizes.where("n_blocks > 1"), scratch), "pivot", "left").fillna(1, "n_blocks")
-    return sized.withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
+def _n_blocks(similarity: Similarity, counted: str = "true") -> Column:
+    """In an aggregation: how many blocks the counted members fill."""
+    return F.expr(f"ceil(sum(if({counted}, 1 + n_shingles / 2048, 0)) / {similarity.block_size})")
+
 
+def _blocks(circles: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Each member with the ``tile`` of its block. The pivot is in every block, but ``is_divided`` only in one."""
+    sizes = circles.groupBy("pivot").agg(_n_blocks(similarity).alias("n_blocks")).where("n_blocks > 1")
+    sized = circles.join(stored_lookup(sizes, scratch), "pivot", "left").fillna(1, "n_blocks")
+    own = "pmod(xxhash64(doc_id), n_blocks)"
+    placed = sized.withColumn("block", F.expr(f"explode(if(doc_id = pivot, sequence(0L, n_blocks - 1), array({own})))"))
+    marks = "xxhash64(pivot, block) AS tile", f"n_blocks > 1 AND block = {own} AS is_divided"
+    return stored_lookup(placed.selectExpr(*circles.columns, *marks), scratch)
 
-def _blocks_with_pivot(members: DataFrame) -> DataFrame:
-    blocks = F.expr("explode(if(doc_id = pivot, sequence(0L, n_blocks - 1), array(block)))")
-    return members.withColumn("block", blocks).select(F.xxhash64("pivot", "block").alias("tile"), "doc_id")
 
+def _unsettled(members: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """The members that might link with another component of their circle, and if they are ``with_pivot``.
+
+    Say a member has ``n`` shingles, of which ``f`` occur in the pivot or in other components, and ``least`` is the
+    smallest set still in question. Its similarity to a partner is then at most ``f / (n + max(f, least) - f)``.
+    Documents that merely share a passage fall far short of that, and so do copies that were edited too much.
+    """
 
-def _block_pairs(members: DataFrame) -> DataFrame:
-    paired = members.withColumn("other", F.expr("explode(sequence(0L, n_blocks - 1))"))
+    def hash_lists(part: pa.Array) -> pa.ListArray:
+        sets = shingle_sets(part, similarity.shingle_words)
+        return lists_of(sets.hashes.view(np.int64), offsets_of(sets.sizes))
+
+    shingles = array_column(hash_lists, "text", "array<bigint>")
+    pivots = members.where("doc_id = pivot").select("pivot", F.col("node").alias("home"), shingles.alias("core"))
+    facts = ["pivot", "doc_id", "n_shingles", "with_pivot"]
+    compared = members.join(stored_lookup(pivots, scratch), "pivot").withColumn("with_pivot", F.expr("node = home"))
+    compared = scratch.stage(compared.select(*facts, "node", F.array_except(shingles, "core").alias("rest")), "rests")
+
+    rests = compared.withColumn("shingle", F.explode_outer("rest"))
+    foreign = rests.groupBy("pivot", "shingle").agg(F.expr("min(node) < max(node) AS is_foreign")).where("is_foreign")
+    n_foreign = F.expr("n_shingles - count(DISTINCT if(is_foreign, NULL, shingle)) AS f")
+    counted = rests.join(stored_lookup(foreign, scratch), ["pivot", "shingle"], "left").groupBy(*facts).agg(n_foreign)
+    hopeful = scratch.stage(counted.where(f"100 * f >= {similarity.percent} * n_shingles"), "hopeful")
+
+    smallest = stored_lookup(hopeful.groupBy("pivot").agg(F.min("n_shingles").alias("least")), scratch)
+    might_link = f"100 * f >= {similarity.percent} * (n_shingles + greatest(f, least) - f)"
+    return hopeful.join(smallest, "pivot").where(might_link).select(*facts)
+
+
+def _block_pairs(members: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Each member in a ``tile`` for every pair of blocks that it is in. Two blocks with the pivot needn't meet."""
+    sizes = members.groupBy("pivot").agg(_n_blocks(similarity, "NOT with_pivot"), _n_blocks(similarity, "with_pivot"))
+    sized = members.join(stored_lookup(sizes.toDF("pivot", "n_apart", "n_with").where("n_apart > 0"), scratch), "pivot")
+    paired = sized.selectExpr(
+        "*",
+        "if(with_pivot, n_apart + pmod(xxhash64(doc_id), n_with), pmod(xxhash64(doc_id), n_apart)) AS block",
+        "explode(sequence(0L, n_apart + if(with_pivot, 0, n_with) - 1)) AS other",
+    ).where("other != block OR n_apart + n_with = 1")
     tile = "xxhash64(pivot, least(block, other), greatest(block, other)) AS tile"
-    return paired.where("other != block OR n_blocks = 1").selectExpr(tile, "doc_id")
+    return stored_lookup(paired.selectExpr("pivot", "doc_id", tile), scratch)
 
 
-def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links ``(a, b)`` from each document of a ``tile`` to the smallest that it reaches within that tile."""
+def _merges(tiles: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Verify the texts of each ``tile`` against each other, and give the ``component`` of every ``node`` that links."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in _runs(batches, "tile"):
-            ids = tile["doc_id"].to_numpy()
+            nodes = tile["node"].to_numpy()
             sets = shingle_sets(tile["text"], similarity.shingle_words)
             shared = overlaps(sets)
             linked = 100 * shared >= similarity.percent * (sets.sizes[:, None] + sets.sizes - shared)
-            firsts = ids[smallest_reachable(linked)]
-            yield pa.record_batch({"a": ids[ids != firsts], "b": firsts[ids != firsts]})
+            firsts = nodes[smallest_reachable(linked)]
+            yield pa.record_batch({"a": nodes[nodes != firsts], "b": firsts[nodes != firsts]})
+
+    rows = tiles.select("tile", "node", "text").repartition("tile").sortWithinPartitions("tile", "node")
+    return stored_lookup(connected_components(rows.mapInArrow(verify, "a bigint, b bigint"), scratch), scratch)
+
 
-    rows = tiles.join(texts, "doc_id").repartition("tile").sortWithinPartitions("tile", "doc_id")
-    return rows.mapInArrow(verify, "a bigint, b bigint")
+def _renamed(rows: DataFrame, merges: list[DataFrame]) -> DataFrame:
+    """The rows with their ``node`` replaced by what it has merged into."""
+    for merge in merges:
+        rows = rows.join(merge, "node", "left").withColumn("node", F.coalesce("component", "node")).drop("component")
+    return rows
 
 
 def _runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -163,51 +207,10 @@ def _runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatc
     pending = []
     for batch in batches:
         borders = [0, *np.flatnonzero(np.diff(batch[key].to_numpy())) + 1, len(batch)]
-        for first, last in zip(borders, borders[1:], strict=False):
+        for first, last in pairwise(borders):
             if pending and pending[0][key][0] != batch[key][first]:
                 yield pa.concat_batches(pending)
                 pending = []
             pending.append(batch.slice(first, last - first))
     if pending:
         yield pa.concat_batches(pending)
-
-
-def _components(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """``(doc_id, component_id)`` for the linked documents, each component named after its smallest."""
-    labels = scratch.stage(connected_components(links, scratch), "labels")
-    names = stored_lookup(labels.groupBy("component").agg(F.min("node").alias("component_id")), scratch)
-    return stored_lookup(labels.join(names, "component").selectExpr("node AS doc_id", "component_id"), scratch)
-
-
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return rows.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-
-
-def _unsettled(
-    members: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
-) -> DataFrame:
-    """The members that might link with another component of their circle.
-
-    Say a member has ``n`` shingles, of which ``f`` occur in other components. A partner there has at least
-    ``max(f, least)`` shingles in the best case, where ``least`` is the smallest set still in question, so their
-    similarity is at most ``f / (n + max(f, least) - f)``. Documents that merely share a passage fall far short.
-    """
-
-    def hash_lists(part: pa.Array) -> pa.ListArray:
-        sets = shingle_sets(part, similarity.shingle_words)
-        return lists_of(sets.hashes.view(np.int64), offsets_of(sets.sizes))
-
-    def mixed(rows: DataFrame, *keys: str) -> DataFrame:
-        spread = rows.groupBy(*keys).agg(F.expr("min(component_id) < max(component_id) AS is_mixed"))
-        return rows.join(stored_lookup(spread.where("is_mixed").select(*keys), scratch), list(keys), "left_semi")
-
-    rivals = mixed(_with_component(members, components), "pivot").join(texts, "doc_id")
-    rivals = rivals.withColumn("shingles", array_column(hash_lists, "text", "array<bigint>"))
-    shingles = rivals.select("pivot", "doc_id", "n_shingles", "component_id", F.explode("shingles").alias("shingle"))
-    foreign = mixed(shingles, "pivot", "shingle").groupBy("pivot", "doc_id", "n_shingles").count()
-    foreign = scratch.stage(foreign.where(f"100 * count >= {similarity.percent} * n_shingles"), "foreign")
-
-    smallest = stored_lookup(foreign.groupBy("pivot").agg(F.min("n_shingles").alias("least")), scratch)
-    might_link = f"100 * count >= {similarity.percent} * (n_shingles + greatest(count, least) - count)"
-    unsettled = foreign.join(smallest, "pivot").where(might_link)
-    return scratch.stage(unsettled.select("pivot", "doc_id", "n_shingles"), "unsettled")

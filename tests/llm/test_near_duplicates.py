@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from feedloom.llm import queries, statements
+from feedloom.llm import near_duplicates, queries, statements
 from feedloom.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_groups
 from feedloom.llm.sketches import ShingleSets, fast_sketches
 from tests.llm.support import ODD_TEXTS, by_id, documents, invented_words, prose, with_clashes, words_of
@@ -78,6 +78,22 @@ def test_no_link_is_lost_in_large_groups_chains_or_shared_passages(spark, block_
     assert groups_of(documents(spark, texts), percent=85, block_size=block_size) == groups_by_brute_force(texts, 85)
 
 
+def test_a_huge_group_with_a_few_stragglers_is_verified_in_linear_work(spark, monkeypatch):
+    rng, merges, n_verified = random.Random(1), near_duplicates._merges, []
+    base = invented_words(rng, 200)
+    close = [edited(rng, base, 1) for _ in range(600)]
+    stragglers = [[*words[:170], *invented_words(rng, n)] for words in close[:5] for n in (5, 30)]
+    texts = [" ".join(words) for words in (base, *close, *stragglers)]
+
+    def counting(tiles, *arguments):
+        n_verified.append(tiles.count())
+        return merges(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_merges", counting)
+    assert groups_of(documents(spark, texts), block_size=16) == groups_by_brute_force(texts, 80)
+    assert sum(n_verified) < 8 * len(texts)
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     corpus = with_clashes(documents(spark, [prose(1), prose(1) + " end", None, None, prose(2), prose(1)]))
     corpus = corpus.replace(5, None, "doc_id").union(corpus.where("doc_id = 4"))
