@@ -127,12 +127,20 @@ def encode_and_decode(documents: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def _unmergeable_parts(pieces: list[str]) -> re.Pattern:
-    """Matches parts of a text that no piece can join: words with their leading spaces, and lone characters."""
+    """Matches the parts of a text that no piece can join, so that each can be encoded once and remembered.
+
+    Characters that share a piece form one family, such as Latin letters or punctuation. A part is a run of one
+    family, or any other single character, with the spaces before it.
+    """
     if any(" " in piece.lstrip(" ") for piece in pieces):
         return re.compile(".+", re.DOTALL)
-    joinable = {character for piece in pieces if len(piece) > 1 for character in piece} | {" "}
-    lone = re.escape("".join(character for character in map(chr, range(128)) if character not in joinable))
-    return re.compile(f" *+[^ {lone}]++| ++|.", re.DOTALL)
+    families = []
+    for joined in (set(body) for piece in pieces if len(body := piece.lstrip(" ")) > 1):
+        if not any(joined <= family for family in families):
+            merged = joined.union(*(family for family in families if family & joined))
+            families = sorted([merged, *(family for family in families if not family & joined)], key=len, reverse=True)
+    runs = (f"[{re.escape(''.join(sorted(family)))}]++" for family in families)
+    return re.compile(f" *+(?:{'|'.join([*runs, '[^ ]'])})| ++")
 
 
 def _packed(token: int) -> bytes:
