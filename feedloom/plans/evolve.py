@@ -19,7 +19,7 @@ from feedloom.files import Location, Notes
 from feedloom.functions import json_values as J
 from feedloom.functions.names import folder_name, numbered_apart, require_distinct
 from feedloom.operators.dedup import keep_last
-from feedloom.operators.family import of_entities, stage_by_entity
+from feedloom.operators.family import of_entity, stage_by_entity
 from feedloom.operators.layout import TableLayout, plan_tables, take_census
 from feedloom.operators.ordinals import RANGE
 from feedloom.operators.records import ARRIVAL, key_cell
@@ -143,7 +143,7 @@ class EvolvingStore:
             def merge_entity(name: str) -> list[SchemaChange]:
                 layouts = plan_tables(name, census[name], _UNCLEANED)
                 entity, changes = self._evolve(layouts, batch)
-                self._merge_rows(entity, layouts, of_entities(staged, [name]), scratch)
+                self._merge_rows(entity, layouts, of_entity(staged, name), scratch)
                 return changes
 
             changes = [change for own in run_side_by_side(self.spark, merge_entity, census) for change in own]

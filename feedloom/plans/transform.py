@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -16,10 +17,11 @@ from feedloom.operators import tables
 from feedloom.operators.family import Family, of_entities, stage_by_entity
 from feedloom.operators.layout import plan_tables, take_census
 from feedloom.operators.nesting import split_table
-from feedloom.operators.ordinals import order_borders, with_order_range
+from feedloom.operators.ordinals import with_order_range
 from feedloom.operators.records import keep_last_per_key, with_known_key_name
 from feedloom.plans.cleaning import Cleaning, passing_records, plan_cleanings
 from feedloom.rules import DEFAULT_RULES, Rules
+from feedloom.session import at_once
 from feedloom.workspace import Scratch, stage
 
 log = logging.getLogger(__name__)
@@ -54,9 +56,8 @@ def transform_records(
     What is left is taken apart to its full depth once, to find its tables and types.
     """
     staged = stage_by_entity(records, scratch)
-    cleanings = plan_cleanings(staged, rules)
-    n_records = sum(cleaning.n_records for cleaning in cleanings.values())
-    ranged = with_order_range(staged, "seq", order_borders(staged, "seq", n_rows=n_records))
+    steps = partial(plan_cleanings, staged, rules), partial(with_order_range, staged, "seq")
+    cleanings, ranged = at_once(records.sparkSession, *steps)
     kept = passing = passing_records(ranged, cleanings, rules)
     sources = dict.fromkeys(cleanings, passing)
 

@@ -51,7 +51,7 @@ def dumped_database(spark: SparkSession, data_dir: str) -> ParquetCatalog:
 
 
 def table_scan(
-    spark: SparkSession, data_dir: str, schema: str = "public", name: str = "stock_balance_records"
+    spark: SparkSession, data_dir: str, schema: str | None = None, name: str = "stock_balance_records"
 ) -> DataFrame:
     """One whole base table of the database, found through its listing. Any other name is refused."""
     return read_base_table(dumped_database(spark, data_dir), schema, name)

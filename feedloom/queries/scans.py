@@ -24,7 +24,6 @@ from feedloom.sources.landed import read_entities, read_responses, read_table
 from feedloom.sources.registry import Entity, dated, snapshots
 from feedloom.sources.responses import Landing, explode_records, scan_responses
 from feedloom.sources.windows import Period, plan_requests, request_text
-from feedloom.workspace import stage
 
 
 def date_windows(spark: SparkSession, data_dir: str, full: Period = HISTORY, recent: Period = RECENT) -> DataFrame:
@@ -100,7 +99,7 @@ def union_windows(spark: SparkSession, data_dir: str, output_dir: str | None = N
     orders, folder = [Entity("order", dated=True)], output_folder(spark, output_dir, "orders")
     records = extract(of_run(read_responses(spark, data_dir), orders), orders, f"{folder}/landing").records(orders)
     combined = with_ordinal(records, "row_no", ARRIVAL)
-    schema = infer_schemas(stage(count_types(records), "type-counts")).get("order", StructType())
+    schema = infer_schemas(count_types(records)).get("order", StructType())
     typed = read_typed(combined, schema, "row_no", "response_id", "date_begin")
     write_table(with_storable_names(typed), f"{folder}/combined")
     return combined.select(

@@ -10,9 +10,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CONCURRENT_JOBS = 16
+# Starting a task costs more than working through fewer stored bytes than this.
+LEAST_BYTES_PER_TASK = 64 * 2**10
 
 _BYTES_PER_SPLIT = 8 * 2**20
-_LEAST_BYTES_PER_TASK = 64 * 2**10
 _CHANGING_SETTINGS = threading.RLock()
 
 _SETTINGS = {
@@ -24,6 +25,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A response body can have megabytes, and the default batch holds 4,096 of them.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Of two members with one name the last counts, as in most JSON readers. Otherwise the record is unreadable.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # A sync compiles a few classes per table, far more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes building a plan ten times slower.
@@ -62,7 +65,7 @@ def _input_bytes(df: DataFrame) -> int:
 def tasks_for_small_input(*frames: DataFrame) -> int | None:
     """How many tasks suit the tables behind these DataFrames; None if they have a split for every core."""
     size, cores = sum(map(_input_bytes, frames)), frames[0].sparkSession.sparkContext.defaultParallelism
-    return min(cores, max(2, size // _LEAST_BYTES_PER_TASK)) if size < cores * _BYTES_PER_SPLIT else None
+    return min(cores, max(2, size // LEAST_BYTES_PER_TASK)) if size < cores * _BYTES_PER_SPLIT else None
 
 
 def spread(scan: DataFrame, *unique_columns: str) -> DataFrame:
@@ -92,3 +95,8 @@ def run_side_by_side[Item, Result](
 
     with ThreadPoolExecutor(CONCURRENT_JOBS, initializer=inherit) as pool:
         return list(pool.map(job, items))
+
+
+def at_once(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent steps, which are run side by side."""
+    return run_side_by_side(spark, lambda step: step(), steps)

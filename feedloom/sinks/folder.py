@@ -47,8 +47,7 @@ class FolderDestination(Destination):
         return self._read_note(self._family_folder(root))
 
     def replace(self, tables: Mapping[str, DataFrame], full_history: bool = True) -> dict[str, int]:
-        root, *children = tables
-        family = self._family_folder(root)
+        family = self._family_folder(next(iter(tables)))
         number = self._load_number(family) + 1
 
         def write(name: str) -> int:
@@ -57,9 +56,9 @@ class FolderDestination(Destination):
             writer.options(**PARQUET_OPTIONS).parquet(self._table_path(family, number, name))
             return count.get["n_rows"]
 
-        if not (n_roots := write(root)):
+        counts = run_side_by_side(self.spark, write, tables)
+        if not counts[0]:
             return {}
-        counts = [n_roots, *run_side_by_side(self.spark, write, children)]
         rows = {name: n_rows for name, n_rows in zip(tables, counts, strict=True) if n_rows}
         Notes(family / "loads").add(asdict(Load(rows, full_history)))
         return rows

@@ -43,12 +43,17 @@ def base_tables(catalog: Catalog) -> list[tuple[str, str]]:
     return sorted(map(tuple, collect_metadata(entries.select("table_schema", "table_name"), "base tables")))
 
 
-def read_base_table(catalog: Catalog, schema: str, name: str) -> DataFrame:
-    """A whole table, found through the listing. Views, system tables and unlisted names are refused."""
-    if (schema, name) not in (tables := base_tables(catalog)):
-        elsewhere = [f"{other}.{name}" for other, listed in tables if listed == name]
-        hint = f"; there is {' and '.join(elsewhere)}" if elsewhere else ""
-        raise Unreachable(f"{schema}.{name} isn't a base table of the database{hint}")
+def read_base_table(catalog: Catalog, schema: str | None, name: str) -> DataFrame:
+    """A whole table, found through the listing. Views, system tables and unlisted names are refused.
+
+    Without a ``schema``, it is looked for in the default one first, and then in the others by their names.
+    """
+    schemas = [listed_in for listed_in, listed in base_tables(catalog) if listed == name]
+    if schema is None and schemas:
+        schema = catalog.default_schema() if catalog.default_schema() in schemas else schemas[0]
+    if schema not in schemas:
+        hint = f"; there is {' and '.join(f'{other}.{name}' for other in schemas)}" if schemas else ""
+        raise Unreachable(f"{name} isn't a base table of {schema or 'the database'}{hint}")
     return catalog.read(schema, name)
 
 

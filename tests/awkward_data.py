@@ -251,6 +251,7 @@ class Maker:
             return {"code": pick(*CODES), "state": pick(*STATES), "group_name": maybe(pick(*TEXTS)), "prices": prices}
 
         listing = [
+            ("depot", "stock_balance_records", "BASE TABLE"),
             ("public", "cashin_records", "BASE TABLE"),
             ("Public", "return_records", "BASE TABLE"),
             ("../up [*]", "feed_entities", "BASE TABLE"),

@@ -426,7 +426,7 @@ class Expected:
             tables = synced_tables(entity, dated, self.run(entity))
             for name, table in () if isinstance(tables, str) else tables.items():
                 dates, cells = () if table.parent else date_columns(table.rows), columns_of(table.rows)
-                for column in table.columns - table.arrays:
+                for column in table.columns - table.arrays - {table.parent and f"{table.parent.name}_row_id"}:
                     filled = [value for value in cells[column] if column not in dates or timestamp(value)]
                     yield name, stored(column), len(table.rows), len(filled)
 

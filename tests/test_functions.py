@@ -6,10 +6,12 @@ from datetime import datetime
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from feedloom.bounded import small_frame
 from feedloom.functions import json_values as J
+from feedloom.functions.control import descend
 from feedloom.functions.dates import hour_start, parse_timestamp
 from feedloom.functions.names import folder_name, stored_name, stored_name_of, stored_root_name
 from feedloom.operators.cells import cell_array, explode_cells, explode_values
@@ -130,3 +132,13 @@ def test_nesting_has_no_depth_limit(spark, depth):
     assert rows_of(deep.select(cell_array()["key"].alias("names"))) == [([name],)]
     objects = [(["a"] * level, "object") for level in range(depth)]
     assert_same_rows(explode_values(deep), [*objects, (["a"] * depth, "array"), (["a"] * depth + [None], "integer")])
+
+
+def test_a_tree_too_deep_to_walk_is_an_error_rather_than_cut_short(spark):
+    def chain(length):
+        nodes = descend(F.array(F.col("id")), lambda node: F.when(node + 1 < length, F.array(node + 1)))
+        return spark.range(1).select(F.size(nodes)).first()[0]
+
+    assert chain(1_024) == 1_024
+    with pytest.raises(PySparkException, match="more than 1,024 levels"):
+        chain(1_025)

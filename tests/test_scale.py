@@ -80,8 +80,8 @@ def test_one_entity_over_the_metadata_limit_costs_no_other_its_rows(spark):
 
 
 def test_a_feed_with_few_active_rows_is_still_scanned_by_many_tasks(spark):
-    payload = "to_json(struct(if(id % 200 = 0, 'A', 'P') AS state, array(struct(id AS n)) AS lines)) AS payload"
-    log = spark.range(0, 20_000, 1, 8).selectExpr("id AS seq", "'thing' AS entity", payload)
+    record = "struct(if(id % 200 = 0, 'A', 'P') AS state, array(struct(sha2(string(id), 512))) AS lines, id AS code)"
+    log = spark.range(0, 20_000, 1, 8).selectExpr("id AS seq", "'thing' AS entity", f"to_json({record}) AS payload")
     family = transform_records(records_of_log(log), Scratch(spark))["thing"].family
     assert family.root.n_rows == 100 and family.records.rdd.getNumPartitions() > 1
     assert not any("Coalesce" in plan_of(table) for table in family.tables().values())

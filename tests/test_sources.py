@@ -101,8 +101,9 @@ def test_validity_is_told_apart_from_size_and_cannot_be_forged(spark):
         f'[{{"a": {deep}}}]': "unreadable",
         f'{{"data": [{{"a": {deep}}}]}}': "unreadable",
         '[{"a": ' + "[" * 998 + "]" * 998 + "}]": "ok",
-        '{"n": 1, "n": 2, "z": [{}], "a": []}': "ok",
-        '{"n": 1, "n": 2}': "empty",
+        '{"data": "[]", "z": [{"a": ' + "[" * 997 + "]" * 997 + '}], "a": []}': "ok",
+        '{"a": ' * 1_000 + "1" + "}" * 1_000: "empty",
+        '[{"n": 1, "n": 2}]': "ok",
     }
     scanned = scan_responses(responses(spark, *(response("order", body) for body in outcomes)))
     assert_same_rows(scanned.select("response_id", "outcome"), enumerate(outcomes.values()))
