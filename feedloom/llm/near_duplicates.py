@@ -31,6 +31,9 @@ from feedloom.llm.sketches import band_keys, fast_sketches, overlaps, shingle_se
 from feedloom.operators.graph import connected_components
 from feedloom.workspace import Scratch, stage
 
+# Blocks that meet in pairs are this many times larger, since a text is then sent once for every other block.
+_PAIRED_BLOCK_FACTOR = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -45,7 +48,7 @@ class Similarity:
     shingle_words: int = 5
     n_bands: int = 25
     band_width: int = 5
-    block_size: int = 512
+    block_size: int = 128
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -122,14 +125,14 @@ def _circles(originals: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.stage(circles.distinct(), "circles")
 
 
-def _n_blocks(similarity: Similarity, counted: str = "true") -> Column:
+def _n_blocks(block_size: int, counted: str = "true") -> Column:
     """In an aggregation: how many blocks the counted members fill."""
-    return F.expr(f"ceil(sum(if({counted}, 1 + n_shingles / 2048, 0)) / {similarity.block_size})")
+    return F.expr(f"ceil(sum(if({counted}, 1 + n_shingles / 2048, 0)) / {block_size})")
 
 
 def _blocks(circles: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Each member with the ``tile`` of its block. The pivot is in every block, but ``is_divided`` only in one."""
-    sizes = circles.groupBy("pivot").agg(_n_blocks(similarity).alias("n_blocks")).where("n_blocks > 1")
+    sizes = circles.groupBy("pivot").agg(_n_blocks(similarity.block_size).alias("n_blocks")).where("n_blocks > 1")
     sized = circles.join(stored_lookup(sizes, scratch), "pivot", "left").fillna(1, "n_blocks")
     own = "pmod(xxhash64(doc_id), n_blocks)"
     placed = sized.withColumn("block", F.expr(f"explode(if(doc_id = pivot, sequence(0L, n_blocks - 1), array({own})))"))
@@ -168,7 +171,8 @@ def _unsettled(members: DataFrame, similarity: Similarity, scratch: Scratch) ->
 
 def _block_pairs(members: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Each member in a ``tile`` for every pair of blocks that it is in. Two blocks with the pivot needn't meet."""
-    sizes = members.groupBy("pivot").agg(_n_blocks(similarity, "NOT with_pivot"), _n_blocks(similarity, "with_pivot"))
+    size = _PAIRED_BLOCK_FACTOR * similarity.block_size
+    sizes = members.groupBy("pivot").agg(_n_blocks(size, "NOT with_pivot"), _n_blocks(size, "with_pivot"))
     sized = members.join(stored_lookup(sizes.toDF("pivot", "n_apart", "n_with").where("n_apart > 0"), scratch), "pivot")
     paired = sized.selectExpr(
         "*",
@@ -191,7 +195,7 @@ def _merges(tiles: DataFrame, similarity: Similarity, scratch: Scratch) -> DataF
             firsts = nodes[smallest_reachable(linked)]
             yield pa.record_batch({"a": nodes[nodes != firsts], "b": firsts[nodes != firsts]})
 
-    rows = tiles.select("tile", "node", "text").repartition("tile").sortWithinPartitions("tile", "node")
+    rows = tiles.select("tile", "node", "text").repartition("tile").distinct().sortWithinPartitions("tile", "node")
     return stored_lookup(connected_components(rows.mapInArrow(verify, "a bigint, b bigint"), scratch), scratch)
 
 

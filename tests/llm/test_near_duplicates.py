@@ -64,7 +64,7 @@ def test_odd_long_and_borderline_texts_match_brute_force(spark):
     assert groups_of(with_clashes(documents(spark, texts)), percent=85) == groups_by_brute_force(texts, 85)
 
 
-@pytest.mark.parametrize("block_size", [6, 512])
+@pytest.mark.parametrize("block_size", [3, 512])
 def test_no_link_is_lost_in_large_groups_chains_or_shared_passages(spark, block_size):
     rng = random.Random(0)
     base, passage, chain = invented_words(rng, 150), invented_words(rng, 90), [invented_words(rng, 120)]
