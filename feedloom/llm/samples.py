@@ -18,8 +18,13 @@ def known_labels(labels: DataFrame, name: str, documents: DataFrame) -> DataFram
 
 
 def draw(labels: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` rows, chosen by a hash of their ``doc_id`` and so alike in every run."""
-    return labels.orderBy(F.xxhash64("doc_id"), *labels.columns).limit(max_rows)
+    """The ``max_rows`` rows with the lowest hash of their ``doc_id``, which are alike in every run.
+
+    A filter first leaves about twice that many, so the task that picks them doesn't get a share of every partition.
+    """
+    lot = F.xxhash64("doc_id")
+    share = (2 * max_rows + 100) / max(labels.count(), 1)
+    return labels.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot, *labels.columns).limit(max_rows)
 
 
 def with_texts(drawn: DataFrame, documents: DataFrame) -> DataFrame:
