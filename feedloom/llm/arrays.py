@@ -10,11 +10,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2**20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
 
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of texts or lists with about ``size`` bytes or elements. No value is ever cut."""
@@ -30,7 +32,13 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
 def array_column(
     compute: Callable[[pa.Array], pa.Array], values: Column | str, result_type: str, slice_size: int = SLICE_BYTES
 ) -> Column:
-    """``compute`` applied to slices of a column, so that a task's memory doesn't depend on its batch size."""
+    """``compute`` applied to slices of a column, so that its memory doesn't depend on the size of a batch.
+
+    Spark keeps several copies of a batch outside the heap, so a session that hasn't chosen their size gets 4 MB.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, str(_BATCH_BYTES))
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

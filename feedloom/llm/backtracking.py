@@ -19,7 +19,10 @@ _REMEMBERED_PAIRS = 300_000
 
 
 class Memo(dict):
-    """The results of a function by its argument. It starts afresh when it holds ``capacity`` of them."""
+    """The results of a function by its argument, at most ``capacity`` of them.
+
+    Frequent arguments tend to come early, so a full memo forgets the latest quarter.
+    """
 
     def __init__(self, compute: Callable, capacity: int, longest_key: int = 64) -> None:
         super().__init__()
@@ -29,19 +32,35 @@ class Memo(dict):
         value = self._compute(key)
         if len(key) <= self._longest_key:
             if len(self) >= self._capacity:
-                self.clear()
+                for _ in range(math.ceil(self._capacity / 4)):
+                    self.popitem()
             self[key] = value
         return value
 
 
+def merge(text: str, scores: Mapping[str, float]) -> list[str]:
+    """Plain merging. It takes quadratic time, and is only ever given one or two pieces."""
+    score = scores.get
+    parts = list(text)
+    joints = [score(left + right, -math.inf) for left, right in pairwise(parts)]
+    while joints and (best := max(joints)) > -math.inf:
+        at = joints.index(best)
+        parts[at] += parts.pop(at + 1)
+        del joints[at]
+        if at:
+            joints[at - 1] = score(parts[at - 1] + parts[at], -math.inf)
+        if at < len(joints):
+            joints[at] = score(parts[at] + parts[at + 1], -math.inf)
+    return parts
+
+
 class BacktrackingEncoder:
     """Cuts text into the pieces that merging by descending score, leftmost first, would end with."""
 
     def __init__(self, scores: Mapping[str, float]) -> None:
-        self._scores = scores
-        self._compatible = Memo(lambda pair: self.merge("".join(pair)) == list(pair), _REMEMBERED_PAIRS)
+        self._compatible = Memo(lambda pair: merge("".join(pair), scores) == list(pair), _REMEMBERED_PAIRS)
         # A piece that its own text doesn't merge into is part of no encoding.
-        reachable = {piece: piece for piece in scores if self.merge(piece) == [piece]}
+        reachable = {piece: piece for piece in scores if merge(piece, scores) == [piece]}
         self._automaton = ahocorasick.Automaton()
         self._next_shorter = {}
         for piece in reachable:
@@ -50,21 +69,6 @@ class BacktrackingEncoder:
             self._next_shorter[piece] = next(filter(None, prefixes), piece[0] if len(piece) > 1 else None)
         self._automaton.make_automaton()
 
-    def merge(self, text: str) -> list[str]:
-        """Plain merging. It takes quadratic time, and is only ever given one or two pieces."""
-        score = self._scores.get
-        parts = list(text)
-        joints = [score(left + right, -math.inf) for left, right in pairwise(parts)]
-        while joints and (best := max(joints)) > -math.inf:
-            at = joints.index(best)
-            parts[at] += parts.pop(at + 1)
-            del joints[at]
-            if at:
-                joints[at - 1] = score(parts[at - 1] + parts[at], -math.inf)
-            if at < len(joints):
-                joints[at] = score(parts[at] + parts[at + 1], -math.inf)
-        return parts
-
     def encode(self, text: str) -> list[str]:
         """The pieces of a text. A character that the vocabulary lacks stays a piece of its own."""
         longest = list(text)

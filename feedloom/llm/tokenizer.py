@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import codecs
 import re
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -70,17 +71,14 @@ class PieceModel:
     def pack(self, texts: pa.Array) -> pa.BinaryArray:
         """Each text's ids, from the begin id to the end id, as little-endian unsigned 32-bit integers."""
         if self._word_ids is None:
-            encoder = BacktrackingEncoder(self._scores)
-            self._word_ids = Memo(lambda word: b"".join(map(self._ids_of, encoder.encode(word))), _REMEMBERED_WORDS)
+            encode_word = partial(_encode_word, BacktrackingEncoder(self._scores), self._ids, self._byte_ids)
+            self._word_ids = Memo(encode_word, _REMEMBERED_WORDS)
         packed = []
         for text in texts.to_pylist():
             words = self._word_pattern.findall(" " + text.replace(_SPACE_MARK, " ")) if text else ()
             packed.append(b"".join([self._begin, *map(self._word_ids.__getitem__, words), self._end]))
         return pa.array(packed, pa.binary())
 
-    def _ids_of(self, piece: str) -> bytes:
-        return self._ids.get(piece) or b"".join(self._byte_ids[byte] for byte in piece.encode())
-
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return _unpack(self.pack(texts))
 
@@ -143,6 +141,11 @@ def _unmergeable_parts(pieces: list[str]) -> re.Pattern:
     return re.compile(f" *+(?:{'|'.join([*runs, '[^ ]'])})| ++")
 
 
+def _encode_word(encoder: BacktrackingEncoder, ids: dict[str, bytes], byte_ids: dict[int, bytes], word: str) -> bytes:
+    pieces = encoder.encode(word)
+    return b"".join([ids.get(piece) or b"".join(byte_ids[byte] for byte in piece.encode()) for piece in pieces])
+
+
 def _packed(token: int) -> bytes:
     return token.to_bytes(_ID_BYTES, "little")
 

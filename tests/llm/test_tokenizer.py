@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 from feedloom.bounded import small_frame
 from feedloom.llm import queries, tokenizer
-from feedloom.llm.backtracking import BacktrackingEncoder, Memo
+from feedloom.llm.backtracking import BacktrackingEncoder, Memo, merge
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, stored, with_clashes
 
 
@@ -30,8 +30,8 @@ def library():
 @settings(max_examples=400, deadline=None, database=None)
 @given(st.dictionaries(st.text("abc", min_size=2, max_size=4), st.integers(-4, 0)), st.text("abcd", max_size=40))
 def test_backtracking_equals_merging_for_any_vocabulary_even_with_ties(merges, text):
-    encoder = BacktrackingEncoder({"a": 0, "b": 0, **merges})
-    assert encoder.encode(text) == encoder.merge(text)
+    scores = {"a": 0, "b": 0, **merges}
+    assert BacktrackingEncoder(scores).encode(text) == merge(text, scores)
 
 
 @settings(max_examples=400, deadline=None, database=None)
