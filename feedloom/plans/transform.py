@@ -19,7 +19,7 @@ from feedloom.operators.layout import plan_tables, take_census
 from feedloom.operators.nesting import split_table
 from feedloom.operators.ordinals import with_order_range
 from feedloom.operators.records import keep_last_per_key, with_known_key_name
-from feedloom.plans.cleaning import Cleaning, passing_records, plan_cleanings
+from feedloom.plans.cleaning import Cleaning, mark_active, passing_records, plan_cleanings
 from feedloom.rules import DEFAULT_RULES, Rules
 from feedloom.session import at_once
 from feedloom.workspace import Scratch, stage
@@ -55,10 +55,10 @@ def transform_records(
     are then shuffled; ``unique_by`` spares an entity that by naming a key that none of its records share.
     What is left is taken apart to its full depth once, to find its tables and types.
     """
-    staged = stage_by_entity(records, scratch)
+    staged = stage_by_entity(mark_active(records, rules), scratch, "is_active")
     steps = partial(plan_cleanings, staged, rules), partial(with_order_range, staged, "seq")
     cleanings, ranged = at_once(records.sparkSession, *steps)
-    kept = passing = passing_records(ranged, cleanings, rules)
+    kept = passing = passing_records(ranged, cleanings)
     sources = dict.fromkeys(cleanings, passing)
 
     unique_by = unique_by or {}
