@@ -31,12 +31,17 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes building a plan ten times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader for each session, compiling generated code looks its classes up remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
+# A local session runs its tasks in the JVM that it starts, so that one is set up for throughput, not short pauses.
+_LOCAL_JVM = "-XX:+UseParallelGC -XX:InitialRAMPercentage=8 -XX:MetaspaceSize=512m -XX:+UseTransparentHugePages"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also works in any other session."""
-    builder = SparkSession.builder.appName("feedloom").config(map={**_SETTINGS, **(settings or {})})
+    local = {"spark.driver.extraJavaOptions": _LOCAL_JVM} if master and master.partition("[")[0] == "local" else {}
+    builder = SparkSession.builder.appName("feedloom").config(map={**_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
