@@ -15,6 +15,8 @@ from feedloom.functions.control import let
 _END_MARK = f"end_{uuid.uuid4().hex}"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ANY_SIZE = {**_STRICT, "maxNestingDepth": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
+# No shorter text can outgrow the 128 MiB of a VARIANT, which takes at most five times the bytes of its JSON.
+_SURELY_FITTING_BYTES = 16 * 2**20
 
 # Splits JSON text into strings, numbers and whatever lies between them.
 _TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?\d[\d.E-]*+|[^"\d-]++'
@@ -74,6 +76,12 @@ def parse_object(text: Column) -> Column:
     return let(parse_value(text), lambda value: F.when(is_object(value), value))
 
 
+def is_oversized_object(text: Column) -> Column:
+    """Of text that :func:`parse_object` refused: whether it is a valid object, only too deep or too large."""
+    is_too_deep = F.isnull(F.json_array_length(F.format_string("[%s]", text)))
+    return opens_with(text, "{") & is_valid(text) & ((F.octet_length(text) > _SURELY_FITTING_BYTES) | is_too_deep)
+
+
 def _read(value: Column, data_type: str) -> Column:
     return F.try_variant_get(value, "$", data_type)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,13 +27,26 @@ _LOGGED_COLUMNS = 1_000
 
 def parse_payloads(log: DataFrame) -> DataFrame:
     """Add ``record`` to a log of single JSON texts in ``payload``; it is null unless that is an object."""
-    parsed = with_costly_column(log, "record", J.parse_object(F.col("payload")))
-    return parsed.withColumn("position", F.lit(0))
+    return _with_record(log, J.parse_object(F.col("payload")))
 
 
 def records_of_log(log: DataFrame) -> DataFrame:
-    """The records of a log: its rows whose payload is a valid JSON object."""
-    return parse_payloads(log).where(F.isnotnull("record"))
+    """The records of a log: its rows whose payload is a valid JSON object.
+
+    One that Spark can't hold is an error that names its ``seq``, since leaving it out would lose data.
+    """
+    return _with_record(log, _record_or_error()).where(F.isnotnull("record"))
+
+
+def _with_record(log: DataFrame, record: Column) -> DataFrame:
+    return with_costly_column(log, "record", record).withColumn("position", F.lit(0))
+
+
+@cache
+def _record_or_error() -> Column:
+    payload = F.col("payload")
+    complaint = F.format_string("the record with seq %s has over 128 MiB or is nested 1,000 levels deep", "seq")
+    return F.coalesce(J.parse_object(payload), F.when(J.is_oversized_object(payload), F.raise_error(complaint)))
 
 
 def field(name: str, declared: str) -> Column:

@@ -7,6 +7,7 @@ import logging
 from datetime import datetime
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,6 +37,17 @@ def test_replays_are_found_by_json_value_with_one_null_group(spark):
     assert_same_rows(dedup_first(given).select("seq", "n_copies"), [(0, 2), (1, 1), (3, 2)])
 
 
+def test_a_logged_record_that_is_too_deep_is_an_error_rather_than_left_out(spark):
+    def nested(levels):
+        return '{"a":' * levels + "1" + "}" * levels
+
+    no_records = nested(2_000)[:-1], f"[{nested(2_000)}]", None
+    assert rows_of(records(spark, nested(200), *no_records).select("seq")) == [(0,)]
+    for levels in (1_000, 2_000):
+        with pytest.raises(SparkRuntimeException, match="record with seq 1 "):
+            records(spark, {"id": 1}, nested(levels)).count()
+
+
 def test_a_named_key_overrides_a_misleading_guess(spark):
     given = records(spark, {"id": 1, "deal_id": 9}, {"id": 2, "deal_id": 9})
     assert dedup_first(given).count() == 1
