@@ -12,6 +12,7 @@ import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +32,34 @@ _ACCESS_KEY_PREFIX = "AKIA"
 _ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 # The same, cut so that hexadecimal text stays hexadecimal.
 _HEX_KEEPING_ALPHABETS = (string.digits, "abcdef", string.ascii_lowercase[6:], "ABCDEF", string.ascii_uppercase[6:])
+# Other letters are permuted among those of their Unicode category in the same run of this many code points.
+_LETTER_BLOCK = 128
+_LETTER_CATEGORIES = ("Ll", "Lu", "Lo")
 # The 73,049 days of the years 1900 to 2099, as a grid.
 _FIRST_DAY = date(1900, 1, 1)
 _DAY_ROWS, _DAY_COLUMNS = 17, 4_297
 _NATIONAL_DIGITS = 10
+# The countries that issue international bank account numbers, by the length of those.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 @dataclass(frozen=True)
@@ -148,12 +173,25 @@ def _date(value: Column, key: Column) -> Column:
     return let(_numbers(value, r"\d+"), replace)
 
 
+def _letters_like(character: Column) -> Column:
+    """The letters of the same case that lie beside this one in Unicode, or null if it is no letter."""
+    start = F.ascii(character).bitwiseAND(-_LETTER_BLOCK)
+    codes = F.transform(F.sequence(start, start + _LETTER_BLOCK - 1), lambda code: F.lpad(F.hex(code), 8, "0"))
+    block = F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
+    alike = (
+        F.when(character.rlike(rf"\p{{{category}}}"), F.regexp_replace(block, rf"\P{{{category}}}", ""))
+        for category in _LETTER_CATEGORIES
+    )
+    return F.coalesce(*alike)
+
+
 def _permute_characters(value: Column, key: Column, alphabets: Sequence[str]) -> Column:
-    """Each character stays in its alphabet, and one that is in none stays as it is."""
+    """Each character stays in its alphabet, a letter of another script among its like, and all else as it is."""
     characters = F.regexp_extract_all(value, F.lit("(?s)."), 0)
 
     def alphabet_of(character: Column) -> Column:
-        return F.coalesce(first_where(F.lit(list(alphabets)), lambda letters: letters.contains(character)), character)
+        listed = first_where(F.lit(list(alphabets)), lambda letters: letters.contains(character))
+        return F.coalesce(listed, _letters_like(character), character)
 
     def replace(own: Column) -> Column:
         ranks = F.zip_with(characters, own, lambda character, letters: F.position(character, letters) - 1)
@@ -170,6 +208,37 @@ def _email(value: Column, key: Column) -> Column:
     return F.concat_ws(".", _permute_characters(mailbox, key, _ALPHABETS), F.substring_index(value, ".", -1))
 
 
+def _iban_pattern() -> str:
+    """An account number of its country's length, written in one piece or in groups of four."""
+
+    def of_length(length: int, countries: str) -> str:
+        n_groups, n_last = divmod(length - 5, 4)
+        grouped = rf"(?: [A-Z\d]{{4}}){{{n_groups}}} [A-Z\d]{{{n_last + 1}}}"
+        return rf"(?:{'|'.join(countries.split())})\d\d(?:[A-Z\d]{{{length - 4}}}|{grouped})"
+
+    return r"(?=[A-Z]{2}\d\d)(?:" + "|".join(starmap(of_length, _IBAN_COUNTRIES.items())) + ")"
+
+
+def _iban_check_digits(country: Column, account: Column) -> Column:
+    """The two digits that belong between them (ISO 7064, mod 97-10). A letter counts as a number from 10 to 35."""
+    symbols = F.regexp_extract_all(F.concat(account, country, F.lit("00")), F.lit(r"\w"), 0)
+    numbers = F.transform(symbols, lambda symbol: F.conv(symbol, 36, 10).cast("int"))
+    rest = F.aggregate(numbers, F.lit(0), lambda so_far, n: (so_far * F.when(n > 9, 100).otherwise(10) + n) % 97)
+    return F.format_string("%02d", 98 - rest)
+
+
+def _iban(value: Column, key: Column) -> Column:
+    """The country and the spacing stay, and the check digits are made to fit."""
+    country, account = F.substring(value, 1, 2), F.replace(F.substr(value, F.lit(5)), F.lit(" "))
+
+    def written(permuted: Column) -> Column:
+        compact = F.concat(country, _iban_check_digits(country, permuted), permuted)
+        return _substitute(value, r"\w", F.regexp_extract_all(compact, F.lit(r"\w"), 0))
+
+    is_valid = _iban_check_digits(country, account) == F.substring(value, 3, 2)
+    return F.when(is_valid, let(_permute_characters(account, key, _ALPHABETS), written))
+
+
 def _access_key(value: Column, key: Column) -> Column:
     secret = F.substr(value, F.lit(len(_ACCESS_KEY_PREFIX) + 1))
     return F.concat(F.lit(_ACCESS_KEY_PREFIX), _permute_characters(secret, key, _ALPHABETS))
@@ -195,6 +264,7 @@ KINDS = (
     ),
     Kind("access_key", _ACCESS_KEY_PREFIX + "[A-Z0-9]{16}", _access_key),
     Kind("secret", _SECRET_NAME + r"""[^\s"']{6,}+""", _assigned_secret, after=""),
+    Kind("iban", _iban_pattern(), _iban),
     Kind("card", r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     Kind("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
     Kind("social_security_number", r"\d{3}-\d{2}-\d{4}", _social_security_number),
@@ -215,9 +285,9 @@ KINDS = (
 def pseudonymize(documents: DataFrame, key: str, kinds: Sequence[Kind] = KINDS) -> DataFrame:
     """Replace the personal data in each whole ``text``, and add ``n_pseudonyms`` and their ``pii_kinds`` in order.
 
-    Card numbers must pass the Luhn check, addresses and social security numbers must be in range, and dates must
-    exist and lie in the years 1900 to 2099. Whatever fails its check stays, like all other text. As with any
-    permutation, about one value of a format is its own pseudonym.
+    Card and bank account numbers must have the right check digits, addresses and social security numbers must be
+    in range, and dates must exist and lie in the years 1900 to 2099. Whatever fails its check stays, like all other
+    text. As with any permutation, about one value of a format is its own pseudonym.
 
     A null text stays null and has no pseudonyms. Rows are handled one by one, without a shuffle. A digest of
     ``key`` is part of the query plan and undoes the pseudonyms as well as the key does, so guard event logs alike.

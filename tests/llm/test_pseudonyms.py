@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ VALID = {
     "4111111111111111": "card",
     "5555 5555 5555 4444": "card",
     "3782-822463-10005": "card",
+    "DE89370400440532013000": "iban",
+    "GB82 WEST 1234 5698 7654 32": "iban",
+    "NO93 8601 1117 947": "iban",
     "+1 (202) 555-0143": "phone",
     "202.555.0143": "phone",
     "+44 20 7946 0958": "phone",
@@ -35,6 +39,8 @@ LOOK_ALIKES = [
     "4111111111111112",
     "x4111111111111111",
     "0.4111111111111111",
+    "DE88370400440532013000",
+    "GB82 WEST 1234 5698 7654 33",
     "256.1.1.1",
     "1.2.3.4.5",
     "01.2.3.4",
@@ -97,6 +103,21 @@ def test_equal_values_stay_linked_in_any_notation_and_place_under_one_key(spark)
     assert pseudonyms_of(spark, [card], key="another made-up key") != [new_card]
 
 
+def test_a_bank_account_has_one_pseudonym_with_and_without_spaces(spark):
+    compact, spaced = pseudonyms_of(spark, ["BE68539007547034", "BE68 5390 0754 7034 ONLY"])
+    assert spaced.replace(" ", "") == f"{compact}ONLY" and compact.startswith("BE") and "539007547034" not in compact
+    assert int("".join(str(int(symbol, 36)) for symbol in compact[4:] + compact[:4])) % 97 == 1
+
+
+def test_addresses_in_any_script_change_letter_by_letter_and_stay_apart(spark):
+    names = ["Иван.Петров@пример", "δοκιμή@παράδειγμα", "山田太郎@例え", "éèêëàâ@çüöä", "𐐨𐐩𐐪𐐫@𐐀𐐁𐐂"]
+    for name, pseudonym in zip(names, pseudonyms_of(spark, [f"{name}.test" for name in names]), strict=True):
+        assert list(map(unicodedata.category, pseudonym)) == list(map(unicodedata.category, f"{name}.test"))
+        assert not any(part in pseudonym for part in re.split("[.@]", name))
+    neighbours = [f"{chr(code)}@я.test" for code in range(ord("а"), ord("я") + 1)]
+    assert len(set(pseudonyms_of(spark, neighbours))) == len(neighbours)
+
+
 def test_days_map_one_to_one_onto_real_days_in_every_notation(spark):
     days = [date(1900, 1, 1) + timedelta(number) for number in (*range(0, 73_049, 97), 73_048)]
     texts = [f"{day} {day.day}.{day.month}.{day.year} {day:%m/%d/%Y} {day}T08:00" for day in days]
