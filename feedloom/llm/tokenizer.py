@@ -69,15 +69,18 @@ class PieceModel:
         return self.__dict__ | {"_word_ids": None}
 
     def pack(self, texts: pa.Array) -> pa.BinaryArray:
-        """Each text's ids, from the begin id to the end id, as little-endian unsigned 32-bit integers."""
+        """Each text's ids, from the begin id to the end id, as little-endian unsigned 32-bit integers.
+
+        Equal texts, which a mix of several epochs puts side by side, are encoded once.
+        """
         if self._word_ids is None:
             encode_word = partial(_encode_word, BacktrackingEncoder(self._scores), self._ids, self._byte_ids)
             self._word_ids = Memo(encode_word, _REMEMBERED_WORDS)
-        packed = []
-        for text in texts.to_pylist():
+        distinct, packed = texts.fill_null("").dictionary_encode(), []
+        for text in distinct.dictionary.to_pylist():
             words = self._word_pattern.findall(" " + text.replace(_SPACE_MARK, " ")) if text else ()
             packed.append(b"".join([self._begin, *map(self._word_ids.__getitem__, words), self._end]))
-        return pa.array(packed, pa.binary())
+        return pa.array(packed, pa.binary()).take(distinct.indices)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return _unpack(self.pack(texts))

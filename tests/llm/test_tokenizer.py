@@ -43,6 +43,11 @@ def test_encoding_and_decoding_equal_the_library(model, library, parts):
     assert model.decode(ids).to_pylist() == [library.decode(library.encode(text))]
 
 
+def test_equal_texts_of_one_slice_each_get_their_own_ids_in_order(model, library):
+    texts = ["a b", None, "a b", "", "ü x", "a b", "ü x", None]
+    assert model.encode(pa.array(texts)[1:]).to_pylist() == [library.encode(text or "") for text in texts[1:]]
+
+
 def test_runs_of_spaces_whose_pieces_tie_equal_the_library(model, library):
     texts = [before + " " * n + after for n in range(70) for before in ("", "a") for after in ("", "the", "\n", "7")]
     assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
