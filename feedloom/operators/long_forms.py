@@ -1,86 +1,143 @@
-"""Whole families in one DataFrame of a fixed schema, for comparing or inspecting tables of any shape."""
+"""Whole families in one DataFrame of a fixed schema, for comparing or inspecting tables of any shape.
+
+Each table is exploded and numbered once, and stored. Its typed form and its long form are scans of that.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, NumericType, StructType, TimestampNTZType, VariantType
 
 from feedloom.bounded import empty_frame
 from feedloom.functions import json_values as J
-from feedloom.functions.dates import parse_timestamp
-from feedloom.functions.names import link_column
-from feedloom.operators.family import Family
-from feedloom.operators.layout import TableLayout
+from feedloom.functions.names import link_column, ordinal_column
+from feedloom.operators.family import Family, NumberedTable
+from feedloom.operators.layout import Field, TableLayout
+from feedloom.session import run_side_by_side
+from feedloom.workspace import Scratch
 
+_VALUE_TYPES = {"text_value": "string", "number_value": "double", "time_value": "timestamp_ntz"}
+_CELL_SCHEMA = (
+    "table_name string, row_no bigint, column_name string, "
+    "text_value string, number_value double, time_value timestamp_ntz"
+)
+_LINK_SCHEMA = (
+    "entity string, table_name string, row_uid bigint, depth int, link_key string, link_value string, n_cells int"
+)
 
-def _stack(
-    spark: SparkSession,
-    tables: Iterable[tuple[Family, TableLayout]],
-    rows_of: Callable[[Family, TableLayout], DataFrame],
-    schema: str,
-) -> DataFrame:
-    parts = []
-    for family, layout in tables:
-        family.require_distinct_names()
-        parts.append(rows_of(family, layout))
-    return reduce(DataFrame.union, parts, empty_frame(spark, StructType.fromDDL(schema)))
+
+@dataclass(frozen=True)
+class LongForm:
+    """The ``rows`` of a long form, and each family's typed tables as :meth:`Family.tables` gives them."""
+
+    rows: DataFrame
+    families: list[dict[str, DataFrame]]
 
 
-def family_cells(spark: SparkSession, families: Iterable[Family]) -> DataFrame:
+def family_cells(spark: SparkSession, families: Sequence[Family], scratch: Scratch) -> LongForm:
     """One row per non-null cell of any table, with the value in the column for its own JSON type."""
 
-    def cells_of(family: Family, layout: TableLayout) -> DataFrame:
-        values = {column.name: column.value(F.col("record")) for column in layout.flat_fields}
-        if layout.parent:
-            values[link_column(layout.parent.name)] = F.col("link").cast("variant")
-        by_name = F.create_map(*(part for name, value in values.items() for part in (F.lit(name), value)))
-        rows = family.numbered(layout, {"cells": by_name.cast("map<string, variant>")}, "row_no")
-        is_date = F.col("key").isin([column.name for column in layout.flat_fields if column.is_date])
-        return rows.select(F.lit(layout.name), "row_no", F.explode("cells")).withColumn("is_date", is_date)
-
-    tables = ((family, layout) for family in families for layout in family.layouts)
-    schema = "table_name string, row_no bigint, column_name string, value variant, is_date boolean"
-    cells = _stack(spark, tables, cells_of, schema).withColumn("kind", J.json_kind(F.col("value")))
-
-    kind, is_date, text = F.col("kind"), F.col("is_date"), J.at_path(F.col("value"), (), "string")
-    values = {
-        "text_value": F.when(kind.isin("string", "boolean") & ~is_date, text),
-        "number_value": F.when(kind == "number", J.at_path(F.col("value"), (), "double")),
-        "time_value": F.when((kind == "string") & is_date, parse_timestamp(text)),
-    }
-    is_shown = kind.isin("string", "boolean", "number") & (~is_date | F.isnotnull("time_value"))
-    return cells.withColumns(values).where(is_shown).select("table_name", "row_no", "column_name", *values)
-
-
-def child_links(spark: SparkSession, families: Iterable[Family]) -> DataFrame:
+    def cells_of(table: NumberedTable) -> DataFrame:
+        layout, slots, schema = table.layout, table.columns | table.extras, table.rows.schema
+        link = [link_column(layout.parent.name)] if layout.parent else []
+        names = dict.fromkeys([*(column.name for column in layout.flat_fields), *link])
+        if not names:
+            return _stack(spark, [], _CELL_SCHEMA)
+        cells = (_cell(name, F.col(slots[name]), schema[slots[name]].dataType) for name in names)
+        return table.rows.select(F.lit(layout.name), "row_no", F.inline(F.array(*cells)))
+
+    wanted = [(family, layout) for family in families for layout in family.layouts]
+    stored = _store(spark, wanted, _cells_lost_by_typing, scratch)
+    cells = _stack(spark, list(map(cells_of, stored.values())), _CELL_SCHEMA)
+    return LongForm(cells.dropna("all", subset=list(_VALUE_TYPES)), _typed_tables(families, stored))
+
+
+def child_links(spark: SparkSession, families: Sequence[Family], scratch: Scratch) -> LongForm:
     """One row per child row of any table: its number, its link as text and how many plain cells it has.
 
     A key shows as text if it is a string or a whole number; other keys give a null ``link_value``.
     """
 
-    def links_of(family: Family, child: TableLayout) -> DataFrame:
-        values = F.array(*(column.raw(F.col("record")) for column in child.fields.values()))
-        rows = family.numbered(child, {"link": F.col("link").cast("variant"), "values": values}, "row_uid")
-        key_name = child.parent.key.name if child.parent.key else None
-        return rows.select(*map(F.lit, (family.root.name, child.name, child.depth, key_name)), "*")
-
-    tables = ((family, child) for family in families for child in family.children)
-    schema = (
-        "entity string, table_name string, depth int, link_key string, "
-        "link variant, values array<variant>, row_uid bigint"
-    )
-    link, link_type = F.col("link"), F.col("link_type")
-    link_value = F.when(link_type.isin("string", "integer"), J.at_path(link, (), "string")).when(
-        link_type == "number", F.regexp_substr(J.canonical_json(link), F.lit(r"\A-?\d+\z"))
-    )
-    plain_cells = F.filter("values", lambda value: J.is_filled(value) & ~J.is_array(value) & ~J.is_object(value))
-    return (
-        _stack(spark, tables, links_of, schema)
-        .withColumn("link_type", J.json_type(link))
-        .withColumns({"link_value": link_value, "n_cells": F.size(plain_cells)})
-        .select("entity", "table_name", "row_uid", "depth", "link_key", "link_value", "n_cells")
-    )
+    def links_of(family: Family, table: NumberedTable) -> DataFrame:
+        child, key = table.layout, table.layout.parent.key
+        names, link = (family.root.name, child.name), (child.depth, key.name if key else None)
+        return table.rows.select(*map(F.lit, names), "row_no", *map(F.lit, link), *table.extras.values())
+
+    wanted = [(family, child) for family in families for child in family.children]
+    stored = _store(spark, wanted, _link_summary, scratch)
+    links = _stack(spark, [links_of(family, stored[child]) for family, child in wanted], _LINK_SCHEMA)
+    return LongForm(links, _typed_tables(families, stored))
+
+
+def _store(
+    spark: SparkSession,
+    wanted: list[tuple[Family, TableLayout]],
+    extras_of: Callable[[TableLayout], dict[str, Column]],
+    scratch: Scratch,
+) -> dict[TableLayout, NumberedTable]:
+    for family in dict(wanted):
+        family.require_distinct_names()
+    tables = (family.numbered(layout, extras_of(layout)) for family, layout in wanted)
+    return {table.layout: table for table in run_side_by_side(spark, lambda table: table.stored(scratch), tables)}
+
+
+def _typed_tables(families: Sequence[Family], stored: dict[TableLayout, NumberedTable]) -> list[dict[str, DataFrame]]:
+    return [
+        {layout.name: (stored.get(layout) or family.numbered(layout)).typed() for layout in family.layouts}
+        for family in families
+    ]
+
+
+def _stack(spark: SparkSession, parts: list[DataFrame], schema: str) -> DataFrame:
+    return reduce(DataFrame.union, parts, empty_frame(spark, StructType.fromDDL(schema)))
+
+
+def _cells_lost_by_typing(layout: TableLayout) -> dict[str, Column]:
+    """The few cells that the typed table can't give back: of mixed kinds, converted, or displaced by a row number."""
+    row, parent = F.col("record"), layout.parent
+    numbers = {ordinal_column(table.name) for table in (layout, parent) if table}
+    lost = {column.name: column.read(row) for column in layout.flat_fields if column.name in numbers}
+    lost |= {column.name: column.raw(row) for column in layout.flat_fields if column.mixes_kinds}
+    if parent:
+        key, name = parent.key, link_column(parent.name)
+        lost.pop(name, None)
+        if key and (key.mixes_kinds or key.is_date or key.declared):
+            lost[name] = F.col("link")
+    return lost
+
+
+def _cell(name: str, value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, VariantType):
+        kind = J.json_kind(value)
+        found = {
+            "text_value": F.when(kind.isin("string", "boolean"), J.at_path(value, (), "string")),
+            "number_value": F.when(kind == "number", J.at_path(value, (), "double")),
+        }
+    elif isinstance(data_type, TimestampNTZType):
+        found = {"time_value": value}
+    else:
+        found = {"number_value" if isinstance(data_type, NumericType) else "text_value": value}
+    values = (found.get(place, F.lit(None)).cast(as_type).alias(place) for place, as_type in _VALUE_TYPES.items())
+    return F.struct(F.lit(name).alias("column_name"), *values)
+
+
+def _link_summary(child: TableLayout) -> dict[str, Column]:
+    values = F.array(*(column.raw(F.col("record")) for column in child.fields.values())).cast("array<variant>")
+    plain = F.filter(values, lambda value: J.is_filled(value) & ~J.is_array(value) & ~J.is_object(value))
+    return {"link_value": _link_text(child.parent.key), "n_cells": F.size(plain)}
+
+
+def _link_text(key: Field | None) -> Column:
+    link = F.col("link")
+    if not key:
+        return link.cast("string")
+    json_type = J.json_type(link)
+    text = F.when(json_type.isin("string", "integer"), J.at_path(link, (), "string"))
+    if "number" not in key.types:
+        return text
+    return text.when(json_type == "number", F.regexp_substr(J.canonical_json(link), F.lit(r"\A-?\d+\z")))

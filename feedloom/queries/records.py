@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedloom.bounded import small_frame
 from feedloom.operators import records as R
-from feedloom.operators.family import Family, split_records
-from feedloom.operators.long_forms import child_links, family_cells
+from feedloom.operators.family import split_records
+from feedloom.operators.long_forms import LongForm, child_links, family_cells
 from feedloom.operators.schema import Member, count_types, describe_schema, infer_schemas, read_typed, validate
 from feedloom.operators.tables import flatten_structs, objects_to_json
 from feedloom.plans.transform import transform_records
@@ -108,25 +106,25 @@ def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_names(read_records(spark, data_dir))
 
 
-def _deliver(spark: SparkSession, families: Iterable[Family], output_dir: str | None) -> None:
-    """Store every family as typed tables. Names that would become one are numbered apart."""
+def _deliver(spark: SparkSession, long_form: LongForm, output_dir: str | None) -> DataFrame:
+    """Store every family as typed tables and return the long form. Names that would become one are numbered apart."""
     destination = FolderDestination(spark, output_folder(spark, output_dir, "families"))
-    run_side_by_side(spark, lambda family: destination.replace(with_distinct_names(family.tables())), families)
+    run_side_by_side(spark, lambda tables: destination.replace(with_distinct_names(tables)), long_form.families)
+    return long_form.rows
 
 
 def normalize_nested(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every entity that has arrays as flat linked tables, and list each child row with its link."""
-    families = split_records(read_records(spark, data_dir), Scratch(spark)).values()
+    scratch = Scratch(spark)
+    families = split_records(read_records(spark, data_dir), scratch).values()
     nested = [family for family in families if family.children]
-    _deliver(spark, nested, output_dir)
-    return child_links(spark, nested)
+    return _deliver(spark, child_links(spark, nested, scratch), output_dir)
 
 
 def transform_entity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, entity: str = "order"
 ) -> DataFrame:
     """Store one entity's cleaned family as typed tables, and show it cell by cell."""
-    records = read_records(spark, data_dir).where(F.col("entity") == entity)
-    families = [result.family for result in transform_records(records, Scratch(spark)).values()]
-    _deliver(spark, families, output_dir)
-    return family_cells(spark, families)
+    records, scratch = read_records(spark, data_dir).where(F.col("entity") == entity), Scratch(spark)
+    families = [result.family for result in transform_records(records, scratch).values()]
+    return _deliver(spark, family_cells(spark, families, scratch), output_dir)
