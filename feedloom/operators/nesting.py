@@ -36,36 +36,47 @@ def explode_children(df: DataFrame, array: str, *carry: str | Column, position:
 
 
 def split_table(
-    df: DataFrame, name: str, order: Sequence[str] = ("seq",), rules: Rules = DEFAULT_RULES
+    df: DataFrame, name: str, order: Sequence[str] = ("seq",), rules: Rules = DEFAULT_RULES, check_keys: bool = False
 ) -> dict[str, DataFrame]:
     """A flat root and one flat child table per list of structs at any depth, parents first.
 
     A child is named ``{parent}_{column}``. It has its parent's key, or else row number, in
     ``{parent}_row_id``, and a row number of its own. The root has one only if its children need it.
+
+    ``check_keys`` is for keys that are only guessed. It counts each parent's distinct keys, and where one is
+    null or repeated, the children get the parent's row number too, under the parent's name for it.
     """
-    tables = list(_split(with_order_range(df, order[0]), name, list(order), 0, rules))
+    tables = list(_split(with_order_range(df, order[0]), name, list(order), 0, rules, check_keys))
     names = [table for table, _ in tables]
     require_distinct(names, names, "arrays")
     return dict(tables)
 
 
 def _split(
-    rows: DataFrame, name: str, order: list[str], depth: int, rules: Rules
+    rows: DataFrame, name: str, order: list[str], depth: int, rules: Rules, check_keys: bool
 ) -> Iterator[tuple[str, DataFrame]]:
     flat = flatten_structs(rows)
     key = detect_key(rules.link_keys_at(depth), name, flat.columns)
     arrays = [field.name for field in array_columns(flat) if _forms_table(field.dataType.elementType, rules)]
+    by_number = bool(arrays) and (not key or (check_keys and not _names_each_row(flat, key)))
     numbered = flat
-    if depth or (arrays and not key):
+    if depth or by_number:
         numbered = flat.withColumn(ordinal_column(name), ordinal(order, range_sizes(flat)))
     yield name, drop_arrays(numbered).drop(RANGE, *(order if depth else ()))
 
     child_order = [f"_order_{index}" for index in range(len(order) + 1)]
     place = [column(old).alias(new) for old, new in zip(order, child_order, strict=False)]
-    link = column(key or ordinal_column(name)).alias(link_column(name))
+    links = [column(key or ordinal_column(name)).alias(link_column(name))]
+    if key and by_number:
+        links.append(column(ordinal_column(name)))
+    parents = numbered if by_number else flat
     for array in arrays:
-        children = explode_children(flat if key else numbered, array, RANGE, *place, link, position=child_order[-1])
-        yield from _split(children, child_table(name, array), child_order, depth + 1, rules)
+        children = explode_children(parents, array, RANGE, *place, *links, position=child_order[-1])
+        yield from _split(children, child_table(name, array), child_order, depth + 1, rules, check_keys)
+
+
+def _names_each_row(rows: DataFrame, key: str) -> bool:
+    return rows.agg(F.count_distinct(column(key)) == F.count("*")).first()[0]
 
 
 def _forms_table(element_type: T.DataType, rules: Rules) -> bool:

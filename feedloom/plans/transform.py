@@ -91,5 +91,5 @@ def transform_table(
         .transform(tables.coerce_dates, rules)
     )
     # Every table reads the cleaned root, which would otherwise be deduplicated again for each.
-    family = split_table(stage(cleaned, "cleaned"), name, order, rules)
+    family = split_table(stage(cleaned, "cleaned"), name, order, rules, check_keys=True)
     return {table: tables.objects_to_json(rows) for table, rows in family.items()}

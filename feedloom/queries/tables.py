@@ -85,7 +85,10 @@ def renest_family(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def clean_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The root table that the cleaning rules make of the decoded orders, with its date columns named."""
+    """The root table that the cleaning rules make of the decoded orders, with its date columns named.
+
+    If an order has no id, the table also has the row number that its lines join on.
+    """
     rules = Rules(date_columns=("order_date", "delivery_date"))
     family = transform_table(read_table(spark, data_dir, "order_records"), "order", rules=rules)
     return tables.normalize_columns(family["order"])
