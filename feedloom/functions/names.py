@@ -76,6 +76,11 @@ def ordinal_column(table: str) -> str:
     return f"__{table}_row_uid__"
 
 
+def folded_column(table: str) -> str:
+    """The map that holds a table's cells by name, if they have too many names for a column each."""
+    return f"__{table}_cells__"
+
+
 def source_columns(names: Sequence[str], is_child: bool) -> list[str]:
     """A synced table's columns without those added at its end: a child's link, and any row numbers."""
     own = list(names)

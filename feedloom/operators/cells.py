@@ -6,6 +6,7 @@ goes through an interpreted loop that is about five times slower but needs no de
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -83,6 +84,22 @@ def cell_array() -> Column:
     return let(cells, lambda found: F.when(has_objects(found), _cells_below(found)).otherwise(found))
 
 
+def plain_cell_map(without: Collection[str]) -> Column:
+    """The cells of ``record`` that are neither null nor arrays, by name. Of two with one name the later counts."""
+
+    def first_of_each_name(cells: Column) -> Column:
+        def by_names(names: Column) -> Column:
+            firsts = F.filter(cells, lambda cell, at: F.array_position(names, cell["key"]) == at + 1)
+            return F.when(F.size(F.array_distinct(names)) == F.size(names), cells).otherwise(firsts)
+
+        return let(cells["key"], by_names)
+
+    def is_wanted(cell: Column) -> Column:
+        return J.is_filled(cell["value"]) & ~J.is_array(cell["value"]) & ~cell["key"].isin(list(without))
+
+    return F.map_from_entries(F.filter(let(F.reverse(cell_array()), first_of_each_name), is_wanted))
+
+
 def filled_cells(records: DataFrame, *carry: str | Column) -> DataFrame:
     """One row per cell that isn't null: ``carry``, ``column_name`` and ``value``."""
     return explode_cells(records, *carry).where(J.is_filled(F.col("value"))).drop("opens_record")

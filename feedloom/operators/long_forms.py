@@ -15,7 +15,8 @@ from pyspark.sql.types import DataType, NumericType, StructType, TimestampNTZTyp
 
 from feedloom.bounded import empty_frame
 from feedloom.functions import json_values as J
-from feedloom.functions.names import link_column, ordinal_column
+from feedloom.functions.names import folded_column, link_column, ordinal_column
+from feedloom.operators.cells import plain_cell_map
 from feedloom.operators.family import Family, NumberedTable
 from feedloom.operators.layout import Field, TableLayout
 from feedloom.session import run_side_by_side
@@ -51,9 +52,16 @@ def family_cells(spark: SparkSession, families: Sequence[Family], scratch: Scrat
         cells = (_cell(name, F.col(slots[name]), schema[slots[name]].dataType) for name in names)
         return table.rows.select(F.lit(layout.name), "row_no", F.inline(F.array(*cells)))
 
+    def folded_cells_of(table: NumberedTable) -> DataFrame:
+        name = table.layout.name
+        entries = table.rows.select("row_no", F.explode(table.columns[folded_column(name)]))
+        cell = _cell(F.col("key"), F.col("value"), VariantType())
+        return entries.select(F.lit(name), "row_no", F.inline(F.array(cell)))
+
     wanted = [(family, layout) for family in families for layout in family.layouts]
     stored = _store(spark, wanted, _cells_lost_by_typing, scratch)
-    cells = _stack(spark, list(map(cells_of, stored.values())), _CELL_SCHEMA)
+    folded = [folded_cells_of(table) for table in stored.values() if table.layout.is_folded]
+    cells = _stack(spark, [*map(cells_of, stored.values()), *folded], _CELL_SCHEMA)
     return LongForm(cells.dropna("all", subset=list(_VALUE_TYPES)), _typed_tables(families, stored))
 
 
@@ -111,7 +119,7 @@ def _cells_lost_by_typing(layout: TableLayout) -> dict[str, Column]:
     return lost
 
 
-def _cell(name: str, value: Column, data_type: DataType) -> Column:
+def _cell(name: str | Column, value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, VariantType):
         kind = J.json_kind(value)
         found = {
@@ -129,7 +137,10 @@ def _cell(name: str, value: Column, data_type: DataType) -> Column:
 def _link_summary(child: TableLayout) -> dict[str, Column]:
     values = F.array(*(column.raw(F.col("record")) for column in child.fields.values())).cast("array<variant>")
     plain = F.filter(values, lambda value: J.is_filled(value) & ~J.is_array(value) & ~J.is_object(value))
-    return {"link_value": _link_text(child.parent.key), "n_cells": F.size(plain)}
+    n_cells = F.size(plain)
+    if child.is_folded:
+        n_cells += F.coalesce(F.array_size(F.map_keys(plain_cell_map(without=child.fields))), F.lit(0))
+    return {"link_value": _link_text(child.parent.key), "n_cells": n_cells}
 
 
 def _link_text(key: Field | None) -> Column:

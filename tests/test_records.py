@@ -125,7 +125,7 @@ def test_names_that_would_collide_are_read_and_stored_apart(spark, tmp_path):
         assert stored == {"orders": [("b", "a", "c", 9, 0)], "order_stops": [(1, 0, 0)], "order_stops_2": [(0, 0)]}
 
 
-def test_two_hundred_thousand_one_off_paths_fail_no_job_and_no_other_entity(spark, tmp_path, caplog):
+def test_two_hundred_thousand_one_off_paths_fail_no_job_and_no_other_entity(spark, tmp_path):
     write_log(spark, tmp_path, *records_keyed_by_data(), entity="order")
     write_log(spark, tmp_path, {"lines": [{"n": 1}]}, entity="other")
     folder = str(tmp_path)
@@ -138,7 +138,8 @@ def test_two_hundred_thousand_one_off_paths_fail_no_job_and_no_other_entity(spar
     assert schema.simpleString() == "struct<attrs:map<string,variant>,id:bigint>"
 
     assert rows_of(normalize_nested(spark, folder).select("table_name")) == [("other_lines",)]
-    assert "order can't be split into tables" in caplog.text
+    orders = split_records(read_records(spark, folder), Scratch(spark))["order"].tables()["order"]
+    assert rows_of(orders.groupBy(F.size("__order_cells__")).count()) == [(200, 1_000)]
 
 
 def test_a_rare_code_is_unusual_however_long_it_is(spark):
