@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections import defaultdict
 from collections.abc import Mapping
@@ -12,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.bounded import collect_metadata
-from feedloom.llm.arrays import model_column
+from feedloom.bounded import collect_metadata, small_frame
+from feedloom.llm.arrays import model_column, slices
 from feedloom.llm.learning import sigmoid
 from feedloom.llm.samples import collect_texts, draw, known_labels, with_texts
 from feedloom.llm.text_cnn import TextCnn
@@ -24,6 +25,7 @@ DEFAULT_THRESHOLD = 0.5
 _THRESHOLD_STEPS = 100
 # The network never sees the labels of these documents, so its scores on them are as on new ones.
 _FOR_CALIBRATION = "pmod(xxhash64('calibration', string(doc_id)), 8) = 0"
+_FOLDS = 4
 
 
 @dataclass(frozen=True)
@@ -46,22 +48,25 @@ def train_toxicity(
     max_example_bytes: int = 20 * 2**20,
     min_toxic_per_language: int = 10,
 ) -> ToxicityModel:
-    """Train on a sample of the labelled documents, and calibrate on all of an eighth that is set aside.
+    """Train on a sample of the labelled documents, and calibrate on all of them.
 
     The sample has at most ``max_examples`` whole texts, up to half of them from each class, and at most
     ``max_example_bytes``. Null labels and labels of unknown documents are ignored; with none left, every text
-    scores 0.5. A ``lang`` with ``min_toxic_per_language`` toxic documents among those set aside gets the threshold
-    with the best F1 there.
+    scores 0.5. A ``lang`` with ``min_toxic_per_language`` toxic documents gets the threshold with the best F1 over
+    all its labelled documents; any other has :data:`DEFAULT_THRESHOLD`.
+
+    A network is too sure of the texts that it has learned, so for calibration those are scored by cross-validation.
+    Leaving them out instead would remove most toxic documents, since the sample favours the rarer class.
     """
     with Scratch(documents.sparkSession) as scratch:
         known = scratch.stage(known_labels(labels, label, documents), "labels")
         training = known.where(f"NOT {_FOR_CALIBRATION}")
         n_toxic, n_clean = training.selectExpr("count_if(label)", "count_if(NOT label)").first()
         toxic, clean = (draw(training.where(side), max_examples // 2) for side in ("label", "NOT label"))
-        network = _trained(collect_texts(with_texts(toxic.union(clean), documents), max_examples, max_example_bytes))
-        model = ToxicityModel(network, math.log((n_toxic + 1) / (n_clean + 1)))
+        sample = collect_texts(with_texts(toxic.union(clean), documents), max_examples, max_example_bytes)
+        model = ToxicityModel(_trained(sample), math.log((n_toxic + 1) / (n_clean + 1)))
 
-        scored = score_toxicity(documents.where(_FOR_CALIBRATION), model).select("doc_id", "lang", "score")
+        scored = _scores_as_if_new(documents, model, sample)
         return replace(model, thresholds=calibrate(scored.join(known, "doc_id"), min_toxic_per_language))
 
 
@@ -100,6 +105,30 @@ def _trained(sample: pa.Table) -> TextCnn:
     return network
 
 
+def _scores_as_if_new(documents: DataFrame, model: ToxicityModel, sample: pa.Table) -> DataFrame:
+    """``(doc_id, lang, score)`` of every document, each by a network that has learned no copy of its text."""
+    learned = small_frame(
+        documents.sparkSession, _cross_validated(sample, model.prior).items(), "digest string, fold_score double"
+    )
+    digest = F.expr("sha2(binary(coalesce(text, '')), 256) AS digest")
+    scored = documents.select("doc_id", "lang", digest, "text").transform(score_toxicity, model)
+    joined = scored.join(F.broadcast(learned), "digest", "left")
+    return joined.selectExpr("doc_id", "lang", "coalesce(fold_score, score) AS score")
+
+
+def _cross_validated(sample: pa.Table, prior: float) -> dict[str, float]:
+    """By its SHA-256, the score of each text from a network trained on the other folds. Equal texts share a fold."""
+    digests = np.array([hashlib.sha256(text.as_py() or b"").hexdigest() for text in sample["text"].cast("binary")])
+    folds = np.array([int(digest, 16) % _FOLDS for digest in digests])
+    scores = {}
+    for fold in np.unique(folds):
+        model = ToxicityModel(_trained(sample.filter(folds != fold)), prior)
+        parts = slices(sample["text"].filter(folds == fold).combine_chunks())
+        found = (score for part in parts for score in model.score(part).to_pylist())
+        scores.update(zip(digests[folds == fold].tolist(), found, strict=True))
+    return scores
+
+
 def _threshold(model: ToxicityModel) -> Column:
     own = (F.when(F.col("lang").cast("string") == lang, threshold) for lang, threshold in model.thresholds.items())
     return F.coalesce(*own, F.lit(DEFAULT_THRESHOLD))

@@ -92,3 +92,20 @@ def test_each_language_with_enough_cases_gets_its_own_threshold(spark):
     cases = [("de", 0.1, False), ("de", 0.3, True), ("fr", 0.7, False), ("fr", 0.9, True), (None, 1.0, True)] * 10
     scored = small_frame(spark, [*cases, ("es", 1.0, True)], "lang string, score double, label boolean")
     assert calibrate(scored, min_toxic=10) == pytest.approx({"de": 0.2, "fr": 0.8}, abs=0.011)
+
+
+@pytest.mark.parametrize("max_examples", [8_000, 60])
+def test_every_label_counts_for_the_threshold_of_a_rare_language(spark, max_examples):
+    texts = [prose(seed) + f" {INSULT} the" * (seed % 3 == 0) for seed in range(300)]
+    corpus = documents(spark, texts, langs=["fr"] * 30 + ["es"] * 27 + ["en"] * 243)
+    given = labels(spark, [(seed, int(seed % 3 == 0)) for seed in range(300)])
+    assert set(train_toxicity(corpus, given, max_examples=max_examples).thresholds) == {"en", "fr"}
+
+
+def test_thresholds_are_not_chosen_on_memorized_labels(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr("feedloom.llm.toxicity.calibrate", lambda scored, _: seen.extend(scored.collect()) or {})
+    # Each text is there five times, and nothing in it tells its label.
+    corpus = documents(spark, [prose(seed) for seed in range(100)] * 5)
+    train_toxicity(corpus, labels(spark, [(doc_id, doc_id % 2) for doc_id in range(500)]))
+    assert len(seen) == 500 and np.mean([(row.score >= 0.5) == row.label for row in seen]) < 0.7
