@@ -124,12 +124,11 @@ def shard_places(spark: SparkSession, data_dir: str, n_shards: int = 8) -> DataF
     """Each document's shard and slot, with its size (bytes plus a separator) and the checksum of those bytes.
 
     The ``law`` of these shards is ``rows``: their counts are at most one apart. They are dealt anew when their
-    number changes, so there is no ``grown_shard``.
+    number changes, so there is no ``grown_shard``. Size and checksum are those of the texts as they leave the shuffle.
     """
     content = "binary(coalesce(text, ''))"
-    digests = read_table(spark, data_dir, "documents").selectExpr(
-        "doc_id", f"octet_length({content}) + 1L AS size", f"crc32({content}) AS text_crc32"
-    )
-    sharded = sharding.assign_shards(stage(digests, "digests"), n_shards, order=digests.columns)
+    digests = {"size": F.expr(f"octet_length({content}) + 1L"), "text_crc32": F.expr(f"crc32({content})")}
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    sharded = sharding.assign_shards(documents, n_shards, order=["doc_id", *digests.values()])
     places = ("'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "row_number")
-    return sharded.selectExpr(*digests.columns, *places)
+    return sharded.withColumns(digests).selectExpr("doc_id", *digests, *places)

@@ -64,6 +64,16 @@ def test_the_query_describes_every_text(spark, tmp_path):
     assert_even_and_gapless(result, len(ODD_TEXTS), 8)
 
 
+def test_the_query_describes_the_texts_that_leave_the_shuffle(spark, tmp_path, monkeypatch):
+    def damaging(rows, *args, **kwargs):
+        # The damage is made up for this test.
+        return assign_shards(rows, *args, **kwargs).withColumn("text", F.substring("text", 1, 3))
+
+    monkeypatch.setattr(queries.sharding, "assign_shards", damaging)
+    documents(spark, ["whole text"]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert by_id(queries.shard_places(spark, str(tmp_path)), "size", "text_crc32") == {0: (4, zlib.crc32(b"who"))}
+
+
 def test_the_files_of_a_shard_hold_its_slots_in_order(spark, tmp_path):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_shards(assign_shards(spark.range(600).toDF("doc_id"), 2), f"{tmp_path}/shards")
