@@ -9,17 +9,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedloom.bounded import empty_frame
+from feedloom.bounded import collect_metadata, empty_frame
 from feedloom.files import Location, Notes
 from feedloom.functions import json_values as J
 from feedloom.functions.names import folder_name, numbered_apart, require_distinct
 from feedloom.operators.dedup import keep_last
-from feedloom.operators.family import of_entity, stage_by_entity
+from feedloom.operators.family import of_entity, stage_by_entity, staged_bytes
 from feedloom.operators.layout import TableLayout, plan_tables, take_census
 from feedloom.operators.ordinals import RANGE
 from feedloom.operators.records import ARRIVAL, key_cell
@@ -50,6 +51,8 @@ _STORED_TYPES = {
     "text": ({"integer", "number", "boolean", "string"}, T.StringType()),
 }
 _UNCLEANED = Rules(date_columns=())
+# Of all an entity's tables together. Each bucket that a merge touches costs a task and a file in every table.
+_BYTES_PER_BUCKET = 16 * 2**20
 
 
 @dataclass
@@ -104,6 +107,13 @@ class StoredEntity:
                 changes.append(SchemaChange(self.name, layout.name, name, before, after))
         return changes
 
+    def grow_to(self, n_bytes: int) -> bool:
+        """Double the buckets until they hold this much, and say whether that added any."""
+        before = self.n_buckets
+        while self.n_buckets * _BYTES_PER_BUCKET < n_bytes:
+            self.n_buckets *= 2
+        return self.n_buckets > before
+
 
 def _narrowest(json_types: Collection[str]) -> str:
     return next(name for name, (held, _) in _STORED_TYPES.items() if held.issuperset(json_types))
@@ -114,12 +124,15 @@ class EvolvingStore:
 
     A child's :data:`PARENT_ID` is the :data:`ROW_ID` of exactly its own parent. Names keep their dots and case; only
     one that Spark would take for another is numbered in the files.
+
+    Unless ``n_buckets`` fixes their number, an entity's buckets double as it grows. Only a merge that doubles them
+    rewrites all its rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, n_buckets: int | None = None) -> None:
         self.spark = spark
         self.folder = Location(spark, path)
-        self._n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._n_buckets = n_buckets
 
     def entities(self) -> list[StoredEntity]:
         return list(filter(None, (self._described(self.folder / name) for name in self.folder.names())))
@@ -127,8 +140,8 @@ class EvolvingStore:
     def table(self, entity: StoredEntity, name: str) -> BucketedTable:
         own = [T.StructField(c.stored_name, _STORED_TYPES[c.stored_type][1]) for c in entity.tables[name].values()]
         path = self.folder / folder_name(entity.name) / "tables" / folder_name(name)
-        placed_by = run_of(F.substring_index(RECORD_KEY, "/", 1))
-        return BucketedTable(self.spark, str(path), T.StructType([*own, *_ADDED]), placed_by, entity.n_buckets)
+        schema, placed_by = T.StructType([*own, *_ADDED]), run_of(F.substring_index(RECORD_KEY, "/", 1))
+        return BucketedTable(self.spark, str(path), schema, placed_by, entity.n_buckets, least_buckets=entity.n_buckets)
 
     def merge(self, records: DataFrame, batch: int) -> list[SchemaChange]:
         """Merge a batch of records of any entities, and log and return the schema changes that it brings.
@@ -138,12 +151,15 @@ class EvolvingStore:
         """
         with Scratch(self.spark) as scratch:
             staged = stage_by_entity(records, scratch)
-            census = take_census(staged.withColumn(RANGE, F.lit(0)))
+            names = collect_metadata(staged.select("entity").distinct(), "entities")
+            scans = {name: of_entity(staged, name) for (name,) in names}
+            # A single scan would pack the files of the largest entity into the fewest tasks.
+            census = take_census(reduce(DataFrame.union, scans.values(), staged.limit(0)).withColumn(RANGE, F.lit(0)))
 
             def merge_entity(name: str) -> list[SchemaChange]:
                 layouts = plan_tables(name, census[name], _UNCLEANED)
-                entity, changes = self._evolve(layouts, batch)
-                self._merge_rows(entity, layouts, of_entity(staged, name), scratch)
+                entity, changes = self._evolve(layouts, batch, staged_bytes(staged, name))
+                self._merge_rows(entity, layouts, scans[name], scratch)
                 return changes
 
             changes = [change for own in run_side_by_side(self.spark, merge_entity, census) for change in own]
@@ -159,12 +175,14 @@ class EvolvingStore:
             columns |= {name: StoredColumn(**column) for name, column in columns.items()}
         return StoredEntity(**note)
 
-    def _evolve(self, layouts: list[TableLayout], batch: int) -> tuple[StoredEntity, list[SchemaChange]]:
+    def _evolve(self, layouts: list[TableLayout], batch: int, n_bytes: int) -> tuple[StoredEntity, list[SchemaChange]]:
         root, *children = layouts
         require_distinct([f"{c.parent.name}: {c.source.name}" for c in children], [c.name for c in children], "arrays")
         folder, key = self.folder / folder_name(root.name), detect_key(LAST_KEYS, root.name, root.fields)
-        entity = self._described(folder) or StoredEntity(root.name, key, self._n_buckets)
-        if changes := [change for layout in layouts for change in entity.absorb(layout, batch)]:
+        entity = self._described(folder) or StoredEntity(root.name, key, self._n_buckets or 1)
+        changes = [change for layout in layouts for change in entity.absorb(layout, batch)]
+        has_grown = not self._n_buckets and entity.grow_to(n_bytes + (folder.size() if folder.exists() else 0))
+        if changes or has_grown:
             Notes(folder / "schemas").add(asdict(entity))
         return entity, changes
 
@@ -175,7 +193,7 @@ class EvolvingStore:
         key = key_cell(F.lit(entity.key)) if entity.key else row_id
         no_parent = F.lit(None).cast("string")
         keyed = records.select(key, *ARRIVAL, row_id, no_parent, "record").toDF(*_ADDED.names, "record")
-        buckets, winners = root.buckets_of(keyed), keyed
+        buckets, winners = root.buckets_of(keyed) if root.n_buckets > 1 else {0}, keyed
         if entity.key:
             # A stored record competes as a row without content. Its own twin beats it, as a repeated merge needs.
             stored = root.read(buckets).select(*_ADDED.names).unionByName(keyed, allowMissingColumns=True)
@@ -187,19 +205,22 @@ class EvolvingStore:
             table, layout = self.table(entity, name), next((found for found in layouts if found.name == name), None)
             rows = empty_frame(self.spark, table.schema)
             if layout:
-                cells = (_cell(layout, own).cast(to.dataType) for own, to in zip(entity.tables[name], table.schema))
+                cells = (_cell(layout, own, to.dataType) for own, to in zip(entity.tables[name], table.schema))
                 rows = _rows_of(layout, winners).select(*cells, *_ADDED.names).toDF(*table.schema.names)
             table.merge(rows, winners.select(RECORD_KEY), buckets)
 
         run_side_by_side(self.spark, merge_table, entity.tables)
 
 
-def _cell(layout: TableLayout, name: str) -> Column:
-    """A column's plain JSON value in ``record``. Arrays, objects and columns that the batch lacks give null."""
+def _cell(layout: TableLayout, name: str, stored_as: T.DataType) -> Column:
+    """A column's typed value in ``record``. Arrays, objects and columns that the batch lacks give null."""
     if name not in layout.fields:
-        return F.lit(None)
-    value = layout.fields[name].raw(F.col("record"))
-    return F.when(~(J.is_object(value) | J.is_array(value)), value)
+        return F.lit(None).cast(stored_as)
+    found, record = layout.fields[name], F.col("record")
+    if len(found.paths) == 1 and found.types <= {*J.SPARK_TYPES, None}:
+        return J.at_path(record, min(found.paths), stored_as.simpleString())
+    value = found.raw(record)
+    return F.when(~(J.is_object(value) | J.is_array(value)), value).cast(stored_as)
 
 
 def _rows_of(layout: TableLayout, roots: DataFrame) -> DataFrame:

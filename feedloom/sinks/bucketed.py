@@ -47,24 +47,33 @@ class BucketedTable:
     two sides. A merge fills the ones not in use and then switches all of them with one note, so a run that stops
     changes nothing. Only one run may merge at a time.
 
-    The number of buckets is fixed by the first write, by default to ``spark.sql.shuffle.partitions``. The schema
-    may gain columns and wider types from merge to merge; untouched buckets are converted as they are read.
+    The number of buckets is set by the first write, by default to ``spark.sql.shuffle.partitions``. A table that has
+    fewer than ``least_buckets`` is rewritten whole into that many by its next merge. The schema may gain columns and
+    wider types from merge to merge; untouched buckets are converted as they are read.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, placed_by: Column, n_buckets: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        placed_by: Column,
+        n_buckets: int | None = None,
+        least_buckets: int = 1,
     ) -> None:
         self.spark = spark
         self.schema = schema
         self._rows = Location(spark, path) / "rows"
         self._commits = Notes(Location(spark, path) / "commits")
         wanted = {"n_buckets": n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))}
-        self.n_buckets = (self._commits.latest() or wanted)["n_buckets"]
+        self.n_buckets = max((self._commits.latest() or wanted)["n_buckets"], least_buckets)
         self._bucket = F.pmod(F.xxhash64(placed_by), F.lit(self.n_buckets))
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of some buckets."""
         commit, folders = self._last_commit(), defaultdict(list)
+        if buckets is not None and commit.n_buckets != self.n_buckets:
+            return self.read().where(self._bucket.isin(list(buckets)))
         for bucket, side, version in commit.buckets:
             if buckets is None or bucket in buckets:
                 folders[commit.schemas[version]].append(f"{self._rows}/{_BUCKET}={bucket}/{_SIDE}={side}")
@@ -85,7 +94,9 @@ class BucketedTable:
 
         Null matches null, and repeating a merge changes nothing. Pass the keys' ``buckets`` if they are known.
         """
-        if buckets := set(self.buckets_of(keys) if buckets is None else buckets):
+        if self._last_commit().n_buckets != self.n_buckets:
+            self.create(match_keys(self.read(), keys, "left_anti").unionByName(rows))
+        elif buckets := set(self.buckets_of(keys) if buckets is None else buckets):
             self._replace(buckets, match_keys(self.read(buckets), keys, "left_anti").unionByName(rows))
 
     def _last_commit(self) -> _Commit:
@@ -110,4 +121,4 @@ class BucketedTable:
         version = schemas.index(self.schema.json())
         entries = [entry for entry in commit.buckets if entry[0] not in buckets]
         entries += [[bucket, int(bucket in to_second_side), version] for bucket in json.loads(filled.get["buckets"])]
-        self._commits.add(asdict(_Commit(commit.n_buckets, schemas, sorted(entries))))
+        self._commits.add(asdict(_Commit(self.n_buckets, schemas, sorted(entries))))

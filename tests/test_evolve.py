@@ -46,3 +46,41 @@ def test_batches_add_columns_and_tables_widen_types_and_survive_a_stop(spark, tm
     assert_same_rows(lines.join(root, lines[PARENT_ID] == root[ROW_ID]).select("q", "n"), [(2, 2.0)])
     assert_same_rows(gifts.join(root, gifts[PARENT_ID] == root[ROW_ID]).select("g", "n"), [(8, 0.25)])
     assert fees.isEmpty()
+
+
+def test_a_small_entity_gets_one_file_per_table_whatever_the_shuffle_partitions(spark, tmp_path):
+    store = EvolvingStore(spark, str(tmp_path))
+    store.merge(records(spark, *({"id": f"k{n}", "lines": [{"q": n}]} for n in range(100))), 1)
+
+    [entity] = store.entities()
+    tables = [store.table(entity, name).read() for name in entity.tables]
+    assert [(table.count(), len(table.inputFiles())) for table in tables] == [(100, 1), (100, 1)]
+
+
+def test_buckets_multiply_as_an_entity_grows_and_a_stop_meanwhile_loses_nothing(spark, tmp_path, monkeypatch):
+    def batch(first_seq, numbers):
+        made = records(spark, *({"id": f"k{n}", "lines": [{"q": first_seq}]} for n in numbers))
+        return made.withColumn("seq", F.col("seq") + first_seq)
+
+    def merge_only_the_root(table, *arguments, merge=BucketedTable.merge):
+        if "id" not in table.schema.names:
+            raise InterruptedError
+        merge(table, *arguments)
+
+    store = EvolvingStore(spark, str(tmp_path))
+    store.merge(batch(100, range(40)), 1)
+    second = batch(200, [0, 40]).union(batch(0, [1]))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("feedloom.plans.evolve._BYTES_PER_BUCKET", 2_048)
+        patch.setattr(BucketedTable, "merge", merge_only_the_root)
+        store.merge(second, 2)
+    store.merge(second, 2)
+
+    [entity] = store.entities()
+    files_before = set(store.table(entity, "thing_lines").read().inputFiles())
+    store.merge(batch(300, [2]), 3)
+
+    root, lines = (store.table(entity, name).read() for name in entity.tables)
+    assert len(files_before) > 1 and len(files_before - set(lines.inputFiles())) == 1
+    expected = [(f"k{n}", {0: 200, 2: 300, 40: 200}.get(n, 100)) for n in range(41)]
+    assert_same_rows(lines.join(root, lines[PARENT_ID] == root[ROW_ID], "full").select("id", "q"), expected)
