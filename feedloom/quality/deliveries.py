replay_conflicts: shuffle a digest of each version, not its product list

Symptom: replay_conflicts wrote and read 143 MB of shuffle for 42 MB of orders.
Evidence: 118 MB came from the first aggregation, whose grouping key held every delivery's whole product list, although the lists are only compared.
Fix: Group by the SHA-256 digest of the compared columns. Nulls, empty lists, list order and signed zeros compare as before, and a hot order is still reduced before each shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 287 -> 257 s, shuffle 1.43 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 369 -> 134 MB; at 6 GB of input CPU 839 -> 755 s, shuffle 8.63 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.65 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 705 -> 403 MB; with hot keys, at 1 GB of input CPU 319 -> 279 s, shuffle 1.43 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 369 -> 134 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions import json_values as J
+from feedloom.functions.digests import comparison_key
 from feedloom.operators.cells import filled_cells
 from feedloom.operators.ordinals import order_borders, with_predecessor
 from feedloom.operators.records import key_cell, with_key_name
@@ -52,10 +53,11 @@ def replay_conflicts(deliveries: DataFrame, key: str, compared: Sequence[str]) -
 
     A version is ``state`` together with the ``compared`` columns. The effect is ``lost`` (became active
     later), ``not_retired`` (became inactive later), ``stale`` (was revised) or ``none``.
+    The ``compared`` columns go through the shuffle only as their :func:`comparison_key`.
     """
     versions = (
         deliveries.where(F.isnotnull(key))
-        .groupBy(key, "state", *compared)
+        .groupBy(key, "state", comparison_key(deliveries, compared).alias("_content"))
         .agg(F.count("*").alias("n_rows"), F.min("seq").alias("earliest"), F.max("seq").alias("latest"))
     )
     keys = versions.groupBy(key).agg(

@@ -6,11 +6,13 @@ import json
 import math
 from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 
 from feedloom.bounded import small_frame
 from feedloom.operators.records import records_of_log
+from feedloom.session import session_settings
 from feedloom.sources.landed import SCHEMAS
 from feedloom.sources.responses import RESPONSE_SCHEMA
 
@@ -54,6 +56,20 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_by(df):
+    """Run a DataFrame, and add up the ``rows`` and uncompressed ``bytes`` that its shuffles wrote."""
+    with session_settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        df.collect()
+    total, nodes = SimpleNamespace(rows=0, bytes=0), [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            total.rows += node.metrics().apply("shuffleRecordsWritten").value()
+            total.bytes += node.metrics().apply("dataSize").value()
+    return total
+
+
 def _text(value):
     return value if value is None or isinstance(value, str) else json.dumps(value)
 
