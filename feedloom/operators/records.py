@@ -38,6 +38,11 @@ def records_of_log(log: DataFrame) -> DataFrame:
     return _with_record(log, _record_or_error()).where(F.isnotnull("record"))
 
 
+def log_arrival() -> Column:
+    """The arrival order of a log as one number, since each row holds a single record. A null ``seq`` comes first."""
+    return F.coalesce("seq", F.lit(-(2**63)))
+
+
 def _with_record(log: DataFrame, record: Column) -> DataFrame:
     return with_costly_column(log, "record", record).withColumn("position", F.lit(0))
 
@@ -135,12 +140,17 @@ def keep_first_per_key(records: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     return kept.drop("_key")
 
 
-def dedup_records(records: DataFrame) -> DataFrame:
-    """Keep the first of each entity's equal records, adding ``n_copies`` and the ``last_seq`` among them."""
+def dedup_records(records: DataFrame, arrival: Column | None = None) -> DataFrame:
+    """Keep the first of each entity's equal records, adding ``n_copies`` and the ``last_seq`` among them.
+
+    ``arrival`` orders the records, by default by ``seq`` and ``position``. Every kept column takes a copy
+    of it through the shuffle, so pass the shorter :func:`log_arrival` for the records of a log.
+    """
     # A digest hardly compresses in a shuffle, where its hex digits would cost twice as much as its bytes.
-    keyed = records.withColumn("_key", F.unhex(J.fingerprint(F.col("record"))))
-    kept = keep_first(keyed, ["entity", "_key"], ARRIVAL, n_copies=F.count("*"), last_seq=F.max("seq"))
-    return kept.drop("_key")
+    key = F.unhex(J.fingerprint(F.col("record")))
+    keyed = records.withColumns({"_key": key, "_arrival": F.struct(*ARRIVAL) if arrival is None else arrival})
+    kept = keep_first(keyed, ["entity", "_key"], ["_arrival"], n_copies=F.count("*"), last_seq=F.max("seq"))
+    return kept.drop("_key", "_arrival")
 
 
 def dedup_last(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -71,7 +71,8 @@ def dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first of each set of records that are equal as JSON values."""
-    return R.dedup_records(read_records(spark, data_dir)).select("seq", "entity", "payload", "n_copies", "last_seq")
+    kept = R.dedup_records(read_records(spark, data_dir), R.log_arrival())
+    return kept.select("seq", "entity", "payload", "n_copies", "last_seq")
 
 
 def dedup_last(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom.bounded import small_frame
-from feedloom.operators.records import dedup_records, records_of_log
+from feedloom.operators.records import dedup_records, log_arrival, records_of_log
 from feedloom.quality.deliveries import replay_conflicts
-from tests.support import assert_same_rows, records, rows_of, shuffled_by
+from feedloom.queries import records as jobs
+from feedloom.sources.landed import read_log
+from tests.support import assert_same_rows, records, rows_of, shuffled_by, write_log
 
 ORDERS = "seq bigint, order_id bigint, state string, total_amount double, products array<struct<price: double>>"
 
@@ -81,21 +83,39 @@ def test_records_are_shuffled_by_a_key_of_32_bytes(spark):
     assert (moved.rows, moved.bytes) == (100, 100 * (4 * 8 + 32))
 
 
+def test_a_log_is_shuffled_with_a_single_number_for_its_order(spark, tmp_path):
+    write_log(spark, tmp_path, *({"id": n} for n in range(100)))
+    spreading = shuffled_by(read_log(spark, str(tmp_path)).select("seq", "entity", "payload")).bytes
+    grouping = shuffled_by(jobs.dedup_records(spark, str(tmp_path))).bytes - spreading
+    # A row gains the digest, and a word each for its place, the two totals and the order of seq and of payload.
+    assert grouping == spreading + 100 * (32 + 5 * 8)
+
+
 def test_the_copies_of_one_record_are_reduced_before_the_shuffle(spark):
     log = spark.range(0, 10_000, 1, 4).selectExpr("id AS seq", "'thing' AS entity", "'{}' AS payload")
-    assert shuffled_by(dedup_records(records_of_log(log)).drop("record")).rows == 4
+    for arrival in (None, log_arrival()):
+        assert shuffled_by(dedup_records(records_of_log(log), arrival).drop("record")).rows == 4
+
+
+def test_records_of_one_response_are_ordered_by_position(spark):
+    places = small_frame(spark, [(2, 0), (1, 5), (1, 3), (1, 4)], "seq bigint, position int")
+    copies = places.selectExpr("*", "'thing' AS entity", "parse_json('{}') AS record")
+    assert rows_of(dedup_records(copies).drop("record")) == [(1, 3, "thing", 4, 2)]
 
 
-def test_repeated_records_among_null_empty_and_doubled_rows(spark):
+@pytest.mark.parametrize("as_log", [False, True])
+def test_repeated_records_among_null_empty_and_doubled_rows(spark, as_log):
     def kept(rows):
         log = small_frame(spark, rows, "seq bigint, entity string, payload string")
-        return dedup_records(records_of_log(log)).select("seq", "entity", "payload", "n_copies", "last_seq")
+        firsts = dedup_records(records_of_log(log), log_arrival() if as_log else None)
+        return firsts.select("seq", "entity", "payload", "n_copies", "last_seq")
 
     # The cut-off payload is made up for the test.
     rows = [
         *[(2, "a", '{"y": null, "x": 7.0}'), (1, "a", '{"x":7,"y":null}'), (3, "a", '{"x":7}'), (4, "b", '{"x":7}')],
         *[(5, None, "{}"), (5, None, "{}"), (6, None, "{ }"), (None, "c", "{}")],
         *[(7, "a", None), (8, "a", ""), (9, "a", "[]"), (10, "a", '{"x":')],
+        *[(-1, "d", "{}"), (None, "d", "{ }"), (11, "d", "{  }")],
     ]
     expected = [
         (1, "a", '{"x":7,"y":null}', 2, 2),
@@ -103,6 +123,7 @@ def test_repeated_records_among_null_empty_and_doubled_rows(spark):
         (4, "b", '{"x":7}', 1, 4),
         (5, None, "{}", 3, 6),
         (None, "c", "{}", 1, None),
+        (None, "d", "{ }", 3, 11),
     ]
     assert_same_rows(kept(rows), expected)
     assert rows_of(kept([])) == []
