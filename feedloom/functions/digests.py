visit_order_conversion: shuffle a digest of each visit, not its steps

Symptom: visit_order_conversion wrote and read 49 MB of shuffle for 47 MB of tables, of which it reads only a few columns.
Evidence: The largest shuffle, 17 MB for 5 MB of visits, removed repeated visits by moving their whole nested steps, which are only compared.
Fix: Tell visits apart by agent, customer, day and the SHA-256 digest of date text and steps. The digest skips its search for signed zeros where the columns hold no floats, as here.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 286 -> 256 s, shuffle 0.52 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 307 -> 111 MB; at 6 GB of input CPU 665 -> 593 s, shuffle 3.14 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 1141 -> 285 MB; with hot keys, at 1 GB of input CPU 237 -> 247 s, shuffle 0.50 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 275 -> 111 MB.

@@ -11,6 +11,8 @@ from pyspark.sql.types import (
     BinaryType,
     BooleanType,
     DataType,
+    DoubleType,
+    FloatType,
     NumericType,
     StringType,
     StructField,
@@ -25,19 +27,22 @@ def comparison_key(df: DataFrame, names: Sequence[str]) -> Column:
     map or a timestamp, equal JSON and equal values aren't the same thing, so the key holds the values themselves.
     """
     values, schema = F.struct(*names), df.select(*names).schema
-    if not _has_exact_json(schema):
+    leaves = _leaf_types(schema)
+    if not all(leaf == StringType() or isinstance(leaf, NumericType | BooleanType) for leaf in leaves):
         return values
     text = F.to_json(values.cast(_without_text(schema)))
-    # Spark groups -0.0 with 0.0. Bytes are written in Base64, so only a number can be spelled like that.
-    return F.unhex(F.sha2(F.regexp_replace(text, r"-0\.0\b", "0.0"), 256))
+    if any(isinstance(leaf, FloatType | DoubleType) for leaf in leaves):
+        # Spark groups -0.0 with 0.0. Bytes are written in Base64, so only a number can be spelled like that.
+        text = F.regexp_replace(text, r"-0\.0\b", "0.0")
+    return F.unhex(F.sha2(text, 256))
 
 
-def _has_exact_json(data_type: DataType) -> bool:
+def _leaf_types(data_type: DataType) -> list[DataType]:
     if isinstance(data_type, StructType):
-        return all(_has_exact_json(field.dataType) for field in data_type)
+        return [leaf for field in data_type for leaf in _leaf_types(field.dataType)]
     if isinstance(data_type, ArrayType):
-        return _has_exact_json(data_type.elementType)
-    return data_type == StringType() or isinstance(data_type, NumericType | BooleanType)
+        return _leaf_types(data_type.elementType)
+    return [data_type]
 
 
 def _without_text(data_type: DataType) -> DataType:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedloom.bounded import lookup_side
 from feedloom.functions import json_values as J
 from feedloom.functions.dates import month_label, parse_day
+from feedloom.functions.digests import comparison_key
 from feedloom.operators import records as R
 from feedloom.operators.asof import values_as_of
 from feedloom.operators.dedup import keep_first, keep_last
@@ -166,14 +167,16 @@ def payment_status(orders: DataFrame, payments: DataFrame) -> DataFrame:
 def visit_conversion(visits: DataFrame, orders: DataFrame, days: int = CONVERSION_DAYS) -> DataFrame:
     """Per agent and month: distinct visits, customers, and visits with an order up to ``days`` days later.
 
+    A visit's date text and steps go through the shuffle only as their :func:`comparison_key`.
     Each order is expanded to the few days on which a visit would lead to it. That turns the range
     condition into equality on customer and day, where a large customer is no hotter than a small one.
     """
+    content = comparison_key(visits, ["visit_date", "steps"]).alias("content")
     visited = (
         visits.where(F.isnotnull("agent_code"))
-        .select("person_id", "visit_date", "agent_code", "steps")
+        .select("agent_code", "person_id", parse_day("visit_date").alias("day"), content)
         .distinct()
-        .groupBy("agent_code", "person_id", parse_day("visit_date").alias("day"))
+        .groupBy("agent_code", "person_id", "day")
         .agg(F.count("*").alias("n_visits"))
         .where(F.isnotnull("day"))
     )
