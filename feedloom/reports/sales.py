visit_order_conversion: meet orders by month, not on four copied days

Symptom: visit_order_conversion still wrote and read 39 MB of shuffle, and its join was the task with the most memory.
Evidence: Every order was copied to its own day and the three before it, so 571,377 rows became 1,657,613 and 14 MB, the largest shuffle left.
Fix: Gather each customer's order days per month, 34 at most, and look a visit's three-day window up in them. The totals are formed after the shuffle that counts customers, so the join's tasks hold no hash table for them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 286 -> 256 s, shuffle 0.52 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 307 -> 111 MB; at 6 GB of input CPU 665 -> 593 s, shuffle 3.14 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 1141 -> 285 MB; with hot keys, at 1 GB of input CPU 237 -> 247 s, shuffle 0.50 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 275 -> 111 MB.

@@ -168,8 +168,8 @@ def visit_conversion(visits: DataFrame, orders: DataFrame, days: int = CONVERSIO
     """Per agent and month: distinct visits, customers, and visits with an order up to ``days`` days later.
 
     A visit's date text and steps go through the shuffle only as their :func:`comparison_key`.
-    Each order is expanded to the few days on which a visit would lead to it. That turns the range
-    condition into equality on customer and day, where a large customer is no hotter than a small one.
+    Visits meet orders by customer and month. Both are reduced to days first, so even the largest customer
+    brings only one row of order days to a month, and one row of visits for each agent and day.
     """
     content = comparison_key(visits, ["visit_date", "steps"]).alias("content")
     visited = (
@@ -179,16 +179,27 @@ def visit_conversion(visits: DataFrame, orders: DataFrame, days: int = CONVERSIO
         .groupBy("agent_code", "person_id", "day")
         .agg(F.count("*").alias("n_visits"))
         .where(F.isnotnull("day"))
+        .withColumn("month", F.trunc("day", "month"))
     )
     ordered = booked(orders, "order_id", "person_id", parse_day("order_date").alias("day"))
-    lead_days = F.explode(F.array(*(F.date_sub("day", back) for back in range(days + 1)))).alias("day")
-    fruitful = ordered.select("person_id", lead_days).distinct().withColumn("converted", F.lit(True))
+    # An order early in a month may follow a visit in the month before, so it is listed under both.
+    lead_months = F.array_distinct(F.array(*(F.trunc(F.date_sub("day", back), "month") for back in range(days + 1))))
+    order_days = (
+        ordered.withColumn("month", F.explode(lead_months))
+        .groupBy("person_id", "month")
+        .agg(F.collect_set("day").alias("order_days"))
+    )
+    converted = F.exists("order_days", lambda order_day: F.datediff(order_day, "day").between(0, days))
     return (
-        visited.join(fruitful, ["person_id", "day"], "left")
-        .groupBy("agent_code", month_label(F.col("day")).alias("visit_month"))
+        visited.join(order_days, ["person_id", "month"], "left")
+        .select("agent_code", "month", "person_id", "n_visits", converted.alias("converted"))
+        # Counting customers takes this shuffle anyway. Asking for it spares the join's tasks a hash table.
+        .repartition("agent_code", "month", "person_id")
+        .groupBy("agent_code", "month")
         .agg(
             F.sum("n_visits").alias("n_visits"),
             F.count_distinct("person_id").alias("n_persons"),
             F.expr("sum(if(converted, n_visits, 0)) AS n_converted"),
         )
+        .select("agent_code", month_label(F.col("month")).alias("visit_month"), "n_visits", "n_persons", "n_converted")
     )

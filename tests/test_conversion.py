@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+from datetime import date, timedelta
+
+import pytest
 
 from feedloom.bounded import small_frame
 from feedloom.reports.sales import visit_conversion
@@ -13,27 +15,48 @@ ORDERS = "seq bigint, order_id bigint, person_id bigint, state string, order_dat
 
 
 def conversion(spark, visits, orders, **options):
-    return visit_conversion(small_frame(spark, visits, VISITS), small_frame(spark, orders, ORDERS), **options)
-
-
-def one_visit_each(spark, n):
-    visit = "'a' AS agent_code", "id AS person_id", "'2024-03-14' AS visit_date", "array('photo') AS steps"
-    return spark.range(0, n, 1, 4).selectExpr("id", *visit)
+    frames = small_frame(spark, visits, VISITS), small_frame(spark, orders, ORDERS)
+    return visit_conversion(*(frame.coalesce(4) for frame in frames), **options)
 
 
-def one_order_each(spark, n):
-    order = "id AS seq", "id AS order_id", "id AS person_id", "'A' AS state", "'2024-03-15' AS order_date"
-    return spark.range(0, n, 1, 4).selectExpr(*order)
+def orders_of(persons):
+    return [(n, n, person, "A", "2024-03-15") for n, person in enumerate(persons)]
 
 
 def test_long_visits_shuffle_no_more_than_short_ones(spark):
     def moved(n_steps):
-        visits = one_visit_each(spark, 100).withColumn("steps", F.expr(f"array_repeat(string(id), {n_steps})"))
-        return shuffled_by(visit_conversion(visits, one_order_each(spark, 100))).bytes
+        visits = [("a", person, "2024-03-14", [{"kind": "photo"}] * n_steps) for person in range(100)]
+        return shuffled_by(conversion(spark, visits, orders_of(range(100)))).bytes
 
     assert 0 < moved(100) == moved(1)
 
 
+def test_an_order_is_not_shuffled_for_every_day_before_it(spark):
+    visits = [("a", 1, "2024-03-14", [])]
+    few, many = (shuffled_by(conversion(spark, visits, orders_of(range(n)))).rows for n in (100, 200))
+    # It moves once to find its first delivery, and once to meet the visits.
+    assert many - few == 2 * 100
+
+
+def test_the_orders_and_repeated_visits_of_one_customer_are_reduced_before_they_meet(spark):
+    result = conversion(spark, [("a", 7, "2024-03-14", [])] * 1_000, orders_of([7] * 1_000))
+    assert 1_000 < shuffled_by(result).rows < 1_050
+    assert rows_of(result) == [("a", "2024-03", 1, 1, 1)]
+
+
+@pytest.mark.parametrize("days", [0, 3, 40])
+def test_an_order_converts_visits_across_the_ends_of_months_and_years(spark, days):
+    calendar = [date(2023, 11, 15) + timedelta(n) for n in range(115)]
+    ordered = [day for day in calendar if day.day <= 4 or day.day >= 29]
+    orders = [(person, person, person, "A", str(day)) for person, day in enumerate(ordered)]
+    pairs = [(f"{person} on {day}", person, day) for person in range(len(ordered)) for day in calendar]
+    visits = [(agent, person, f"{day} 12:00:00", []) for agent, person, day in pairs]
+    expected = [
+        (agent, f"{day:%Y-%m}", 1, 1, int(0 <= (ordered[person] - day).days <= days)) for agent, person, day in pairs
+    ]
+    assert_same_rows(conversion(spark, visits, orders, days=days), expected)
+
+
 def test_visits_count_once_only_if_date_text_and_steps_are_equal(spark):
     photo, survey = {"kind": "photo"}, {"kind": "survey"}
     steps = [None, [], [None], [{"kind": None}], [{"kind": ""}], [photo, survey], [survey, photo]]
